@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.session import checkpoint_dir
 
-_PID, _POS, _LOCAL, _TOTAL, _OFFSET = "_rk_pid", "_rk_pos", "_rk_local", "_rk_total", "_rk_offset"
+_PID, _POS = "_rk_pid", "_rk_pos"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -24,38 +24,56 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def running_sum(df: DataFrame, order: list[Column], weight: str | Column | None, out: str,
-                segment: list[str] | None = None) -> DataFrame:
-    """Add ``out`` = inclusive running sum of ``weight`` in ``order``.
+def running_sums(df: DataFrame, order: list[Column], weights: dict[str, Column],
+                 segment: list[str] | None = None) -> DataFrame:
+    """Add one inclusive running sum per entry of ``weights`` in ``order``.
 
-    With ``segment`` the sum restarts for every value of those columns (a
+    With ``segment`` the sums restart for every value of those columns (a
     running sum per product or per account); without it the order is global.
-    With ``weight=None`` every row weighs 1, so ``out`` is a dense 1-based
-    sequence number.  ``order`` must be a total order within a segment for
-    the result to be unique.
+    ``order`` must be a total order within a segment for the result to be
+    unique.
 
     Rows are range-partitioned on (segment, order), so a segment holding a
     third of all rows is spread over many tasks: each task sums its slice,
     and the slice totals of earlier tasks of the same segment are added.
+    Only one row per (task, segment) is combined across tasks.
     """
     seg = list(segment or [])
-    w = F.lit(1).cast("bigint") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    laid = (df.withColumn("_rk_w", w)
-            .orderBy(*[F.col(c).asc_nulls_first() for c in seg], *order)
+    wcols = {f"_rk_w_{i}": w for i, w in enumerate(weights.values())}
+    laid = df
+    for name, w in wcols.items():
+        laid = laid.withColumn(name, w)
+    laid = (laid.orderBy(*[F.col(c).asc_nulls_first() for c in seg], *order)
             .withColumn(_PID, F.spark_partition_id())
             .withColumn(_POS, F.monotonically_increasing_id()))
     laid = materialize(laid)
-    totals = laid.groupBy(_PID, *seg).agg(F.sum("_rk_w").alias(_TOTAL))
+    totals = laid.groupBy(_PID, *seg).agg(*[F.sum(n).alias(n + "_t") for n in wcols])
     earlier = Window.partitionBy(*seg).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, *seg, F.coalesce(F.sum(_TOTAL).over(earlier), F.lit(0)).alias(_OFFSET))
-    local = F.sum("_rk_w").over(Window.partitionBy(_PID, *seg).orderBy(_POS)
-                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    keys = [_PID] + seg
-    cond = [laid[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = laid.withColumn(_LOCAL, local).alias("_l").join(offsets.alias("_o"), cond)
-    return (joined.select("_l.*", F.col("_o." + _OFFSET).alias(_OFFSET))
-            .withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint"))
-            .drop(_PID, _POS, _LOCAL, _OFFSET, "_rk_w"))
+    offsets = totals.select(_PID, *seg, *[F.coalesce(F.sum(n + "_t").over(earlier), F.lit(0)).alias(n + "_o")
+                                         for n in wcols])
+    local = Window.partitionBy(_PID, *seg).orderBy(_POS).rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    with_local = laid
+    for n in wcols:
+        with_local = with_local.withColumn(n + "_l", F.sum(n).over(local))
+    cond = [with_local[k].eqNullSafe(offsets[k]) for k in [_PID] + seg]
+    joined = with_local.alias("_l").join(offsets.alias("_o"), cond)
+    out = joined.select("_l.*", *[F.col(f"_o.{n}_o") for n in wcols])
+    for (name, w), n in zip(weights.items(), wcols):
+        out = out.withColumn(name, F.col(n + "_o") + F.col(n + "_l"))
+    drop = [_PID, _POS] + [c for n in wcols for c in (n, n + "_l", n + "_o")]
+    return out.drop(*drop)
+
+
+def running_sum(df: DataFrame, order: list[Column], weight: str | Column | None, out: str,
+                segment: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = inclusive running sum of ``weight`` (see :func:`running_sums`).
+
+    With ``weight=None`` every row weighs 1, so ``out`` is a dense 1-based
+    sequence number.
+    """
+    w = F.lit(1).cast("bigint") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    return running_sums(df, order, {out: w}, segment).withColumn(out, F.col(out).cast("bigint"))
 
 
 def dense_sequence(df: DataFrame, order: list[Column], out: str = "seq") -> DataFrame:
