@@ -63,6 +63,7 @@ def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 500) ->
     decided = None
     for _ in range(max_rounds):
         undecided_left = live.where(~F.col("accepted_leg")).limit(1).count()
+        print("ROUND", _, undecided_left, live.count())
         if undecided_left == 0:
             break
         acc = F.when(F.col("accepted_leg"), F.col("net")).otherwise(F.lit(0))

@@ -13,15 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import checkpoint_dir
+from tillbook.session import scratch_path
 
 _PID, _POS = "_rk_pid", "_rk_pos"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's shared folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` once to the cluster's shared folder.
+
+    A Parquet copy is computed in one job (a reliable RDD checkpoint
+    computes its input twice), survives lost executors, and gives the
+    optimizer real file sizes for the steps that read it back.
+    """
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def running_sums(df: DataFrame, order: list[Column], weights: dict[str, Column],

@@ -56,3 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` below the shared folder."""
     return f"{checkpoint_dir(spark)}/tillbook-out/{job}/{uuid.uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession, kind: str) -> str:
+    """A fresh path below the shared folder for an intermediate result."""
+    return f"{checkpoint_dir(spark)}/tillbook-tmp/{kind}-{uuid.uuid4().hex}"
