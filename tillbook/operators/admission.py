@@ -9,8 +9,7 @@ refusal frees what it would have taken, one running sum is wrong (stock 5,
 claims 4, 3, 1 give accept, refuse, accept), and baskets that touch several
 products link the resources together.
 
-The algorithm decides requests in rounds without ever folding a resource in
-one task:
+The algorithm decides requests in distributed rounds:
 
 1. For every claim (a *leg*) compute, per resource in request order, the
    level before it: accepted earlier legs count fully, undecided earlier
@@ -19,32 +18,81 @@ one task:
 2. A request whose checked legs all fit at ``lo`` is surely accepted; one
    with a checked leg that fails even at ``hi`` is surely refused; the rest
    stay undecided.  The earliest undecided request has lo = hi everywhere,
-   so every round decides at least one request per chain of contention,
-   and usually almost all of them.
+   so every round decides at least one request, and in practice almost all
+   of them: only requests that compete for the last units of a resource
+   wait for a later round.
 3. Accepted legs that precede every undecided leg of their resource are
-   folded into the resource's level, so later rounds only carry the
-   contended tail.  Each round is checkpointed.
-
-The per-resource running sums use the skew-robust range-partitioned
-:func:`tillbook.operators.ranking.running_sums`, so a resource claimed by a
-third of all requests is still spread over many tasks.
+   folded into one opening leg per resource, so later rounds only carry the
+   contended tail.
+4. Once the undecided tail is small (a fixed bound), it is decided exactly
+   by one ordered fold in a single task; a tail above the bound keeps
+   going round by round, so no task ever holds an unbounded group.
+
+State between rounds is one table of live legs, written once per round to
+the cluster's shared folder, which also cuts the lineage.  Running sums use
+:func:`tillbook.operators.ranking.blocked_running_sums`, so a resource
+claimed by a third of all requests is still spread over many tasks.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.ranking import materialize, running_sums
+from tillbook.operators.ranking import blocked_running_sums, id_blocks
+from tillbook.session import scratch_path
+
+log = logging.getLogger(__name__)
 
 AMOUNT = "decimal(38,2)"
+# request_id of the opening leg that carries a resource's starting level
+OPENING_ID = -(1 << 62)
 
 
 class AdmissionDidNotConverge(RuntimeError):
     pass
 
 
-def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 500) -> DataFrame:
+def _combined(legs: DataFrame) -> DataFrame:
+    """One leg per (request, resource): nets and checks summed."""
+    return (legs.groupBy("request_id", "res")
+            .agg(F.sum(F.col("net").cast(AMOUNT)).cast(AMOUNT).alias("net"),
+                 F.sum(F.col("check").cast(AMOUNT)).cast(AMOUNT).alias("check")))
+
+
+def _opening(levels: DataFrame) -> DataFrame:
+    return (levels.groupBy("res").agg(F.sum(F.col("level").cast(AMOUNT)).cast(AMOUNT).alias("net"))
+            .select(F.lit(OPENING_ID).cast("bigint").alias("request_id"), "res", "net",
+                    F.lit(None).cast(AMOUNT).alias("check"), F.lit(True).alias("acc")))
+
+
+def _fold_tail(pdf):
+    """Decide the undecided requests of ``pdf`` one at a time, in id order."""
+    import pandas as pd
+
+    level: dict = {}
+    out_ids, out_ok = [], []
+    pdf = pdf.sort_values(["request_id", "res"], kind="stable")
+    for rid, grp in pdf.groupby("request_id", sort=True):
+        if bool(grp["acc"].iloc[0]):
+            for res, net in zip(grp["res"], grp["net"]):
+                level[res] = level.get(res, 0) + net
+            continue
+        ok = all(chk is None or pd.isna(chk) or level.get(res, 0) + chk >= 0
+                 for res, chk in zip(grp["res"], grp["check"]))
+        if ok:
+            for res, net in zip(grp["res"], grp["net"]):
+                level[res] = level.get(res, 0) + net
+        out_ids.append(rid)
+        out_ok.append(ok)
+    return pd.DataFrame({"request_id": pd.Series(out_ids, dtype="int64"),
+                         "accepted": pd.Series(out_ok, dtype="bool")})
+
+
+def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 1000,
+                   tail_requests: int = 20000) -> DataFrame:
     """Decide every request of ``legs``; returns (request_id, accepted).
 
     ``legs``: request_id, res (string), net (change the request makes to the
@@ -53,78 +101,95 @@ def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 500) ->
     of one request on one resource are combined (nets and checks summed), so
     a request's own debit is checked before its own credit applies.
     ``levels``: res, level - the starting level; resources absent start at 0.
+    Requests without legs are not in the result.
+
+    Once at most ``tail_requests`` requests are undecided they are decided
+    by one exact ordered fold in a single task (with the legs of their
+    resources only); larger remainders keep going round by round, so no task
+    ever holds more than that bounded tail.
     """
-    legs = (legs.groupBy("request_id", "res")
-            .agg(F.sum(F.col("net").cast(AMOUNT)).cast(AMOUNT).alias("net"),
-                 F.sum(F.col("check").cast(AMOUNT)).cast(AMOUNT).alias("check")))
-    requests = legs.select("request_id").distinct()
-    live = materialize(legs.withColumn("accepted_leg", F.lit(False)))
-    base = materialize(levels.groupBy("res").agg(F.sum(F.col("level").cast(AMOUNT)).cast(AMOUNT).alias("level")))
-    decided = None
-    for _ in range(max_rounds):
-        undecided_left = live.where(~F.col("accepted_leg")).limit(1).count()
-        print("ROUND", _, undecided_left, live.count())
-        if undecided_left == 0:
+    spark = legs.sparkSession
+    base = scratch_path(spark, "admission")
+    legs = _combined(legs)
+    used = levels.join(legs.select("res").distinct(), "res", "left_semi")
+    start = legs.withColumn("acc", F.lit(False)).unionByName(_opening(used))
+    start.write.parquet(f"{base}/live-0")
+    live = spark.read.parquet(f"{base}/live-0")
+    id_lo, block = id_blocks(live.where(F.col("request_id") != OPENING_ID), "request_id")
+    verdict_dir = f"{base}/verdicts"
+    decided_any = False
+    for rnd in range(1, max_rounds + 1):
+        open_n = live.where(~F.col("acc")).select("request_id").distinct().limit(tail_requests + 1).count()
+        if open_n == 0:
             break
-        acc = F.when(F.col("accepted_leg"), F.col("net")).otherwise(F.lit(0))
-        uneg = F.when(~F.col("accepted_leg"), F.least(F.col("net"), F.lit(0))).otherwise(F.lit(0))
-        upos = F.when(~F.col("accepted_leg"), F.greatest(F.col("net"), F.lit(0))).otherwise(F.lit(0))
-        summed = running_sums(live, [F.col("request_id")],
-                              {"_acc": acc.cast(AMOUNT), "_uneg": uneg.cast(AMOUNT), "_upos": upos.cast(AMOUNT)},
-                              segment=["res"])
-        own_acc, own_neg, own_pos = acc, uneg, upos
-        with_base = summed.join(base, "res", "left").withColumn("level", F.coalesce("level", F.lit(0)))
-        before_acc = F.col("_acc") - own_acc
-        lo = F.col("level") + before_acc + (F.col("_uneg") - own_neg)
-        hi = F.col("level") + before_acc + (F.col("_upos") - own_pos)
-        judged = (with_base.where(~F.col("accepted_leg"))
+        if open_n <= tail_requests:
+            log.info("admission round %d: ordered fold of %d requests", rnd, open_n)
+            touched = live.where(~F.col("acc")).select("res").distinct()
+            tail = live.join(touched, "res", "left_semi")
+            (tail.groupBy(F.lit(0).alias("_g")).applyInPandas(_fold_tail, "request_id long, accepted boolean")
+             .withColumn("round", F.lit(rnd)).write.parquet(f"{verdict_dir}/round={rnd}"))
+            decided_any = True
+            break
+        log.info("admission round %d: %d+ open requests", rnd, open_n)
+        acc = F.when(F.col("acc"), F.col("net")).otherwise(F.lit(0)).cast(AMOUNT)
+        uneg = F.when(~F.col("acc"), F.least(F.col("net"), F.lit(0))).otherwise(F.lit(0)).cast(AMOUNT)
+        upos = F.when(~F.col("acc"), F.greatest(F.col("net"), F.lit(0))).otherwise(F.lit(0)).cast(AMOUNT)
+        summed = blocked_running_sums(live, "request_id", {"_acc": acc, "_uneg": uneg, "_upos": upos},
+                                      ["res"], id_lo, block)
+        # own undecided amounts are not part of the level before the request
+        before = F.col("_acc")
+        lo = before + F.col("_uneg") - F.least(F.col("net"), F.lit(0))
+        hi = before + F.col("_upos") - F.greatest(F.col("net"), F.lit(0))
+        judged = (summed.where(~F.col("acc"))
                   .select("request_id",
                           (F.col("check").isNull() | (lo + F.col("check") >= 0)).alias("ok"),
                           (F.col("check").isNotNull() & (hi + F.col("check") < 0)).alias("fail")))
-        verdict = (judged.groupBy("request_id")
-                   .agg(F.bool_and("ok").alias("all_ok"), F.bool_or("fail").alias("any_fail"))
-                   .where(F.col("all_ok") | F.col("any_fail"))
-                   .select("request_id", (~F.col("any_fail")).alias("accepted")))
-        verdict = materialize(verdict)
-        decided = verdict if decided is None else materialize(decided.unionByName(verdict))
-        # apply the verdicts: refused legs leave, accepted legs become fixed
-        live = (live.join(verdict, "request_id", "left")
-                .where(F.col("accepted").isNull() | F.col("accepted"))
-                .withColumn("accepted_leg", F.col("accepted_leg") | F.coalesce("accepted", F.lit(False)))
-                .drop("accepted"))
-        # fold accepted legs that precede every undecided leg of their resource
-        first_open = (live.where(~F.col("accepted_leg")).groupBy("res")
+        (judged.groupBy("request_id")
+         .agg(F.bool_and("ok").alias("all_ok"), F.bool_or("fail").alias("any_fail"))
+         .where(F.col("all_ok") | F.col("any_fail"))
+         .select("request_id", (~F.col("any_fail")).alias("accepted"), F.lit(rnd).alias("round"))
+         .write.parquet(f"{verdict_dir}/round={rnd}"))
+        decided_any = True
+        verdict = spark.read.parquet(f"{verdict_dir}/round={rnd}").select("request_id", "accepted")
+        nxt = (live.join(verdict, "request_id", "left")
+               .where(F.col("accepted").isNull() | F.col("accepted"))
+               .withColumn("acc", F.col("acc") | F.coalesce(F.col("accepted"), F.lit(False)))
+               .drop("accepted"))
+        first_open = (nxt.where(~F.col("acc")).groupBy("res")
                       .agg(F.min("request_id").alias("_first_open")))
-        marked = live.join(first_open, "res", "left").withColumn(
-            "_fold", F.col("accepted_leg") & (F.col("_first_open").isNull()
-                                              | (F.col("request_id") < F.col("_first_open"))))
-        marked = materialize(marked)
-        folded = marked.where("_fold").groupBy("res").agg(F.sum("net").alias("_add"))
-        base = materialize(base.join(folded, "res", "full_outer")
-                           .select("res", (F.coalesce("level", F.lit(0)) + F.coalesce("_add", F.lit(0)))
-                                   .cast(AMOUNT).alias("level")))
-        live = materialize(marked.where(~F.col("_fold")).drop("_fold", "_first_open"))
+        marked = nxt.join(first_open, "res", "left").withColumn(
+            "_fold", F.col("acc") & (F.col("_first_open").isNull()
+                                     | (F.col("request_id") < F.col("_first_open"))))
+        kept = marked.where(~F.col("_fold")).select(*live.columns)
+        folded = (marked.where("_fold").groupBy("res")
+                  .agg(F.sum("net").cast(AMOUNT).alias("level")))
+        kept.unionByName(_opening(folded).select(*live.columns)).write.parquet(f"{base}/live-{rnd}")
+        live = spark.read.parquet(f"{base}/live-{rnd}")
     else:
         raise AdmissionDidNotConverge(f"requests still undecided after {max_rounds} rounds")
-    if decided is None:
-        return requests.withColumn("accepted", F.lit(True)).where(F.lit(False))
-    return decided
+    if not decided_any:
+        return legs.select("request_id", F.lit(True).alias("accepted")).where(F.lit(False))
+    return spark.read.parquet(verdict_dir).select("request_id", "accepted")
+
+
+def _accepted_nets(legs: DataFrame, decided: DataFrame) -> DataFrame:
+    ok = decided.where("accepted").select("request_id")
+    return _combined(legs.join(ok, "request_id", "left_semi")).select("request_id", "res", "net")
 
 
 def levels_after(legs: DataFrame, decided: DataFrame, levels: DataFrame) -> DataFrame:
-    """Level of each leg's resource right after its request, given decisions.
+    """Level of each resource right before and after each accepted request.
 
-    Returns the accepted legs with ``level_before`` and ``level_after``.
+    Returns (request_id, res, net, level_before, level_after) for the
+    accepted requests' combined legs.
     """
-    accepted = legs.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
-    combined = (accepted.groupBy("request_id", "res")
-                .agg(F.sum(F.col("net").cast(AMOUNT)).cast(AMOUNT).alias("net")))
-    summed = running_sums(combined, [F.col("request_id")], {"_cum": F.col("net")}, segment=["res"])
-    base = levels.groupBy("res").agg(F.sum(F.col("level").cast(AMOUNT)).alias("level"))
-    return (summed.join(base, "res", "left")
-            .withColumn("level_after", (F.coalesce("level", F.lit(0)) + F.col("_cum")).cast(AMOUNT))
-            .withColumn("level_before", (F.col("level_after") - F.col("net")).cast(AMOUNT))
-            .drop("_cum", "level"))
+    nets = _accepted_nets(legs, decided)
+    rows = nets.unionByName(_opening(levels).select("request_id", "res", "net"))
+    id_lo, block = id_blocks(nets, "request_id")
+    summed = blocked_running_sums(rows, "request_id", {"level_after": F.col("net")}, ["res"], id_lo, block)
+    return (summed.where(F.col("request_id") != OPENING_ID)
+            .withColumn("level_after", F.col("level_after").cast(AMOUNT))
+            .withColumn("level_before", (F.col("level_after") - F.col("net")).cast(AMOUNT)))
 
 
 def levels_before_requests(probes: DataFrame, decided: DataFrame, legs: DataFrame,
@@ -134,17 +199,14 @@ def levels_before_requests(probes: DataFrame, decided: DataFrame, legs: DataFram
     ``probes``: request_id, res (the request need not be accepted).  Used to
     explain refusals once decisions are final.
     """
-    accepted = (legs.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
-                .groupBy("request_id", "res").agg(F.sum(F.col("net").cast(AMOUNT)).alias("w"))
-                .withColumn("_probe", F.lit(False)))
-    p = probes.select("request_id", "res").distinct().withColumn("w", F.lit(0).cast(AMOUNT)) \
-        .withColumn("_probe", F.lit(True))
-    rows = accepted.unionByName(p)
-    # probes sort before the accepted leg of the same request: the level is
-    # the one before that request applies
-    summed = running_sums(rows, [F.col("request_id"), F.col("_probe").desc()], {"_cum": F.col("w")},
-                          segment=["res"])
-    base = levels.groupBy("res").agg(F.sum(F.col("level").cast(AMOUNT)).alias("level"))
-    return (summed.where("_probe").join(base, "res", "left")
-            .select("request_id", "res",
-                    (F.coalesce("level", F.lit(0)) + F.col("_cum")).cast(AMOUNT).alias("level_before")))
+    nets = _accepted_nets(legs, decided).withColumn("_probe", F.lit(1))
+    p = (probes.select("request_id", "res").distinct()
+         .select("request_id", "res", F.lit(0).cast(AMOUNT).alias("net"), F.lit(0).alias("_probe")))
+    opening = _opening(levels).select("request_id", "res", "net", F.lit(1).alias("_probe"))
+    rows = nets.unionByName(p).unionByName(opening)
+    id_lo, block = id_blocks(p, "request_id")
+    # a probe sorts before the leg of its own request: the level before it
+    summed = blocked_running_sums(rows, "request_id", {"_cum": F.col("net")}, ["res"], id_lo, block,
+                                  then=[F.col("_probe")])
+    return (summed.where(F.col("_probe") == 0)
+            .select("request_id", "res", F.col("_cum").cast(AMOUNT).alias("level_before")))

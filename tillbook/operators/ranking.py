@@ -99,3 +99,48 @@ def rank_descending(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     ranked = running_sum(counts, [F.col(value).desc_nulls_last()], "_rk_n", "_rk_cum")
     ranks = ranked.select(value, (F.col("_rk_cum") - F.col("_rk_n") + 1).cast("int").alias(out))
     return df.join(ranks, df[value].eqNullSafe(ranks[value])).drop(ranks[value])
+
+
+def id_blocks(df: DataFrame, order_id: str, blocks: int = 8192) -> tuple[int, int]:
+    """(lowest id, ids per block) splitting the id range of ``df`` into ``blocks``.
+
+    One small aggregate; the result sizes the blocks of
+    :func:`blocked_running_sums` so that no block spans more than
+    1/``blocks`` of the id range.
+    """
+    row = df.agg(F.min(order_id).alias("lo"), F.max(order_id).alias("hi")).first()
+    lo, hi = (row["lo"] or 0), (row["hi"] or 0)
+    return int(lo), max(1, (int(hi) - int(lo)) // blocks + 1)
+
+
+def blocked_running_sums(df: DataFrame, order_id: str, weights: dict[str, Column], segment: list[str],
+                         id_lo: int, block_size: int, then: list[Column] | None = None) -> DataFrame:
+    """Inclusive running sums per ``segment`` in (``order_id``, ``then``) order.
+
+    Unlike :func:`running_sums` nothing is materialised: rows are cut into
+    blocks of consecutive ids (``id_lo``, ``block_size`` from
+    :func:`id_blocks`), each (segment, block) is summed by its own window
+    task, and the totals of earlier blocks of the same segment are added.
+    A segment holding a third of all rows is therefore spread over as many
+    tasks as it has blocks, and only one row per (segment, block) meets in
+    the offset window.  Ids below ``id_lo`` fall in the first block.
+    """
+    blk = "_bk_block"
+    then = list(then or [])
+    wnames = {f"_bk_w_{i}": w for i, w in enumerate(weights.values())}
+    laid = df.withColumn(blk, F.greatest(F.col(order_id) - F.lit(id_lo), F.lit(0)) / F.lit(block_size))
+    laid = laid.withColumn(blk, F.floor(blk).cast("bigint"))
+    for n, w in wnames.items():
+        laid = laid.withColumn(n, w)
+    local = (Window.partitionBy(*segment, blk).orderBy(F.col(order_id), *then)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for n in wnames:
+        laid = laid.withColumn(n + "_l", F.sum(n).over(local))
+    totals = laid.groupBy(*segment, blk).agg(*[F.sum(n).alias(n + "_t") for n in wnames])
+    earlier = Window.partitionBy(*segment).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*segment, blk, *[F.coalesce(F.sum(n + "_t").over(earlier), F.lit(0)).alias(n + "_o")
+                                             for n in wnames])
+    joined = laid.join(offsets, [*segment, blk])
+    for (name, _), n in zip(weights.items(), wnames):
+        joined = joined.withColumn(name, F.col(n + "_o") + F.col(n + "_l"))
+    return joined.drop(blk, *[c for n in wnames for c in (n, n + "_l", n + "_o")])

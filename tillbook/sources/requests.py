@@ -101,3 +101,29 @@ def publish_parsed_requests(requests: DataFrame, out_dir: str) -> DataFrame:
 
 
 REQUEST_SCHEMA = SCHEMAS["requests"]
+
+
+def parse_requests(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify the stored request log and publish typed tables per kind.
+
+    Returns one row per distinct request: request_id, kind, submitted_at,
+    valid, problem.
+    """
+    from tillbook.session import run_dir
+    from tillbook.sources.tables import read_table
+
+    return publish_parsed_requests(read_table(spark, data_dir, "requests"),
+                                   out_dir or run_dir(spark, "parse_requests"))
+
+
+# The same classification in plain SQL over a table named requests.
+PARSE_REQUESTS_SQL = """
+SELECT DISTINCT request_id, kind, submitted_at,
+       (kind IN ('ORDER', 'PAY', 'CANCEL', 'TRANSFER', 'ADJUST', 'BOOK', 'TREAT')
+        AND payload IS NOT NULL AND json_valid(payload) AND json_type(TRY_CAST(payload AS JSON)) = 'OBJECT') AS valid,
+       CASE WHEN kind IS NULL OR kind NOT IN ('ORDER', 'PAY', 'CANCEL', 'TRANSFER', 'ADJUST', 'BOOK', 'TREAT')
+            THEN 'UNKNOWN_KIND'
+            WHEN payload IS NULL OR NOT json_valid(payload) OR json_type(TRY_CAST(payload AS JSON)) <> 'OBJECT'
+            THEN 'BAD_PAYLOAD' END AS problem
+FROM requests
+"""
