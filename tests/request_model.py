@@ -111,3 +111,120 @@ def atomic_adjustments(data_dir: str) -> tuple[bool, dict[int, Decimal]]:
     accts = rows(data_dir, "SELECT account_id, account_number, balance FROM {t}", "accounts")
     return ok, {a["account_id"]: (new[a["account_number"]] if ok and a["account_number"] in new else a["balance"])
                 for a in accts}
+
+
+def _int(v):
+    try:
+        return int(v)
+    except (TypeError, ValueError):
+        return None
+
+
+def _whole_positive(q) -> int | None:
+    try:
+        d = Decimal(str(q))
+    except (ArithmeticError, ValueError):
+        return None
+    if q is None or not d.is_finite() or d <= 0 or d != d.to_integral_value():
+        return None
+    return int(d)
+
+
+def shop(data_dir: str, kinds=("ORDER", "PAY", "CANCEL")) -> dict[int, tuple]:
+    """(kind, accepted, reason, order_id, total, payment_status, returned_units) per request."""
+    prods: dict[str, dict] = {}
+    for p in rows(data_dir, "SELECT * FROM {t} ORDER BY product_id", "products"):
+        if p["product_code"] is not None and p["product_code"] not in prods:
+            prods[p["product_code"]] = p
+    stock = {c: p["stock"] for c, p in prods.items()}
+    customers = {r["customer_id"] for r in rows(data_dir, "SELECT customer_id FROM {t}", "customers")}
+    orders = {r["order_id"]: dict(r) for r in rows(data_dir, "SELECT order_id, status, total_amount FROM {t}",
+                                                    "shop_orders")}
+    units: dict[int, dict[str, int]] = {}
+    for ln in rows(data_dir, "SELECT order_id, product_code, quantity FROM {t}", "order_lines"):
+        if ln["quantity"] is not None and ln["quantity"] > 0 and ln["product_code"] in prods:
+            u = units.setdefault(ln["order_id"], {})
+            u[ln["product_code"]] = u.get(ln["product_code"], 0) + ln["quantity"]
+    used = {r["reference"] for r in rows(data_dir, "SELECT reference FROM {t} WHERE reference IS NOT NULL",
+                                         "payments")}
+    next_order = max(orders) + 1
+    reqs = sorted((rid, k, p) for k in kinds for rid, p in requests_of(data_dir, k))
+    out = {}
+    for rid, kind, p in reqs:
+        if kind == "ORDER":
+            items = None if p is None else p.get("items")
+            if p is None or p.get("customer_id") is None or not (items is None or isinstance(items, list)):
+                out[rid] = (kind, False, "BAD_PAYLOAD", None, None, None, None)
+                continue
+            if _int(p["customer_id"]) not in customers:
+                out[rid] = (kind, False, "UNKNOWN_CUSTOMER", None, None, None, None)
+                continue
+            taken: dict[str, int] = {}
+            reason = None
+            total = Decimal("0.00")
+            for it in items or []:
+                it = it if isinstance(it, dict) else {}
+                q, code = _whole_positive(it.get("quantity")), it.get("code")
+                if q is None:
+                    reason = "BAD_QUANTITY"
+                elif code not in prods:
+                    reason = "UNKNOWN_PRODUCT"
+                elif prods[code]["status"] != "ACTIVE":
+                    reason = "INACTIVE_PRODUCT"
+                elif q > stock[code] - taken.get(code, 0):
+                    reason = "NO_STOCK"
+                if reason:
+                    break
+                taken[code] = taken.get(code, 0) + q
+                total += q * prods[code]["unit_price"]
+            if reason:
+                out[rid] = (kind, False, reason, None, None, None, None)
+                continue
+            for c, q in taken.items():
+                stock[c] -= q
+            out[rid] = (kind, True, None, next_order, total, None, None)
+            next_order += 1
+            continue
+        oid = None if p is None else _int(p.get("order_id"))
+        if p is None:
+            reason = "BAD_PAYLOAD"
+        elif oid not in orders:
+            reason = "UNKNOWN_ORDER"
+        else:
+            reason = None
+        o = orders.get(oid)
+        if kind == "PAY":
+            if reason is None:
+                method, ref = p.get("method"), p.get("reference")
+                if o["status"] != "PENDING":
+                    reason = "NOT_PENDING"
+                elif o["total_amount"] <= 0:
+                    reason = "ZERO_TOTAL"
+                elif method is None or str(method).strip(" ") == "":
+                    reason = "NO_METHOD"
+                elif ref is not None and ref in used:
+                    reason = "DUPLICATE_REFERENCE"
+            if reason:
+                out[rid] = (kind, False, reason, oid, None, None, None)
+                continue
+            if ref is not None:
+                used.add(ref)
+            if p.get("approved") is True:
+                o["status"] = "CONFIRMED"
+                out[rid] = (kind, True, None, oid, None, "APPROVED", None)
+            else:
+                o["status"] = "CANCELLED"
+                for c, q in units.get(oid, {}).items():
+                    stock[c] += q
+                out[rid] = (kind, True, None, oid, None, "REJECTED", None)
+        else:
+            if reason is None and o["status"] not in ("PENDING", "CONFIRMED"):
+                reason = "NOT_CANCELLABLE"
+            if reason:
+                out[rid] = (kind, False, reason, oid, None, None, 0)
+                continue
+            o["status"] = "CANCELLED"
+            for c, q in units.get(oid, {}).items():
+                stock[c] += q
+            out[rid] = (kind, True, None, oid, None, None, sum(units.get(oid, {}).values()))
+    return out
