@@ -1,0 +1,46 @@
+"""Publishing a table version without ever rewriting or deleting files.
+
+``publish`` writes a DataFrame to a fresh version folder below the table
+path and, only after that write has committed, appends one row naming the
+version to the table's ``_published`` marker table.  ``latest`` reads the
+newest marker.  A job stopped half way leaves an unnamed folder that no
+reader sees; running it again publishes a complete new version, so a rerun
+never doubles rows.  Old versions stay readable until storage lifecycle
+rules remove them.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+MARKERS = "_published"
+
+
+def publish(writer: DataFrameWriter, table_path: str) -> str:
+    """Write ``writer``'s DataFrame as a new version of ``table_path``; returns its folder."""
+    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_path.rstrip('/')}/{version}"
+    writer.mode("errorifexists").parquet(path)
+    spark = SparkSession.getActiveSession()
+    (spark.createDataFrame([(version, time.time_ns())], "version string, published_ns bigint")
+     .coalesce(1).write.mode("append").parquet(f"{table_path.rstrip('/')}/{MARKERS}"))
+    return path
+
+
+def latest(spark: SparkSession, table_path: str) -> str:
+    """Folder of the newest published version of ``table_path``."""
+    row = (spark.read.parquet(f"{table_path.rstrip('/')}/{MARKERS}")
+           .orderBy("published_ns", "version", ascending=False).first())
+    if row is None:
+        raise FileNotFoundError(f"nothing published at {table_path}")
+    return f"{table_path.rstrip('/')}/{row['version']}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (any Hadoop-supported store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
