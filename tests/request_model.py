@@ -228,3 +228,75 @@ def shop(data_dir: str, kinds=("ORDER", "PAY", "CANCEL")) -> dict[int, tuple]:
                 stock[c] += q
             out[rid] = (kind, True, None, oid, None, None, sum(units.get(oid, {}).values()))
     return out
+
+
+def _timestamp(v):
+    import datetime as dt
+    try:
+        return dt.datetime.fromisoformat(v) if isinstance(v, str) else None
+    except ValueError:
+        return None
+
+
+def _date(v):
+    import datetime as dt
+    try:
+        return dt.date.fromisoformat(v) if isinstance(v, str) else None
+    except ValueError:
+        return None
+
+
+def bookings(data_dir: str) -> dict[int, tuple]:
+    patients = {r["patient_id"] for r in rows(data_dir, "SELECT patient_id FROM {t}", "patients")}
+    doctors = {r["staff_id"] for r in rows(data_dir, "SELECT staff_id FROM {t} WHERE department = 'CLINICAL'",
+                                           "staff")}
+    held = {(r["doctor_id"], r["starts_at"]) for r in rows(
+        data_dir, "SELECT doctor_id, starts_at FROM {t} WHERE status IN ('SCHEDULED', 'CONFIRMED')", "appointments")}
+    out = {}
+    for rid, p in requests_of(data_dir, "BOOK"):
+        if p is None:
+            out[rid] = (False, "BAD_PAYLOAD")
+            continue
+        pid, did, ts = _int(p.get("patient_id")), _int(p.get("doctor_id")), _timestamp(p.get("starts_at"))
+        reason = p.get("reason")
+        if pid not in patients:
+            out[rid] = (False, "UNKNOWN_PATIENT")
+        elif did not in doctors:
+            out[rid] = (False, "UNKNOWN_DOCTOR")
+        elif ts is None:
+            out[rid] = (False, "NO_TIME")
+        elif reason is None or str(reason).strip(" ") == "":
+            out[rid] = (False, "NO_REASON")
+        elif (did, ts) in held:
+            out[rid] = (False, "SLOT_TAKEN")
+        else:
+            held.add((did, ts))
+            out[rid] = (True, None)
+    return out
+
+
+def treatments(data_dir: str) -> dict[int, tuple]:
+    from decimal import ROUND_HALF_UP
+    visits = {r["visit_id"] for r in rows(data_dir, "SELECT visit_id FROM {t}", "visits")}
+    out = {}
+    for rid, p in requests_of(data_dir, "TREAT"):
+        if p is None:
+            out[rid] = (False, "BAD_PAYLOAD", None, None, None)
+            continue
+        cost = p.get("cost")
+        c = None
+        if cost is not None and re.match(r"^[+-]?[0-9]+(\.[0-9]+)?$", str(cost)):
+            c = Decimal(str(cost)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            c = c if abs(c) < Decimal("1e8") else None
+        desc = p.get("description")
+        if _int(p.get("visit_id")) not in visits:
+            out[rid] = (False, "UNKNOWN_VISIT", None, None, None)
+        elif desc is None or str(desc).strip(" ") == "":
+            out[rid] = (False, "NO_DESCRIPTION", None, None, None)
+        elif _date(p.get("start_date")) is None:
+            out[rid] = (False, "NO_START", None, None, None)
+        elif cost is not None and c is None:
+            out[rid] = (False, "BAD_AMOUNT", None, None, None)
+        else:
+            out[rid] = (True, None, _date(p.get("start_date")), _date(p.get("end_date")), c)
+    return out
