@@ -77,3 +77,20 @@ def blank(text: str | Column) -> Column:
 def month_start(ts: str | Column) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(col(ts).cast("date"), "month")
+
+
+def uniform(row: str | Column, seed: int, tag: str) -> Column:
+    """A uniform double in [0, 1) from a hash of (seed, tag, row number).
+
+    Unlike ``rand(seed)`` it depends only on the row's own number, so the
+    same seed gives the same value whatever the partitioning; ``tag``
+    makes the draws of different columns independent.
+    """
+    h = F.xxhash64(F.lit(seed).cast("bigint"), F.lit(tag), col(row).cast("bigint"))
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+
+
+def random_int(row: str | Column, seed: int, tag: str, lo, hi) -> Column:
+    """A uniform integer in [lo, hi], both ends included."""
+    span = (F.lit(hi) - F.lit(lo) + 1) if isinstance(hi, Column) else F.lit(hi - lo + 1)
+    return (F.lit(lo) + F.floor(uniform(row, seed, tag) * span)).cast("bigint")
