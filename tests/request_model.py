@@ -300,3 +300,38 @@ def treatments(data_dir: str) -> dict[int, tuple]:
         else:
             out[rid] = (True, None, _date(p.get("start_date")), _date(p.get("end_date")), c)
     return out
+
+
+def bank(data_dir: str) -> dict[int, tuple]:
+    """TRANSFER and ADJUST together: (kind, accepted, reason) per request."""
+    bal = known_accounts(data_dir)
+    reqs = sorted([(rid, "TRANSFER", p) for rid, p in requests_of(data_dir, "TRANSFER")]
+                  + [(rid, "ADJUST", p) for rid, p in requests_of(data_dir, "ADJUST")])
+    out = {}
+    for rid, kind, p in reqs:
+        if p is None:
+            out[rid] = (kind, False, "BAD_PAYLOAD")
+        elif kind == "TRANSFER":
+            amt, f, t = dec2(p.get("amount")), p.get("from_account"), p.get("to_account")
+            if amt is None or amt <= 0:
+                out[rid] = (kind, False, "BAD_AMOUNT")
+            elif f not in bal or t not in bal:
+                out[rid] = (kind, False, "UNKNOWN_ACCOUNT")
+            elif bal[f] < amt:
+                out[rid] = (kind, False, "INSUFFICIENT_BALANCE")
+            else:
+                bal[f] -= amt
+                bal[t] += amt
+                out[rid] = (kind, True, None)
+        else:
+            a, d = p.get("account"), dec2(p.get("delta"))
+            if a not in bal:
+                out[rid] = (kind, False, "UNKNOWN_ACCOUNT")
+            elif d is None:
+                out[rid] = (kind, False, "BAD_AMOUNT")
+            elif bal[a] + d < 0:
+                out[rid] = (kind, False, "INSUFFICIENT_BALANCE")
+            else:
+                bal[a] += d
+                out[rid] = (kind, True, None)
+    return out

@@ -42,3 +42,12 @@ def test_atomic_adjustments(spark, data):
     res = bank.atomic_adjustments(spark, data).collect()
     assert {r["applied"] for r in res} == {ok}
     assert {r["account_id"]: r["balance"] for r in res} == want
+
+
+def test_transfers_and_adjustments_share_balances(spark, data, tmp_path):
+    from tillbook.plans.bank import apply_bank_requests_of
+    from tillbook.sources.tables import Tables
+
+    got = {r["request_id"]: (r["kind"], r["accepted"], r["reason"])
+           for r in apply_bank_requests_of(Tables(spark, data), str(tmp_path / "b")).collect()}
+    assert got == model.bank(data)

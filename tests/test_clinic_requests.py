@@ -6,7 +6,6 @@ import pytest
 
 from tests import request_model as model
 from tillbook.plans import clinic_requests as cr
-from tillbook.sources.snapshots import latest
 
 
 @pytest.fixture(params=["sf001", "odd_dir"])
@@ -19,9 +18,9 @@ def test_bookings(spark, data, tmp_path):
     assert {r["request_id"]: (r["accepted"], r["reason"]) for r in res} == model.bookings(data)
     ids = [r["appointment_id"] for r in res if r["accepted"]]
     assert len(ids) == len(set(ids)) and all(i is not None for i in ids)
-    audit = spark.read.parquet(latest(spark, f"{tmp_path}/audit"))
+    audit = spark.read.parquet(f"{tmp_path}/audit")
     assert audit.count() == len(ids)
-    appts = spark.read.parquet(latest(spark, f"{tmp_path}/appointments"))
+    appts = spark.read.parquet(f"{tmp_path}/appointments")
     assert appts.count() == spark.read.parquet(f"{data}/appointments.parquet").count() + len(ids)
 
 
@@ -29,7 +28,7 @@ def test_treatments(spark, data, tmp_path):
     res = cr.register_treatments(spark, data, str(tmp_path)).collect()
     got = {r["request_id"]: (r["accepted"], r["reason"], r["start_date"], r["end_date"], r["cost"]) for r in res}
     assert got == model.treatments(data)
-    audit = spark.read.parquet(latest(spark, f"{tmp_path}/audit"))
+    audit = spark.read.parquet(f"{tmp_path}/audit")
     accepted = [r for r in res if r["accepted"]]
     assert audit.count() == len(accepted)
     assert audit.where("detail IS NULL").count() == sum(1 for r in accepted if r["cost"] is None)

@@ -13,6 +13,8 @@ and returns the per-request outcomes read back from what it wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,105 +50,118 @@ def _write_accounts(accounts: DataFrame, known: DataFrame, nets: DataFrame, path
      .select(*accounts.columns).write.mode("errorifexists").parquet(path))
 
 
-# --- transfers -----------------------------------------------------------------
+# --- transfers and adjustments ---------------------------------------------------------
 
-def apply_transfers_of(tables, out_dir: str) -> DataFrame:
-    """Apply TRANSFER requests in order; writes accounts and movements.
+BANK_KINDS = ("TRANSFER", "ADJUST")
+OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason", "from_balance", "to_balance", "balance"]
 
-    Outcome per request: accepted, reason, and both balances right after it.
-    """
-    spark = tables["accounts"].sparkSession
-    accounts = tables["accounts"]
-    known = known_accounts(accounts)
+
+def _screen_transfers(tables, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(screened requests, legs): a debit checked against the balance, then a credit."""
     known_nums = known.select(F.col("account_number"))
     t = typed_requests(tables["requests"], "TRANSFER")
-    amount = decimal_2("amount", AMOUNT)
     frm = known_nums.withColumnRenamed("account_number", "from_account").withColumn("_fk", F.lit(True))
     to = known_nums.withColumnRenamed("account_number", "to_account").withColumn("_tk", F.lit(True))
     reason = (F.when(~F.col("readable"), "BAD_PAYLOAD")
               .when(F.col("_amount").isNull() | (F.col("_amount") <= 0), "BAD_AMOUNT")
               .when(F.col("_fk").isNull() | F.col("_tk").isNull(), "UNKNOWN_ACCOUNT"))
-    screened = (t.withColumn("_amount", amount)
-                .join(frm, "from_account", "left").join(to, "to_account", "left")
-                .withColumn("static_reason", reason))
-    screened = materialize(screened)
+    screened = materialize(t.withColumn("_amount", decimal_2("amount", AMOUNT))
+                           .join(frm, "from_account", "left").join(to, "to_account", "left")
+                           .withColumn("static_reason", reason))
     valid = screened.where(F.col("static_reason").isNull())
     legs = (valid.select("request_id", F.col("from_account").alias("res"), (-F.col("_amount")).alias("net"),
                          (-F.col("_amount")).alias("check"))
             .unionByName(valid.select("request_id", F.col("to_account").alias("res"), F.col("_amount").alias("net"),
                                       F.lit(None).cast(AMOUNT).alias("check"))))
-    levels = _levels(known)
-    decided = admit_in_order(legs, levels)
-    after = levels_after(legs, decided, levels).select("request_id", "res", "level_after")
-    ok = valid.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
-    fb = after.withColumnRenamed("res", "from_account").withColumnRenamed("level_after", "from_balance")
-    tb = after.withColumnRenamed("res", "to_account").withColumnRenamed("level_after", "to_balance")
-    outcome = (screened.join(decided, "request_id", "left")
-               .join(fb, ["request_id", "from_account"], "left").join(tb, ["request_id", "to_account"], "left")
-               .select("request_id",
-                       F.coalesce("accepted", F.lit(False)).alias("accepted"),
-                       F.coalesce("static_reason", F.when(~F.col("accepted"), "INSUFFICIENT_BALANCE")).alias("reason"),
-                       F.col("from_balance").cast(MONEY).alias("from_balance"),
-                       F.col("to_balance").cast(MONEY).alias("to_balance")))
-    outcome.write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
-    (ok.select(F.col("request_id").alias("movement_id"), "from_account", "to_account",
-               F.col("_amount").cast(MONEY).alias("amount"), "description",
-               F.col("submitted_at").alias("moved_at"), F.lit("COMPLETED").alias("status"))
-     .write.mode("errorifexists").parquet(f"{out_dir}/movements"))
-    accepted_legs = legs.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
-    _write_accounts(accounts, known, accepted_legs, f"{out_dir}/accounts")
-    return spark.read.parquet(f"{out_dir}/outcomes")
-
-
-def apply_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return apply_transfers_of(Tables(spark, data_dir), out_dir or run_dir(spark, "apply_transfers"))
-
+    return screened, legs
 
-# --- adjustments ---------------------------------------------------------------
 
-def _screened_adjustments(tables) -> tuple[DataFrame, DataFrame]:
-    known = known_accounts(tables["accounts"])
+def _screen_adjustments(tables, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     t = typed_requests(tables["requests"], "ADJUST")
     k = known.select(F.col("account_number").alias("account"), F.lit(True).alias("_known"))
     reason = (F.when(~F.col("readable"), "BAD_PAYLOAD")
               .when(F.col("_known").isNull(), "UNKNOWN_ACCOUNT")
               .when(F.col("_delta").isNull(), "BAD_AMOUNT"))
-    screened = (t.withColumn("_delta", decimal_2("delta", AMOUNT)).join(k, "account", "left")
-                .withColumn("static_reason", reason))
-    return screened, known
+    screened = materialize(t.withColumn("_delta", decimal_2("delta", AMOUNT)).join(k, "account", "left")
+                           .withColumn("static_reason", reason))
+    legs = (screened.where(F.col("static_reason").isNull())
+            .select("request_id", F.col("account").alias("res"), F.col("_delta").alias("net"),
+                    F.col("_delta").alias("check")))
+    return screened, legs
 
 
-def apply_adjustments_of(tables, out_dir: str) -> DataFrame:
-    """Apply ADJUST requests in order as relative changes; never below zero.
+def apply_bank_requests_of(tables, out_dir: str, kinds=BANK_KINDS) -> DataFrame:
+    """Apply TRANSFER and ADJUST requests together in one request_id order.
 
-    A change is checked against the balance left by every earlier accepted
-    change, so no update is lost however many requests touch one account.
+    Both kinds move the same balances, so they are decided by one admission
+    run.  Writes outcomes, accounts and movements below ``out_dir`` and
+    returns the outcomes read back.
     """
     spark = tables["accounts"].sparkSession
-    screened, known = _screened_adjustments(tables)
-    screened = materialize(screened)
-    valid = screened.where(F.col("static_reason").isNull())
-    legs = valid.select("request_id", F.col("account").alias("res"), F.col("_delta").alias("net"),
-                        F.col("_delta").alias("check"))
+    accounts = tables["accounts"]
+    known = materialize(known_accounts(accounts))
     levels = _levels(known)
-    decided = admit_in_order(legs, levels)
-    after = levels_after(legs, decided, levels).select("request_id", "level_after")
-    outcome = (screened.join(decided, "request_id", "left").join(after, "request_id", "left")
-               .select("request_id", F.coalesce("accepted", F.lit(False)).alias("accepted"),
-                       F.coalesce("static_reason", F.when(~F.col("accepted"), "INSUFFICIENT_BALANCE")).alias("reason"),
-                       F.col("level_after").cast(MONEY).alias("balance")))
-    outcome.write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
-    ok = valid.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
-    (ok.select(F.col("request_id").alias("movement_id"), "account", F.col("_delta").cast(MONEY).alias("delta"),
-               F.col("submitted_at").alias("moved_at"), F.lit("ADJUSTMENT").alias("kind"))
-     .write.mode("errorifexists").parquet(f"{out_dir}/movements"))
-    accepted_legs = legs.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
-    _write_accounts(tables["accounts"], known, accepted_legs, f"{out_dir}/accounts")
+    parts, legs = {}, []
+    if "TRANSFER" in kinds:
+        parts["TRANSFER"], lt = _screen_transfers(tables, known)
+        legs.append(lt)
+    if "ADJUST" in kinds:
+        parts["ADJUST"], la = _screen_adjustments(tables, known)
+        legs.append(la)
+    legs_df = materialize(reduce(DataFrame.unionByName, legs))
+    decided = materialize(admit_in_order(legs_df, levels))
+    after = materialize(levels_after(legs_df, decided, levels).select("request_id", "res", "level_after"))
+    ok_ids = decided.where("accepted").select("request_id")
+    reason = F.coalesce("static_reason", F.when(~F.col("accepted"), "INSUFFICIENT_BALANCE"))
+    outcomes, moves = [], []
+    if "TRANSFER" in kinds:
+        s = parts["TRANSFER"]
+        fb = after.withColumnRenamed("res", "from_account").withColumnRenamed("level_after", "from_balance")
+        tb = after.withColumnRenamed("res", "to_account").withColumnRenamed("level_after", "to_balance")
+        outcomes.append(s.join(decided, "request_id", "left")
+                        .join(fb, ["request_id", "from_account"], "left").join(tb, ["request_id", "to_account"], "left")
+                        .select("request_id", F.lit("TRANSFER").alias("kind"),
+                                F.coalesce("accepted", F.lit(False)).alias("accepted"), reason.alias("reason"),
+                                F.col("from_balance").cast(MONEY).alias("from_balance"),
+                                F.col("to_balance").cast(MONEY).alias("to_balance"),
+                                F.lit(None).cast(MONEY).alias("balance")))
+        moves.append(s.join(ok_ids, "request_id", "left_semi").select(
+            F.col("request_id").alias("movement_id"), F.lit("TRANSFER").alias("kind"), "from_account", "to_account",
+            F.col("_amount").cast(MONEY).alias("amount"), "description", F.col("submitted_at").alias("moved_at"),
+            F.lit("COMPLETED").alias("status")))
+    if "ADJUST" in kinds:
+        s = parts["ADJUST"]
+        outcomes.append(s.join(decided, "request_id", "left")
+                        .join(after.withColumnRenamed("res", "account"), ["request_id", "account"], "left")
+                        .select("request_id", F.lit("ADJUST").alias("kind"),
+                                F.coalesce("accepted", F.lit(False)).alias("accepted"), reason.alias("reason"),
+                                F.lit(None).cast(MONEY).alias("from_balance"), F.lit(None).cast(MONEY).alias("to_balance"),
+                                F.col("level_after").cast(MONEY).alias("balance")))
+        moves.append(s.join(ok_ids, "request_id", "left_semi").select(
+            F.col("request_id").alias("movement_id"), F.lit("ADJUST").alias("kind"),
+            F.lit(None).cast("string").alias("from_account"), F.col("account").alias("to_account"),
+            F.col("_delta").cast(MONEY).alias("amount"), F.lit(None).cast("string").alias("description"),
+            F.col("submitted_at").alias("moved_at"), F.lit("COMPLETED").alias("status")))
+    reduce(DataFrame.unionByName, outcomes).select(*OUTCOME_COLUMNS) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
+    reduce(DataFrame.unionByName, moves).write.mode("errorifexists").parquet(f"{out_dir}/movements")
+    accepted_legs = legs_df.join(ok_ids, "request_id", "left_semi")
+    _write_accounts(accounts, known, accepted_legs, f"{out_dir}/accounts")
     return spark.read.parquet(f"{out_dir}/outcomes")
 
 
+def apply_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply TRANSFER requests in order; refuse overdrafts, bad amounts, unknown accounts."""
+    return (apply_bank_requests_of(Tables(spark, data_dir), out_dir or run_dir(spark, "apply_transfers"),
+                                   ("TRANSFER",))
+            .select("request_id", "accepted", "reason", "from_balance", "to_balance"))
+
+
 def apply_adjustments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return apply_adjustments_of(Tables(spark, data_dir), out_dir or run_dir(spark, "apply_adjustments"))
+    """Apply ADJUST requests in order as relative changes; never below zero."""
+    return (apply_bank_requests_of(Tables(spark, data_dir), out_dir or run_dir(spark, "apply_adjustments"),
+                                   ("ADJUST",))
+            .select("request_id", "accepted", "reason", "balance"))
 
 
 def atomic_adjustments_of(tables, out_dir: str) -> DataFrame:
@@ -159,7 +174,8 @@ def atomic_adjustments_of(tables, out_dir: str) -> DataFrame:
     """
     spark = tables["accounts"].sparkSession
     accounts = tables["accounts"]
-    screened, known = _screened_adjustments(tables)
+    known = known_accounts(tables["accounts"])
+    screened, _ = _screen_adjustments(tables, known)
     bad_requests = screened.where(F.col("static_reason").isNotNull()).select(F.lit(1).alias("_bad"))
     sums = (screened.where(F.col("static_reason").isNull())
             .groupBy("account").agg(F.sum("_delta").alias("_sum")))

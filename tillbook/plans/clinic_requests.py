@@ -20,7 +20,6 @@ from tillbook.functions.expressions import blank
 from tillbook.operators.ranking import dense_sequence, materialize
 from tillbook.session import run_dir
 from tillbook.sources.requests import typed_requests
-from tillbook.sources.snapshots import publish
 from tillbook.sources.tables import Tables
 
 HOLDING = ("SCHEDULED", "CONFIRMED")
@@ -69,14 +68,14 @@ def book_appointments_of(tables, out_dir: str) -> DataFrame:
                        F.col("_ts").alias("starts_at"), "reason", F.lit("SCHEDULED").alias("status"),
                        F.lit(30).alias("duration_min"), F.lit(None).cast("string").alias("room"),
                        F.lit(None).cast("string").alias("notes"), F.col("submitted_at").alias("recorded_at"))
-    publish(appts.unionByName(added.select(*appts.columns)).write, f"{out_dir}/appointments")
-    publish(_audit(new, "appointments", "appointment_id",
-                   F.concat(F.lit("doctor "), F.col("_did").cast("string"), F.lit(" at "),
-                            F.col("_ts").cast("string"))).write, f"{out_dir}/audit")
+    appts.unionByName(added.select(*appts.columns)).write.mode("errorifexists").parquet(f"{out_dir}/appointments")
+    _audit(new, "appointments", "appointment_id",
+           F.concat(F.lit("doctor "), F.col("_did").cast("string"), F.lit(" at "), F.col("_ts").cast("string"))) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/audit")
     out = (decided.join(new.select("request_id", "appointment_id"), "request_id", "left")
            .select("request_id", "accepted", "reason", "appointment_id"))
-    path = publish(out.write, f"{out_dir}/outcomes")
-    return spark.read.parquet(path)
+    out.write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
+    return spark.read.parquet(f"{out_dir}/outcomes")
 
 
 def book_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,20 +97,21 @@ def register_treatments_of(tables, out_dir: str) -> DataFrame:
               .when(~cost_ok, "BAD_AMOUNT"))
     t = materialize(t.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     new = materialize(dense_sequence(t.where("accepted"), [F.col("request_id")], "treatment_id"))
-    publish(new.select("treatment_id", F.col("_vid").alias("visit_id"), "description",
-                       F.col("_start").alias("start_date"), F.col("_end").alias("end_date"),
-                       F.col("_cost").alias("cost"), F.lit("IN_PROGRESS").alias("status"),
-                       F.col("submitted_at").alias("created_at")).write, f"{out_dir}/treatments")
-    publish(_audit(new, "treatments", "treatment_id",
-                   F.concat(F.lit("cost "), F.col("_cost").cast("string"))).write, f"{out_dir}/audit")
+    (new.select("treatment_id", F.col("_vid").alias("visit_id"), "description",
+                F.col("_start").alias("start_date"), F.col("_end").alias("end_date"),
+                F.col("_cost").alias("cost"), F.lit("IN_PROGRESS").alias("status"),
+                F.col("submitted_at").alias("created_at"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/treatments"))
+    _audit(new, "treatments", "treatment_id", F.concat(F.lit("cost "), F.col("_cost").cast("string"))) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/audit")
     acc = F.col("accepted")
     out = (t.join(new.select("request_id", "treatment_id"), "request_id", "left")
            .select("request_id", "accepted", "reason", "treatment_id",
                    F.when(acc, F.col("_start")).alias("start_date"), F.when(acc, F.col("_end")).alias("end_date"),
                    F.when(acc, F.col("_cost")).alias("cost"),
                    F.when(acc, F.lit("IN_PROGRESS")).alias("status")))
-    path = publish(out.write, f"{out_dir}/outcomes")
-    return spark.read.parquet(path)
+    out.write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
+    return spark.read.parquet(f"{out_dir}/outcomes")
 
 
 def register_treatments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

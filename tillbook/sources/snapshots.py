@@ -19,14 +19,23 @@ from pyspark.sql import DataFrameWriter, SparkSession
 MARKERS = "_published"
 
 
-def publish(writer: DataFrameWriter, table_path: str) -> str:
-    """Write ``writer``'s DataFrame as a new version of ``table_path``; returns its folder."""
+def new_version(table_path: str) -> tuple[str, str]:
+    """(name, folder) of a fresh, not yet published version of ``table_path``."""
     version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_path.rstrip('/')}/{version}"
-    writer.mode("errorifexists").parquet(path)
-    spark = SparkSession.getActiveSession()
+    return version, f"{table_path.rstrip('/')}/{version}"
+
+
+def commit(spark: SparkSession, table_path: str, version: str) -> None:
+    """Make ``version`` the newest published version of ``table_path``."""
     (spark.createDataFrame([(version, time.time_ns())], "version string, published_ns bigint")
      .coalesce(1).write.mode("append").parquet(f"{table_path.rstrip('/')}/{MARKERS}"))
+
+
+def publish(writer: DataFrameWriter, table_path: str) -> str:
+    """Write ``writer``'s DataFrame as a new version of ``table_path``; returns its folder."""
+    version, path = new_version(table_path)
+    writer.mode("errorifexists").parquet(path)
+    commit(SparkSession.getActiveSession(), table_path, version)
     return path
 
 
