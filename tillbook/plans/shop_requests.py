@@ -70,7 +70,11 @@ def _returnable_units(tables, products: DataFrame) -> DataFrame:
 # --- request screening ------------------------------------------------------------
 
 def _screen_orders(tables, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(heads, items) of ORDER requests with their static reasons."""
+    """(heads, items) of ORDER requests with their static reasons.
+
+    Both come from one parsed copy (one row per item, or one itemless row
+    per request), written once, so the JSON is parsed a single time.
+    """
     o = typed_requests(tables["requests"], "ORDER")
     known = tables["customers"].select(F.col("customer_id").alias("_cid"), F.lit(True).alias("_known")).distinct()
     bad = (~F.col("readable") | F.col("customer_id").isNull()
@@ -80,10 +84,11 @@ def _screen_orders(tables, products: DataFrame) -> tuple[DataFrame, DataFrame]:
              .select("request_id", "submitted_at", F.col("_cid").alias("customer_id"), "items",
                      F.when(bad, "BAD_PAYLOAD").when(F.col("_known").isNull(), "UNKNOWN_CUSTOMER")
                      .alias("head_reason")))
+    basket = F.when(F.col("head_reason").isNull(), F.from_json("items", ITEM_SCHEMA))
+    parsed = materialize(heads.select("request_id", "submitted_at", "customer_id", "head_reason",
+                                      F.posexplode_outer(basket).alias("pos", "item")))
     p = products.select(F.col("product_code").alias("code"), "product_id", "status", "unit_price")
-    items = (heads.where(F.col("head_reason").isNull() & F.col("items").isNotNull())
-             .select("request_id", "submitted_at",
-                     F.posexplode(F.from_json("items", ITEM_SCHEMA)).alias("pos", "item"))
+    items = (parsed.where(F.col("pos").isNotNull())
              .select("request_id", "submitted_at", "pos", F.col("item.code").alias("code"),
                      whole_positive_int(F.col("item.quantity")).alias("qty"))
              .join(p, "code", "left")
@@ -91,7 +96,9 @@ def _screen_orders(tables, products: DataFrame) -> tuple[DataFrame, DataFrame]:
                          F.when(F.col("qty").isNull(), "BAD_QUANTITY")
                          .when(F.col("product_id").isNull(), "UNKNOWN_PRODUCT")
                          .when(~F.coalesce(F.col("status") == "ACTIVE", F.lit(False)), "INACTIVE_PRODUCT")))
-    return heads.drop("items"), items
+    heads = (parsed.where(F.col("pos").isNull() | (F.col("pos") == 0))
+             .select("request_id", "submitted_at", "customer_id", "head_reason"))
+    return heads, items
 
 
 def _screen_order_state(tables, kind: str) -> DataFrame:
@@ -113,7 +120,7 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
     products and stock_movements; returns the outcomes read back.
     """
     spark = tables["products"].sparkSession
-    products = materialize(_products(tables))
+    products = _products(tables)
     units = _returnable_units(tables, products)
     legs, levels, parts = [], [], {}
 
@@ -123,12 +130,11 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
 
     if "ORDER" in kinds:
         heads, items = _screen_orders(tables, products)
-        heads, items = materialize(heads), materialize(items)
+        items = materialize(items)
         first_bad = (items.where(F.col("item_reason").isNotNull()).groupBy("request_id")
                      .agg(F.min(F.struct("pos", "item_reason")).alias("_b"))
                      .select("request_id", F.col("_b.pos").alias("bad_pos"), F.col("_b.item_reason").alias("bad_reason")))
         cand = heads.where(F.col("head_reason").isNull()).join(first_bad, "request_id", "left")
-        cand = materialize(cand)
         clean_items = items.join(cand.where(F.col("bad_pos").isNull()).select("request_id"), "request_id", "left_semi")
         legs.append(_leg(clean_items, _res("s|", "code"), -F.col("qty"), -F.col("qty")))
         parts["ORDER"] = (heads, items, cand)
@@ -171,9 +177,9 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
                              .cast(AMOUNT).alias("level"))]
 
     legs_df = materialize(_union(legs)) if legs else None
-    levels_df = materialize(_union(levels))
+    levels_df = _union(levels)
     if legs_df is not None:
-        decided = materialize(admit_in_order(legs_df, levels_df))
+        decided = admit_in_order(legs_df, levels_df)
     else:
         decided = spark.createDataFrame([], "request_id long, accepted boolean")
     after = materialize(levels_after(legs_df, decided, levels_df)) if legs_df is not None else None
@@ -215,16 +221,14 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
     d = cand.join(decided, "request_id", "left")
     # baskets with nothing to check (empty or null) are accepted as they are
     clean = d.where(F.col("bad_pos").isNull()).withColumn("accepted", F.coalesce("accepted", F.lit(True)))
-    accepted = materialize(clean.where("accepted").select("request_id", "submitted_at", "customer_id"))
+    accepted = clean.where("accepted").select("request_id", "submitted_at", "customer_id")
     max_order = tables["shop_orders"].agg(F.max("order_id")).first()[0] or 0
     max_line = tables["order_lines"].agg(F.max("line_id")).first()[0] or 0
     numbered = dense_sequence(accepted, [F.col("request_id")], "_seq")
-    numbered = materialize(numbered.withColumn("order_id", (F.lit(max_order) + F.col("_seq")).cast("bigint"))
-                           .drop("_seq"))
+    numbered = numbered.withColumn("order_id", (F.lit(max_order) + F.col("_seq")).cast("bigint")).drop("_seq")
     acc_items = items.join(numbered.select("request_id", "order_id"), "request_id")
     acc_items = dense_sequence(acc_items, [F.col("request_id"), F.col("pos")], "_seq")
-    acc_items = materialize(acc_items.withColumn("line_id", (F.lit(max_line) + F.col("_seq")).cast("bigint"))
-                            .drop("_seq"))
+    acc_items = acc_items.withColumn("line_id", (F.lit(max_line) + F.col("_seq")).cast("bigint")).drop("_seq")
     totals = (acc_items.groupBy("request_id")
               .agg(F.sum(F.col("qty") * F.col("unit_price")).cast(SUM_MONEY).alias("total")))
     numbered_t = numbered.join(totals, "request_id", "left").withColumn(
