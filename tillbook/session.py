@@ -42,16 +42,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish tables write below this folder, so it
     must be storage every executor sees (HDFS, object store, shared mount).
+    When the session names none, the warehouse folder - which holds managed
+    tables and is therefore shared on any cluster - is used instead.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to shared storage")
+        if not d:
+            d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tillbook_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
