@@ -65,3 +65,14 @@ def length_violations(df: DataFrame, table: str, column: str, max_chars: int,
     return (df.where(F.col(column).isNotNull() & bad)
             .select(F.lit(table).alias("table"), F.lit(f"length:{column}").alias("rule"), _key(df),
                     n.cast("int").alias("length")))
+
+
+def row_violations(df: DataFrame, table: str, broken: list[tuple[str, Column]]) -> DataFrame:
+    """All row-level rules of one table in a single scan: (table, rule, key).
+
+    ``broken`` pairs a rule name with a predicate that is true when a row
+    breaks it (null counts as not broken).
+    """
+    flags = F.array(*[F.when(F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in broken])
+    return (df.select(_key(df), F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("rule"))
+            .select(F.lit(table).alias("table"), "rule", "key"))

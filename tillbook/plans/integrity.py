@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import SUM_MONEY
 from tillbook.operators.constraints import (
-    foreign_key_violations, length_violations, not_null_violations, rule_violations, unique_violations,
+    foreign_key_violations, length_violations, not_null_violations, row_violations, rule_violations,
+    unique_violations,
 )
 from tillbook.session import run_dir
 from tillbook.sources.tables import SCHEMAS, Tables
@@ -112,12 +113,28 @@ def check_type_bounds_of(tables) -> DataFrame:
     return _union([length_violations(tables[t], t, c, n, exact) for t, c, n, exact in LENGTHS])
 
 
+def _row_rules(table: str) -> list[tuple[str, F.Column]]:
+    """Every row-level rule of a table as (name, predicate true when broken)."""
+    out = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED.get(table, [])]
+    out += [(n, ~F.expr(p)) for n, p in RULES.get(table, [])]
+    for t, c, n, exact in LENGTHS:
+        if t == table:
+            out.append((f"length:{c}", (F.length(c) != n) if exact else (F.length(c) > n)))
+    return out
+
+
 def all_violations_of(tables) -> DataFrame:
-    """Every violation of every rule as (table, rule, key)."""
+    """Every violation of every rule as (table, rule, key).
+
+    Row-level rules (required columns, value rules, text lengths) run in one
+    scan per table; duplicate values and missing parents each need their
+    own aggregate or anti-join.  Repeated copies of a row may repeat a
+    violation; summaries count distinct keys.
+    """
+    rows = [row_violations(tables[t], t, _row_rules(t)) for t in SCHEMAS if _row_rules(t)]
     uniq = check_unique_of(tables).select("table", F.concat(F.lit("unique:"), "column").alias("rule"),
                                           F.col("value").alias("key"))
-    return _union([check_not_null_of(tables), check_rules_of(tables), check_foreign_keys_of(tables),
-                   check_type_bounds_of(tables).select("table", "rule", "key"), uniq])
+    return _union(rows + [check_foreign_keys_of(tables), uniq])
 
 
 def summarize_violations(violations: DataFrame) -> DataFrame:
@@ -133,7 +150,9 @@ def integrity_report_of(tables, out_dir: str) -> DataFrame:
     """
     spark = tables["customers"].sparkSession
     path = f"{out_dir}/violations"
-    all_violations_of(tables).write.mode("errorifexists").parquet(path)
+    # the union of many shuffled checks would write a file per task of every branch;
+    # rebalancing lets adaptive execution size the output files instead
+    all_violations_of(tables).hint("rebalance").write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     return summarize_violations(stored).orderBy("table", "rule")
 
