@@ -102,3 +102,27 @@ def distinct_sales(sales: DataFrame) -> DataFrame:
     alone is exact; call it after filters so only matching rows shuffle.
     """
     return sales.dropDuplicates(["sale_id"])
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """``df`` with exactly the columns of ``schema``, in order, cast to their declared types.
+
+    A column the schema declares but ``df`` lacks is an error, never a
+    silent null; extra columns are dropped.  Casts run under ANSI rules, so
+    a value that does not fit its type fails the job instead of changing.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def create_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` as a new table with ``name``'s declared schema; refuses an existing path."""
+    conform(df, SCHEMAS[name]).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def insert_select(df: DataFrame, name: str, path: str) -> None:
+    """Append ``df``'s rows to the table at ``path`` after conforming them to ``name``'s schema."""
+    conform(df, SCHEMAS[name]).write.mode("append").parquet(path)
