@@ -39,3 +39,27 @@ def test_each_kind_alone(spark, sf001):
     cancels = {r["request_id"]: (r["accepted"], r["reason"], r["returned_units"])
                for r in sr.cancel_orders(spark, sf001).collect()}
     assert cancels == {k: (v[1], v[2], v[6]) for k, v in model.shop(sf001, ("CANCEL",)).items()}
+
+
+def test_written_stock_matches_movements(spark, sf001, tmp_path):
+    """Every product's new stock is its old stock plus its movements, and movements chain."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    out = str(tmp_path / "shop")
+    sr.process_shop_requests(spark, sf001, out).count()
+    moves = spark.read.parquet(f"{out}/stock_movements")
+    assert moves.where(F.col("stock_after") - F.col("stock_before")
+                       != F.when(F.col("kind") == "OUTBOUND", -F.col("quantity")).otherwise(F.col("quantity"))
+                       ).count() == 0
+    assert moves.where((F.col("kind") == "OUTBOUND") & (F.col("stock_after") < 0)).count() == 0
+    w = Window.partitionBy("product_code").orderBy("request_id", "line_id")
+    chained = moves.withColumn("_prev", F.lag("stock_after").over(w))
+    assert chained.where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("stock_before"))).count() == 0
+    old = spark.read.parquet(f"{sf001}/products.parquet").select("product_code", F.col("stock").alias("old"))
+    new = spark.read.parquet(f"{out}/products").select("product_code", F.col("stock").alias("new"))
+    delta = moves.groupBy("product_code").agg(
+        F.sum(F.col("stock_after") - F.col("stock_before")).alias("d"))
+    bad = (old.join(new, "product_code").join(delta, "product_code", "left")
+           .where(F.col("old") + F.coalesce("d", F.lit(0)) != F.col("new")))
+    assert bad.count() == 0
