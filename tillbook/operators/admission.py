@@ -115,7 +115,7 @@ def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 1000,
     start = legs.withColumn("acc", F.lit(False)).unionByName(_opening(used))
     start.write.parquet(f"{base}/live-0")
     live = spark.read.parquet(f"{base}/live-0")
-    id_lo, block = id_blocks(live.where(F.col("request_id") != OPENING_ID), "request_id")
+    id_lo = block = None
     verdict_dir = f"{base}/verdicts"
     decided_any = False
     for rnd in range(1, max_rounds + 1):
@@ -131,6 +131,8 @@ def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 1000,
             decided_any = True
             break
         log.info("admission round %d: %d+ open requests", rnd, open_n)
+        if block is None:
+            id_lo, block = id_blocks(live.where(F.col("request_id") != OPENING_ID), "request_id")
         acc = F.when(F.col("acc"), F.col("net")).otherwise(F.lit(0)).cast(AMOUNT)
         uneg = F.when(~F.col("acc"), F.least(F.col("net"), F.lit(0))).otherwise(F.lit(0)).cast(AMOUNT)
         upos = F.when(~F.col("acc"), F.greatest(F.col("net"), F.lit(0))).otherwise(F.lit(0)).cast(AMOUNT)

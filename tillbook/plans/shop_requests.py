@@ -54,10 +54,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _products(tables) -> DataFrame:
-    """One product per exact product_code (the lowest id if a code repeats)."""
+    """One product per exact product_code (the lowest id if a code repeats), as one aggregate."""
     p = tables["products"].where(F.col("product_code").isNotNull())
-    first = p.groupBy("product_code").agg(F.min("product_id").alias("product_id"))
-    return p.join(first, ["product_code", "product_id"])
+    cols = [c for c in p.columns if c != "product_code"]
+    first = p.groupBy("product_code").agg(F.min_by(F.struct(*cols), F.col("product_id")).alias("_p"))
+    return first.select("product_code", "_p.*")
 
 
 def _returnable_units(tables, products: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
                              .cast(AMOUNT).alias("level"))]
 
     legs_df = materialize(_union(legs)) if legs else None
-    levels_df = _union(levels)
+    levels_df = materialize(_union(levels))
     if legs_df is not None:
         decided = admit_in_order(legs_df, levels_df)
     else:
