@@ -51,3 +51,17 @@ def test_transfers_and_adjustments_share_balances(spark, data, tmp_path):
     got = {r["request_id"]: (r["kind"], r["accepted"], r["reason"])
            for r in apply_bank_requests_of(Tables(spark, data), str(tmp_path / "b")).collect()}
     assert got == model.bank(data)
+
+
+def test_statement_chains_to_new_balances(spark, data, tmp_path):
+    from pyspark.sql import functions as F
+
+    out = str(tmp_path / "s")
+    st = bank.account_statement(spark, data, out)
+    want = model.bank(data)
+    accepted = {k for k, v in want.items() if v[1]}
+    assert {r["request_id"] for r in st.select("request_id").distinct().collect()} == accepted
+    assert st.where(F.col("balance_after") != F.col("balance_before") + F.col("change")).count() == 0
+    last = (st.groupBy("account_number").agg(F.max_by("balance_after", "request_id").alias("b")))
+    new = spark.read.parquet(f"{out}/accounts").select("account_number", "balance")
+    assert last.join(new, "account_number").where(F.col("b") != F.col("balance")).count() == 0

@@ -110,7 +110,9 @@ def apply_bank_requests_of(tables, out_dir: str, kinds=BANK_KINDS) -> DataFrame:
         legs.append(la)
     legs_df = materialize(reduce(DataFrame.unionByName, legs))
     decided = materialize(admit_in_order(legs_df, levels))
-    after = materialize(levels_after(legs_df, decided, levels).select("request_id", "res", "level_after"))
+    after_full = materialize(levels_after(legs_df, decided, levels)
+                             .select("request_id", "res", "net", "level_before", "level_after"))
+    after = after_full.select("request_id", "res", "level_after")
     ok_ids = decided.where("accepted").select("request_id")
     reason = F.coalesce("static_reason", F.when(~F.col("accepted"), "INSUFFICIENT_BALANCE"))
     outcomes, moves = [], []
@@ -144,12 +146,30 @@ def apply_bank_requests_of(tables, out_dir: str, kinds=BANK_KINDS) -> DataFrame:
             F.col("submitted_at").alias("moved_at"), F.lit("COMPLETED").alias("status")))
     reduce(DataFrame.unionByName, outcomes).select(*OUTCOME_COLUMNS) \
         .write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
+    kinds_of = reduce(DataFrame.unionByName, [parts[k].select("request_id", F.lit(k).alias("kind")) for k in parts])
+    (after_full.join(kinds_of, "request_id")
+     .select(F.col("res").alias("account_number"), "request_id", "kind", F.col("net").cast(MONEY).alias("change"),
+             F.col("level_before").cast(MONEY).alias("balance_before"),
+             F.col("level_after").cast(MONEY).alias("balance_after"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/statement"))
     reduce(DataFrame.unionByName, moves).write.mode("errorifexists").parquet(f"{out_dir}/movements")
     accepted_legs = legs_df.join(ok_ids, "request_id", "left_semi")
     _write_accounts(accounts, known, accepted_legs, f"{out_dir}/accounts")
     return spark.read.parquet(f"{out_dir}/outcomes")
 
 
+def account_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per account, every accepted transfer leg and adjustment in request order with the balance.
+
+    Runs the bank batch and reads its statement table: account_number,
+    request_id, kind, change, balance_before, balance_after.  A transfer to
+    the same account appears once with change 0.
+    """
+    out = out_dir or run_dir(spark, "account_statement")
+    apply_bank_requests_of(Tables(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/statement")
+
+
 def apply_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply TRANSFER requests in order; refuse overdrafts, bad amounts, unknown accounts."""
     return (apply_bank_requests_of(Tables(spark, data_dir), out_dir or run_dir(spark, "apply_transfers"),
