@@ -37,7 +37,7 @@ def sequential(legs, levels):
 def run(spark, legs, levels, tail=0):
     ldf = spark.createDataFrame(legs, LEG)
     vdf = spark.createDataFrame(levels, LEVEL)
-    decided = admit_in_order(ldf, vdf, tail_requests=tail)
+    decided = admit_in_order(ldf, vdf, tail_rows=tail)
     got = {r["request_id"]: r["accepted"] for r in decided.collect()}
     after = {(r["request_id"], r["res"]): r["level_after"]
              for r in levels_after(ldf, decided, vdf).collect()}

@@ -24,9 +24,10 @@ The algorithm decides requests in distributed rounds:
 3. Accepted legs that precede every undecided leg of their resource are
    folded into one opening leg per resource, so later rounds only carry the
    contended tail.
-4. Once the undecided tail is small (a fixed bound), it is decided exactly
-   by one ordered fold in a single task; a tail above the bound keeps
-   going round by round, so no task ever holds an unbounded group.
+4. Once the rows of the resources that undecided requests touch are few
+   (a fixed bound), those requests are decided exactly by one ordered fold
+   in a single task; a tail above the bound keeps going round by round, so
+   no task ever holds an unbounded group.
 
 State between rounds is one table of live legs, written once per round to
 the cluster's shared folder, which also cuts the lineage.  Running sums use
@@ -92,7 +93,7 @@ def _fold_tail(pdf):
 
 
 def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 1000,
-                   tail_requests: int = 20000) -> DataFrame:
+                   tail_rows: int = 200_000) -> DataFrame:
     """Decide every request of ``legs``; returns (request_id, accepted).
 
     ``legs``: request_id, res (string), net (change the request makes to the
@@ -103,10 +104,10 @@ def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 1000,
     ``levels``: res, level - the starting level; resources absent start at 0.
     Requests without legs are not in the result.
 
-    Once at most ``tail_requests`` requests are undecided they are decided
-    by one exact ordered fold in a single task (with the legs of their
-    resources only); larger remainders keep going round by round, so no task
-    ever holds more than that bounded tail.
+    Once the live rows of the resources that undecided requests touch number
+    at most ``tail_rows``, those requests are decided by one exact ordered
+    fold in a single task; a larger remainder keeps going round by round,
+    so no task ever holds more than that bounded tail.
     """
     spark = legs.sparkSession
     base = scratch_path(spark, "admission")
@@ -119,18 +120,18 @@ def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 1000,
     verdict_dir = f"{base}/verdicts"
     decided_any = False
     for rnd in range(1, max_rounds + 1):
-        open_n = live.where(~F.col("acc")).select("request_id").distinct().limit(tail_requests + 1).count()
-        if open_n == 0:
+        if live.where(~F.col("acc")).limit(1).count() == 0:
             break
-        if open_n <= tail_requests:
-            log.info("admission round %d: ordered fold of %d requests", rnd, open_n)
-            touched = live.where(~F.col("acc")).select("res").distinct()
-            tail = live.join(touched, "res", "left_semi")
+        touched = live.where(~F.col("acc")).select("res").distinct()
+        tail = live.join(touched, "res", "left_semi")
+        tail_n = tail.limit(tail_rows + 1).count()
+        if tail_n <= tail_rows:
+            log.info("admission round %d: ordered fold of %d rows", rnd, tail_n)
             (tail.groupBy(F.lit(0).alias("_g")).applyInPandas(_fold_tail, "request_id long, accepted boolean")
              .withColumn("round", F.lit(rnd)).write.parquet(f"{verdict_dir}/round={rnd}"))
             decided_any = True
             break
-        log.info("admission round %d: %d+ open requests", rnd, open_n)
+        log.info("admission round %d: more than %d live rows", rnd, tail_rows)
         if block is None:
             id_lo, block = id_blocks(live.where(F.col("request_id") != OPENING_ID), "request_id")
         acc = F.when(F.col("acc"), F.col("net")).otherwise(F.lit(0)).cast(AMOUNT)

@@ -5,7 +5,10 @@ stores a derived partition column (sale year, visit year, customer bucket)
 and every reader adds the matching predicate on that column as well as on
 the date itself.  Clustered copies are range-partitioned on their key and
 sorted within files, so Parquet min/max statistics let a lookup skip files;
-an equality layout adds a Bloom filter per file.
+an equality layout adds a Bloom filter per file.  Partitioned writes
+rebalance on the partition column rather than repartitioning by it:
+adaptive execution then splits a large year or bucket over several tasks
+(and files) and merges small ones, so no single task writes a whole year.
 
 Published tables are written to a fresh folder and then named in a small
 marker table (see :mod:`tillbook.sources.snapshots`); a run stopped half way
@@ -78,7 +81,7 @@ def ingest_store_sales_of(sales: DataFrame, out_dir: str) -> DataFrame:
             .withColumn("sale_year", F.year("sale_date").cast("int")))
     bad = checked.where(F.size("_broken") > 0).withColumn("rule", F.element_at("_broken", 1)) \
         .withColumn("broken_rules", F.array_join("_broken", ",")).drop("_broken")
-    publish(good.repartition("sale_year").write.partitionBy("sale_year"), f"{out_dir}/store_sales")
+    publish(good.hint("rebalance", "sale_year").write.partitionBy("sale_year"), f"{out_dir}/store_sales")
     publish(bad.write, f"{out_dir}/store_sales_quarantine")
     return spark.read.parquet(latest(spark, f"{out_dir}/store_sales")).select(*SALES_COLUMNS, "sale_year")
 
@@ -90,7 +93,7 @@ def ingest_store_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
 def yearly_sales_layout(sales: DataFrame, out_dir: str) -> str:
     """Every distinct sale, partitioned by sale year (any year); returns the table path."""
     laid = distinct_sales(sales).withColumn("sale_year", F.year("sale_date").cast("int"))
-    return publish(laid.repartition("sale_year").write.partitionBy("sale_year"), f"{out_dir}/store_sales_by_year")
+    return publish(laid.hint("rebalance", "sale_year").write.partitionBy("sale_year"), f"{out_dir}/store_sales_by_year")
 
 
 def sales_in_range_of(spark: SparkSession, table_path: str, lo: str, hi: str) -> DataFrame:
@@ -122,7 +125,7 @@ def partition_visits_by_year_of(visits: DataFrame, out_dir: str, years=VISIT_YEA
     """
     spark = visits.sparkSession
     tagged = visits.withColumn("partition_year", covering_year("visit_date", years))
-    covered = publish(tagged.where(F.col("partition_year").isNotNull()).repartition("partition_year")
+    covered = publish(tagged.where(F.col("partition_year").isNotNull()).hint("rebalance", "partition_year")
                       .write.partitionBy("partition_year"), f"{out_dir}/visits")
     rejects = publish(tagged.where(F.col("partition_year").isNull()).write, f"{out_dir}/visits_rejects")
     stored = spark.read.parquet(covered).select("visit_id", "visit_date", "partition_year")
@@ -159,7 +162,7 @@ def sales_customer_buckets_of(sales: DataFrame, out_dir: str, year: int = 2024,
     lo, hi = f"{year}-01-01", f"{year}-12-31"
     year_rows = sales.where(F.col("sale_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     laid = distinct_sales(year_rows).withColumn("bucket", customer_bucket("customer_id", n))
-    path = publish(laid.repartition("bucket").write.partitionBy("bucket"), f"{out_dir}/store_sales_{year}")
+    path = publish(laid.hint("rebalance", "bucket").write.partitionBy("bucket"), f"{out_dir}/store_sales_{year}")
     return spark.read.parquet(path).select("sale_id", "customer_id", "bucket")
 
 
@@ -226,7 +229,7 @@ def expire_partitions_of(table_dir: str, spark: SparkSession, as_of: str, months
     dropped_years = [y for y, _, upper in _year_bounds(*years) if upper <= dt.date(cutoff, 1, 1)]
     current = spark.read.parquet(latest(spark, table_dir))
     kept = current.where(~F.col("sale_year").isin(dropped_years) | F.col("sale_year").isNull())
-    publish(kept.repartition("sale_year").write.partitionBy("sale_year"), table_dir)
+    publish(kept.hint("rebalance", "sale_year").write.partitionBy("sale_year"), table_dir)
     return (current.where(F.col("sale_year").isin(dropped_years))
             .groupBy(F.col("sale_year").alias("partition_year")).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.col("partition_year").cast("int"), F.col("row_count").cast("bigint")))

@@ -6,6 +6,8 @@ the stored tables.  ``*_SQL`` constants state results in plain SQL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -191,7 +193,11 @@ def shop_dashboard_of(tables) -> DataFrame:
         F.count_if(F.col("stock") < F.col("min_stock")).alias("low_stock"),
         F.count_if(F.col("stock") <= 0).alias("out_of_stock"))
     c = tables["customers"].agg(F.count(F.lit(1)).alias("customers"))
-    return (o.crossJoin(p).crossJoin(c)
+    # three one-row results side by side: stack them and take each column's only value
+    cols = o.columns + p.columns + c.columns
+    stacked = reduce(DataFrame.unionByName, [d.select(*[(F.col(x) if x in d.columns else F.lit(None)).alias(x)
+                                                          for x in cols]) for d in (o, p, c)])
+    return (stacked.agg(*[F.max(x).alias(x) for x in cols])
             .select(*[F.col(x).cast("bigint").alias(x) for x in
                       ("orders", "pending", "confirmed", "cancelled", "active_products", "low_stock",
                        "out_of_stock")],
