@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import MONEY, SUM_MONEY, blank, whole_positive_int
 from tillbook.operators.admission import AMOUNT, admit_in_order, levels_after, levels_before_requests
-from tillbook.operators.ranking import dense_sequence, materialize
+from tillbook.operators.ranking import dense_sequence, materialize, running_sums
 from tillbook.session import run_dir
 from tillbook.sources.requests import ITEM_SCHEMA, typed_requests
 from tillbook.sources.tables import Tables
@@ -223,13 +223,21 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
     # baskets with nothing to check (empty or null) are accepted as they are
     clean = d.where(F.col("bad_pos").isNull()).withColumn("accepted", F.coalesce("accepted", F.lit(True)))
     accepted = clean.where("accepted").select("request_id", "submitted_at", "customer_id")
-    max_order = tables["shop_orders"].agg(F.max("order_id")).first()[0] or 0
-    max_line = tables["order_lines"].agg(F.max("line_id")).first()[0] or 0
-    numbered = dense_sequence(accepted, [F.col("request_id")], "_seq")
-    numbered = numbered.withColumn("order_id", (F.lit(max_order) + F.col("_seq")).cast("bigint")).drop("_seq")
-    acc_items = items.join(numbered.select("request_id", "order_id"), "request_id")
-    acc_items = dense_sequence(acc_items, [F.col("request_id"), F.col("pos")], "_seq")
-    acc_items = acc_items.withColumn("line_id", (F.lit(max_line) + F.col("_seq")).cast("bigint")).drop("_seq")
+    tops = (tables["shop_orders"].agg(F.max("order_id").alias("m")).withColumn("t", F.lit("order"))
+            .unionByName(tables["order_lines"].agg(F.max("line_id").alias("m")).withColumn("t", F.lit("line")))
+            .collect())
+    top = {r["t"]: r["m"] or 0 for r in tops}
+    # one ordered pass numbers the orders and reserves each basket's block of line ids;
+    # an accepted basket keeps every item, so its lines follow by basket position
+    sizes = items.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
+    sized = accepted.join(sizes, "request_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)).cast("bigint"))
+    numbered = running_sums(sized, [F.col("request_id")], {"_seq": F.lit(1).cast("bigint"), "_lines": F.col("_n")})
+    numbered = (numbered.withColumn("order_id", (F.lit(top["order"]) + F.col("_seq")).cast("bigint"))
+                .withColumn("_first_line", (F.lit(top["line"]) + F.col("_lines") - F.col("_n")).cast("bigint"))
+                .drop("_seq", "_lines", "_n"))
+    acc_items = (items.join(numbered.select("request_id", "order_id", "_first_line"), "request_id")
+                 .withColumn("line_id", (F.col("_first_line") + F.col("pos") + 1).cast("bigint"))
+                 .drop("_first_line"))
     totals = (acc_items.groupBy("request_id")
               .agg(F.sum(F.col("qty") * F.col("unit_price")).cast(SUM_MONEY).alias("total")))
     numbered_t = numbered.join(totals, "request_id", "left").withColumn(
