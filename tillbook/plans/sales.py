@@ -123,3 +123,59 @@ BRANCH_SALES_ON_DAY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM store_sales WHERE sale_date = DATE '2024-12-24')
 SELECT branch_id, CAST(SUM(total) AS DECIMAL(38,2)) AS total_sales, COUNT(*) AS sales FROM d GROUP BY branch_id
 """
+
+
+def customer_rfm_of(tables, as_of: str = "2025-01-01") -> DataFrame:
+    """Per till customer: days since the last purchase, distinct purchases and spend.
+
+    One aggregate per customer with map-side combining, so the walk-in
+    customer (a tenth of all sales) is summed per task before the shuffle.
+    Copies of re-sent sales count once.
+    """
+    s = distinct_sales(tables["store_sales"].select("sale_id", "customer_id", "sale_date", "total"))
+    return (s.groupBy("customer_id")
+            .agg(F.max("sale_date").alias("last_sale"), F.count(F.lit(1)).alias("purchases"),
+                 F.sum("total").cast(SUM_MONEY).alias("spend"))
+            .select("customer_id", "last_sale",
+                    F.datediff(F.lit(as_of).cast("date"), F.col("last_sale")).alias("recency_days"),
+                    "purchases", "spend"))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return customer_rfm_of(Tables(spark, data_dir), **params)
+
+
+CUSTOMER_RFM_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, customer_id, sale_date, total FROM store_sales)
+SELECT customer_id, MAX(sale_date) AS last_sale,
+       CAST(date_diff('day', MAX(sale_date), DATE '2025-01-01') AS INTEGER) AS recency_days,
+       COUNT(*) AS purchases, CAST(SUM(total) AS DECIMAL(38,2)) AS spend
+FROM s GROUP BY customer_id
+"""
+
+
+def seller_month_top_of(tables, n: int = 3) -> DataFrame:
+    """Per month the ``n`` sellers with most distinct sales, ties by staff id.
+
+    Sales are counted per (month, seller) first; the per-month limit then
+    runs as a window group limit over those counts, not over sales.
+    """
+    s = distinct_sales(tables["store_sales"].where(F.col("seller_id").isNotNull())
+                       .select("sale_id", "sale_date", "seller_id"))
+    counts = (s.groupBy(F.trunc("sale_date", "month").alias("month"), "seller_id")
+              .agg(F.count(F.lit(1)).alias("sales")))
+    w = Window.partitionBy("month").orderBy(F.col("sales").desc(), F.col("seller_id"))
+    return (counts.withColumn("month_rank", F.row_number().over(w)).where(F.col("month_rank") <= n)
+            .select("month", "seller_id", "sales", "month_rank"))
+
+
+def seller_month_top(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return seller_month_top_of(Tables(spark, data_dir), **params)
+
+
+SELLER_MONTH_TOP_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, sale_date, seller_id FROM store_sales WHERE seller_id IS NOT NULL),
+c AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, seller_id, COUNT(*) AS sales FROM s GROUP BY 1, 2)
+SELECT * FROM (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY month ORDER BY sales DESC, seller_id) AS INTEGER)
+               AS month_rank FROM c) WHERE month_rank <= 3
+"""
