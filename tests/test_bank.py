@@ -65,3 +65,17 @@ def test_statement_chains_to_new_balances(spark, data, tmp_path):
     last = (st.groupBy("account_number").agg(F.max_by("balance_after", "request_id").alias("b")))
     new = spark.read.parquet(f"{out}/accounts").select("account_number", "balance")
     assert last.join(new, "account_number").where(F.col("b") != F.col("balance")).count() == 0
+
+
+def test_rounds_alone_match_on_real_requests(spark, sf001, tmp_path, monkeypatch):
+    """With the single-task tail switched off, the distributed rounds decide every request."""
+    import functools
+
+    from tillbook.operators.admission import admit_in_order
+    from tillbook.plans.bank import apply_bank_requests_of
+    from tillbook.sources.tables import Tables
+
+    monkeypatch.setattr(bank, "admit_in_order", functools.partial(admit_in_order, tail_rows=0))
+    got = {r["request_id"]: (r["kind"], r["accepted"], r["reason"])
+           for r in apply_bank_requests_of(Tables(spark, sf001), str(tmp_path / "r")).collect()}
+    assert got == model.bank(sf001)

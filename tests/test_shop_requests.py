@@ -63,3 +63,14 @@ def test_written_stock_matches_movements(spark, sf001, tmp_path):
     bad = (old.join(new, "product_code").join(delta, "product_code", "left")
            .where(F.col("old") + F.coalesce("d", F.lit(0)) != F.col("new")))
     assert bad.count() == 0
+
+
+def test_rounds_alone_match_on_real_requests(spark, sf001, tmp_path, monkeypatch):
+    """With the single-task tail switched off, the distributed rounds decide every request."""
+    import functools
+
+    from tillbook.operators.admission import admit_in_order
+
+    monkeypatch.setattr(sr, "admit_in_order", functools.partial(admit_in_order, tail_rows=0))
+    got = _outcomes(sr.process_shop_requests(spark, sf001, str(tmp_path / "r")))
+    assert got == model.shop(sf001)
