@@ -72,3 +72,12 @@ def test_ingest_rerun_publishes_whole_copy(spark, sf001, tmp_path):
     q = spark.read.parquet(latest(spark, f"{tmp_path}/store_sales_quarantine"))
     raw = spark.read.parquet(f"{sf001}/store_sales.parquet").dropDuplicates(["sale_id"]).count()
     assert q.count() + a == raw and q.where("rule IS NULL").count() == 0
+
+
+def test_yearly_copy_is_built_once_per_source(spark, sf0001):
+    first = layout.sales_by_year(spark, sf0001)
+    assert layout.sales_by_year(spark, sf0001) == first
+    got = layout.sales_in_range(spark, sf0001, "2022-01-01", "2022-12-31").count()
+    raw = spark.read.parquet(f"{sf0001}/store_sales.parquet")
+    want = raw.where("sale_date BETWEEN DATE'2022-01-01' AND DATE'2022-12-31'").dropDuplicates(["sale_id"]).count()
+    assert got == want

@@ -102,10 +102,35 @@ def sales_in_range_of(spark: SparkSession, table_path: str, lo: str, hi: str) ->
             .select(*SALES_COLUMNS))
 
 
+def sales_by_year(spark: SparkSession, data_dir: str) -> str:
+    """The year-partitioned copy of a data folder's sales, built once per version of the source.
+
+    The copy lives in the shared folder under a key derived from the source
+    files' sizes and modification times, so later reads reuse it and a
+    changed source gets a new copy.
+    """
+    from tillbook.session import checkpoint_dir
+    from tillbook.sources.snapshots import fingerprint, has_published
+    from tillbook.sources.tables import table_path
+
+    src = table_path(data_dir, "store_sales")
+    base = f"{checkpoint_dir(spark)}/tillbook-layouts/{fingerprint(spark, src)}"
+    if not has_published(spark, f"{base}/store_sales_by_year"):
+        yearly_sales_layout(Tables(spark, data_dir).store_sales, base)
+    return latest(spark, f"{base}/store_sales_by_year")
+
+
 def sales_in_range(spark: SparkSession, data_dir: str, lo: str = "2023-11-15", hi: str = "2024-02-15",
                    out_dir: str | None = None) -> DataFrame:
-    """Lay out the sales by year, then read only the years that can match."""
-    path = yearly_sales_layout(Tables(spark, data_dir).store_sales, out_dir or run_dir(spark, "sales_in_range"))
+    """Distinct sales in [lo, hi], reading only the year directories that can match.
+
+    With ``out_dir`` a fresh layout is written there first; otherwise the
+    shared year-partitioned copy of the source is used (built on first use).
+    """
+    if out_dir is not None:
+        path = yearly_sales_layout(Tables(spark, data_dir).store_sales, out_dir)
+    else:
+        path = sales_by_year(spark, data_dir)
     return sales_in_range_of(spark, path, lo, hi)
 
 
