@@ -67,18 +67,45 @@ WHERE seller_rank <= 10
 """
 
 
+def _sales_between(sales: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
+    """Distinct sales with lo <= sale_date <= hi (either end open when None).
+
+    On the year-partitioned copy (it has ``sale_year`` and is already
+    distinct) the matching range on the year column is added, so only the
+    year directories that can hold such sales are read; on the raw table
+    copies are dropped after the filter.
+    """
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("sale_date") >= F.lit(lo).cast("date"))
+    if hi is not None:
+        cond = cond & (F.col("sale_date") <= F.lit(hi).cast("date"))
+    if "sale_year" in sales.columns:
+        if lo is not None:
+            cond = cond & (F.col("sale_year") >= F.year(F.lit(lo).cast("date")))
+        if hi is not None:
+            cond = cond & (F.col("sale_year") <= F.year(F.lit(hi).cast("date")))
+        return sales.where(cond).drop("sale_year")
+    return distinct_sales(sales.where(cond))
+
+
+def _history(spark: SparkSession, data_dir: str) -> dict:
+    """Tables for the sales-history reports: store_sales is the year-partitioned copy."""
+    from tillbook.plans.layout import sales_by_year
+
+    return {"store_sales": spark.read.parquet(sales_by_year(spark, data_dir))}
+
+
 def sales_period_summary_of(tables, lo: str = "2024-06-01", hi: str = "2024-08-31") -> DataFrame:
     """Count, mean total, first and last date of sales in [lo, hi]; one row."""
-    sales = distinct_sales(tables["store_sales"]
-                           .where(F.col("sale_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-                           .select("sale_id", "sale_date", "total"))
+    sales = _sales_between(tables["store_sales"], lo, hi).select("sale_id", "sale_date", "total")
     return sales.agg(F.count(F.lit(1)).alias("sales"),
                      F.avg("total").cast("decimal(16,6)").alias("avg_total"),
                      F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"))
 
 
 def sales_period_summary(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return sales_period_summary_of(Tables(spark, data_dir), **params)
+    return sales_period_summary_of(_history(spark, data_dir), **params)
 
 
 SALES_PERIOD_SUMMARY_SQL = """
@@ -90,14 +117,12 @@ SELECT COUNT(*) AS sales, CAST(SUM(total) AS DOUBLE) / COUNT(total) AS avg_total
 
 def customer_recent_sales_of(tables, customer_id: int = 1, since: str = "2024-01-01", k: int = 100) -> DataFrame:
     """A customer's ``k`` latest distinct sales since a date, all columns."""
-    sales = distinct_sales(tables["store_sales"]
-                           .where((F.col("customer_id") == customer_id)
-                                  & (F.col("sale_date") >= F.lit(since).cast("date"))))
+    sales = _sales_between(tables["store_sales"].where(F.col("customer_id") == customer_id), since, None)
     return sales.orderBy(F.col("sale_date").desc(), F.col("sale_id").desc()).limit(k)
 
 
 def customer_recent_sales(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return customer_recent_sales_of(Tables(spark, data_dir), **params)
+    return customer_recent_sales_of(_history(spark, data_dir), **params)
 
 
 CUSTOMER_RECENT_SALES_SQL = """
@@ -108,15 +133,14 @@ ORDER BY sale_date DESC, sale_id DESC LIMIT 100
 
 def branch_sales_on_day_of(tables, day: str = "2024-12-24") -> DataFrame:
     """Sales total and count per branch on one day, largest first."""
-    sales = distinct_sales(tables["store_sales"].where(F.col("sale_date") == F.lit(day).cast("date"))
-                           .select("sale_id", "branch_id", "total"))
+    sales = _sales_between(tables["store_sales"], day, day).select("sale_id", "branch_id", "total")
     return (sales.groupBy("branch_id")
             .agg(F.sum("total").cast(SUM_MONEY).alias("total_sales"), F.count(F.lit(1)).alias("sales"))
             .orderBy(F.col("total_sales").desc(), F.col("branch_id").asc_nulls_last()))
 
 
 def branch_sales_on_day(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return branch_sales_on_day_of(Tables(spark, data_dir), **params)
+    return branch_sales_on_day_of(_history(spark, data_dir), **params)
 
 
 BRANCH_SALES_ON_DAY_SQL = """
