@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.functions.expressions import size_text
 from tillbook.session import run_dir
@@ -29,6 +30,8 @@ from tillbook.sources.snapshots import latest, path_exists, publish
 from tillbook.sources.tables import SCHEMAS, Tables, distinct_sales
 
 SALES_COLUMNS = [f.name for f in SCHEMAS["store_sales"].fields]
+# The year-partitioned copy: every sales column plus the partition column.
+YEARLY_SALES_SCHEMA = T.StructType(SCHEMAS["store_sales"].fields + [T.StructField("sale_year", T.IntegerType())])
 SALES_YEARS = (2020, 2024)
 VISIT_YEARS = (2021, 2025)
 
@@ -98,7 +101,8 @@ def yearly_sales_layout(sales: DataFrame, out_dir: str) -> str:
 
 def sales_in_range_of(spark: SparkSession, table_path: str, lo: str, hi: str) -> DataFrame:
     """Distinct sales with lo <= sale_date <= hi from a year-partitioned table."""
-    return (spark.read.parquet(table_path).where(year_predicate("sale_date", "sale_year", lo, hi))
+    return (spark.read.schema(YEARLY_SALES_SCHEMA).parquet(table_path)
+            .where(year_predicate("sale_date", "sale_year", lo, hi))
             .select(*SALES_COLUMNS))
 
 

@@ -91,9 +91,9 @@ def _sales_between(sales: DataFrame, lo: str | None, hi: str | None) -> DataFram
 
 def _history(spark: SparkSession, data_dir: str) -> dict:
     """Tables for the sales-history reports: store_sales is the year-partitioned copy."""
-    from tillbook.plans.layout import sales_by_year
+    from tillbook.plans.layout import YEARLY_SALES_SCHEMA, sales_by_year
 
-    return {"store_sales": spark.read.parquet(sales_by_year(spark, data_dir))}
+    return {"store_sales": spark.read.schema(YEARLY_SALES_SCHEMA).parquet(sales_by_year(spark, data_dir))}
 
 
 def sales_period_summary_of(tables, lo: str = "2024-06-01", hi: str = "2024-08-31") -> DataFrame:

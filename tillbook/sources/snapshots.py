@@ -1,9 +1,10 @@
 """Publishing a table version without ever rewriting or deleting files.
 
 ``publish`` writes a DataFrame to a fresh version folder below the table
-path and, only after that write has committed, appends one row naming the
-version to the table's ``_published`` marker table.  ``latest`` reads the
-newest marker.  A job stopped half way leaves an unnamed folder that no
+path and, only after that write has committed, creates an empty marker
+file named after the version in the table's ``_published`` folder.
+Version names sort by time, so ``latest`` lists the markers (a metadata
+call on the file system, no Spark job) and takes the greatest.  A job stopped half way leaves an unnamed folder that no
 reader sees; running it again publishes a complete new version, so a rerun
 never doubles rows.  Old versions stay readable until storage lifecycle
 rules remove them.
@@ -25,10 +26,16 @@ def new_version(table_path: str) -> tuple[str, str]:
     return version, f"{table_path.rstrip('/')}/{version}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def commit(spark: SparkSession, table_path: str, version: str) -> None:
     """Make ``version`` the newest published version of ``table_path``."""
-    (spark.createDataFrame([(version, time.time_ns())], "version string, published_ns bigint")
-     .coalesce(1).write.mode("append").parquet(f"{table_path.rstrip('/')}/{MARKERS}"))
+    p, fs = _fs(spark, f"{table_path.rstrip('/')}/{MARKERS}/{version}")
+    fs.create(p, False).close()
 
 
 def publish(writer: DataFrameWriter, table_path: str) -> str:
@@ -41,18 +48,18 @@ def publish(writer: DataFrameWriter, table_path: str) -> str:
 
 def latest(spark: SparkSession, table_path: str) -> str:
     """Folder of the newest published version of ``table_path``."""
-    row = (spark.read.parquet(f"{table_path.rstrip('/')}/{MARKERS}")
-           .orderBy("published_ns", "version", ascending=False).first())
-    if row is None:
+    p, fs = _fs(spark, f"{table_path.rstrip('/')}/{MARKERS}")
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    names = [n for n in names if n.startswith("v-")]
+    if not names:
         raise FileNotFoundError(f"nothing published at {table_path}")
-    return f"{table_path.rstrip('/')}/{row['version']}"
+    return f"{table_path.rstrip('/')}/{max(names)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (any Hadoop-supported store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -71,4 +78,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def has_published(spark: SparkSession, table_path: str) -> bool:
-    return path_exists(spark, f"{table_path.rstrip('/')}/{MARKERS}")
+    try:
+        latest(spark, table_path)
+        return True
+    except FileNotFoundError:
+        return False
