@@ -44,8 +44,7 @@ SELECT staff_id, full_name, department, salary FROM staff WHERE department = 'SA
 
 def top_sellers_of(tables, since: str = "2024-01-01", k: int = 10) -> DataFrame:
     """The ``k`` sellers with most sales rows since a date, ties by staff_id."""
-    sales = distinct_sales(tables["store_sales"].where(F.col("sale_date") >= F.lit(since).cast("date"))
-                           .select("sale_id", "seller_id"))
+    sales = _sales_between(tables["store_sales"], since, None).select("sale_id", "seller_id")
     counts = sales.groupBy("seller_id").agg(F.count(F.lit(1)).alias("sales"))
     s = tables["staff"].select(F.col("staff_id"), "full_name")
     scored = counts.join(s, counts.seller_id == s.staff_id).select("staff_id", "full_name", "sales")
@@ -55,7 +54,8 @@ def top_sellers_of(tables, since: str = "2024-01-01", k: int = 10) -> DataFrame:
 
 
 def top_sellers(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return top_sellers_of(Tables(spark, data_dir), **params)
+    tables = {"staff": Tables(spark, data_dir).staff, **_history(spark, data_dir)}
+    return top_sellers_of(tables, **params)
 
 
 TOP_SELLERS_SQL = """
