@@ -20,8 +20,9 @@ def test_bookings(spark, data, tmp_path):
     assert len(ids) == len(set(ids)) and all(i is not None for i in ids)
     audit = spark.read.parquet(f"{tmp_path}/audit")
     assert audit.count() == len(ids)
-    appts = spark.read.parquet(f"{tmp_path}/appointments")
-    assert appts.count() == spark.read.parquet(f"{data}/appointments.parquet").count() + len(ids)
+    added = spark.read.parquet(f"{tmp_path}/appointments_added")
+    assert sorted(r["appointment_id"] for r in added.collect()) == sorted(ids)
+    assert added.where("status <> 'SCHEDULED' OR duration_min <> 30").count() == 0
 
 
 def test_treatments(spark, data, tmp_path):

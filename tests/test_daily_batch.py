@@ -23,3 +23,15 @@ def test_daily_batch(spark, odd_dir, tmp_path):
     orders = snapshot_table(spark, root, "shop_orders")
     assert orders.count() == spark.read.parquet(f"{odd_dir}/shop_orders.parquet").count() + accepted_orders
     assert snapshot_table(spark, root, "customers").count() == spark.read.parquet(f"{odd_dir}/customers.parquet").count()
+
+
+def test_snapshot_adds_rows_without_copying(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "snap")
+    out = daily_request_batch(spark, odd_dir, out_root=root)
+    pays = out.where("kind = 'PAY' AND accepted").count()
+    base = spark.read.parquet(f"{odd_dir}/payments.parquet").count()
+    assert snapshot_table(spark, root, "payments").count() == base + pays
+    from tillbook.sources.snapshots import latest
+    manifest = spark.read.parquet(f"{latest(spark, root)}/_manifest")
+    paths = [r["path"] for r in manifest.where("table = 'order_lines'").collect()]
+    assert paths[0].endswith("order_lines.parquet") and len(paths) == 2

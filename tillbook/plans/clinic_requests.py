@@ -7,8 +7,10 @@ pass their own checks, the first request of each free (doctor, time) slot
 wins, found by one ``min`` per slot.  A slot is a doctor and a time, so even
 the busiest doctor's requests spread over many groups.
 
-Treatments do not interact at all.  Both jobs append their new rows and one
-audit row per accepted change to fresh tables below their output folder.
+Treatments do not interact at all.  Both jobs write only their new rows
+(new appointments, treatments) and one audit row per accepted change to
+fresh tables below their output folder; the stored tables plus those rows
+are the new state.
 """
 
 from __future__ import annotations
@@ -68,7 +70,7 @@ def book_appointments_of(tables, out_dir: str) -> DataFrame:
                        F.col("_ts").alias("starts_at"), "reason", F.lit("SCHEDULED").alias("status"),
                        F.lit(30).alias("duration_min"), F.lit(None).cast("string").alias("room"),
                        F.lit(None).cast("string").alias("notes"), F.col("submitted_at").alias("recorded_at"))
-    appts.unionByName(added.select(*appts.columns)).write.mode("errorifexists").parquet(f"{out_dir}/appointments")
+    added.select(*appts.columns).write.mode("errorifexists").parquet(f"{out_dir}/appointments_added")
     _audit(new, "appointments", "appointment_id",
            F.concat(F.lit("doctor "), F.col("_did").cast("string"), F.lit(" at "), F.col("_ts").cast("string"))) \
         .write.mode("errorifexists").parquet(f"{out_dir}/audit")

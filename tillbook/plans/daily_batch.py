@@ -5,7 +5,9 @@ every kind in request_id order - orders, payments and cancellations
 together because they share stock and order states; transfers and
 adjustments together because they share balances; bookings and treatments
 on their own because nothing else touches them - and writes every new
-table into one fresh snapshot folder with a manifest naming each table.
+table into one fresh snapshot folder with a manifest naming the folders of
+each table: a rewritten table, or the stored table plus the rows this batch
+added (append-only tables are never copied), or the stored table as is.
 Only when everything is written is the snapshot published, by appending a
 single marker row, so readers see either the previous snapshot or the new
 one whole.  A batch stopped half way leaves an unpublished folder; running
@@ -24,8 +26,8 @@ from tillbook.plans.clinic_requests import book_appointments_of, register_treatm
 from tillbook.plans.shop_requests import apply_shop_requests_of
 from tillbook.session import run_dir
 from tillbook.sources.requests import KINDS, publish_parsed_requests
-from tillbook.sources.snapshots import commit, latest, new_version
-from tillbook.sources.tables import TABLES, Tables, table_path
+from tillbook.sources.snapshots import commit, latest, new_version, path_exists
+from tillbook.sources.tables import SCHEMAS, TABLES, Tables, table_path
 
 OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason"]
 
@@ -58,18 +60,31 @@ def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None
         unknown])
     outcomes.write.mode("errorifexists").parquet(f"{snap}/outcomes")
 
-    # every table of the new snapshot: changed ones from this batch, the rest as they were
-    changed = {"shop_orders": f"{snap}/shop/shop_orders", "order_lines": f"{snap}/shop/order_lines",
-               "payments": f"{snap}/shop/payments", "products": f"{snap}/shop/products",
-               "stock_movements": f"{snap}/shop/stock_movements", "accounts": f"{snap}/bank/accounts",
-               "account_movements": f"{snap}/bank/movements", "appointments": f"{snap}/bookings/appointments",
-               "treatments": f"{snap}/treatments/treatments",
-               "audit_bookings": f"{snap}/bookings/audit", "audit_treatments": f"{snap}/treatments/audit",
-               "requests_classified": f"{snap}/requests/classified",
-               "requests_quarantine": f"{snap}/requests/quarantine", "outcomes": f"{snap}/outcomes"}
-    manifest = {n: table_path(data_dir, n) for n in TABLES if n not in changed and n != "requests"}
-    manifest.update(changed)
-    spark.createDataFrame(sorted(manifest.items()), "table string, path string") \
+    # every table of the new snapshot as the folders that hold its rows: a rewritten
+    # table, or the stored table plus this batch's added rows, or the stored table as it was
+    def stored(n):
+        return [table_path(data_dir, n)]
+
+    def added(n, path):
+        return [p for p in (path,) if path_exists(spark, p)]
+
+    shop_orders = ([f"{snap}/shop/shop_orders"] if path_exists(spark, f"{snap}/shop/shop_orders")
+                   else stored("shop_orders"))
+    manifest = {n: stored(n) for n in TABLES if n != "requests"}
+    manifest.update({
+        "shop_orders": shop_orders + added("shop_orders", f"{snap}/shop/shop_orders_added"),
+        "order_lines": stored("order_lines") + added("order_lines", f"{snap}/shop/order_lines_added"),
+        "payments": stored("payments") + added("payments", f"{snap}/shop/payments_added"),
+        "products": [f"{snap}/shop/products"], "stock_movements": [f"{snap}/shop/stock_movements"],
+        "accounts": [f"{snap}/bank/accounts"], "account_movements": [f"{snap}/bank/movements"],
+        "appointments": stored("appointments") + added("appointments", f"{snap}/bookings/appointments_added"),
+        "treatments": [f"{snap}/treatments/treatments"],
+        "audit_bookings": [f"{snap}/bookings/audit"], "audit_treatments": [f"{snap}/treatments/audit"],
+        "requests_classified": [f"{snap}/requests/classified"],
+        "requests_quarantine": [f"{snap}/requests/quarantine"], "outcomes": [f"{snap}/outcomes"],
+    })
+    rows = [(n, p) for n, paths in sorted(manifest.items()) for p in paths]
+    spark.createDataFrame(rows, "table string, path string") \
         .coalesce(1).write.mode("errorifexists").parquet(f"{snap}/_manifest")
     commit(spark, out_root, version)
     return spark.read.parquet(f"{snap}/outcomes")
@@ -78,10 +93,12 @@ def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None
 def snapshot_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """One table of the newest published snapshot below ``out_root``."""
     snap = latest(spark, out_root)
-    row = spark.read.parquet(f"{snap}/_manifest").where(F.col("table") == name).first()
-    if row is None:
+    paths = [r["path"] for r in spark.read.parquet(f"{snap}/_manifest").where(F.col("table") == name).collect()]
+    if not paths:
         raise KeyError(f"no table {name} in snapshot {snap}")
-    return spark.read.parquet(row["path"])
+    schema = SCHEMAS.get(name)
+    frames = [(spark.read.schema(schema) if schema is not None else spark.read).parquet(p) for p in paths]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def daily_request_batch(spark: SparkSession, data_dir: str, day: str | None = None,

@@ -117,8 +117,10 @@ def _screen_order_state(tables, kind: str) -> DataFrame:
 def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
     """Apply the shop requests of ``kinds`` in one request_id order.
 
-    Writes below ``out_dir``: outcomes, shop_orders, order_lines, payments,
-    products and stock_movements; returns the outcomes read back.
+    Writes below ``out_dir``: outcomes, products (new stock), stock_movements,
+    the new rows of the append-only tables (``shop_orders_added``,
+    ``order_lines_added``, ``payments_added``) and, when statuses changed,
+    the rewritten ``shop_orders``.  Returns the outcomes read back.
     """
     spark = tables["products"].sparkSession
     products = _products(tables)
@@ -339,21 +341,19 @@ def _write_tables(tables, out_dir, products, decided, legs_df, new_orders, new_l
                   status_changes) -> None:
     orders = tables["shop_orders"]
     if status_changes is not None:
+        # orders whose status changed: the whole table is rewritten with the new statuses
         last = (status_changes.groupBy("order_id")
                 .agg(F.max(F.struct("request_id", "new_status", "submitted_at")).alias("_l"))
                 .select("order_id", F.col("_l.new_status").alias("_status"), F.col("_l.submitted_at").alias("_at")))
-        orders = (orders.join(last, "order_id", "left")
-                  .withColumn("status", F.coalesce("_status", "status"))
-                  .withColumn("updated_at", F.coalesce("_at", "updated_at"))
-                  .select(*tables["shop_orders"].columns))
-    _union([orders] + [o.select(*orders.columns) for o in new_orders]) \
-        .write.mode("errorifexists").parquet(f"{out_dir}/shop_orders")
-    lines = tables["order_lines"]
-    _union([lines] + [x.select(*lines.columns) for x in new_lines]) \
-        .write.mode("errorifexists").parquet(f"{out_dir}/order_lines")
-    pays = tables["payments"]
-    _union([pays] + [x.select(*pays.columns) for x in new_payments]) \
-        .write.mode("errorifexists").parquet(f"{out_dir}/payments")
+        (orders.join(last, "order_id", "left")
+         .withColumn("status", F.coalesce("_status", "status"))
+         .withColumn("updated_at", F.coalesce("_at", "updated_at"))
+         .select(*orders.columns).write.mode("errorifexists").parquet(f"{out_dir}/shop_orders"))
+    # append-only tables get only their new rows; the stored table plus these is the new state
+    for name, rows in (("shop_orders", new_orders), ("order_lines", new_lines), ("payments", new_payments)):
+        if rows:
+            cols = tables[name].columns
+            _union([x.select(*cols) for x in rows]).write.mode("errorifexists").parquet(f"{out_dir}/{name}_added")
     stock_res = F.regexp_replace("res", r"^s\|", "")
     if legs_df is not None:
         net = (legs_df.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
