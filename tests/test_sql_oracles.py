@@ -1,8 +1,9 @@
 """Every job that ships a plain-SQL statement of its result matches it in DuckDB.
 
 A job ``name(spark, data_dir)`` in the library may come with a constant
-``NAME_SQL`` in the same module; both are run over the sf0.01 tables and the
-rows compared as multisets (money and doubles to 6 decimals).
+``NAME_SQL`` in the same module; both are run over the same tables and the
+rows compared as multisets (money and doubles to 6 decimals), on the regular
+tables and on the odd ones with nulls, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ def test_every_sql_has_a_job():
     assert len(PAIRS) >= 50
 
 
+@pytest.fixture(params=["sf001", "odd_dir"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.mark.parametrize("job, sql", PAIRS)
-def test_job_matches_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sf001, sql)
+def test_job_matches_sql(spark, data, job, sql):
+    assert_same(job(spark, data), data, sql)
