@@ -52,6 +52,7 @@ def test_waiting_locks(spark):
 
 def test_blocking_pairs_match_null_safe_keys(spark):
     rows = activity.blocking_pairs(_locks(spark), _sessions(spark)).collect()
-    pairs = {(r["snapshot_id"], r["waiting_pid"], r["other_pid"], r["other_granted"]) for r in rows}
-    # the waiters on the tuple see the holder and each other; snapshot 2 has nobody else
-    assert pairs == {(1, 11, 10, True), (1, 11, 14, False), (1, 14, 10, True), (1, 14, 11, False)}
+    pairs = {(r["snapshot_id"], r["waiting_pid"], r["holding_pid"], r["other_waiters"]) for r in rows}
+    # both waiters on the tuple are paired with its holder and count each other;
+    # snapshot 2 has a waiter but no holder, so no pair
+    assert pairs == {(1, 11, 10, 1), (1, 14, 10, 1)}

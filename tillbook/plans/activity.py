@@ -15,8 +15,10 @@ Expected columns:
 
 A lock resource is its lock type plus nine keys, most of them null for any
 given type; resources are compared null-safely.  Every join includes the
-snapshot, so sessions are only ever compared within one snapshot, where
-their number is bounded by the server's connection limit.
+snapshot, so sessions are only ever compared within one snapshot; waiters
+are paired only with the holders of their resource and other waiters are
+counted, so output grows with waiters times holders, never with pairs of
+waiters.
 """
 
 from __future__ import annotations
@@ -51,26 +53,30 @@ def waiting_locks(locks: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def blocking_pairs(locks: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each waiting lock with the other sessions on the same resource in the same snapshot.
+    """Each waiting lock with the sessions holding the same resource in the same snapshot.
 
-    One row per (waiter, other session), the other session either holding
-    the lock (``other_granted``) or queued too; keys match null-safely.
-    Both sides are first reduced to one row per (snapshot, resource, pid,
-    granted), so repeated lock rows of a session add nothing.
+    One row per (waiter, holder); keys match null-safely.  Other sessions
+    queued on the same resource are counted (``other_waiters``) rather than
+    paired, so a resource with many waiters adds one row per waiter and
+    holder, not one per pair of waiters.  Both sides are first reduced to one
+    row per (snapshot, resource, pid, granted).
     """
     keys = ["snapshot_id"] + RESOURCE_KEYS
     per = locks.select(*keys, "pid", "mode", "granted").dropDuplicates(keys + ["pid", "granted"])
+    queued = (per.where(~F.col("granted")).groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("_waiters")))
     w = per.where(~F.col("granted")).select(*keys, F.col("pid").alias("waiting_pid"),
                                             F.col("mode").alias("waiting_mode"))
-    o = per.select(*[F.col(k).alias(f"o_{k}") for k in keys], F.col("pid").alias("other_pid"),
-                   F.col("mode").alias("other_mode"), F.col("granted").alias("other_granted"))
-    on = [w[k].eqNullSafe(o[f"o_{k}"]) for k in keys] + [w["waiting_pid"] != o["other_pid"]]
-    pairs = w.join(o, on).drop(*[f"o_{k}" for k in keys])
+    w = w.join(queued, [w[k].eqNullSafe(queued[k]) for k in keys]).select(
+        *[w[k] for k in keys], "waiting_pid", "waiting_mode", (F.col("_waiters") - 1).alias("other_waiters"))
+    h = per.where(F.col("granted")).select(*[F.col(k).alias(f"h_{k}") for k in keys],
+                                           F.col("pid").alias("holding_pid"), F.col("mode").alias("holding_mode"))
+    on = [w[k].eqNullSafe(h[f"h_{k}"]) for k in keys] + [w["waiting_pid"] != h["holding_pid"]]
+    pairs = w.join(h, on).drop(*[f"h_{k}" for k in keys])
     ws = sessions.select("snapshot_id", F.col("pid").alias("waiting_pid"),
                          F.left(F.col("query"), F.lit(100)).alias("waiting_query"))
-    os_ = sessions.select("snapshot_id", F.col("pid").alias("other_pid"),
-                          F.left(F.col("query"), F.lit(100)).alias("other_query"))
-    return (pairs.join(ws, ["snapshot_id", "waiting_pid"], "left").join(os_, ["snapshot_id", "other_pid"], "left")
-            .select("snapshot_id", "locktype", "relation", "waiting_pid", "waiting_mode", "waiting_query",
-                    "other_pid", "other_mode", "other_granted", "other_query")
-            .orderBy("snapshot_id", "waiting_pid", F.col("other_granted").desc(), "other_pid"))
+    hs = sessions.select("snapshot_id", F.col("pid").alias("holding_pid"),
+                         F.left(F.col("query"), F.lit(100)).alias("holding_query"))
+    return (pairs.join(ws, ["snapshot_id", "waiting_pid"], "left").join(hs, ["snapshot_id", "holding_pid"], "left")
+            .select("snapshot_id", "locktype", "relation", "objid", "waiting_pid", "waiting_mode", "waiting_query",
+                    "holding_pid", "holding_mode", "holding_query", "other_waiters"))
