@@ -447,3 +447,45 @@ SELECT 'PRODUCT', p.name, CAST(p.stock AS VARCHAR) FROM products p
 WHERE p.product_code IN (SELECT l.product_code FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id
                          WHERE o.order_id = 1)
 """
+
+
+# --- reorder plan --------------------------------------------------------------
+
+def stock_reorder_plan_of(tables, as_of: str = "2025-07-01 00:00:00", days: int = 30) -> DataFrame:
+    """Per active product: outbound units of the last ``days`` and the units to order.
+
+    reorder_units = max(0, min_stock + recent outbound - stock), so an order
+    restores the minimum and covers the same demand again.  Outbound units
+    are the positive quantities of lines of orders placed in the window that
+    were not cancelled, summed per product code before joining products.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    start = end - F.make_dt_interval(F.lit(days))
+    o = (tables["shop_orders"].where((F.col("ordered_at") >= start) & (F.col("ordered_at") < end)
+                                     & (F.col("status") != "CANCELLED"))
+         .select("order_id"))
+    out = (tables["order_lines"].where(F.col("quantity") > 0).join(o, "order_id", "left_semi")
+           .groupBy("product_code").agg(F.sum("quantity").cast("bigint").alias("outbound_units")))
+    p = tables["products"].where(F.col("status") == "ACTIVE").select("product_code", "name", "stock", "min_stock")
+    units = F.coalesce("outbound_units", F.lit(0)).cast("bigint")
+    need = F.coalesce(F.col("min_stock"), F.lit(0)).cast("bigint") + units - F.col("stock").cast("bigint")
+    return (p.join(out, "product_code", "left")
+            .select("product_code", "name", "stock", "min_stock", units.alias("outbound_units"),
+                    F.greatest(need, F.lit(0)).cast("bigint").alias("reorder_units")))
+
+
+def stock_reorder_plan(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return stock_reorder_plan_of(Tables(spark, data_dir), **params)
+
+
+STOCK_REORDER_PLAN_SQL = """
+WITH o AS (SELECT order_id FROM shop_orders
+           WHERE ordered_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 30 DAY
+             AND ordered_at < TIMESTAMP '2025-07-01 00:00:00' AND status <> 'CANCELLED'),
+u AS (SELECT product_code, CAST(SUM(quantity) AS BIGINT) AS outbound_units FROM order_lines
+      WHERE quantity > 0 AND order_id IN (SELECT order_id FROM o) GROUP BY product_code)
+SELECT p.product_code, p.name, p.stock, p.min_stock, CAST(COALESCE(u.outbound_units, 0) AS BIGINT) AS outbound_units,
+       CAST(GREATEST(COALESCE(p.min_stock, 0) + COALESCE(u.outbound_units, 0) - p.stock, 0) AS BIGINT) AS reorder_units
+FROM products p LEFT JOIN u ON u.product_code = p.product_code
+WHERE p.status = 'ACTIVE'
+"""
