@@ -158,3 +158,41 @@ SELECT g.doctor_id, s.full_name, s.specialty, g.active_days, g.appointments, g.a
        CAST(((20000 * g.attended + g.appointments) // (2 * g.appointments)) / 100.0 AS DECIMAL(5,2)) AS attendance_pct
 FROM g JOIN staff s ON s.staff_id = g.doctor_id
 """
+
+
+def patient_followups_of(tables, since: str = "2025-06-01", until: str = "2025-07-31", days: int = 30) -> DataFrame:
+    """Visits in [since, until] not followed by an appointment with the same doctor within ``days``.
+
+    A follow-up is a non-cancelled appointment of the same patient with the
+    same doctor on a day after the visit and at most ``days`` later.  The
+    range condition becomes an equi-join: each appointment is expanded to
+    the ``days`` visit dates it would follow up, and visits are anti-joined
+    on (patient, doctor, date).  A patient and doctor with many visits and
+    appointments therefore never form visit-by-appointment pairs.
+    """
+    v = (tables["visits"].where(F.col("visit_date").between(F.lit(since).cast("date"), F.lit(until).cast("date")))
+         .select("visit_id", "patient_id", "doctor_id", "visit_date", "diagnosis"))
+    day = F.to_date("starts_at")
+    covered = (tables["appointments"].where(F.coalesce(F.col("status") != "CANCELLED", F.lit(True)))
+               .select("patient_id", "doctor_id",
+                       F.explode(F.sequence(F.date_sub(day, days), F.date_sub(day, 1))).alias("visit_date"))
+               .distinct())
+    return v.join(covered, ["patient_id", "doctor_id", "visit_date"], "left_anti") \
+        .select("visit_id", "patient_id", "doctor_id", "visit_date", "diagnosis")
+
+
+def patient_followups(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return patient_followups_of(Tables(spark, data_dir), **params)
+
+
+PATIENT_FOLLOWUPS_SQL = """
+SELECT v.visit_id, v.patient_id, v.doctor_id, v.visit_date, v.diagnosis
+FROM visits v
+WHERE v.visit_date BETWEEN DATE '2025-06-01' AND DATE '2025-07-31'
+  AND NOT EXISTS (
+    SELECT 1 FROM appointments a
+    WHERE a.patient_id = v.patient_id AND a.doctor_id = v.doctor_id
+      AND (a.status IS NULL OR a.status <> 'CANCELLED')
+      AND CAST(a.starts_at AS DATE) > v.visit_date
+      AND CAST(a.starts_at AS DATE) <= v.visit_date + INTERVAL 30 DAY)
+"""
