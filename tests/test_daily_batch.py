@@ -35,3 +35,17 @@ def test_snapshot_adds_rows_without_copying(spark, odd_dir, tmp_path):
     manifest = spark.read.parquet(f"{latest(spark, root)}/_manifest")
     paths = [r["path"] for r in manifest.where("table = 'order_lines'").collect()]
     assert paths[0].endswith("order_lines.parquet") and len(paths) == 2
+
+
+def test_snapshot_orders_carry_new_statuses(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path / "snap")
+    out = daily_request_batch(spark, odd_dir, out_root=root)
+    cancelled = [r["request_id"] for r in out.where("kind = 'CANCEL' AND accepted").collect()]
+    assert cancelled
+    log = spark.read.parquet(f"{odd_dir}/requests.parquet").where(F.col("request_id").isin(cancelled))
+    ids = {int(r[0]) for r in log.select(F.get_json_object("payload", "$.order_id")).distinct().collect()}
+    orders = snapshot_table(spark, root, "shop_orders")
+    assert orders.select("order_id").distinct().count() == orders.count()
+    assert {r["status"] for r in orders.where(F.col("order_id").isin(list(ids))).collect()} == {"CANCELLED"}

@@ -6,8 +6,10 @@ together because they share stock and order states; transfers and
 adjustments together because they share balances; bookings and treatments
 on their own because nothing else touches them - and writes every new
 table into one fresh snapshot folder with a manifest naming the folders of
-each table: a rewritten table, or the stored table plus the rows this batch
-added (append-only tables are never copied), or the stored table as is.
+each table: the stored table, the rows this batch added, the rows that
+replace stored rows with the same key (orders whose status changed), or a
+table the batch rewrote (product stock, balances).  Large tables are never
+copied; readers of the snapshot merge the parts (``snapshot_table``).
 Only when everything is written is the snapshot published, by appending a
 single marker row, so readers see either the previous snapshot or the new
 one whole.  A batch stopped half way leaves an unpublished folder; running
@@ -60,31 +62,31 @@ def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None
         unknown])
     outcomes.write.mode("errorifexists").parquet(f"{snap}/outcomes")
 
-    # every table of the new snapshot as the folders that hold its rows: a rewritten
-    # table, or the stored table plus this batch's added rows, or the stored table as it was
+    # every table of the new snapshot as the folders that hold its rows: the stored
+    # table, rows this batch added, rows that replace stored ones with the same key,
+    # or a table this batch rewrote
     def stored(n):
-        return [table_path(data_dir, n)]
+        return [(table_path(data_dir, n), "rows")]
 
-    def added(n, path):
-        return [p for p in (path,) if path_exists(spark, p)]
+    def written(path, role="rows"):
+        return [(path, role)] if path_exists(spark, path) else []
 
-    shop_orders = ([f"{snap}/shop/shop_orders"] if path_exists(spark, f"{snap}/shop/shop_orders")
-                   else stored("shop_orders"))
     manifest = {n: stored(n) for n in TABLES if n != "requests"}
     manifest.update({
-        "shop_orders": shop_orders + added("shop_orders", f"{snap}/shop/shop_orders_added"),
-        "order_lines": stored("order_lines") + added("order_lines", f"{snap}/shop/order_lines_added"),
-        "payments": stored("payments") + added("payments", f"{snap}/shop/payments_added"),
-        "products": [f"{snap}/shop/products"], "stock_movements": [f"{snap}/shop/stock_movements"],
-        "accounts": [f"{snap}/bank/accounts"], "account_movements": [f"{snap}/bank/movements"],
-        "appointments": stored("appointments") + added("appointments", f"{snap}/bookings/appointments_added"),
-        "treatments": [f"{snap}/treatments/treatments"],
-        "audit_bookings": [f"{snap}/bookings/audit"], "audit_treatments": [f"{snap}/treatments/audit"],
-        "requests_classified": [f"{snap}/requests/classified"],
-        "requests_quarantine": [f"{snap}/requests/quarantine"], "outcomes": [f"{snap}/outcomes"],
+        "shop_orders": stored("shop_orders") + written(f"{snap}/shop/shop_orders_added")
+        + written(f"{snap}/shop/shop_orders_changed", "replaces"),
+        "order_lines": stored("order_lines") + written(f"{snap}/shop/order_lines_added"),
+        "payments": stored("payments") + written(f"{snap}/shop/payments_added"),
+        "products": written(f"{snap}/shop/products"), "stock_movements": written(f"{snap}/shop/stock_movements"),
+        "accounts": written(f"{snap}/bank/accounts"), "account_movements": written(f"{snap}/bank/movements"),
+        "appointments": stored("appointments") + written(f"{snap}/bookings/appointments_added"),
+        "treatments": written(f"{snap}/treatments/treatments"),
+        "audit_bookings": written(f"{snap}/bookings/audit"), "audit_treatments": written(f"{snap}/treatments/audit"),
+        "requests_classified": written(f"{snap}/requests/classified"),
+        "requests_quarantine": written(f"{snap}/requests/quarantine"), "outcomes": written(f"{snap}/outcomes"),
     })
-    rows = [(n, p) for n, paths in sorted(manifest.items()) for p in paths]
-    spark.createDataFrame(rows, "table string, path string") \
+    rows = [(n, p, role) for n, entries in sorted(manifest.items()) for p, role in entries]
+    spark.createDataFrame(rows, "table string, path string, role string") \
         .coalesce(1).write.mode("errorifexists").parquet(f"{snap}/_manifest")
     commit(spark, out_root, version)
     return spark.read.parquet(f"{snap}/outcomes")
@@ -93,12 +95,23 @@ def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None
 def snapshot_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """One table of the newest published snapshot below ``out_root``."""
     snap = latest(spark, out_root)
-    paths = [r["path"] for r in spark.read.parquet(f"{snap}/_manifest").where(F.col("table") == name).collect()]
-    if not paths:
+    entries = [(r["path"], r["role"]) for r in
+               spark.read.parquet(f"{snap}/_manifest").where(F.col("table") == name).collect()]
+    if not entries:
         raise KeyError(f"no table {name} in snapshot {snap}")
     schema = SCHEMAS.get(name)
-    frames = [(spark.read.schema(schema) if schema is not None else spark.read).parquet(p) for p in paths]
-    return reduce(DataFrame.unionByName, frames)
+
+    def read(p):
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(p)
+
+    rows = reduce(DataFrame.unionByName, [read(p) for p, role in entries if role == "rows"])
+    replacements = [read(p) for p, role in entries if role == "replaces"]
+    if not replacements:
+        return rows
+    # rows with a replacement are swapped for it, matched on the table's key (first column)
+    new = reduce(DataFrame.unionByName, replacements)
+    key = rows.columns[0]
+    return rows.join(new.select(key), key, "left_anti").unionByName(new)
 
 
 def daily_request_batch(spark: SparkSession, data_dir: str, day: str | None = None,

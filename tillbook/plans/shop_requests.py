@@ -120,7 +120,9 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
     Writes below ``out_dir``: outcomes, products (new stock), stock_movements,
     the new rows of the append-only tables (``shop_orders_added``,
     ``order_lines_added``, ``payments_added``) and, when statuses changed,
-    the rewritten ``shop_orders``.  Returns the outcomes read back.
+    ``shop_orders_changed``: the changed orders with their new status, which
+    replace the stored rows with the same order_id.  Returns the outcomes
+    read back.
     """
     spark = tables["products"].sparkSession
     products = _products(tables)
@@ -341,14 +343,14 @@ def _write_tables(tables, out_dir, products, decided, legs_df, new_orders, new_l
                   status_changes) -> None:
     orders = tables["shop_orders"]
     if status_changes is not None:
-        # orders whose status changed: the whole table is rewritten with the new statuses
+        # only the orders whose status changed, with their final status; readers replace
+        # those rows of the stored table by order_id instead of this job copying every order
         last = (status_changes.groupBy("order_id")
                 .agg(F.max(F.struct("request_id", "new_status", "submitted_at")).alias("_l"))
                 .select("order_id", F.col("_l.new_status").alias("_status"), F.col("_l.submitted_at").alias("_at")))
-        (orders.join(last, "order_id", "left")
-         .withColumn("status", F.coalesce("_status", "status"))
-         .withColumn("updated_at", F.coalesce("_at", "updated_at"))
-         .select(*orders.columns).write.mode("errorifexists").parquet(f"{out_dir}/shop_orders"))
+        (orders.join(last, "order_id")
+         .withColumn("status", F.col("_status")).withColumn("updated_at", F.col("_at"))
+         .select(*orders.columns).write.mode("errorifexists").parquet(f"{out_dir}/shop_orders_changed"))
     # append-only tables get only their new rows; the stored table plus these is the new state
     for name, rows in (("shop_orders", new_orders), ("order_lines", new_lines), ("payments", new_payments)):
         if rows:
