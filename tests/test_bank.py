@@ -25,7 +25,8 @@ def test_transfers_keep_total_money(spark, sf001, tmp_path):
     out = str(tmp_path / "t")
     bank.apply_transfers(spark, sf001, out).count()
     before = spark.read.parquet(f"{sf001}/accounts.parquet").agg({"balance": "sum"}).first()[0]
-    after = spark.read.parquet(f"{out}/accounts").agg({"balance": "sum"}).first()[0]
+    accounts = spark.read.parquet(f"{sf001}/accounts.parquet")
+    after = bank.accounts_after(accounts, out).agg({"balance": "sum"}).first()[0]
     assert before == after
     moved = spark.read.parquet(f"{out}/movements")
     assert moved.count() == spark.read.parquet(f"{out}/outcomes").where("accepted").count()
@@ -63,7 +64,7 @@ def test_statement_chains_to_new_balances(spark, data, tmp_path):
     assert {r["request_id"] for r in st.select("request_id").distinct().collect()} == accepted
     assert st.where(F.col("balance_after") != F.col("balance_before") + F.col("change")).count() == 0
     last = (st.groupBy("account_number").agg(F.max_by("balance_after", "request_id").alias("b")))
-    new = spark.read.parquet(f"{out}/accounts").select("account_number", "balance")
+    new = bank.accounts_after(spark.read.parquet(f"{data}/accounts.parquet"), out).select("account_number", "balance")
     assert last.join(new, "account_number").where(F.col("b") != F.col("balance")).count() == 0
 
 

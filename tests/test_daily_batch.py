@@ -49,3 +49,12 @@ def test_snapshot_orders_carry_new_statuses(spark, odd_dir, tmp_path):
     orders = snapshot_table(spark, root, "shop_orders")
     assert orders.select("order_id").distinct().count() == orders.count()
     assert {r["status"] for r in orders.where(F.col("order_id").isin(list(ids))).collect()} == {"CANCELLED"}
+
+
+def test_snapshot_accounts_keep_every_account_once(spark, sf001, tmp_path):
+    root = str(tmp_path / "snap")
+    daily_request_batch(spark, sf001, out_root=root)
+    accounts = snapshot_table(spark, root, "accounts")
+    base = spark.read.parquet(f"{sf001}/accounts.parquet")
+    assert accounts.count() == base.count()
+    assert accounts.select("account_id").distinct().count() == base.select("account_id").distinct().count()

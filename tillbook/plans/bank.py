@@ -42,14 +42,25 @@ def _levels(known: DataFrame) -> DataFrame:
 
 
 def _write_accounts(accounts: DataFrame, known: DataFrame, nets: DataFrame, path: str) -> None:
-    """Accounts with every accepted net change added; ``nets``: res, net."""
-    add = (nets.groupBy("res").agg(F.sum("net").alias("_add"))
+    """The accounts whose balance changed, with the new balance; ``nets``: res, net.
+
+    Only changed rows are written; they replace the stored rows with the same
+    account_id (see :func:`accounts_after`), so a batch never copies every
+    account.
+    """
+    add = (nets.groupBy("res").agg(F.sum("net").alias("_add")).where(F.col("_add") != 0)
            .join(known.select(F.col("account_number").alias("res")), "res", "left_semi"))
-    (accounts.join(add, accounts["account_number"] == add["res"], "left")
-     .withColumn("balance", (F.col("balance") + F.coalesce("_add", F.lit(0))).cast(MONEY))
+    (accounts.join(add, accounts["account_number"] == add["res"])
+     .withColumn("balance", (F.col("balance") + F.col("_add")).cast(MONEY))
      .select(*accounts.columns).write.mode("errorifexists").parquet(path))
 
 
+def accounts_after(accounts: DataFrame, out_dir: str) -> DataFrame:
+    """The stored accounts with a bank batch's changed rows swapped in by account_id."""
+    changed = accounts.sparkSession.read.schema(accounts.schema).parquet(f"{out_dir}/accounts_changed")
+    return accounts.join(changed.select("account_id"), "account_id", "left_anti").unionByName(changed)
+
+
 # --- transfers and adjustments ---------------------------------------------------------
 
 BANK_KINDS = ("TRANSFER", "ADJUST")
@@ -94,8 +105,9 @@ def apply_bank_requests_of(tables, out_dir: str, kinds=BANK_KINDS) -> DataFrame:
     """Apply TRANSFER and ADJUST requests together in one request_id order.
 
     Both kinds move the same balances, so they are decided by one admission
-    run.  Writes outcomes, accounts and movements below ``out_dir`` and
-    returns the outcomes read back.
+    run.  Writes outcomes, movements, a per-account statement and the
+    changed accounts (``accounts_changed``) below ``out_dir`` and returns the
+    outcomes read back.
     """
     spark = tables["accounts"].sparkSession
     accounts = tables["accounts"]
@@ -154,7 +166,7 @@ def apply_bank_requests_of(tables, out_dir: str, kinds=BANK_KINDS) -> DataFrame:
      .write.mode("errorifexists").parquet(f"{out_dir}/statement"))
     reduce(DataFrame.unionByName, moves).write.mode("errorifexists").parquet(f"{out_dir}/movements")
     accepted_legs = legs_df.join(ok_ids, "request_id", "left_semi")
-    _write_accounts(accounts, known, accepted_legs, f"{out_dir}/accounts")
+    _write_accounts(accounts, known, accepted_legs, f"{out_dir}/accounts_changed")
     return spark.read.parquet(f"{out_dir}/outcomes")
 
 

@@ -7,8 +7,9 @@ adjustments together because they share balances; bookings and treatments
 on their own because nothing else touches them - and writes every new
 table into one fresh snapshot folder with a manifest naming the folders of
 each table: the stored table, the rows this batch added, the rows that
-replace stored rows with the same key (orders whose status changed), or a
-table the batch rewrote (product stock, balances).  Large tables are never
+replace stored rows with the same key (orders whose status changed,
+accounts whose balance changed), or a
+table the batch rewrote (product stock, a small reference table).  Large tables are never
 copied; readers of the snapshot merge the parts (``snapshot_table``).
 Only when everything is written is the snapshot published, by appending a
 single marker row, so readers see either the previous snapshot or the new
@@ -78,7 +79,8 @@ def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None
         "order_lines": stored("order_lines") + written(f"{snap}/shop/order_lines_added"),
         "payments": stored("payments") + written(f"{snap}/shop/payments_added"),
         "products": written(f"{snap}/shop/products"), "stock_movements": written(f"{snap}/shop/stock_movements"),
-        "accounts": written(f"{snap}/bank/accounts"), "account_movements": written(f"{snap}/bank/movements"),
+        "accounts": stored("accounts") + written(f"{snap}/bank/accounts_changed", "replaces"),
+        "account_movements": written(f"{snap}/bank/movements"),
         "appointments": stored("appointments") + written(f"{snap}/bookings/appointments_added"),
         "treatments": written(f"{snap}/treatments/treatments"),
         "audit_bookings": written(f"{snap}/bookings/audit"), "audit_treatments": written(f"{snap}/treatments/audit"),
