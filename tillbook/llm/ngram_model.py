@@ -99,6 +99,19 @@ def widen(data: bytes) -> np.ndarray:
     return out.view("<u8").reshape(-1)
 
 
+_ZSTD = pa.Codec("zstd", compression_level=1)
+
+
+def small(counts: np.ndarray) -> bytes:
+    """Counts, most of them small, as compressed 32-bit integers."""
+    return len(counts).to_bytes(4, "little") + _ZSTD.compress(counts.astype("<i4").tobytes(), asbytes=True)
+
+
+def large(data: bytes) -> np.ndarray:
+    data = memoryview(data)
+    return np.frombuffer(_ZSTD.decompress(data[4:], 4 * int.from_bytes(data[:4], "little")), "<i4")
+
+
 def _ask(shards: int, common: np.ndarray):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -109,8 +122,8 @@ def _ask(shards: int, common: np.ndarray):
                 for shard, pairs, keys, runs in deal(unit, role, shards, common):
                     yield pa.RecordBatch.from_pylist([where | {
                         "shard": shard, "role": role, "x": unit.words[keys].tobytes(),
-                        "runs": runs.astype(np.int32).tobytes(), "y": narrow(unit.words[other[pairs]]),
-                        "counts": unit.counts[pairs].tobytes()}], schema=asked)
+                        "runs": small(runs), "y": narrow(unit.words[other[pairs]]),
+                        "counts": small(unit.counts[pairs])}], schema=asked)
 
         asked = pa.schema([("shard", pa.int32()), ("role", pa.int32()), ("file", pa.string()), ("unit", pa.int64()),
                            ("first", pa.int64()), ("x", pa.binary()), ("runs", pa.binary()), ("y", pa.binary()),
@@ -145,8 +158,8 @@ def _mapped(folder: str, name: str, array: np.ndarray) -> np.ndarray:
 def _answer(common: np.ndarray):
     def answer(rows: pa.Table) -> pa.Table:
         """Add up one shard's counts of one role and answer each unit in its order."""
-        take = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in rows.column(name)]
-        xs, runs, counts = take("x", np.uint64), take("runs", np.int32), take("counts", np.int32)
+        xs = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.column("x")]
+        runs, counts = ([large(v.as_buffer()) for v in rows.column(name)] for name in ("runs", "counts"))
         x = np.concatenate([np.repeat(a, b) for a, b in zip(xs, runs)])
         y = np.concatenate([widen(v.as_buffer()) for v in rows.column("y")])
         _, first, at = np.unique(mix(x + mix(y)), return_index=True, return_inverse=True)
@@ -164,8 +177,8 @@ def _answer(common: np.ndarray):
             [*np.bincount(np.minimum(kinds, 5), minlength=6)[1:5], kinds.sum(), (kinds > 0).sum(), (kinds > 2).sum(),
              sums[~apart, 0].sum()])
         table = {c: rows.column(c) for c in ("role", "file", "unit", "first", "shard")}
-        table["pairs"] = [p.tobytes() if role == 0 else b"" for p in told_pairs]
-        table["words"] = [sums[np.searchsorted(words, own)].tobytes() for own in xs]
+        table["pairs"] = [small(p) if role == 0 else b"" for p in told_pairs]
+        table["words"] = [small(sums[np.searchsorted(words, own)].T.reshape(-1)) for own in xs]
         rest = [None] * (len(xs) - 1)
         table["common"] = pa.array([words[apart].tobytes() + sums[apart].tobytes(), *rest], pa.binary())
         table["sizes"] = pa.array([sizes.tolist(), *rest], pa.list_(pa.int64()))
@@ -230,9 +243,9 @@ def pair_scores(unit: Unit, told: dict[tuple[int, int], dict], shards: int, corp
     for role in (0, 1):
         for shard, pairs, keys, _ in deal(unit, role, shards, corpus.common):
             row = told[role, shard]
-            sums[role][keys] = np.frombuffer(row["words"], np.int32).reshape(-1, 4)
+            sums[role][keys] = large(row["words"]).reshape(4, -1).T
             if role == 0:
-                pair_counts[pairs] = np.frombuffer(row["pairs"], np.int32)
+                pair_counts[pairs] = large(row["pairs"])
         place = np.minimum(np.searchsorted(corpus.common, unit.words), max(len(corpus.common) - 1, 0))
         known = corpus.common[place] == unit.words
         sums[role][known] = (corpus.following, corpus.preceding)[role][place[known]]
