@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,8 +97,9 @@ def learn(docs: DataFrame, most_docs: int = TRAINING_DOCS) -> Model:
                  scripts >= np.maximum(0.005 * scripts.sum(axis=0), 1))
 
 
-def word_scores(data: np.ndarray, ends: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(scores per word and language, letters per word, word offsets per text)."""
+    data, ends = buffers(texts)
     starts, stops, offsets = word_spans(data, ends)
     if not len(starts):
         return np.zeros((0, len(model.languages)), np.float32), np.zeros(0, np.int64), offsets
@@ -138,18 +140,18 @@ def best_languages(scores: np.ndarray, offsets: np.ndarray, penalty: float = SWI
 
 def _identify(texts: pa.Array, model: Model) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], object)
-    for first, last in slices(texts, max(1 << 20, (128 << 20) // max(4, len(model.languages)))):
+    for first, last in slices(texts, (64 << 20) // max(4, len(model.languages))):
         part = texts.slice(first, last - first)
-        data, ends = buffers(part)
-        scores, letters, offsets = word_scores(data, ends, model)
+        scored = [word_scores(part.slice(a, b - a), model) for a, b in slices(part)]
+        scores, letters = (np.concatenate([s[i] for s in scored]) for i in (0, 1))
+        offsets = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(s[2]) for s in scored]))))
         count, kinds = last - first, len(model.languages)
         owner = np.repeat(np.arange(count), np.diff(offsets))
         path = best_languages(scores, offsets) if kinds else np.zeros(len(letters), np.int16)
         held = np.bincount(owner * max(kinds, 1) + path, weights=letters, minlength=count * max(kinds, 1))
         held = held.reshape(count, -1)
         total, chosen = held.sum(axis=1), held.argmax(axis=1)
-        latin = np.concatenate(([0], np.cumsum(SCRIPTS[data] == 1)))
-        for row in np.flatnonzero(latin[ends[1:]] == latin[ends[:-1]]):
+        for row in np.flatnonzero(~pc.match_substring_regex(part, "[A-Za-z]").to_numpy(zero_copy_only=False)):
             if not any(map(str.isalpha, part[row].as_py())):
                 chosen[row], total[row] = kinds, 0
         share = np.where(total > 0, held.max(axis=1) / np.maximum(total, 1), 0.0)

@@ -38,7 +38,7 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             both = np.concatenate((singles[a:b], pairs[a + 1:b]))
             buckets, counts = np.unique(both, return_counts=True)
             values = np.sqrt(counts)
-            yield buckets, values / max(float(np.sqrt(values @ values)), 1e-12)
+            yield buckets.astype(np.int32), (values / max(float(np.sqrt(values @ values)), 1e-12)).astype(np.float32)
 
 
 def probability(margin: float | np.ndarray) -> float | np.ndarray:

@@ -26,7 +26,7 @@ WORD_BPE = "word_bpe_49k.json"
 _LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
 
 #: Words whose ids a worker remembers from one batch to the next.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 
 #: A plain letter beside a mark other than the apostrophe always ends a word's piece.
 _MARKS = r"[!-&(-/:-@\[-`{-~]"
@@ -98,7 +98,7 @@ class WordEncoder:
         texts = text_column(column)
         whole = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
         ids, counts = [], []
-        for first, last in slices(texts, 16 << 20):
+        for first, last in slices(texts, 8 << 20):
             part = texts.slice(first, last - first)
             if whole[first:last].any():
                 lists = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in part.to_pylist()]
