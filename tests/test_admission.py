@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
+from tillbook.operators import admission
 from tillbook.operators.admission import admit_in_order, levels_after, levels_before_requests
 
 LEG = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("res", T.StringType()),
@@ -34,10 +36,10 @@ def sequential(legs, levels):
     return out, after
 
 
-def run(spark, legs, levels, tail=0):
+def run(spark, legs, levels, block_ids=50_000):
     ldf = spark.createDataFrame(legs, LEG)
     vdf = spark.createDataFrame(levels, LEVEL)
-    decided = admit_in_order(ldf, vdf, tail_rows=tail)
+    decided = admit_in_order(ldf, vdf, block_ids=block_ids)
     got = {r["request_id"]: r["accepted"] for r in decided.collect()}
     after = {(r["request_id"], r["res"]): r["level_after"]
              for r in levels_after(ldf, decided, vdf).collect()}
@@ -84,12 +86,30 @@ leg = st.tuples(st.integers(1, 12), st.sampled_from(["a", "b", "c"]), st.integer
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(leg, min_size=1, max_size=14), st.lists(st.integers(-2, 8), min_size=3, max_size=3),
-       st.sampled_from([0, 3, 1000]))
-def test_matches_one_at_a_time(spark, raw, start, tail):
-    """Rounds only, rounds then an ordered tail, and the tail alone agree."""
+       st.sampled_from([1, 3, 1000]))
+def test_matches_one_at_a_time(spark, raw, start, block_ids):
+    """Blocks of one, a few and all requests agree with the specification."""
     legs = [(rid, res, Decimal(n), Decimal(n) if checked else None) for rid, res, n, checked in raw]
     levels = list(zip(["a", "b", "c"], [Decimal(v) for v in start]))
     want, want_after = sequential(legs, levels)
-    got, after, _ = run(spark, legs, levels, tail)
+    got, after, _ = run(spark, legs, levels, block_ids)
     assert got == want
     assert after == want_after
+
+
+def test_rounds_do_not_outnumber_blocks(spark, monkeypatch):
+    """Made-up transfers among three contested accounts, with one, four and ten times the traffic."""
+    rounds = []
+    decide = admission._decide_round
+    monkeypatch.setattr(admission, "_decide_round", lambda live: rounds.append(1) or decide(live))
+    for traffic in (200, 800, 2000):
+        rng, legs = random.Random(7), []
+        for request in range(traffic):
+            a, b = rng.sample("xyz", 2) if request % 2 else (rng.choice("xyz"), f"q{request}")
+            amount = Decimal(rng.randint(1, 60))
+            legs += [(request, a, -amount, -amount), (request, b, amount, None)]
+        levels = [(r, Decimal(200)) for r in "xyz"]
+        rounds.clear()
+        got, _, _ = run(spark, legs, levels, 400)
+        assert got == sequential(legs, levels)[0]
+        assert len(rounds) <= -(-traffic // 400)

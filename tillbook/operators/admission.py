@@ -9,51 +9,38 @@ refusal frees what it would have taken, one running sum is wrong (stock 5,
 claims 4, 3, 1 give accept, refuse, accept), and baskets that touch several
 products link the resources together.
 
-The algorithm decides requests in distributed rounds:
-
-1. For every claim (a *leg*) compute, per resource in request order, the
-   level before it: accepted earlier legs count fully, undecided earlier
-   legs are unknown, so the level lies in [lo, hi] where lo adds all their
-   decreases and hi all their increases.
-2. A request whose checked legs all fit at ``lo`` is surely accepted; one
-   with a checked leg that fails even at ``hi`` is surely refused; the rest
-   stay undecided.  The earliest undecided request has lo = hi everywhere,
-   so every round decides at least one request, and in practice almost all
-   of them: only requests that compete for the last units of a resource
-   wait for a later round.
-3. Accepted legs that precede every undecided leg of their resource are
-   folded into one opening leg per resource, so later rounds only carry the
-   contended tail.
-4. Once the rows of the resources that undecided requests touch are few
-   (a fixed bound), those requests are decided exactly by one ordered fold
-   in a single task; a tail above the bound keeps going round by round, so
-   no task ever holds an unbounded group.
-
-State between rounds is one table of live legs, written once per round to
-the cluster's shared folder, which also cuts the lineage.  Running sums use
-:func:`tillbook.operators.ranking.blocked_running_sums`, so a resource
-claimed by a third of all requests is still spread over many tasks.
+The log is cut into blocks of consecutive request ids, and every block is
+scanned in request order, all blocks at once:
+
+1. The level a resource has when a block begins lies in [lo, hi]: accepted
+   earlier claims count fully, undecided ones only where they lower ``lo`` or
+   raise ``hi``.  These bounds come from sums per resource and block.
+2. Within the block a request is accepted when all its claims (*legs*) fit at
+   ``lo`` and refused when one fails even at ``hi``.  Later requests see the
+   decision at once.  A request that is neither widens the bounds and waits.
+3. Rounds repeat with the new decisions until none waits.  The first block
+   with waiting requests begins with lo = hi, so a round settles it whole;
+   later blocks wait only where a contested level is still open.
+
+So there are at most as many rounds as blocks, a task holds no more than one
+block's bounds, and the same code runs at every size.  State between rounds is
+one table of live legs in the cluster's shared folder.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.ranking import blocked_running_sums, id_blocks
-from tillbook.session import scratch_path
-
-log = logging.getLogger(__name__)
+from tillbook.operators.ranking import blocked_running_sums, id_blocks, materialize
 
 AMOUNT = "decimal(38,2)"
 # request_id of the opening leg that carries a resource's starting level
 OPENING_ID = -(1 << 62)
-
-
-class AdmissionDidNotConverge(RuntimeError):
-    pass
+BLOCK_IDS = 50_000
 
 
 def _combined(legs: DataFrame) -> DataFrame:
@@ -69,31 +56,54 @@ def _opening(levels: DataFrame) -> DataFrame:
                     F.lit(None).cast(AMOUNT).alias("check"), F.lit(True).alias("acc")))
 
 
-def _fold_tail(pdf):
-    """Decide the undecided requests of ``pdf`` one at a time, in id order."""
-    import pandas as pd
-
-    level: dict = {}
-    out_ids, out_ok = [], []
-    pdf = pdf.sort_values(["request_id", "res"], kind="stable")
-    for rid, grp in pdf.groupby("request_id", sort=True):
-        if bool(grp["acc"].iloc[0]):
-            for res, net in zip(grp["res"], grp["net"]):
-                level[res] = level.get(res, 0) + net
-            continue
-        ok = all(chk is None or pd.isna(chk) or level.get(res, 0) + chk >= 0
-                 for res, chk in zip(grp["res"], grp["check"]))
-        if ok:
-            for res, net in zip(grp["res"], grp["net"]):
-                level[res] = level.get(res, 0) + net
-        out_ids.append(rid)
-        out_ok.append(ok)
-    return pd.DataFrame({"request_id": pd.Series(out_ids, dtype="int64"),
-                         "accepted": pd.Series(out_ok, dtype="bool")})
-
-
-def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 1000,
-                   tail_rows: int = 200_000) -> DataFrame:
+def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Scan sorted legs block by block, one request at a time; returns the requests that this settles."""
+    now, bounds, request, legs, found = None, {}, None, [], []
+
+    def settle() -> None:
+        if not legs:
+            return
+        accepted = legs[0][3]
+        fails = not accepted and any(c is not None and bounds[r][1] + c < 0 for r, _, c, _ in legs)
+        fits = accepted or not fails and all(c is None or bounds[r][0] + c >= 0 for r, _, c, _ in legs)
+        if not accepted and (fits or fails):
+            found.append((request, fits))
+        if not fails:
+            for res, net, _, _ in legs:
+                low, high = bounds[res]
+                bounds[res] = (low + net, high + net) if fits else (low + min(net, 0), high + max(net, 0))
+
+    for rows in batches:
+        for rid, block, res, net, check, accepted, low, high in zip(*(rows[c] for c in rows.columns)):
+            if rid != request:
+                settle()
+                request, legs = rid, []
+                if block != now:
+                    now, bounds = block, {}
+            bounds.setdefault(res, (low, high))
+            legs.append((res, net, check, accepted))
+        yield pd.DataFrame(found, columns=["request_id", "accepted"])
+        found.clear()
+    settle()
+    yield pd.DataFrame(found, columns=["request_id", "accepted"])
+
+
+def _decide_round(live: DataFrame) -> DataFrame:
+    """(request_id, accepted) of the requests that one scan of the live legs settles."""
+    zero = F.lit(0).cast(AMOUNT)
+    sums = live.groupBy("res", "block").agg(
+        F.sum(F.when(F.col("acc"), F.col("net")).otherwise(F.least("net", zero))).alias("down"),
+        F.sum(F.when(F.col("acc"), F.col("net")).otherwise(F.greatest("net", zero))).alias("up"))
+    earlier = Window.partitionBy("res").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = sums.select("res", "block", F.coalesce(F.sum("down").over(earlier), zero).cast(AMOUNT).alias("lo"),
+                         F.coalesce(F.sum("up").over(earlier), zero).cast(AMOUNT).alias("hi"))
+    legs = (live.where(F.col("request_id") != OPENING_ID).join(bounds, ["res", "block"]).repartition("block")
+            .sortWithinPartitions("block", "request_id")
+            .select("request_id", "block", "res", "net", "check", "acc", "lo", "hi"))
+    return legs.mapInPandas(_judge, "request_id long, accepted boolean")
+
+
+def admit_in_order(legs: DataFrame, levels: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
     """Decide every request of ``legs``; returns (request_id, accepted).
 
     ``legs``: request_id, res (string), net (change the request makes to the
@@ -103,76 +113,21 @@ def admit_in_order(legs: DataFrame, levels: DataFrame, max_rounds: int = 1000,
     a request's own debit is checked before its own credit applies.
     ``levels``: res, level - the starting level; resources absent start at 0.
     Requests without legs are not in the result.
-
-    Once the live rows of the resources that undecided requests touch number
-    at most ``tail_rows``, those requests are decided by one exact ordered
-    fold in a single task; a larger remainder keeps going round by round,
-    so no task ever holds more than that bounded tail.
     """
-    spark = legs.sparkSession
-    base = scratch_path(spark, "admission")
     legs = _combined(legs)
     used = levels.join(legs.select("res").distinct(), "res", "left_semi")
-    start = legs.withColumn("acc", F.lit(False)).unionByName(_opening(used))
-    start.write.parquet(f"{base}/live-0")
-    live = spark.read.parquet(f"{base}/live-0")
-    id_lo = block = None
-    verdict_dir = f"{base}/verdicts"
-    decided_any = False
-    for rnd in range(1, max_rounds + 1):
-        if live.where(~F.col("acc")).limit(1).count() == 0:
-            break
-        touched = live.where(~F.col("acc")).select("res").distinct()
-        tail = live.join(touched, "res", "left_semi")
-        tail_n = tail.limit(tail_rows + 1).count()
-        if tail_n <= tail_rows:
-            log.info("admission round %d: ordered fold of %d rows", rnd, tail_n)
-            (tail.groupBy(F.lit(0).alias("_g")).applyInPandas(_fold_tail, "request_id long, accepted boolean")
-             .withColumn("round", F.lit(rnd)).write.parquet(f"{verdict_dir}/round={rnd}"))
-            decided_any = True
-            break
-        log.info("admission round %d: more than %d live rows", rnd, tail_rows)
-        if block is None:
-            id_lo, block = id_blocks(live.where(F.col("request_id") != OPENING_ID), "request_id")
-        acc = F.when(F.col("acc"), F.col("net")).otherwise(F.lit(0)).cast(AMOUNT)
-        uneg = F.when(~F.col("acc"), F.least(F.col("net"), F.lit(0))).otherwise(F.lit(0)).cast(AMOUNT)
-        upos = F.when(~F.col("acc"), F.greatest(F.col("net"), F.lit(0))).otherwise(F.lit(0)).cast(AMOUNT)
-        summed = blocked_running_sums(live, "request_id", {"_acc": acc, "_uneg": uneg, "_upos": upos},
-                                      ["res"], id_lo, block)
-        # own undecided amounts are not part of the level before the request
-        before = F.col("_acc")
-        lo = before + F.col("_uneg") - F.least(F.col("net"), F.lit(0))
-        hi = before + F.col("_upos") - F.greatest(F.col("net"), F.lit(0))
-        judged = (summed.where(~F.col("acc"))
-                  .select("request_id",
-                          (F.col("check").isNull() | (lo + F.col("check") >= 0)).alias("ok"),
-                          (F.col("check").isNotNull() & (hi + F.col("check") < 0)).alias("fail")))
-        (judged.groupBy("request_id")
-         .agg(F.bool_and("ok").alias("all_ok"), F.bool_or("fail").alias("any_fail"))
-         .where(F.col("all_ok") | F.col("any_fail"))
-         .select("request_id", (~F.col("any_fail")).alias("accepted"), F.lit(rnd).alias("round"))
-         .write.parquet(f"{verdict_dir}/round={rnd}"))
-        decided_any = True
-        verdict = spark.read.parquet(f"{verdict_dir}/round={rnd}").select("request_id", "accepted")
-        nxt = (live.join(verdict, "request_id", "left")
-               .where(F.col("accepted").isNull() | F.col("accepted"))
-               .withColumn("acc", F.col("acc") | F.coalesce(F.col("accepted"), F.lit(False)))
-               .drop("accepted"))
-        first_open = (nxt.where(~F.col("acc")).groupBy("res")
-                      .agg(F.min("request_id").alias("_first_open")))
-        marked = nxt.join(first_open, "res", "left").withColumn(
-            "_fold", F.col("acc") & (F.col("_first_open").isNull()
-                                     | (F.col("request_id") < F.col("_first_open"))))
-        kept = marked.where(~F.col("_fold")).select(*live.columns)
-        folded = (marked.where("_fold").groupBy("res")
-                  .agg(F.sum("net").cast(AMOUNT).alias("level")))
-        kept.unionByName(_opening(folded).select(*live.columns)).write.parquet(f"{base}/live-{rnd}")
-        live = spark.read.parquet(f"{base}/live-{rnd}")
-    else:
-        raise AdmissionDidNotConverge(f"requests still undecided after {max_rounds} rounds")
-    if not decided_any:
-        return legs.select("request_id", F.lit(True).alias("accepted")).where(F.lit(False))
-    return spark.read.parquet(verdict_dir).select("request_id", "accepted")
+    live = materialize(legs.withColumn("acc", F.lit(False))
+                       .unionByName(_opening(used))
+                       .withColumn("block", F.floor(F.col("request_id") / block_ids)))
+    decided = None
+    while live.where("not acc").take(1):
+        verdicts = materialize(_decide_round(live))
+        decided = verdicts if decided is None else decided.unionByName(verdicts)
+        settled = (live.join(verdicts, "request_id", "left").where("accepted is null or accepted")
+                   .withColumn("acc", F.col("acc") | F.coalesce("accepted", F.lit(False))).drop("accepted"))
+        waiting = settled.where("not acc").select("res").distinct()
+        live = materialize(settled.join(waiting, "res", "left_semi").select(*live.columns))
+    return decided if decided is not None else legs.select("request_id", F.lit(True).alias("accepted")).where("false")
 
 
 def _accepted_nets(legs: DataFrame, decided: DataFrame) -> DataFrame:
@@ -187,7 +142,8 @@ def levels_after(legs: DataFrame, decided: DataFrame, levels: DataFrame) -> Data
     accepted requests' combined legs.
     """
     nets = _accepted_nets(legs, decided)
-    rows = nets.unionByName(_opening(levels).select("request_id", "res", "net"))
+    named = levels.join(nets.select("res").distinct(), "res", "left_semi")
+    rows = nets.unionByName(_opening(named).select("request_id", "res", "net"))
     id_lo, block = id_blocks(nets, "request_id")
     summed = blocked_running_sums(rows, "request_id", {"level_after": F.col("net")}, ["res"], id_lo, block)
     return (summed.where(F.col("request_id") != OPENING_ID)
@@ -205,8 +161,9 @@ def levels_before_requests(probes: DataFrame, decided: DataFrame, legs: DataFram
     nets = _accepted_nets(legs, decided).withColumn("_probe", F.lit(1))
     p = (probes.select("request_id", "res").distinct()
          .select("request_id", "res", F.lit(0).cast(AMOUNT).alias("net"), F.lit(0).alias("_probe")))
-    opening = _opening(levels).select("request_id", "res", "net", F.lit(1).alias("_probe"))
-    rows = nets.unionByName(p).unionByName(opening)
+    named = levels.join(p.select("res").distinct(), "res", "left_semi")
+    opening = _opening(named).select("request_id", "res", "net", F.lit(1).alias("_probe"))
+    rows = nets.join(p.select("res").distinct(), "res", "left_semi").unionByName(p).unionByName(opening)
     id_lo, block = id_blocks(p, "request_id")
     # a probe sorts before the leg of its own request: the level before it
     summed = blocked_running_sums(rows, "request_id", {"_cum": F.col("net")}, ["res"], id_lo, block,
