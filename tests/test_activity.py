@@ -39,20 +39,19 @@ def _locks(spark):
 
 
 def test_active_sessions(spark):
-    rows = activity.active_sessions(_sessions(spark), self_pid=14).collect()
-    assert [(r["snapshot_id"], r["pid"]) for r in rows] == [(1, 12), (1, 10), (1, 11), (2, 10)]
+    rows = activity.active_sessions_of(_sessions(spark)).collect()
+    assert [(r["snapshot_id"], r["pid"]) for r in rows] == [(1, 12), (1, 10), (1, 11), (1, 14), (2, 10)]
     assert all(len(r["query"]) <= 100 for r in rows)
 
 
 def test_waiting_locks(spark):
-    rows = activity.waiting_locks(_locks(spark), _sessions(spark)).collect()
+    rows = activity.waiting_locks_of(_locks(spark), _sessions(spark)).collect()
     assert [(r["snapshot_id"], r["pid"]) for r in rows] == [(1, 11), (1, 14), (2, 11)]
-    assert rows[0]["waiting_for"] == dt.timedelta(seconds=5)
+    assert rows[0]["waiting_us"] == 5_000_000
 
 
 def test_blocking_pairs_match_null_safe_keys(spark):
-    rows = activity.blocking_pairs(_locks(spark), _sessions(spark)).collect()
-    pairs = {(r["snapshot_id"], r["waiting_pid"], r["holding_pid"], r["other_waiters"]) for r in rows}
-    # both waiters on the tuple are paired with its holder and count each other;
-    # snapshot 2 has a waiter but no holder, so no pair
-    assert pairs == {(1, 11, 10, 1), (1, 14, 10, 1)}
+    rows = activity.blocking_pairs_of(_locks(spark), _sessions(spark)).collect()
+    pairs = {(r["snapshot_id"], r["blocked_pid"], r["blocking_pid"], r["blocked_us"]) for r in rows}
+    # both waiters on the tuple meet its holder and each other; in snapshot 2 nobody else locks it
+    assert pairs == {(1, 11, 10, 5_000_000), (1, 11, 14, 5_000_000), (1, 14, 10, 2_000_000), (1, 14, 11, 2_000_000)}

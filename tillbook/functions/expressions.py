@@ -27,10 +27,8 @@ def half_up_percent(part: str | Column, whole: str | Column) -> Column:
     Integer arithmetic keeps it exact: hundredths = (20000 p + w) div (2 w).
     """
     p, w = col(part).cast("bigint"), col(whole).cast("bigint")
-    hundredths = (F.lit(20000) * p + w).cast("decimal(38,0)") / (F.lit(2) * w).cast("decimal(38,0)")
-    whole_hundredths = F.floor(hundredths).cast("decimal(38,0)")
-    return F.when(w == 0, F.lit(None)).otherwise(
-        (whole_hundredths / F.lit(100)).cast("decimal(5,2)"))
+    hundredths = F.call_function("div", F.lit(20000) * p + w, F.lit(2) * w)
+    return F.when(w != 0, (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)"))
 
 
 def completed_years(birth: str | Column, as_of: str | Column) -> Column:
@@ -60,18 +58,19 @@ def decimal_2(text: str | Column, dtype: str = MONEY) -> Column:
 
 
 def whole_positive_int(text: str | Column) -> Column:
-    """A JSON quantity as int when it is a whole number > 0, else null.
+    """A JSON quantity as bigint when it is a whole number > 0, else null.
 
-    Numbers and numeric text ("2") both count; 2.0 counts as 2.
+    Numbers and numeric text ("2") both count; 2.0 counts as 2.  Anything
+    above the largest bigint counts as that.
     """
-    d = col(text).try_cast("decimal(38,6)")
-    return F.when((d > 0) & (d == F.floor(d)) & (d <= F.lit(2147483647)), d.cast("int"))
+    whole = F.regexp_extract(F.trim(col(text)), r"^\+?0*([1-9][0-9]*)(?:\.0*)?$", 1)
+    return F.when(whole != "", F.coalesce(whole.try_cast("bigint"), F.lit((1 << 63) - 1)))
 
 
 def blank(text: str | Column) -> Column:
     """True when the text is null or only white space."""
     t = col(text)
-    return t.isNull() | (F.trim(t) == "")
+    return t.isNull() | t.rlike(r"(?U)^\s*$")
 
 
 def month_start(ts: str | Column) -> Column:
@@ -94,3 +93,15 @@ def random_int(row: str | Column, seed: int, tag: str, lo, hi) -> Column:
     """A uniform integer in [lo, hi], both ends included."""
     span = (F.lit(hi) - F.lit(lo) + 1) if isinstance(hi, Column) else F.lit(hi - lo + 1)
     return (F.lit(lo) + F.floor(uniform(row, seed, tag) * span)).cast("bigint")
+
+
+def iso_date(text: str | Column) -> Column:
+    """The date written as YYYY-MM-DD; null for anything else, such as a year alone."""
+    t = col(text)
+    return F.when(t.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$"), t.try_cast("date"))
+
+
+def iso_timestamp(text: str | Column) -> Column:
+    """The local time written as YYYY-MM-DD, then T or a space, and hours and minutes at least; else null."""
+    t = col(text)
+    return F.when(t.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), t.try_cast("timestamp_ntz"))

@@ -1,82 +1,74 @@
 """Reports over exported database activity and lock snapshots.
 
-A monitoring job exports, at intervals, the server's session list and lock
-table as two tables, each row tagged with the ``snapshot_id`` it was taken
-in.  These reports answer the operator's questions over a whole export:
-which sessions were busy, which locks were waited for and for how long, and
-which sessions shared the resource a waiter was queued on.
-
-Expected columns:
-
-* sessions: snapshot_id, taken_at, pid, user_name, application_name,
-  client_addr, state, query, query_start.
-* locks: snapshot_id, pid, locktype, database, relation, page, tuple,
-  virtualxid, transactionid, classid, objid, objsubid, mode, granted.
-
-A lock resource is its lock type plus nine keys, most of them null for any
-given type; resources are compared null-safely.  Every join includes the
-snapshot, so sessions are only ever compared within one snapshot; waiters
-are paired only with the holders of their resource and other waiters are
-counted, so output grows with waiters times holders, never with pairs of
-waiters.
+A monitoring job exports, at intervals, the server's session list
+(``session_activity``) and lock table (``lock_snapshots``), each row tagged
+with the ``snapshot_id`` it was taken in.  Every join includes the snapshot,
+so sessions are only compared within one snapshot.
+
+A lock's resource is its lock type plus nine keys, most of them null for any
+given type; resources are compared null-safely.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RESOURCE_KEYS = ["locktype", "database", "relation", "page", "tuple", "virtualxid", "transactionid", "classid",
                  "objid", "objsubid"]
+EXPORTER = "activity_export"
 
 
-def active_sessions(sessions: DataFrame, self_pid: int | None = None) -> DataFrame:
-    """Non-idle sessions other than ``self_pid``, oldest query first, query cut to 100 characters."""
-    s = sessions.where(F.col("state").isNotNull() & (F.col("state") != "idle"))
-    if self_pid is not None:
-        s = s.where(F.col("pid") != self_pid)
-    return (s.select("snapshot_id", "pid", "user_name", "application_name", "client_addr", "state",
-                     F.left(F.col("query"), F.lit(100)).alias("query"), "query_start",
-                     (F.col("taken_at") - F.col("query_start")).alias("running_for"))
+def active_sessions_of(sessions: DataFrame) -> DataFrame:
+    """Non-idle sessions other than the exporter's own, oldest query first, query cut to 100 characters."""
+    busy = (F.col("state") != "idle") & ~F.col("application_name").eqNullSafe(EXPORTER)
+    return (sessions.where(busy)
+            .select("snapshot_id", "pid", "user_name", "application_name", "client_addr", "state",
+                    F.left("query", F.lit(100)).alias("query"), "query_start",
+                    F.timestamp_diff("MICROSECOND", "query_start", "taken_at").alias("running_us"))
             .orderBy(F.col("query_start").asc_nulls_last(), "snapshot_id", "pid"))
 
 
-def waiting_locks(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+def waiting_locks_of(locks: DataFrame, sessions: DataFrame) -> DataFrame:
     """Ungranted locks with the waiting session's query and how long it had run, oldest first."""
-    waiting = locks.where(~F.col("granted"))
     s = sessions.select("snapshot_id", "pid", "user_name", "query", "query_start", "taken_at")
-    return (waiting.join(s, ["snapshot_id", "pid"], "left")
+    return (locks.where("not granted").join(s, ["snapshot_id", "pid"], "left")
             .select("snapshot_id", "pid", "user_name", "locktype", "relation", "mode",
-                    F.left(F.col("query"), F.lit(100)).alias("query"), "query_start",
-                    (F.col("taken_at") - F.col("query_start")).alias("waiting_for"))
+                    F.left("query", F.lit(100)).alias("query"), "query_start",
+                    F.timestamp_diff("MICROSECOND", "query_start", "taken_at").alias("waiting_us"))
             .orderBy(F.col("query_start").asc_nulls_last(), "snapshot_id", "pid"))
 
 
-def blocking_pairs(locks: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each waiting lock with the sessions holding the same resource in the same snapshot.
+def blocking_pairs_of(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each waiting lock with every other session's lock on the same resource, granted or not.
 
-    One row per (waiter, holder); keys match null-safely.  Other sessions
-    queued on the same resource are counted (``other_waiters``) rather than
-    paired, so a resource with many waiters adds one row per waiter and
-    holder, not one per pair of waiters.  Both sides are first reduced to one
-    row per (snapshot, resource, pid, granted).
+    Sessions missing from the snapshot's session list drop out.  Two sessions
+    that wait for one resource appear in both directions.
     """
-    keys = ["snapshot_id"] + RESOURCE_KEYS
-    per = locks.select(*keys, "pid", "mode", "granted").dropDuplicates(keys + ["pid", "granted"])
-    queued = (per.where(~F.col("granted")).groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("_waiters")))
-    w = per.where(~F.col("granted")).select(*keys, F.col("pid").alias("waiting_pid"),
-                                            F.col("mode").alias("waiting_mode"))
-    w = w.join(queued, [w[k].eqNullSafe(queued[k]) for k in keys]).select(
-        *[w[k] for k in keys], "waiting_pid", "waiting_mode", (F.col("_waiters") - 1).alias("other_waiters"))
-    h = per.where(F.col("granted")).select(*[F.col(k).alias(f"h_{k}") for k in keys],
-                                           F.col("pid").alias("holding_pid"), F.col("mode").alias("holding_mode"))
-    on = [w[k].eqNullSafe(h[f"h_{k}"]) for k in keys] + [w["waiting_pid"] != h["holding_pid"]]
-    pairs = w.join(h, on).drop(*[f"h_{k}" for k in keys])
-    ws = sessions.select("snapshot_id", F.col("pid").alias("waiting_pid"),
-                         F.left(F.col("query"), F.lit(100)).alias("waiting_query"))
-    hs = sessions.select("snapshot_id", F.col("pid").alias("holding_pid"),
-                         F.left(F.col("query"), F.lit(100)).alias("holding_query"))
-    return (pairs.join(ws, ["snapshot_id", "waiting_pid"], "left").join(hs, ["snapshot_id", "holding_pid"], "left")
-            .select("snapshot_id", "locktype", "relation", "objid", "waiting_pid", "waiting_mode", "waiting_query",
-                    "holding_pid", "holding_mode", "holding_query", "other_waiters"))
+    s = sessions.select("snapshot_id", "pid", "user_name", "query",
+                        F.timestamp_diff("MICROSECOND", "query_start", "taken_at").alias("us"))
+    known = locks.join(s, ["snapshot_id", "pid"])
+    keys = ["snapshot_id", *RESOURCE_KEYS]
+    waiting, other = known.where("not granted").alias("w"), known.alias("o")
+    same = [F.col(f"w.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    return waiting.join(other, [*same, F.col("w.pid") != F.col("o.pid")]).select(
+        "w.snapshot_id", F.col("w.pid").alias("blocked_pid"), F.col("w.user_name").alias("blocked_user"),
+        F.col("o.pid").alias("blocking_pid"), F.col("o.user_name").alias("blocking_user"),
+        F.col("w.query").alias("blocked_statement"), F.col("o.query").alias("blocking_statement"),
+        F.col("w.us").alias("blocked_us"))
+
+
+def _export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return active_sessions_of(_export(spark, data_dir, "session_activity"))
+
+
+def waiting_locks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waiting_locks_of(_export(spark, data_dir, "lock_snapshots"), _export(spark, data_dir, "session_activity"))
+
+
+def blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocking_pairs_of(_export(spark, data_dir, "lock_snapshots"), _export(spark, data_dir, "session_activity"))

@@ -213,10 +213,11 @@ def atomic_adjustments_of(tables, out_dir: str) -> DataFrame:
             .groupBy("account").agg(F.sum("_delta").alias("_sum")))
     after = (known.join(sums, known["account_number"] == sums["account"], "left")
              .select("account_number", (F.col("balance") + F.coalesce("_sum", F.lit(0))).alias("_new")))
-    negative = after.where(F.col("_new") < 0).select(F.lit(1).alias("_bad"))
-    failed = bad_requests.unionByName(negative).limit(1).count() > 0
     changed = (accounts.join(after, "account_number", "left")
-               .withColumn("balance", F.coalesce(F.col("_new"), F.col("balance")).cast(MONEY)))
+               .withColumn("balance", F.coalesce(F.col("_new"), F.col("balance"))))
+    negative = changed.where("balance < 0").select(F.lit(1).alias("_bad"))
+    failed = bad_requests.unionByName(negative).limit(1).count() > 0
+    changed = changed.withColumn("balance", F.col("balance").cast(MONEY))
     result = accounts.withColumn("applied", F.lit(False)) if failed else \
         changed.select(*accounts.columns).withColumn("applied", F.lit(True))
     result.write.mode("errorifexists").parquet(f"{out_dir}/accounts")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.expressions import blank
+from tillbook.functions.expressions import blank, iso_date, iso_timestamp
 from tillbook.operators.ranking import dense_sequence, materialize
 from tillbook.session import run_dir
 from tillbook.sources.requests import typed_requests
@@ -44,7 +44,7 @@ def book_appointments_of(tables, out_dir: str) -> DataFrame:
                .select(F.col("staff_id").alias("_did"), F.lit(True).alias("_d")).distinct())
     b = (b.withColumn("_pid", F.col("patient_id").try_cast("bigint"))
          .withColumn("_did", F.col("doctor_id").try_cast("bigint"))
-         .withColumn("_ts", F.col("starts_at").try_cast("timestamp_ntz"))
+         .withColumn("_ts", iso_timestamp("starts_at"))
          .join(patients, "_pid", "left").join(doctors, "_did", "left"))
     static = (F.when(~F.col("readable"), "BAD_PAYLOAD").when(F.col("_p").isNull(), "UNKNOWN_PATIENT")
               .when(F.col("_d").isNull(), "UNKNOWN_DOCTOR").when(F.col("_ts").isNull(), "NO_TIME")
@@ -91,8 +91,8 @@ def register_treatments_of(tables, out_dir: str) -> DataFrame:
     visits = tables["visits"].select(F.col("visit_id").alias("_vid"), F.lit(True).alias("_v")).distinct()
     cost_ok = F.col("cost").isNull() | (F.col("cost").rlike(DECIMAL_TEXT) & F.col("_cost").isNotNull())
     t = (t.withColumn("_vid", F.col("visit_id").try_cast("bigint")).join(visits, "_vid", "left")
-         .withColumn("_start", F.col("start_date").try_cast("date"))
-         .withColumn("_end", F.col("end_date").try_cast("date"))
+         .withColumn("_start", iso_date("start_date"))
+         .withColumn("_end", iso_date("end_date"))
          .withColumn("_cost", F.when(F.col("cost").rlike(DECIMAL_TEXT), F.col("cost").try_cast("decimal(10,2)"))))
     reason = (F.when(~F.col("readable"), "BAD_PAYLOAD").when(F.col("_v").isNull(), "UNKNOWN_VISIT")
               .when(blank("description"), "NO_DESCRIPTION").when(F.col("_start").isNull(), "NO_START")

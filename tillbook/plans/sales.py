@@ -14,7 +14,7 @@ from tillbook.functions.expressions import SUM_MONEY
 from tillbook.sources.tables import Tables, distinct_sales
 
 
-def employee_search_of(tables, staff_id: int | None = None, department: str | None = "SALES",
+def employee_search_of(tables, staff_id: int | None = None, department: str | None = None,
                        department_after: str | None = None, salary_lo: str | None = None,
                        salary_hi: str | None = None) -> DataFrame:
     """Staff matching every given criterion (each optional, combined with AND)."""
@@ -38,7 +38,7 @@ def employee_search(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 
 EMPLOYEE_SEARCH_SQL = """
-SELECT staff_id, full_name, department, salary FROM staff WHERE department = 'SALES'
+SELECT staff_id, full_name, department, salary FROM staff
 """
 
 

@@ -85,7 +85,9 @@ def _screen_orders(tables, products: DataFrame) -> tuple[DataFrame, DataFrame]:
              .select("request_id", "submitted_at", F.col("_cid").alias("customer_id"), "items",
                      F.when(bad, "BAD_PAYLOAD").when(F.col("_known").isNull(), "UNKNOWN_CUSTOMER")
                      .alias("head_reason")))
-    basket = F.when(F.col("head_reason").isNull(), F.from_json("items", ITEM_SCHEMA))
+    # each item is read on its own, so one that isn't an object spoils only itself
+    basket = F.when(F.col("head_reason").isNull(), F.transform(
+        F.from_json("items", "array<string>"), lambda item: F.from_json(item, ITEM_SCHEMA)))
     parsed = materialize(heads.select("request_id", "submitted_at", "customer_id", "head_reason",
                                       F.posexplode_outer(basket).alias("pos", "item")))
     p = products.select(F.col("product_code").alias("code"), "product_id", "status", "unit_price")
@@ -251,7 +253,7 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
                                         F.col("total").cast(MONEY).alias("total_amount"),
                                         F.col("submitted_at").alias("updated_at")))
     new_lines.append(acc_items.select("line_id", "order_id", F.col("code").alias("product_code"),
-                                      F.col("qty").alias("quantity"), "unit_price",
+                                      F.col("qty").cast("int").alias("quantity"), "unit_price",
                                       (F.col("qty") * F.col("unit_price")).cast(MONEY).alias("subtotal")))
     # stock before and after each accepted item, in basket order
     basket = Window.partitionBy("request_id", "code").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)

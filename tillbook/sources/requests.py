@@ -37,7 +37,7 @@ PAYLOAD_SCHEMAS: dict[str, T.StructType] = {
 KINDS = tuple(PAYLOAD_SCHEMAS)
 
 # Basket items as stored in an ORDER payload; quantity stays text.
-ITEM_SCHEMA = T.ArrayType(_payload(("code", _S), ("quantity", _S)))
+ITEM_SCHEMA = _payload(("code", _S), ("quantity", _S))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -46,8 +46,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def readable(payload) -> "F.Column":
-    """True when the payload is a complete, well-formed JSON object."""
-    return payload.isNotNull() & F.json_object_keys(payload).isNotNull()
+    """True when the payload is one complete, well-formed JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & F.try_parse_json(payload).isNotNull() & alone,
+                      F.lit(False))
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:
