@@ -152,6 +152,7 @@ def shop(data_dir: str, kinds=("ORDER", "PAY", "CANCEL")) -> dict[int, tuple]:
     out = {}
     for rid, kind, p in reqs:
         if kind == "ORDER":
+            oid, next_order = next_order, next_order + 1
             items = None if p is None else p.get("items")
             if p is None or p.get("customer_id") is None or not (items is None or isinstance(items, list)):
                 out[rid] = (kind, False, "BAD_PAYLOAD", None, None, None, None)
@@ -182,8 +183,9 @@ def shop(data_dir: str, kinds=("ORDER", "PAY", "CANCEL")) -> dict[int, tuple]:
                 continue
             for c, q in taken.items():
                 stock[c] -= q
-            out[rid] = (kind, True, None, next_order, total, None, None)
-            next_order += 1
+            out[rid] = (kind, True, None, oid, total, None, None)
+            orders[oid] = {"order_id": oid, "status": "PENDING", "total_amount": total}
+            units[oid] = taken
             continue
         oid = None if p is None else _int(p.get("order_id"))
         if p is None:

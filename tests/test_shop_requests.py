@@ -74,3 +74,34 @@ def test_rounds_alone_match_on_real_requests(spark, sf001, tmp_path, monkeypatch
     monkeypatch.setattr(sr, "admit_in_order", functools.partial(admit_in_order, block_ids=200))
     got = _outcomes(sr.process_shop_requests(spark, sf001, str(tmp_path / "r")))
     assert got == model.shop(sf001)
+
+
+def test_requests_reach_orders_of_the_same_log(spark, sf0001, tmp_path):
+    """Made-up requests: a new order is declined, so its stock serves the next one; early and refused orders are unknown."""
+    import json
+    from datetime import datetime
+
+    from tillbook.sources.tables import SCHEMAS, Tables
+
+    stored = Tables(spark, sf0001)
+    top = stored.shop_orders.agg({"order_id": "max"}).first()[0]
+    code, stock = stored.products.where("status = 'ACTIVE' AND stock > 0 AND unit_price > 0").select(
+        "product_code", "stock").first()
+    customer = stored.customers.first()["customer_id"]
+    basket = {"customer_id": customer, "items": [{"code": code, "quantity": stock}]}
+    asks = [("PAY", {"order_id": top + 1, "method": "CARD", "approved": True}), ("ORDER", basket), ("ORDER", basket),
+            ("PAY", {"order_id": top + 2, "method": "CARD", "approved": True}),
+            ("PAY", {"order_id": top + 1, "method": "CARD", "approved": False}), ("ORDER", basket),
+            ("PAY", {"order_id": top + 3, "method": "CARD", "approved": True}), ("CANCEL", {"order_id": top + 1}),
+            ("CANCEL", {"order_id": top + 3})]
+    log = spark.createDataFrame([(i, k, datetime(2025, 1, 1), json.dumps(p)) for i, (k, p) in enumerate(asks, 1)],
+                                SCHEMAS["requests"])
+    tables = {n: log if n == "requests" else stored[n] for n in SCHEMAS}
+    out = str(tmp_path / "log")
+    got = {r["request_id"]: (r["accepted"], r["reason"]) for r in sr.apply_shop_requests_of(tables, out).collect()}
+    assert got == {1: (False, "UNKNOWN_ORDER"), 2: (True, None), 3: (False, "NO_STOCK"), 4: (False, "UNKNOWN_ORDER"),
+                   5: (True, None), 6: (True, None), 7: (True, None), 8: (False, "NOT_CANCELLABLE"), 9: (True, None)}
+    added = spark.read.parquet(f"{out}/shop_orders_added")
+    assert {r["order_id"]: r["status"] for r in added.collect()} == {top + 1: "CANCELLED", top + 3: "CANCELLED"}
+    left = spark.read.parquet(f"{out}/products").where(f"product_code = '{code}'").first()["stock"]
+    assert left == stock

@@ -16,9 +16,13 @@ all of them together:
 So a cancellation frees stock that a later basket may take, and the second
 payment of an order is refused because the first one ended ``p|``.  Reasons
 that depend on the state at the time of a request are worked out after the
-decisions are fixed.  New ids are dense and continue after the largest
-stored id.  Each run writes new tables below its own folder and never
-overwrites an input.
+decisions are fixed.
+
+The n-th ORDER request owns the n-th order id after the largest stored one,
+whether it is accepted or not.  Ids are therefore known before anything is
+decided, and a later payment or cancellation can name an order placed in the
+same log: the order's own request raises ``p|`` and ``o|`` from 0 to 1.  Each
+run writes new tables below its own folder and never overwrites an input.
 """
 
 from __future__ import annotations
@@ -40,6 +44,9 @@ OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason", "order_id", "tota
                    "returned_units"]
 
 
+MOST_UNITS = (1 << 31) - 1  # the largest stock a product can have
+
+
 def _res(prefix: str, c) -> F.Column:
     return F.concat(F.lit(prefix), F.col(c).cast("string"))
 
@@ -61,9 +68,9 @@ def _products(tables) -> DataFrame:
     return first.select("product_code", "_p.*")
 
 
-def _returnable_units(tables, products: DataFrame) -> DataFrame:
-    """Units each order would give back per product: order_id, product_code, qty."""
-    return (tables["order_lines"].where(F.col("quantity") > 0)
+def _returnable_units(tables, products: DataFrame, named: DataFrame) -> DataFrame:
+    """Units each of the ``named`` stored orders would give back per product: order_id, product_code, qty."""
+    return (tables["order_lines"].where(F.col("quantity") > 0).join(named, "order_id", "left_semi")
             .join(products.select("product_code"), "product_code", "left_semi")
             .groupBy("order_id", "product_code").agg(F.sum("quantity").cast("bigint").alias("qty")))
 
@@ -76,23 +83,25 @@ def _screen_orders(tables, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both come from one parsed copy (one row per item, or one itemless row
     per request), written once, so the JSON is parsed a single time.
     """
-    o = typed_requests(tables["requests"], "ORDER")
+    top = tables["shop_orders"].agg(F.max("order_id")).first()[0] or 0
+    o = dense_sequence(typed_requests(tables["requests"], "ORDER"), [F.col("request_id")], "_seq")
+    o = o.withColumn("order_id", (F.lit(top) + F.col("_seq")).cast("bigint"))
     known = tables["customers"].select(F.col("customer_id").alias("_cid"), F.lit(True).alias("_known")).distinct()
     bad = (~F.col("readable") | F.col("customer_id").isNull()
            | (F.col("items").isNotNull() & F.json_array_length("items").isNull()))
     heads = (o.withColumn("_cid", F.col("customer_id").try_cast("bigint"))
              .join(known, "_cid", "left")
-             .select("request_id", "submitted_at", F.col("_cid").alias("customer_id"), "items",
+             .select("request_id", "submitted_at", "order_id", F.col("_cid").alias("customer_id"), "items",
                      F.when(bad, "BAD_PAYLOAD").when(F.col("_known").isNull(), "UNKNOWN_CUSTOMER")
                      .alias("head_reason")))
     # each item is read on its own, so one that isn't an object spoils only itself
     basket = F.when(F.col("head_reason").isNull(), F.transform(
         F.from_json("items", "array<string>"), lambda item: F.from_json(item, ITEM_SCHEMA)))
-    parsed = materialize(heads.select("request_id", "submitted_at", "customer_id", "head_reason",
+    parsed = materialize(heads.select("request_id", "submitted_at", "order_id", "customer_id", "head_reason",
                                       F.posexplode_outer(basket).alias("pos", "item")))
     p = products.select(F.col("product_code").alias("code"), "product_id", "status", "unit_price")
     items = (parsed.where(F.col("pos").isNotNull())
-             .select("request_id", "submitted_at", "pos", F.col("item.code").alias("code"),
+             .select("request_id", "submitted_at", "order_id", "pos", F.col("item.code").alias("code"),
                      whole_positive_int(F.col("item.quantity")).alias("qty"))
              .join(p, "code", "left")
              .withColumn("item_reason",
@@ -100,18 +109,33 @@ def _screen_orders(tables, products: DataFrame) -> tuple[DataFrame, DataFrame]:
                          .when(F.col("product_id").isNull(), "UNKNOWN_PRODUCT")
                          .when(~F.coalesce(F.col("status") == "ACTIVE", F.lit(False)), "INACTIVE_PRODUCT")))
     heads = (parsed.where(F.col("pos").isNull() | (F.col("pos") == 0))
-             .select("request_id", "submitted_at", "customer_id", "head_reason"))
+             .select("request_id", "submitted_at", "order_id", "customer_id", "head_reason"))
     return heads, items
 
 
-def _screen_order_state(tables, kind: str) -> DataFrame:
-    """PAY or CANCEL requests joined to the order they name."""
-    r = typed_requests(tables["requests"], kind)
-    orders = tables["shop_orders"].select(F.col("order_id").alias("_oid"), F.col("status").alias("order_status"),
-                                          "total_amount", F.lit(True).alias("_known"))
-    r = r.withColumn("_oid", F.col("order_id").try_cast("bigint")).drop("order_id").join(orders, "_oid", "left")
-    head = F.when(~F.col("readable"), "BAD_PAYLOAD").when(F.col("_known").isNull(), "UNKNOWN_ORDER")
-    return r.withColumnRenamed("_oid", "order_id").withColumn("head_reason", head).drop("_known")
+NEW_ORDERS = "order_id bigint, born bigint, total_amount decimal(38,2)"
+
+
+def _new_orders(clean: DataFrame, clean_items: DataFrame) -> DataFrame:
+    """Orders that this log may create: order_id, born (the request that places it) and total_amount."""
+    totals = clean_items.groupBy("request_id").agg(
+        F.sum(F.col("qty").cast(AMOUNT) * F.col("unit_price")).cast(SUM_MONEY).alias("_sum"))
+    return clean.join(totals, "request_id", "left").select(
+        "order_id", F.col("request_id").alias("born"),
+        F.coalesce("_sum", F.lit(0)).cast(SUM_MONEY).alias("total_amount"))
+
+
+def _screen_order_state(requests: DataFrame, kind: str, orders: DataFrame) -> DataFrame:
+    """PAY or CANCEL requests joined to the order they name, with the reasons that no decision changes.
+
+    ``born`` is the request that places the order, null for a stored one; an
+    order is unknown to requests before that one.
+    """
+    r = requests.where(F.col("asks") == kind).join(orders, "order_id", "left")
+    unknown = F.col("_known").isNull() | (F.col("born") > F.col("request_id"))
+    head = F.when(~F.col("readable"), "BAD_PAYLOAD").when(unknown, "UNKNOWN_ORDER")
+    late = F.when(F.col("total_amount") <= 0, "ZERO_TOTAL").when(blank("method"), "NO_METHOD")
+    return r.withColumn("head_reason", head).withColumn("late_reason", late).drop("_known")
 
 
 # --- the batch ------------------------------------------------------------------
@@ -128,12 +152,13 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
     """
     spark = tables["products"].sparkSession
     products = _products(tables)
-    units = _returnable_units(tables, products)
     legs, levels, parts = [], [], {}
 
     stock_levels = products.select(_res("s|", "product_code").alias("res"),
                                    F.col("stock").cast(AMOUNT).alias("level"))
     levels.append(stock_levels)
+    placed = spark.createDataFrame([], NEW_ORDERS)
+    placed_units = spark.createDataFrame([], "order_id bigint, product_code string, qty bigint")
 
     if "ORDER" in kinds:
         heads, items = _screen_orders(tables, products)
@@ -142,31 +167,55 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
                      .agg(F.min(F.struct("pos", "item_reason")).alias("_b"))
                      .select("request_id", F.col("_b.pos").alias("bad_pos"), F.col("_b.item_reason").alias("bad_reason")))
         cand = heads.where(F.col("head_reason").isNull()).join(first_bad, "request_id", "left")
-        clean_items = items.join(cand.where(F.col("bad_pos").isNull()).select("request_id"), "request_id", "left_semi")
+        clean = cand.where(F.col("bad_pos").isNull())
+        clean_items = items.join(clean.select("request_id"), "request_id", "left_semi")
         legs.append(_leg(clean_items, _res("s|", "code"), -F.col("qty"), -F.col("qty")))
         parts["ORDER"] = (heads, items, cand)
-
-    order_levels = []
-    for kind in ("PAY", "CANCEL"):
-        if kind not in kinds:
-            continue
-        r = materialize(_screen_order_state(tables, kind))
-        parts[kind] = r
-        order_levels.append(r.where(F.col("head_reason").isNull()).select("order_id", "order_status"))
+        placed = _new_orders(clean, clean_items)
+        # a quantity that no stock can hold is never accepted, so it returns nothing
+        placed_units = (clean_items.where(F.col("qty") <= MOST_UNITS)
+                        .groupBy("order_id", F.col("code").alias("product_code"))
+                        .agg(F.sum("qty").cast("bigint").alias("qty")))
+
+    order_kinds = [k for k in ("PAY", "CANCEL") if k in kinds]
+    if order_kinds:
+        asked = materialize(_union([
+            typed_requests(tables["requests"], k).withColumn("order_id", F.col("order_id").try_cast("bigint"))
+            .select("request_id", "submitted_at", "readable", "order_id", F.lit(k).alias("asks"),
+                    *[(F.col(c) if k == "PAY" else F.lit(None)).cast(t).alias(c)
+                      for c, t in (("method", "string"), ("reference", "string"), ("approved", "boolean"))])
+            for k in order_kinds]))
+        # stored tables are first reduced to the orders that requests name
+        named = asked.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+        placed = materialize(placed.join(named, "order_id", "left_semi"))
+        units = materialize(_returnable_units(tables, products, named)
+                            .unionByName(placed_units.join(named, "order_id", "left_semi")))
+        stored = (tables["shop_orders"].join(named, "order_id", "left_semi")
+                  .select("order_id", F.lit(None).cast("bigint").alias("born"),
+                          F.col("total_amount").cast(SUM_MONEY).alias("total_amount"),
+                          F.col("status").alias("order_status")))
+        orders = materialize(stored.unionByName(placed.withColumn("order_status", F.lit("PENDING")))
+                             .withColumn("_known", F.lit(True)))
+        legs += [_leg(placed.withColumnRenamed("born", "request_id"), _res(r, "order_id"), F.lit(1), None)
+                 for r in ("p|", "o|")]
+        found = orders.where(F.col("born").isNull()).select("order_id", "order_status").distinct()
+        levels += [found.select(_res(r, "order_id").alias("res"),
+                                F.when(F.col("order_status").isin(*open_in), 1).otherwise(0).cast(AMOUNT).alias("level"))
+                   for r, open_in in (("p|", ["PENDING"]), ("o|", ["PENDING", "CONFIRMED"]))]
+
+    for kind in order_kinds:
+        parts[kind] = r = materialize(_screen_order_state(asked, kind, orders))
         ok = r.where(F.col("head_reason").isNull())
         if kind == "PAY":
-            late = (F.when(F.col("total_amount") <= 0, "ZERO_TOTAL").when(blank("method"), "NO_METHOD"))
-            r = r.withColumn("late_reason", late)
-            parts[kind] = r = materialize(r)
-            ok = r.where(F.col("head_reason").isNull() & F.col("late_reason").isNull())
+            ok = ok.where(F.col("late_reason").isNull())
             declined = ok.where(~F.coalesce(F.col("approved"), F.lit(False)))
             legs += [_leg(ok, _res("p|", "order_id"), F.lit(-1), F.lit(-1)),
                      _leg(ok.where(F.col("reference").isNotNull()), _res("r|", "reference"), F.lit(-1), F.lit(-1)),
                      _leg(declined, _res("o|", "order_id"), F.lit(-1), None),
                      _leg(declined.join(units, "order_id"), _res("s|", "product_code"), F.col("qty"), None)]
-            used = (tables["payments"].where(F.col("reference").isNotNull()).select("reference").distinct()
-                    .withColumn("_used", F.lit(True)))
             refs = ok.where(F.col("reference").isNotNull()).select("reference").distinct()
+            used = (tables["payments"].join(refs, "reference", "left_semi").select("reference").distinct()
+                    .withColumn("_used", F.lit(True)))
             levels.append(refs.join(used, "reference", "left")
                           .select(_res("r|", "reference").alias("res"),
                                   F.when(F.col("_used").isNull(), 1).otherwise(0).cast(AMOUNT).alias("level")))
@@ -175,14 +224,6 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
                      _leg(ok, _res("p|", "order_id"), F.lit(-1), None),
                      _leg(ok.join(units, "order_id"), _res("s|", "product_code"), F.col("qty"), None)]
 
-    if order_levels:
-        st = _union(order_levels).distinct()
-        levels += [st.select(_res("p|", "order_id").alias("res"),
-                             F.when(F.col("order_status") == "PENDING", 1).otherwise(0).cast(AMOUNT).alias("level")),
-                   st.select(_res("o|", "order_id").alias("res"),
-                             F.when(F.col("order_status").isin("PENDING", "CONFIRMED"), 1).otherwise(0)
-                             .cast(AMOUNT).alias("level"))]
-
     legs_df = materialize(_union(legs)) if legs else None
     levels_df = materialize(_union(levels))
     if legs_df is not None:
@@ -228,20 +269,16 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
     d = cand.join(decided, "request_id", "left")
     # baskets with nothing to check (empty or null) are accepted as they are
     clean = d.where(F.col("bad_pos").isNull()).withColumn("accepted", F.coalesce("accepted", F.lit(True)))
-    accepted = clean.where("accepted").select("request_id", "submitted_at", "customer_id")
-    tops = (tables["shop_orders"].agg(F.max("order_id").alias("m")).withColumn("t", F.lit("order"))
-            .unionByName(tables["order_lines"].agg(F.max("line_id").alias("m")).withColumn("t", F.lit("line")))
-            .collect())
-    top = {r["t"]: r["m"] or 0 for r in tops}
-    # one ordered pass numbers the orders and reserves each basket's block of line ids;
-    # an accepted basket keeps every item, so its lines follow by basket position
+    accepted = clean.where("accepted").select("request_id", "submitted_at", "order_id", "customer_id")
+    last_line = tables["order_lines"].agg(F.max("line_id")).first()[0] or 0
+    # one ordered pass reserves each basket's block of line ids; an accepted basket
+    # keeps every item, so its lines follow by basket position
     sizes = items.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
     sized = accepted.join(sizes, "request_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)).cast("bigint"))
-    numbered = running_sums(sized, [F.col("request_id")], {"_seq": F.lit(1).cast("bigint"), "_lines": F.col("_n")})
-    numbered = (numbered.withColumn("order_id", (F.lit(top["order"]) + F.col("_seq")).cast("bigint"))
-                .withColumn("_first_line", (F.lit(top["line"]) + F.col("_lines") - F.col("_n")).cast("bigint"))
-                .drop("_seq", "_lines", "_n"))
-    acc_items = (items.join(numbered.select("request_id", "order_id", "_first_line"), "request_id")
+    numbered = running_sums(sized, [F.col("request_id")], {"_lines": F.col("_n")})
+    numbered = (numbered.withColumn("_first_line", (F.lit(last_line) + F.col("_lines") - F.col("_n")).cast("bigint"))
+                .drop("_lines", "_n"))
+    acc_items = (items.join(numbered.select("request_id", "_first_line"), "request_id")
                  .withColumn("line_id", (F.col("_first_line") + F.col("pos") + 1).cast("bigint"))
                  .drop("_first_line"))
     totals = (acc_items.groupBy("request_id")
@@ -279,7 +316,7 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
               .when(F.col("_short").isNotNull(), "NO_STOCK")
               .when(F.col("bad_reason").isNotNull(), F.col("bad_reason"))
               .when(~F.col("accepted"), "NO_STOCK"))
-    res = (heads.join(d.select("request_id", "bad_reason", "accepted"), "request_id", "left")
+    res = (heads.drop("order_id").join(d.select("request_id", "bad_reason", "accepted"), "request_id", "left")
            .join(short, "request_id", "left")
            .withColumn("accepted", F.when(F.col("head_reason").isNotNull() | F.col("bad_reason").isNotNull(),
                                           F.lit(False)).otherwise(F.coalesce("accepted", F.lit(True))))
@@ -290,12 +327,20 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
     outcomes.append(res)
 
 
+def _with_decisions(r: DataFrame, decided: DataFrame) -> DataFrame:
+    """PAY or CANCEL requests with their own decision and whether the order they name came to exist."""
+    placed = decided.select(F.col("request_id").alias("born"), F.col("accepted").alias("_placed"))
+    return (r.join(decided, "request_id", "left").join(placed, "born", "left")
+            .withColumn("exists", F.col("born").isNull() | F.coalesce("_placed", F.lit(False))).drop("_placed"))
+
+
 def _pay_results(tables, r, decided, first_change, outcomes, new_payments) -> None:
-    d = (r.join(decided, "request_id", "left").join(first_change, "order_id", "left"))
+    d = _with_decisions(r, decided).join(first_change, "order_id", "left")
     pending_before = ((F.col("order_status") == "PENDING")
                       & (F.col("_first_change").isNull() | (F.col("_first_change") >= F.col("request_id"))))
     status = F.when(F.coalesce(F.col("approved"), F.lit(False)), "APPROVED").otherwise("REJECTED")
     reason = (F.when(F.col("head_reason").isNotNull(), F.col("head_reason"))
+              .when(~F.col("exists"), "UNKNOWN_ORDER")
               .when(~pending_before, "NOT_PENDING")
               .when(F.col("late_reason").isNotNull(), F.col("late_reason"))
               .when(~F.col("accepted"), "DUPLICATE_REFERENCE"))
@@ -316,9 +361,10 @@ def _pay_results(tables, r, decided, first_change, outcomes, new_payments) -> No
 
 def _cancel_results(r, decided, units, outcomes) -> None:
     returned = units.groupBy("order_id").agg(F.sum("qty").cast("bigint").alias("_units"))
-    d = r.join(decided, "request_id", "left").join(returned, "order_id", "left")
+    d = _with_decisions(r, decided).join(returned, "order_id", "left")
     acc = F.coalesce(F.col("accepted"), F.lit(False))
-    reason = F.when(F.col("head_reason").isNotNull(), F.col("head_reason")).otherwise("NOT_CANCELLABLE")
+    reason = F.when(F.col("head_reason").isNotNull(), F.col("head_reason")) \
+        .when(~F.col("exists"), "UNKNOWN_ORDER").otherwise("NOT_CANCELLABLE")
     outcomes.append(d.select("request_id", F.lit("CANCEL").alias("kind"), acc.alias("accepted"),
                              F.when(~acc, reason).alias("reason"), "order_id",
                              F.lit(None).cast(SUM_MONEY).alias("total"),
@@ -353,6 +399,8 @@ def _write_tables(tables, out_dir, products, decided, legs_df, new_orders, new_l
         (orders.join(last, "order_id")
          .withColumn("status", F.col("_status")).withColumn("updated_at", F.col("_at"))
          .select(*orders.columns).write.mode("errorifexists").parquet(f"{out_dir}/shop_orders_changed"))
+        new_orders = [o.join(last, "order_id", "left").withColumn("status", F.coalesce("_status", "status"))
+                      .withColumn("updated_at", F.coalesce("_at", "updated_at")) for o in new_orders]
     # append-only tables get only their new rows; the stored table plus these is the new state
     for name, rows in (("shop_orders", new_orders), ("order_lines", new_lines), ("payments", new_payments)):
         if rows:
