@@ -58,3 +58,25 @@ def test_snapshot_accounts_keep_every_account_once(spark, sf001, tmp_path):
     base = spark.read.parquet(f"{sf001}/accounts.parquet")
     assert accounts.count() == base.count()
     assert accounts.select("account_id").distinct().count() == base.select("account_id").distinct().count()
+
+
+def test_days_follow_one_another(spark, sf0001, tmp_path):
+    """Each day starts from the day before: nothing is lost, no id repeats, and a repeated day changes nothing."""
+    root = str(tmp_path / "snap")
+    log = spark.read.parquet(f"{sf0001}/requests.parquet").selectExpr("request_id", "date(submitted_at) d").distinct()
+    days = [str(r["d"]) for r in log.groupBy("d").count().orderBy("count", ascending=False).limit(2).collect()]
+    first = daily_request_batch(spark, sf0001, day=days[0], out_root=root).collect()
+    second = daily_request_batch(spark, sf0001, day=days[1], out_root=root).collect()
+    again = daily_request_batch(spark, sf0001, day=days[0], out_root=root).collect()
+    assert first and second and sorted(first) == sorted(again)
+    accepted = {k: sum(r["accepted"] for r in first + second if r["kind"] == k) for k in ("ORDER", "PAY", "BOOK", "TREAT")}
+    for table, key, kind in (("shop_orders", "order_id", "ORDER"), ("payments", "payment_id", "PAY"),
+                             ("appointments", "appointment_id", "BOOK"), ("treatments", "treatment_id", "TREAT")):
+        rows = snapshot_table(spark, root, table)
+        before = 0 if table == "treatments" else spark.read.parquet(f"{sf0001}/{table}.parquet").count()
+        assert rows.count() == rows.select(key).distinct().count() == before + accepted[kind]
+    balances = snapshot_table(spark, root, "accounts")
+    stored = spark.read.parquet(f"{sf0001}/accounts.parquet")
+    assert balances.count() == stored.count()
+    moved = snapshot_table(spark, root, "account_movements").where("kind = 'ADJUST'").agg({"amount": "sum"}).first()[0]
+    assert balances.agg({"balance": "sum"}).first()[0] == stored.agg({"balance": "sum"}).first()[0] + (moved or 0)

@@ -47,6 +47,14 @@ def test_month_loads_once(spark, sf001, tmp_path):
         layout.load_month_partition(spark, sf001, 2024, 1, table_dir=table)
 
 
+def test_month_load_that_stopped_can_be_repeated(spark, sf001, tmp_path):
+    stopped = tmp_path / "monthly" / "sale_month=2024-02" / "v-0"
+    stopped.mkdir(parents=True)
+    (stopped / "part-0.parquet").write_text("made up: half a file")
+    got = layout.load_month_partition(spark, sf001, 2024, 2, table_dir=str(tmp_path / "monthly")).first()
+    assert got["row_count"] > 0
+
+
 def test_expired_years_leave_the_table(spark, sf001, tmp_path):
     dropped = layout.expire_partitions(spark, sf001, "2025-10-03", 24, out_dir=str(tmp_path))
     assert sorted(r["partition_year"] for r in dropped.collect()) == [2020, 2021, 2022]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.ranking import running_sum
+from tillbook.operators.ranking import materialize, running_sum
 
 OUTBOUND, RETURN = "OUTBOUND", "RETURN"
 
@@ -29,14 +29,14 @@ def order_movements(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     base = (lines.where(F.col("quantity") > 0)
             .select("line_id", "order_id", "product_code", "quantity")
             .join(o, "order_id").join(p, "product_code"))
-    out = base.select("product_id", "product_code", "line_id", "order_id", F.lit(OUTBOUND).alias("kind"),
-                      F.col("ordered_at").alias("moved_at"), "quantity",
-                      (-F.col("quantity")).cast("bigint").alias("delta"))
-    ret = (base.where(F.col("status") == "CANCELLED")
-           .select("product_id", "product_code", "line_id", "order_id", F.lit(RETURN).alias("kind"),
-                   F.coalesce("updated_at", "ordered_at").alias("moved_at"), "quantity",
-                   F.col("quantity").cast("bigint").alias("delta")))
-    return out.unionByName(ret)
+    units = F.col("quantity").cast("bigint")
+    out = F.struct(F.lit(OUTBOUND).alias("kind"), F.col("ordered_at").alias("moved_at"), (-units).alias("delta"))
+    back = F.struct(F.lit(RETURN).alias("kind"), F.coalesce("updated_at", "ordered_at").alias("moved_at"),
+                    units.alias("delta"))
+    moves = F.when(F.col("status") == "CANCELLED", F.array(out, back)).otherwise(F.array(out))
+    return (base.withColumn("_move", F.explode(moves))
+            .select("product_id", "product_code", "line_id", "order_id", "_move.kind", "_move.moved_at", "quantity",
+                    "_move.delta"))
 
 
 def anchored_ledger(movements: DataFrame, current: DataFrame) -> DataFrame:
@@ -46,6 +46,7 @@ def anchored_ledger(movements: DataFrame, current: DataFrame) -> DataFrame:
     ``current``: product_id, stock.  Movements are ordered by time, then
     OUTBOUND before RETURN, then line_id.
     """
+    movements = materialize(movements)  # ordered, summed and numbered from one copy
     kind_rank = F.when(F.col("kind") == OUTBOUND, 0).otherwise(1)
     ordered = running_sum(movements.withColumn("_kind_rank", kind_rank),
                           [F.col("moved_at").asc_nulls_first(), F.col("_kind_rank"), F.col("line_id")],

@@ -45,7 +45,7 @@ def _write_accounts(accounts: DataFrame, known: DataFrame, nets: DataFrame, path
     """The accounts whose balance changed, with the new balance; ``nets``: res, net.
 
     Only changed rows are written; they replace the stored rows with the same
-    account_id (see :func:`accounts_after`), so a batch never copies every
+    account number (see :func:`accounts_after`), so a batch never copies every
     account.
     """
     add = (nets.groupBy("res").agg(F.sum("net").alias("_add")).where(F.col("_add") != 0)
@@ -56,9 +56,9 @@ def _write_accounts(accounts: DataFrame, known: DataFrame, nets: DataFrame, path
 
 
 def accounts_after(accounts: DataFrame, out_dir: str) -> DataFrame:
-    """The stored accounts with a bank batch's changed rows swapped in by account_id."""
+    """The stored accounts with a bank batch's changed rows swapped in by account number, which only they hold."""
     changed = accounts.sparkSession.read.schema(accounts.schema).parquet(f"{out_dir}/accounts_changed")
-    return accounts.join(changed.select("account_id"), "account_id", "left_anti").unionByName(changed)
+    return accounts.join(changed.select("account_number"), "account_number", "left_anti").unionByName(changed)
 
 
 # --- transfers and adjustments ---------------------------------------------------------

@@ -84,8 +84,11 @@ def book_appointments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return book_appointments_of(Tables(spark, data_dir), out_dir or run_dir(spark, "book_appointments"))
 
 
-def register_treatments_of(tables, out_dir: str) -> DataFrame:
-    """Register TREAT requests for existing visits, as in progress, with an audit row each."""
+def register_treatments_of(tables, out_dir: str, last_id: int = 0) -> DataFrame:
+    """Register TREAT requests for existing visits, as in progress, with an audit row each.
+
+    New treatment ids continue after ``last_id``.
+    """
     spark = tables["visits"].sparkSession
     t = typed_requests(tables["requests"], "TREAT")
     visits = tables["visits"].select(F.col("visit_id").alias("_vid"), F.lit(True).alias("_v")).distinct()
@@ -98,7 +101,8 @@ def register_treatments_of(tables, out_dir: str) -> DataFrame:
               .when(blank("description"), "NO_DESCRIPTION").when(F.col("_start").isNull(), "NO_START")
               .when(~cost_ok, "BAD_AMOUNT"))
     t = materialize(t.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
-    new = materialize(dense_sequence(t.where("accepted"), [F.col("request_id")], "treatment_id"))
+    new = dense_sequence(t.where("accepted"), [F.col("request_id")], "treatment_id")
+    new = materialize(new.withColumn("treatment_id", F.col("treatment_id") + F.lit(last_id)))
     (new.select("treatment_id", F.col("_vid").alias("visit_id"), "description",
                 F.col("_start").alias("start_date"), F.col("_end").alias("end_date"),
                 F.col("_cost").alias("cost"), F.lit("IN_PROGRESS").alias("status"),

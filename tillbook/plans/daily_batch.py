@@ -1,24 +1,30 @@
 """The daily request batch: one day's log in, one consistent snapshot out.
 
+A batch starts from the newest published snapshot, or from the stored tables
+when there is none, so it sees the orders, payments, stock, balances, bookings
+and treatments that earlier batches left.  Requests that an earlier batch
+applied are not applied again and keep their outcome.
+
 The batch parses the log (typed tables per kind and a quarantine), applies
 every kind in request_id order - orders, payments and cancellations
 together because they share stock and order states; transfers and
 adjustments together because they share balances; bookings and treatments
-on their own because nothing else touches them - and writes every new
-table into one fresh snapshot folder with a manifest naming the folders of
-each table: the stored table, the rows this batch added, the rows that
-replace stored rows with the same key (orders whose status changed,
-accounts whose balance changed), or a
-table the batch rewrote (product stock, a small reference table).  Large tables are never
-copied; readers of the snapshot merge the parts (``snapshot_table``).
-Only when everything is written is the snapshot published, by appending a
-single marker row, so readers see either the previous snapshot or the new
-one whole.  A batch stopped half way leaves an unpublished folder; running
-it again publishes a complete snapshot.
+on their own because nothing else touches them - and writes what changed into
+one fresh snapshot folder.  Its manifest lists, per table, the folders that
+hold its rows: those of the snapshot before, the rows this batch added, and the
+rows that replace earlier ones with the same key (orders whose status changed,
+accounts whose balance changed).  Only the product stock, a small reference
+table, is rewritten.  Readers merge the parts (:func:`snapshot_table`).
+
+Only when everything is written is the snapshot published, by one marker file,
+so readers see either the previous snapshot or the new one whole.  A batch
+stopped half way leaves an unpublished folder; running it again publishes a
+complete snapshot.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,33 +33,54 @@ from pyspark.sql import functions as F
 from tillbook.plans.bank import apply_bank_requests_of
 from tillbook.plans.clinic_requests import book_appointments_of, register_treatments_of
 from tillbook.plans.shop_requests import apply_shop_requests_of
-from tillbook.session import run_dir
+from tillbook.session import checkpoint_dir
 from tillbook.sources.requests import KINDS, publish_parsed_requests
-from tillbook.sources.snapshots import commit, latest, new_version, path_exists
+from tillbook.sources.snapshots import commit, has_published, latest, new_version, path_exists
 from tillbook.sources.tables import SCHEMAS, TABLES, Tables, table_path
 
 OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason"]
+# What identifies a row that a later batch replaces.
+REPLACED_BY = {"shop_orders": "order_id", "accounts": "account_number"}
+# Folders of a batch by table: rows it added, and rows that replace earlier ones.
+ADDED = {
+    "shop_orders": "shop/shop_orders_added", "order_lines": "shop/order_lines_added",
+    "payments": "shop/payments_added", "stock_movements": "shop/stock_movements",
+    "account_movements": "bank/movements", "appointments": "bookings/appointments_added",
+    "treatments": "treatments/treatments", "audit_bookings": "bookings/audit", "audit_treatments": "treatments/audit",
+    "requests_classified": "requests/classified", "requests_quarantine": "requests/quarantine", "outcomes": "outcomes",
+}
+REPLACED = {"shop_orders": "shop/shop_orders_changed", "accounts": "bank/accounts_changed"}
 
 
 def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None = None) -> DataFrame:
-    """Apply one day's requests (all stored requests when ``day`` is None).
+    """Apply one day's requests (all stored requests when ``day`` is None) to the newest snapshot.
 
-    Returns request_id, kind, accepted, reason for every distinct request,
-    read back from the published snapshot.
+    Returns request_id, kind, accepted, reason for every distinct request of
+    the batch, read back from the published snapshot.
     """
     spark = tables["requests"].sparkSession
     log = tables["requests"]
     if day is not None:
         log = log.where(F.to_date("submitted_at") == F.lit(day).cast("date"))
-    day_tables = {n: tables[n] for n in TABLES}
-    day_tables["requests"] = log
+    asked = log.select("request_id").distinct()
+    state, last_treatment = {n: tables[n] for n in TABLES}, 0
+    entries = [(n, 0, table_path(data_dir, n), "rows") for n in TABLES if n != "requests"]
+    if has_published(spark, out_root):
+        entries = [tuple(r) for r in _manifest(spark, latest(spark, out_root)).collect()]
+        state = {n: snapshot_table(spark, out_root, n) for n in TABLES if n != "requests"}
+        last_treatment = snapshot_table(spark, out_root, "treatments").agg(F.max("treatment_id")).first()[0] or 0
+        log = log.join(snapshot_table(spark, out_root, "outcomes").select("request_id"), "request_id", "left_anti")
+        log = log.select(*SCHEMAS["requests"].names)
+        if not log.take(1):
+            return snapshot_table(spark, out_root, "outcomes").join(asked, "request_id", "left_semi")
+    state["requests"] = log
     version, snap = new_version(out_root)
 
     classified = publish_parsed_requests(log, f"{snap}/requests")
-    shop = apply_shop_requests_of(day_tables, f"{snap}/shop")
-    bank = apply_bank_requests_of(day_tables, f"{snap}/bank")
-    booked = book_appointments_of(day_tables, f"{snap}/bookings")
-    treated = register_treatments_of(day_tables, f"{snap}/treatments")
+    shop = apply_shop_requests_of(state, f"{snap}/shop")
+    bank = apply_bank_requests_of(state, f"{snap}/bank")
+    booked = book_appointments_of(state, f"{snap}/bookings")
+    treated = register_treatments_of(state, f"{snap}/treatments", last_treatment)
     unknown = (classified.where(~F.col("kind").isin(*KINDS) | F.col("kind").isNull())
                .select("request_id", "kind", F.lit(False).alias("accepted"), F.lit("UNKNOWN_KIND").alias("reason")))
     outcomes = reduce(DataFrame.unionByName, [
@@ -63,60 +90,53 @@ def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None
         unknown])
     outcomes.write.mode("errorifexists").parquet(f"{snap}/outcomes")
 
-    # every table of the new snapshot as the folders that hold its rows: the stored
-    # table, rows this batch added, rows that replace stored ones with the same key,
-    # or a table this batch rewrote
-    def stored(n):
-        return [(table_path(data_dir, n), "rows")]
-
-    def written(path, role="rows"):
-        return [(path, role)] if path_exists(spark, path) else []
-
-    manifest = {n: stored(n) for n in TABLES if n != "requests"}
-    manifest.update({
-        "shop_orders": stored("shop_orders") + written(f"{snap}/shop/shop_orders_added")
-        + written(f"{snap}/shop/shop_orders_changed", "replaces"),
-        "order_lines": stored("order_lines") + written(f"{snap}/shop/order_lines_added"),
-        "payments": stored("payments") + written(f"{snap}/shop/payments_added"),
-        "products": written(f"{snap}/shop/products"), "stock_movements": written(f"{snap}/shop/stock_movements"),
-        "accounts": stored("accounts") + written(f"{snap}/bank/accounts_changed", "replaces"),
-        "account_movements": written(f"{snap}/bank/movements"),
-        "appointments": stored("appointments") + written(f"{snap}/bookings/appointments_added"),
-        "treatments": written(f"{snap}/treatments/treatments"),
-        "audit_bookings": written(f"{snap}/bookings/audit"), "audit_treatments": written(f"{snap}/treatments/audit"),
-        "requests_classified": written(f"{snap}/requests/classified"),
-        "requests_quarantine": written(f"{snap}/requests/quarantine"), "outcomes": written(f"{snap}/outcomes"),
-    })
-    rows = [(n, p, role) for n, entries in sorted(manifest.items()) for p, role in entries]
-    spark.createDataFrame(rows, "table string, path string, role string") \
+    step = max(e[1] for e in entries) + 1
+    entries = [e for e in entries if e[0] != "products"] + [("products", step, f"{snap}/shop/products", "rows")]
+    for folders, role in ((ADDED, "rows"), (REPLACED, "replaces")):
+        entries += [(n, step, f"{snap}/{folder}", role) for n, folder in folders.items()
+                    if path_exists(spark, f"{snap}/{folder}")]
+    spark.createDataFrame(sorted(entries), "table string, step int, path string, role string") \
         .coalesce(1).write.mode("errorifexists").parquet(f"{snap}/_manifest")
     commit(spark, out_root, version)
-    return spark.read.parquet(f"{snap}/outcomes")
+    return snapshot_table(spark, out_root, "outcomes").join(asked, "request_id", "left_semi")
+
+
+def _manifest(spark: SparkSession, snap: str) -> DataFrame:
+    return spark.read.parquet(f"{snap}/_manifest").select("table", "step", "path", "role")
 
 
 def snapshot_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """One table of the newest published snapshot below ``out_root``."""
     snap = latest(spark, out_root)
-    entries = [(r["path"], r["role"]) for r in
-               spark.read.parquet(f"{snap}/_manifest").where(F.col("table") == name).collect()]
+    entries = _manifest(spark, snap).where(F.col("table") == name).orderBy("step").collect()
     if not entries:
         raise KeyError(f"no table {name} in snapshot {snap}")
-    schema = SCHEMAS.get(name)
+    first = next(r["path"] for r in entries if r["role"] == "rows")
+    schema = SCHEMAS[name] if name in SCHEMAS else spark.read.parquet(first).schema
 
-    def read(p):
-        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(p)
+    def read(role):
+        return [(r["step"], spark.read.schema(schema).parquet(r["path"])) for r in entries if r["role"] == role]
 
-    rows = reduce(DataFrame.unionByName, [read(p) for p, role in entries if role == "rows"])
-    replacements = [read(p) for p, role in entries if role == "replaces"]
-    if not replacements:
+    rows = reduce(DataFrame.unionByName, [part for _, part in read("rows")])
+    changes = read("replaces")
+    if not changes:
         return rows
-    # rows with a replacement are swapped for it, matched on the table's key (first column)
-    new = reduce(DataFrame.unionByName, replacements)
-    key = rows.columns[0]
-    return rows.join(new.select(key), key, "left_anti").unionByName(new)
+    # of several replacements the last batch's counts
+    key = REPLACED_BY[name]
+    changed = reduce(DataFrame.unionByName, [part.withColumn("_step", F.lit(step)) for step, part in changes])
+    if len(changes) > 1:
+        newest = changed.groupBy(key).agg(F.max("_step").alias("_step"))
+        changed = changed.join(newest, [key, "_step"], "left_semi")
+    return rows.join(changed.select(key), key, "left_anti").select(*rows.columns).unionByName(changed.drop("_step"))
 
 
 def daily_request_batch(spark: SparkSession, data_dir: str, day: str | None = None,
                         out_root: str | None = None) -> DataFrame:
+    """Apply the stored requests, or those of one day, to the newest snapshot below ``out_root``.
+
+    Without ``out_root`` the snapshots of a data folder live in the shared
+    folder, so the batches of successive days follow one another.
+    """
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return daily_request_batch_of(Tables(spark, data_dir), data_dir,
-                                  out_root or run_dir(spark, "daily_request_batch"), day)
+                                  out_root or f"{checkpoint_dir(spark)}/tillbook-snapshots/{folder}", day)

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tillbook.functions.expressions import size_text
 from tillbook.session import run_dir
-from tillbook.sources.snapshots import latest, path_exists, publish
+from tillbook.sources.snapshots import has_published, latest, publish
 from tillbook.sources.tables import SCHEMAS, Tables, distinct_sales
 
 SALES_COLUMNS = [f.name for f in SCHEMAS["store_sales"].fields]
@@ -114,7 +114,7 @@ def sales_by_year(spark: SparkSession, data_dir: str) -> str:
     changed source gets a new copy.
     """
     from tillbook.session import checkpoint_dir
-    from tillbook.sources.snapshots import fingerprint, has_published
+    from tillbook.sources.snapshots import fingerprint
     from tillbook.sources.tables import table_path
 
     src = table_path(data_dir, "store_sales")
@@ -214,18 +214,18 @@ def load_month_partition_of(sales: DataFrame, table_dir: str, year: int, month:
     """Load one month of distinct sales as its own partition of ``table_dir``.
 
     Bounds are [first day, first day of the next month).  A month already
-    present is refused, so a second load can never double it.
+    published is refused, so a second load can never double it; a load that
+    stopped half way published nothing and can be repeated.
     """
     spark = sales.sparkSession
     name = f"store_sales_{year:04d}_{month:02d}"
     lower = dt.date(year, month, 1)
     upper = dt.date(year + (month == 12), month % 12 + 1, 1)
     part = f"{table_dir}/sale_month={year:04d}-{month:02d}"
-    if path_exists(spark, part):
+    if has_published(spark, part):
         raise FileExistsError(f"partition {name} is already loaded at {part}")
     month_rows = sales.where((F.col("sale_date") >= F.lit(lower)) & (F.col("sale_date") < F.lit(upper)))
-    distinct_sales(month_rows).write.mode("errorifexists").parquet(part)
-    n = spark.read.parquet(part).count()
+    n = spark.read.parquet(publish(distinct_sales(month_rows).write, part)).count()
     return spark.createDataFrame([(name, lower, upper, n)],
                                  "partition_name string, lower date, upper date, row_count bigint")
 
