@@ -81,10 +81,10 @@ def learn(docs: DataFrame, most_docs: int = TRAINING_DOCS) -> Model:
     """
     usable = docs.where("text is not null and lang is not null and doc_id is not null")
     # only rows whose hash is low enough for their language can be among the first, so a common language isn't
-    # sorted whole; twice as many rows as wanted are let through
+    # sorted whole; twice as many rows as wanted are let through.  The sizes are one row per language of the model.
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     place = (F.xxhash64("doc_id") / float(1 << 64) + 0.5) * F.col("n")
-    usable = usable.join(sizes, "lang").where(place <= 2 * most_docs + 1000).drop("n")
+    usable = usable.join(F.broadcast(sizes), "lang").where(place <= 2 * most_docs + 1000).drop("n")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = usable.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= most_docs)
     sample = usable.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
