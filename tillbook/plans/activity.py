@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.ranking import materialize
+
 RESOURCE_KEYS = ["locktype", "database", "relation", "page", "tuple", "virtualxid", "transactionid", "classid",
                  "objid", "objsubid"]
 EXPORTER = "activity_export"
@@ -58,6 +60,35 @@ def blocking_pairs_of(locks: DataFrame, sessions: DataFrame) -> DataFrame:
         F.col("w.us").alias("blocked_us"))
 
 
+def blocking_chains_of(locks: DataFrame) -> DataFrame:
+    """Per snapshot and session in a wait: whom it waits for, whom it blocks directly or through others, and deadlocks.
+
+    A session waits for every other one with a granted lock on a resource that
+    it has asked for.  Waits are followed by joining paths with themselves, so
+    each round doubles the length that is covered.
+    """
+    keys = ["snapshot_id", *RESOURCE_KEYS]
+    locks = locks.where("pid is not null").select(*keys, "pid", "granted").distinct()
+    asked, held = locks.where("not granted").alias("a"), locks.where("granted").alias("h")
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys]
+    waits = materialize(asked.join(held, [*same, F.col("a.pid") != F.col("h.pid")]).select(
+        "a.snapshot_id", F.col("a.pid").alias("waiter"), F.col("h.pid").alias("blocker")).distinct())
+    paths, known, before = waits, waits.count(), 0
+    while known > before:
+        on = paths.select("snapshot_id", F.col("waiter").alias("blocker"), F.col("blocker").alias("next"))
+        longer = paths.join(on, ["snapshot_id", "blocker"]).select("snapshot_id", "waiter", F.col("next").alias("blocker"))
+        paths = materialize(paths.unionByName(longer).distinct())
+        known, before = paths.count(), known
+    ends = (waits.select("snapshot_id", F.col("waiter").alias("pid"), F.lit("waits").alias("end"))
+            .unionByName(waits.select("snapshot_id", F.col("blocker").alias("pid"), F.lit("blocks").alias("end")))
+            .unionByName(paths.select("snapshot_id", F.col("blocker").alias("pid"),
+                                      F.when(F.col("waiter") == F.col("blocker"), "ring").otherwise("all").alias("end"))))
+    count = lambda end: F.count_if(F.col("end") == end)
+    return ends.groupBy("snapshot_id", "pid").agg(
+        count("waits").alias("waits_for"), count("blocks").alias("blocks"), count("all").alias("blocks_in_all"),
+        (count("ring") > 0).alias("deadlocked"))
+
+
 def _export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -72,3 +103,27 @@ def waiting_locks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocking_pairs_of(_export(spark, data_dir, "lock_snapshots"), _export(spark, data_dir, "session_activity"))
+
+
+def blocking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocking_chains_of(_export(spark, data_dir, "lock_snapshots"))
+
+
+_SAME_RESOURCE = " AND ".join(f'a."{key}" IS NOT DISTINCT FROM h."{key}"' for key in RESOURCE_KEYS)
+
+BLOCKING_CHAINS_SQL = f"""
+WITH RECURSIVE w AS (
+  SELECT DISTINCT a.snapshot_id, a.pid AS waiter, h.pid AS blocker FROM lock_snapshots a JOIN lock_snapshots h
+  ON a.snapshot_id = h.snapshot_id AND {_SAME_RESOURCE} AND NOT a.granted AND h.granted AND a.pid <> h.pid),
+p AS (SELECT * FROM w UNION
+      SELECT p.snapshot_id, p.waiter, w.blocker FROM p JOIN w ON w.snapshot_id = p.snapshot_id AND w.waiter = p.blocker),
+s AS (SELECT snapshot_id, waiter AS pid FROM w UNION SELECT snapshot_id, blocker FROM w)
+SELECT snapshot_id, pid,
+       (SELECT COUNT(*) FROM w WHERE w.snapshot_id = s.snapshot_id AND w.waiter = s.pid) AS waits_for,
+       (SELECT COUNT(*) FROM w WHERE w.snapshot_id = s.snapshot_id AND w.blocker = s.pid) AS blocks,
+       (SELECT COUNT(*) FROM p WHERE p.snapshot_id = s.snapshot_id AND p.blocker = s.pid AND p.waiter <> s.pid)
+         AS blocks_in_all,
+       EXISTS (SELECT 1 FROM p WHERE p.snapshot_id = s.snapshot_id AND p.blocker = s.pid AND p.waiter = s.pid)
+         AS deadlocked
+FROM s
+"""

@@ -196,3 +196,32 @@ WHERE v.visit_date BETWEEN DATE '2025-06-01' AND DATE '2025-07-31'
       AND CAST(a.starts_at AS DATE) > v.visit_date
       AND CAST(a.starts_at AS DATE) <= v.visit_date + INTERVAL 30 DAY)
 """
+
+
+def patient_records_of(tables) -> DataFrame:
+    """One row per patient with all visits and all appointments in time order, each with the doctor's name.
+
+    Each list is gathered in the shuffle by patient that the join needs anyway.
+    Rows of unknown patients are in no record; a patient without any has
+    empty lists.
+    """
+    doctors = tables["staff"].groupBy(F.col("staff_id").alias("doctor_id")).agg(F.min("full_name").alias("doctor_name"))
+
+    def listed(table: str, when: str, key: str, fields: list[str]) -> DataFrame:
+        rows = tables[table].where("patient_id is not null").join(doctors, "doctor_id", "left")
+        entry = F.struct(F.col(when).alias("at"), F.col(key).alias("id"), F.struct(*fields).alias("entry"))
+        return rows.groupBy("patient_id").agg(
+            F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["entry"]).alias(table))
+
+    visits = listed("visits", "visit_date", "visit_id",
+                    ["visit_id", "visit_date", "doctor_name", "diagnosis", "treatment", "medications", "notes"])
+    appointments = listed("appointments", "starts_at", "appointment_id",
+                          ["appointment_id", "starts_at", "doctor_name", "reason", "status"])
+    return (tables["patients"].select("patient_id").distinct().join(visits, "patient_id", "left")
+            .join(appointments, "patient_id", "left")
+            .select("patient_id", F.coalesce("visits", F.array()).alias("visits"),
+                    F.coalesce("appointments", F.array()).alias("appointments")))
+
+
+def patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patient_records_of(Tables(spark, data_dir))

@@ -113,7 +113,7 @@ def check_type_bounds_of(tables) -> DataFrame:
     return _union([length_violations(tables[t], t, c, n, exact) for t, c, n, exact in LENGTHS])
 
 
-def _row_rules(table: str) -> list[tuple[str, F.Column]]:
+def row_rules(table: str) -> list[tuple[str, F.Column]]:
     """Every row-level rule of a table as (name, predicate true when broken)."""
     out = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED.get(table, [])]
     out += [(n, ~F.expr(p)) for n, p in RULES.get(table, [])]
@@ -131,7 +131,7 @@ def all_violations_of(tables) -> DataFrame:
     own aggregate or anti-join.  Repeated copies of a row may repeat a
     violation; summaries count distinct keys.
     """
-    rows = [row_violations(tables[t], t, _row_rules(t)) for t in SCHEMAS if _row_rules(t)]
+    rows = [row_violations(tables[t], t, row_rules(t)) for t in SCHEMAS if row_rules(t)]
     uniq = check_unique_of(tables).select("table", F.concat(F.lit("unique:"), "column").alias("rule"),
                                           F.col("value").alias("key"))
     return _union(rows + [check_foreign_keys_of(tables), uniq])
