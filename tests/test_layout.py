@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from tillbook.plans import layout
-from tillbook.sources.snapshots import latest
+from tillbook.sources.snapshots import latest, read_published
 
 
 def test_range_read_prunes_years(spark, sf001, tmp_path):
@@ -58,9 +60,15 @@ def test_month_load_that_stopped_can_be_repeated(spark, sf001, tmp_path):
 def test_expired_years_leave_the_table(spark, sf001, tmp_path):
     dropped = layout.expire_partitions(spark, sf001, "2025-10-03", 24, out_dir=str(tmp_path))
     assert sorted(r["partition_year"] for r in dropped.collect()) == [2020, 2021, 2022]
-    kept = spark.read.parquet(latest(spark, f"{tmp_path}/store_sales_by_year"))
+    table = f"{tmp_path}/store_sales_by_year"
+    kept = read_published(spark, table, layout.YEARLY_SALES_SCHEMA)
     years = {r[0] for r in kept.select("sale_year").distinct().collect()}
     assert not years & {2020, 2021, 2022} and {2023, 2024} <= years
+    assert not glob.glob(f"{latest(spark, table)}/**/sale_year=*", recursive=True)  # nothing was copied
+    again = layout.expire_partitions_of(table, spark, "2026-10-03")
+    assert [r["partition_year"] for r in again.collect()] == [2023]
+    left = read_published(spark, table, layout.YEARLY_SALES_SCHEMA)
+    assert {r[0] for r in left.select("sale_year").distinct().collect()} == years - {2023}
 
 
 def test_partition_report_counts(spark, sf001, tmp_path):

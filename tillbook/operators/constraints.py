@@ -51,20 +51,24 @@ def unique_violations(df: DataFrame, table: str, column: str) -> DataFrame:
 def foreign_key_violations(child: DataFrame, table: str, column: str, parent: DataFrame,
                            parent_column: str) -> DataFrame:
     """Child rows whose non-null reference has no parent (an anti-join)."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    keys = parent.select(F.col(parent_column).alias(column))
     return (child.where(F.col(column).isNotNull()).select(_key(child), column)
             .join(keys, column, "left_anti")
             .select(F.lit(table).alias("table"), F.lit(f"fk:{column}").alias("rule"), "key"))
 
 
-def length_violations(df: DataFrame, table: str, column: str, max_chars: int,
-                      exact: bool = False) -> DataFrame:
-    """Text longer than ``max_chars`` characters (or not exactly that long)."""
-    n = F.length(column)
-    bad = (n != max_chars) if exact else (n > max_chars)
-    return (df.where(F.col(column).isNotNull() & bad)
-            .select(F.lit(table).alias("table"), F.lit(f"length:{column}").alias("rule"), _key(df),
-                    n.cast("int").alias("length")))
+def length_violations(df: DataFrame, table: str, limits: list[tuple[str, int, bool]]) -> DataFrame:
+    """Text longer than its limit, for all of a table's ``limits`` (column, characters, exact) in one scan.
+
+    With ``exact`` a shorter text breaks the rule too.
+    """
+    found = []
+    for column, most, exact in limits:
+        n = F.length(column)
+        found.append(F.when((n != most) if exact else (n > most),
+                            F.struct(F.lit(f"length:{column}").alias("rule"), n.cast("int").alias("length"))))
+    return (df.select(_key(df), F.explode(F.filter(F.array(*found), lambda x: x.isNotNull())).alias("_f"))
+            .select(F.lit(table).alias("table"), "_f.rule", "key", "_f.length"))
 
 
 def row_violations(df: DataFrame, table: str, broken: list[tuple[str, Column]]) -> DataFrame:

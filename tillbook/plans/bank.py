@@ -101,6 +101,13 @@ def _screen_adjustments(tables, known: DataFrame) -> tuple[DataFrame, DataFrame]
     return screened, legs
 
 
+def _named_accounts(requests: DataFrame, kinds) -> DataFrame:
+    """The account numbers that requests of ``kinds`` name, so that no other account is shuffled."""
+    fields = {"TRANSFER": ("from_account", "to_account"), "ADJUST": ("account",)}
+    named = [typed_requests(requests, kind).select(F.explode(F.array(*fields[kind])).alias("account_number")) for kind in kinds]
+    return materialize(reduce(DataFrame.unionByName, named).distinct())
+
+
 def apply_bank_requests_of(tables, out_dir: str, kinds=BANK_KINDS) -> DataFrame:
     """Apply TRANSFER and ADJUST requests together in one request_id order.
 
@@ -111,7 +118,7 @@ def apply_bank_requests_of(tables, out_dir: str, kinds=BANK_KINDS) -> DataFrame:
     """
     spark = tables["accounts"].sparkSession
     accounts = tables["accounts"]
-    known = materialize(known_accounts(accounts))
+    known = materialize(known_accounts(accounts.join(_named_accounts(tables["requests"], kinds), "account_number", "left_semi")))
     levels = _levels(known)
     parts, legs = {}, []
     if "TRANSFER" in kinds:

@@ -35,24 +35,33 @@ def _audit(rows: DataFrame, table: str, id_col: str, detail) -> DataFrame:
                        F.col("submitted_at").alias("changed_at"), detail.alias("detail"))
 
 
+def _named(stored: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct rows of a stored table whose keys the (already written) requests name.
+
+    The requests are the small side, so the stored table is filtered where it
+    is read and isn't shuffled whole.
+    """
+    return stored.join(requests.select(*keys).distinct(), keys, "left_semi").distinct()
+
+
 def book_appointments_of(tables, out_dir: str) -> DataFrame:
     """Book BOOK requests in order; returns request_id, accepted, reason, appointment_id."""
     spark = tables["appointments"].sparkSession
-    b = typed_requests(tables["requests"], "BOOK")
-    patients = tables["patients"].select(F.col("patient_id").alias("_pid"), F.lit(True).alias("_p")).distinct()
+    b = materialize(typed_requests(tables["requests"], "BOOK")
+                    .withColumn("_pid", F.col("patient_id").try_cast("bigint"))
+                    .withColumn("_did", F.col("doctor_id").try_cast("bigint"))
+                    .withColumn("_ts", iso_timestamp("starts_at")))
+    patients = _named(tables["patients"].select(F.col("patient_id").alias("_pid")), b, ["_pid"]).withColumn("_p", F.lit(True))
     doctors = (tables["staff"].where(F.col("department") == "CLINICAL")
                .select(F.col("staff_id").alias("_did"), F.lit(True).alias("_d")).distinct())
-    b = (b.withColumn("_pid", F.col("patient_id").try_cast("bigint"))
-         .withColumn("_did", F.col("doctor_id").try_cast("bigint"))
-         .withColumn("_ts", iso_timestamp("starts_at"))
-         .join(patients, "_pid", "left").join(doctors, "_did", "left"))
+    b = b.join(patients, "_pid", "left").join(doctors, "_did", "left")
     static = (F.when(~F.col("readable"), "BAD_PAYLOAD").when(F.col("_p").isNull(), "UNKNOWN_PATIENT")
               .when(F.col("_d").isNull(), "UNKNOWN_DOCTOR").when(F.col("_ts").isNull(), "NO_TIME")
               .when(blank("reason"), "NO_REASON"))
     b = materialize(b.withColumn("static_reason", static))
-    held = (tables["appointments"].where(F.col("status").isin(*HOLDING))
-            .select(F.col("doctor_id").alias("_did"), F.col("starts_at").alias("_ts")).distinct()
-            .withColumn("_held", F.lit(True)))
+    slots = tables["appointments"].where(F.col("status").isin(*HOLDING)).select(
+        F.col("doctor_id").alias("_did"), F.col("starts_at").alias("_ts"))
+    held = _named(slots, b, ["_did", "_ts"]).withColumn("_held", F.lit(True))
     first = (b.where(F.col("static_reason").isNull()).groupBy("_did", "_ts")
              .agg(F.min("request_id").alias("_first")))
     decided = (b.join(first, ["_did", "_ts"], "left").join(held, ["_did", "_ts"], "left")
@@ -90,10 +99,10 @@ def register_treatments_of(tables, out_dir: str, last_id: int = 0) -> DataFrame:
     New treatment ids continue after ``last_id``.
     """
     spark = tables["visits"].sparkSession
-    t = typed_requests(tables["requests"], "TREAT")
-    visits = tables["visits"].select(F.col("visit_id").alias("_vid"), F.lit(True).alias("_v")).distinct()
+    t = materialize(typed_requests(tables["requests"], "TREAT").withColumn("_vid", F.col("visit_id").try_cast("bigint")))
+    visits = _named(tables["visits"].select(F.col("visit_id").alias("_vid")), t, ["_vid"]).withColumn("_v", F.lit(True))
     cost_ok = F.col("cost").isNull() | (F.col("cost").rlike(DECIMAL_TEXT) & F.col("_cost").isNotNull())
-    t = (t.withColumn("_vid", F.col("visit_id").try_cast("bigint")).join(visits, "_vid", "left")
+    t = (t.join(visits, "_vid", "left")
          .withColumn("_start", iso_date("start_date"))
          .withColumn("_end", iso_date("end_date"))
          .withColumn("_cost", F.when(F.col("cost").rlike(DECIMAL_TEXT), F.col("cost").try_cast("decimal(10,2)"))))

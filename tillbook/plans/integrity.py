@@ -110,7 +110,8 @@ def check_type_bounds_of(tables) -> DataFrame:
     Decimal columns are read with their declared precision, so a stored value
     that did not fit would already fail the typed read.
     """
-    return _union([length_violations(tables[t], t, c, n, exact) for t, c, n, exact in LENGTHS])
+    limited = dict.fromkeys(t for t, *_ in LENGTHS)
+    return _union([length_violations(tables[t], t, [rule for name, *rule in LENGTHS if name == t]) for t in limited])
 
 
 def row_rules(table: str) -> list[tuple[str, F.Column]]:

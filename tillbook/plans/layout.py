@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tillbook.functions.expressions import size_text
 from tillbook.session import run_dir
-from tillbook.sources.snapshots import has_published, latest, publish
+from tillbook.sources.snapshots import has_published, latest, partition_folders, publish, publish_kept, read_published
 from tillbook.sources.tables import SCHEMAS, Tables, distinct_sales
 
 SALES_COLUMNS = [f.name for f in SCHEMAS["store_sales"].fields]
@@ -94,9 +94,15 @@ def ingest_store_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def yearly_sales_layout(sales: DataFrame, out_dir: str) -> str:
-    """Every distinct sale, partitioned by sale year (any year); returns the table path."""
+    """Every distinct sale, partitioned by sale year (any year); returns the table path.
+
+    Within a year each file holds a range of customers, so a report on one
+    customer skips the other files by their statistics.
+    """
     laid = distinct_sales(sales).withColumn("sale_year", F.year("sale_date").cast("int"))
-    return publish(laid.hint("rebalance", "sale_year").write.partitionBy("sale_year"), f"{out_dir}/store_sales_by_year")
+    order = ["sale_year", "customer_id", "sale_date", "sale_id"]
+    laid = laid.repartitionByRange(*order).sortWithinPartitions(*order)
+    return publish(laid.write.partitionBy("sale_year"), f"{out_dir}/store_sales_by_year")
 
 
 def sales_in_range_of(spark: SparkSession, table_path: str, lo: str, hi: str) -> DataFrame:
@@ -250,16 +256,16 @@ def expire_partitions_of(table_dir: str, spark: SparkSession, as_of: str, months
                          years=SALES_YEARS) -> DataFrame:
     """Drop yearly partitions whose upper bound is on or before Jan 1 of the cutoff year.
 
-    Cutoff year = year of (as_of - months).  The kept partitions are
-    published as the table's new version (the dropped files are left to the
-    storage's lifecycle rules); returns the dropped years that held rows.
+    Cutoff year = year of (as_of - months).  The table's new version names the
+    kept partition folders, so no kept file is read or written again (the
+    dropped files are left to the storage's lifecycle rules).  Returns the
+    dropped years that held rows.
     """
     cutoff = spark.range(1).select(F.year(F.add_months(F.lit(as_of).cast("date"), -months))).first()[0]
-    dropped_years = [y for y, _, upper in _year_bounds(*years) if upper <= dt.date(cutoff, 1, 1)]
-    current = spark.read.parquet(latest(spark, table_dir))
-    kept = current.where(~F.col("sale_year").isin(dropped_years) | F.col("sale_year").isNull())
-    publish(kept.hint("rebalance", "sale_year").write.partitionBy("sale_year"), table_dir)
-    return (current.where(F.col("sale_year").isin(dropped_years))
+    dropped = [y for y, _, upper in _year_bounds(*years) if upper <= dt.date(cutoff, 1, 1)]
+    current, folders = read_published(spark, table_dir, YEARLY_SALES_SCHEMA), partition_folders(spark, table_dir)
+    publish_kept(spark, table_dir, [f for f in folders if f.rsplit("=", 1)[1] not in map(str, dropped)])
+    return (current.where(F.col("sale_year").isin(dropped))
             .groupBy(F.col("sale_year").alias("partition_year")).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.col("partition_year").cast("int"), F.col("row_count").cast("bigint")))
 

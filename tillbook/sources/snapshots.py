@@ -15,9 +15,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 MARKERS = "_published"
+KEPT = "kept_folders"
 
 
 def new_version(table_path: str) -> tuple[str, str]:
@@ -38,6 +39,33 @@ def commit(spark: SparkSession, table_path: str, version: str) -> None:
     fs.create(p, False).close()
 
 
+def publish_kept(spark: SparkSession, table_path: str, folders: list[str]) -> None:
+    """Publish a version that consists of existing partition ``folders``; no file is copied or changed."""
+    version, path = new_version(table_path)
+    spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(f"{path}/{KEPT}")
+    commit(spark, table_path, version)
+
+
+def read_published(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """The rows of the newest published version, whether it holds files of its own or names kept folders."""
+    version, reader = latest(spark, table_path), spark.read.schema(schema)
+    if not path_exists(spark, f"{version}/{KEPT}"):
+        return reader.parquet(version)
+    folders = [r[0] for r in spark.read.schema("folder string").parquet(f"{version}/{KEPT}").collect()]  # one row per partition
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return reader.option("basePath", folders[0].rsplit("/", 1)[0]).parquet(*folders)
+
+
+def partition_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """The partition folders of the newest published version."""
+    version = latest(spark, table_path)
+    if path_exists(spark, f"{version}/{KEPT}"):
+        return [r[0] for r in spark.read.schema("folder string").parquet(f"{version}/{KEPT}").collect()]
+    p, fs = _fs(spark, version)
+    return sorted(f"{version}/{st.getPath().getName()}" for st in fs.listStatus(p) if st.isDirectory())
+
+
 def publish(writer: DataFrameWriter, table_path: str) -> str:
     """Write ``writer``'s DataFrame as a new version of ``table_path``; returns its folder."""
     version, path = new_version(table_path)
