@@ -33,8 +33,12 @@ _SEGMENT_COLUMNS = ("part int, number int, start long, ids long, doc_ids array<l
 
 
 def pack_segment(ids: np.ndarray) -> dict:
-    """The coded columns of a segment; the last block is filled up with the first distinct id."""
-    alphabet, symbols = np.unique(ids, return_inverse=True)
+    """The coded columns of a segment; the last block is filled up with the first distinct id.
+
+    Ids are numbered by a table as long as the greatest id, which the tokenizer's vocabulary bounds.
+    """
+    found = np.bincount(ids) > 0
+    alphabet, symbols = np.flatnonzero(found), (np.cumsum(found) - 1)[ids]
     rows = -(-len(ids) // BLOCK_IDS)
     length = BLOCK_IDS if rows > 1 else len(ids)
     padded = np.zeros((rows, length), np.int64)
