@@ -142,6 +142,18 @@ def test_near_copies_share_a_class(docs, rows):
     assert sum(r.kept for r in got) == len(set(classes.values()))
 
 
+def test_near_copies_in_a_large_similar_group(spark, monkeypatch):
+    """Made-up forms: any two are 0.76 alike, and each has one partner to which it is 0.83 alike."""
+    form = [f"form{i}" for i in range(400)]
+    texts = [" ".join([*form, *(f"pair{i // 2}x{j}" for j in range(20)), *(f"own{i}x{j}" for j in range(43))])
+             for i in range(300)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for rows in (near_dedup.BLOCK_ROWS, 40):
+        monkeypatch.setattr(near_dedup, "BLOCK_ROWS", rows)
+        got = {r.doc_id: r.class_id for r in near_dedup.near_classes(made).collect()}
+        assert got == {i: i - i % 2 for i in range(300)}
+
+
 def test_dart_signatures_estimate_similarity():
     common, a, b = (text.mix(np.arange(n, n + 3000, dtype=np.uint64)) for n in (0, 10_000, 20_000))
     hashes = np.concatenate((common, a[:600], common, b[:600]))

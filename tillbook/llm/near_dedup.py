@@ -7,9 +7,13 @@ number for any length.  Each dart names one coordinate of the signature, and
 the earliest dart per coordinate stays.  Two documents agree in a coordinate
 with the probability of their weighted Jaccard similarity.
 
-Documents that agree in all rows of a band meet in a bucket.  Buckets are not
-expanded into pairs: each member is compared with two centres of its bucket,
-the member that meets the most others and a random one, on their whole texts.
+Documents that agree in all rows of a band meet in a bucket.  First each
+member is compared with two centres of its bucket, the member that meets the
+most others and a random one, on their whole texts.  That joins most copies.
+Members of a bucket that are still in different classes are then compared
+with each other, so every two documents that share a bucket are either
+compared or already in one class.  Large buckets are cut into blocks, and each
+task compares two blocks without making a row per pair.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from tillbook.operators.ranking import materialize
 WIDTH = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 1 << 19
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
 
@@ -89,14 +94,16 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = text_column(batch.column("text"))
-        keys = [np.zeros((0, BANDS), np.uint64)]
+        keys, sizes = [np.zeros((0, BANDS), np.uint64)], [np.zeros(0, np.int64)]
         for first, last in slices(texts):
-            words, offsets = hash_words(texts.slice(first, last - first))
-            keys.append(band_keys(dart_signatures(*shingles(words, offsets, WIDTH), BANDS * ROWS)))
+            hashes, offsets = shingles(*hash_words(texts.slice(first, last - first)), WIDTH)
+            keys.append(band_keys(dart_signatures(hashes, offsets, BANDS * ROWS)))
+            sizes.append(np.diff(offsets))
         flat = pa.array(np.concatenate(keys).view(np.int64).reshape(-1))
         bands = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS), flat)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("locator"), bands],
-                                         ["doc_id", "locator", "bands"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("locator"), pa.array(np.concatenate(sizes)), bands],
+            ["doc_id", "locator", "size", "bands"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -121,19 +128,70 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of each row with the centres of its buckets; ``members`` has row and key."""
+def _compare_blocks(rows: pa.Table) -> pa.Table:
+    """Links (a, b) between the classes of two blocks of a bucket, or of one block with itself."""
+    sets = _shingle_sets(rows.column("text"))
+    block, group = rows.column("block").to_numpy(), rows.column("component").to_numpy().copy()
+    within = rows.column("low")[0] == rows.column("high")[0]
+    sizes = np.array([len(s) for s in sets])
+    _, at = np.unique(np.concatenate(sets), return_inverse=True)
+    cells = np.split(at, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(at), bool)
+    links = []
+    for i, own in enumerate(cells):
+        least = SIMILARITY * np.maximum(sizes[i], sizes[:i])
+        near = (group[:i] != group[i]) & (np.minimum(sizes[i], sizes[:i]) >= least) & (within | (block[:i] != block[i]))
+        marked[own] = True
+        for j in np.flatnonzero(near):
+            if group[i] != group[j]:
+                common = np.count_nonzero(marked[cells[j]])
+                if common >= SIMILARITY * (sizes[i] + sizes[j] - common):
+                    links.append((group[i], group[j]))
+                    group[group == group[j]] = group[i]
+        marked[own] = False
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (row, key) that meet others, with the two centres of their bucket."""
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = materialize(members.join(sizes, "key"))
     meetings = shared.groupBy("row").agg(F.sum("n").alias("meetings"))
     ranked = shared.join(meetings, "row")
     centres = ranked.groupBy("key").agg(F.max(F.struct("meetings", "row"))["row"].alias("most"),
                                         F.min(F.struct(F.xxhash64("row", "key"), "row"))["row"].alias("any"))
-    pairs = shared.join(centres, "key").select("row", F.explode(F.array("most", "any")).alias("centre"))
+    return shared.join(materialize(centres), "key")
+
+
+def centre_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of each row with the centres of its buckets."""
+    pairs = shared.select("row", F.explode(F.array("most", "any")).alias("centre"))
     return pairs.where("row <> centre").select(F.least("row", "centre").alias("a"),
                                                F.greatest("row", "centre").alias("b")).distinct()
 
 
+def class_links(shared: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between classes whose documents share a bucket but were not compared with each other.
+
+    ``classes`` has row, size and component, ``texts`` has row and text.  Of
+    buckets with the same members one is enough.
+    """
+    placed = shared.join(classes, "row").withColumn("open", F.expr("row <> most and row <> any"))
+    component = F.when(F.col("open"), F.col("component"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES))
+    mixed = placed.groupBy("key").agg(
+        F.min(component).alias("least"), F.max(component).alias("greatest"), blocks.cast("int").alias("blocks"),
+        F.struct(F.bit_xor(F.xxhash64("row")), F.bit_xor(F.xxhash64("row", F.lit(1)))).alias("members"))
+    mixed = mixed.where("least < greatest").groupBy("members").agg(F.min(F.struct("key", "blocks")).alias("one"))
+    spread = placed.where("open").join(mixed.select("one.*"), "key").withColumn(
+        "block", F.expr("cast(pmod(xxhash64(row, key), blocks) as int)")).withColumn(
+        "other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    spread = spread.select("row", "component", "key", "block", F.least("block", "other").alias("low"),
+                           F.greatest("block", "other").alias("high"))
+    return spread.join(texts, "row").groupBy("key", "low", "high").applyInArrow(_compare_blocks, "a long, b long")
+
+
 def near_classes(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, class_id, class_size, kept, locator.
 
@@ -146,18 +204,19 @@ def near_classes(docs: DataFrame) -> DataFrame:
     docs = stored(docs)
     source = with_locator(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                                        F.col(LOCATOR).alias("locator"))
-    signed = source.mapInArrow(_sign, f"doc_id long, locator {TYPE}, bands array<long>")
+    signed = source.mapInArrow(_sign, f"doc_id long, locator {TYPE}, size long, bands array<long>")
     signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
 
     # Equal signatures: one row stands for all of them.
     same = F.xxhash64("bands", F.lit(1)), F.xxhash64("bands", F.lit(2))
     signed = signed.withColumn("same", F.struct(*same))
     leaders = signed.groupBy("same").agg(F.min("row").alias("leader"))
-    led = materialize(signed.select("row", "doc_id", "locator", "same").join(leaders, "same").drop("same"))
+    led = materialize(signed.select("row", "doc_id", "locator", "size", "same").join(leaders, "same").drop("same"))
     members = signed.join(leaders.select(F.col("leader").alias("row")), "row", "left_semi").select(
         "row", F.explode("bands").alias("key"))
 
-    pairs = materialize(candidate_pairs(members))
+    shared = shared_buckets(members)
+    pairs = materialize(centre_pairs(shared))
     wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
     texts = led.select("row", "locator").join(wanted, "row").join(source.select("locator", "text"), "locator")
     texts = materialize(texts.select("row", "text"))
@@ -166,7 +225,10 @@ def near_classes(docs: DataFrame) -> DataFrame:
     links = both.mapInArrow(_check, "a long, b long")
 
     classes = connected_components(links).select(F.col("node").alias("leader"), "component")
-    named = led.join(classes, "leader", "left").withColumn("component", F.coalesce("component", "leader"))
+    named = materialize(led.join(classes, "leader", "left").withColumn("component", F.coalesce("component", "leader")))
+    merged = connected_components(class_links(shared, named.select("row", "size", "component"), texts))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    named = named.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     named = materialize(named)
     first = named.groupBy("component").agg(
         F.count(F.lit(1)).alias("class_size"),
