@@ -218,7 +218,7 @@ def test_quality_learns_from_labels(spark, docs, rows, empty):
     assert quality.keep_good(empty, known).count() == 0
 
 
-def test_bigram_model_is_a_distribution(spark, docs, rows):
+def test_model_counts_and_word_frequencies(spark, docs, rows):
     known = spark.createDataFrame([(1, "a b a c"), (2, "a b b"), (3, "c a b")], "doc_id long, text string")
     got = {r.doc_id: r for r in ngram_model.score_documents(known, F.col("doc_id") < 3).collect()}
     assert [got[i].n_tokens for i in (1, 2, 3)] == [5, 4, 4] and got[3].n_known == 4 and got[1].train_tokens == 9
@@ -232,6 +232,43 @@ def test_bigram_model_is_a_distribution(spark, docs, rows):
     assert ngram_model.score_documents(docs, F.lit(True)).count() == len(rows)
 
 
+def plain_trigram_scores(known: list[str], asked: list[str]) -> list[float]:
+    """Interpolated modified Kneser-Ney of order 3 with dictionaries."""
+    split = lambda t: ["<s>", *t.split(), "</s>"]
+    count = collections.Counter
+    triples = count(g for t in known for g in zip(split(t), split(t)[1:], split(t)[2:]))
+    pairs = count((v, w) for _, v, w in triples) + count(tuple(split(t)[:2]) for t in known)
+    words = count(w for _, w in {g for t in known for g in zip(split(t), split(t)[1:])})
+
+    def level(counts, context, word, lower):
+        sizes = count(counts.values())
+        cut = ngram_model.discounts(np.array([sizes[n] for n in (1, 2, 3, 4)]))
+        after = [n for g, n in counts.items() if g[:-1] == context] if context else list(counts.values())
+        if not after:
+            return lower
+        own = counts[(*context, word) if context else word]
+        return (max(own - cut[min(own, 3)], 0) + sum(cut[min(n, 3)] for n in after) * lower) / sum(after)
+
+    def score(t):
+        total = 0
+        for i, w in enumerate(split(t)[1:], 1):
+            p = level(pairs, (split(t)[i - 1],), w, level(words, (), w, 1 / (len(words) + 1)))
+            total += np.log10(level(triples, tuple(split(t)[i - 2:i]), w, p) if i > 1 else p)
+        return total
+    return [score(t) for t in asked]
+
+
+@pytest.mark.parametrize("share", [0.001, 1])
+def test_scores_use_two_words_of_context(spark, monkeypatch, share):
+    monkeypatch.setattr(ngram_model, "COMMON_SHARE", share)
+    known = [prose(i, 30) for i in range(40)] + ["red fox runs", "old fox sleeps"] * 3
+    asked = ["red fox runs", "red fox sleeps", "", "unseen fox runs", prose(90, 30)]
+    docs = spark.createDataFrame(list(enumerate(known + asked)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ngram_model.score_documents(docs, F.col("doc_id") < len(known)).collect()}
+    assert [got[len(known) + i] for i in range(len(asked))] == pytest.approx(plain_trigram_scores(known, asked))
+    assert got[len(known)] > got[len(known) + 1]
+
+
 def test_url_rules_and_trust(spark):
     pages = spark.createDataFrame([
         (1, "https://A.Example.org/es/x?q=/", None), (2, "http://b.org/", None), (3, "http://b.org", None),

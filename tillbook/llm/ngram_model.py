@@ -1,22 +1,22 @@
-"""An interpolated modified Kneser-Ney bigram model of the whole corpus.
+"""An interpolated modified Kneser-Ney trigram model of the whole corpus.
 
 Neither the counts nor the texts ever meet in one place.  Documents are read
 in units of consecutive stored rows.  A unit asks for the counts of its
-distinct word pairs: it sends the sorted hashes, with its own counts, to the
-shards that own them.  A shard writes what it receives as sorted hash arrays
-to a temporary file, memory-maps them, adds up the counts of the corpus and
-answers every unit in the order in which it asked.  Pairs are sharded once by
-their first word, for what follows it, and once by their second, for what
-precedes it.  The answers then meet the unit's texts, which they score.
-
-Words that fill a large part of a text sample have their pairs spread over all
-shards, and their few totals are added up apart, so no shard holds a common
-word's pairs alone.  The sample decides only where pairs go, never a count.
+distinct word pairs and triples: it sends their hashes, with its own counts,
+to the shards that own them.  A shard adds up the counts of the corpus and
+answers every unit in the order in which it asked.  There are three roles:
+pairs by their first word with the words before them, for how many different
+words precede a pair; pairs by their second word, for what precedes it; and
+triples by their first two words, for what follows those.  The answers then
+meet the unit's texts, which they score.
+
+Words and word pairs that fill a large part of a text sample have what follows
+them spread over all shards, and their few totals are added up apart.  The
+sample decides only where counts go, never a count.
 """
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,18 +35,27 @@ COMMON_SHARE = 0.001
 SAMPLE_DOCS = 2000
 FIRST, END = np.uint64(0x0123456789ABCDEF), np.uint64(0xFEDCBA9876543211)
 _U = np.uint64
-_ASK = "shard int, role int, file string, unit long, first long, x binary, runs binary, y binary, counts binary"
+ROLES = FOLLOWED, PRECEDING, CONTEXT = range(3)
+_ASK = ("shard int, role int, file string, unit long, first long, x binary, runs binary, y binary, counts binary, "
+        "inner binary, z binary")
 _TOLD = ("role int, file string, unit long, first long, shard int, pairs binary, words binary, common binary, "
          "sizes array<long>")
 
 
 class Unit(NamedTuple):
-    """The word pairs of some texts: distinct word hashes in order, distinct pairs of their numbers, and where they stand."""
+    """The word pairs and triples of some texts, each distinct one once, and where they stand.
+
+    A triple is a pair and the pair before it; that is -1 at the start of a text.
+    """
     words: np.ndarray
     before: np.ndarray  # per distinct pair: number of the first word
     after: np.ndarray
     counts: np.ndarray  # per distinct pair: occurrences in training texts
+    context: np.ndarray  # per distinct triple: number of the pair of its first two words
+    last: np.ndarray  # per distinct triple: number of the pair of its last two words
+    times: np.ndarray  # per distinct triple: occurrences in training texts
     at: np.ndarray  # per token: number of its pair
+    triple_at: np.ndarray  # per token: number of its triple
     offsets: np.ndarray  # per text: first token
 
 
@@ -65,27 +74,54 @@ def read_unit(texts: pa.Array, training: np.ndarray) -> Unit:
     before[1:] = after[:-1]
     before[offsets[:-1]] = start
     pairs, at = np.unique(before * len(words) + after, return_inverse=True)
-    counts = np.bincount(at, weights=np.repeat(training, sizes), minlength=len(pairs)).astype(np.int32)
-    return Unit(words, pairs // len(words), pairs % len(words), counts, at, offsets)
-
-
-def deal(unit: Unit, role: int, shards: int, common: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(shard, pair numbers, word number of each run, run lengths) of a unit's pairs.
-
-    Role 0 keys a pair by its first word, role 1 by its second.  Pairs of a
-    common word are dealt by the other word.
-    """
-    key, other = (unit.before, unit.after) if role == 0 else (unit.after, unit.before)
-    owner = (mix(unit.words) % _U(shards)).astype(np.int16 if shards < 1 << 15 else np.int64)
-    place = np.where(np.isin(unit.words, common)[key], owner[other], owner[key])
-    order = np.argsort(place, kind="stable") if role == 0 else np.lexsort((key, place))
+    previous = np.empty_like(at)
+    previous[1:] = at[:-1]
+    previous[offsets[:-1]] = -1
+    triples, triple_at = np.unique((previous + 1) * len(pairs) + at, return_inverse=True)
+    known = np.repeat(training, sizes)
+    counts, times = (np.bincount(a, weights=known, minlength=len(d)).astype(np.int32)
+                     for a, d in ((at, pairs), (triple_at, triples)))
+    return Unit(words, pairs // len(words), pairs % len(words), counts, triples // len(pairs) - 1,
+                triples % len(pairs), times, at, triple_at, offsets)
+
+
+def joined(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Hashes of pairs."""
+    return mix(x + mix(y))
+
+
+def entries(unit: Unit, role: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes of keys, key number of each entry, hash of its other word, its count) of what a unit asks in a role."""
+    if role == CONTEXT:
+        inner = unit.context >= 0
+        return (joined(unit.words[unit.before], unit.words[unit.after]), unit.context[inner],
+                unit.words[unit.after[unit.last[inner]]], unit.times[inner])
+    key, other = (unit.before, unit.after) if role == FOLLOWED else (unit.after, unit.before)
+    return unit.words, key, unit.words[other], unit.counts
+
+
+def deal(hashes: np.ndarray, key: np.ndarray, other: np.ndarray, shards: int, common: np.ndarray
+         ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(shard, entry numbers, key number of each run, run lengths); entries of a common key are dealt by both hashes."""
+    spread = np.isin(hashes, common)[key]
+    place = (mix(hashes) % _U(shards)).astype(np.int64)[key]
+    place[spread] = mix(joined(hashes[key[spread]], other[spread])) % _U(shards)
+    order = np.lexsort((key, place))
     bounds = np.searchsorted(place[order], np.arange(shards + 1))
     for shard in range(shards):
-        pairs = order[bounds[shard]:bounds[shard + 1]]
-        if len(pairs):
-            keys = key[pairs]
+        chosen = order[bounds[shard]:bounds[shard + 1]]
+        if len(chosen):
+            keys = key[chosen]
             heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            yield shard, pairs, keys[heads], np.diff(np.append(heads, len(pairs)))
+            yield shard, chosen, keys[heads], np.diff(np.append(heads, len(chosen)))
+
+
+def words_before(unit: Unit) -> tuple[np.ndarray, np.ndarray]:
+    """(first triple of each pair and the end, hash of each triple's first word) of triples in training texts."""
+    chosen = np.flatnonzero((unit.context >= 0) & (unit.times > 0))
+    chosen = chosen[np.argsort(unit.last[chosen], kind="stable")]
+    return (np.searchsorted(unit.last[chosen], np.arange(len(unit.before) + 1)),
+            unit.words[unit.before[unit.context[chosen]]])
 
 
 def narrow(hashes: np.ndarray) -> bytes:
@@ -117,17 +153,21 @@ def _ask(shards: int, common: np.ndarray):
         def send(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             unit = read_unit(text_column(rows.column("text")), rows.column("training").to_numpy())
             where = {c: rows.column(c)[0].as_py() for c in ("file", "unit")} | {"first": rows.column("row")[0].as_py()}
-            for role in (0, 1):
-                other = unit.after if role == 0 else unit.before
-                for shard, pairs, keys, runs in deal(unit, role, shards, common):
-                    yield pa.RecordBatch.from_pylist([where | {
-                        "shard": shard, "role": role, "x": unit.words[keys].tobytes(),
-                        "runs": small(runs), "y": narrow(unit.words[other[pairs]]),
-                        "counts": small(unit.counts[pairs])}], schema=asked)
+            starts, firsts = words_before(unit)
+            for role in ROLES:
+                hashes, key, other, counts = entries(unit, role)
+                for shard, chosen, keys, runs in deal(hashes, key, other, shards, common):
+                    row = where | {"shard": shard, "role": role, "x": hashes[keys].tobytes(), "runs": small(runs),
+                                   "y": narrow(other[chosen]), "counts": small(counts[chosen])}
+                    if role == FOLLOWED:
+                        inner = starts[chosen + 1] - starts[chosen]
+                        at = np.arange(inner.sum()) + np.repeat(starts[chosen] - np.cumsum(inner) + inner, inner)
+                        row |= {"inner": small(inner), "z": narrow(firsts[at])}
+                    yield pa.RecordBatch.from_pylist([row], schema=asked)
 
         asked = pa.schema([("shard", pa.int32()), ("role", pa.int32()), ("file", pa.string()), ("unit", pa.int64()),
                            ("first", pa.int64()), ("x", pa.binary()), ("runs", pa.binary()), ("y", pa.binary()),
-                           ("counts", pa.binary())])
+                           ("counts", pa.binary()), ("inner", pa.binary()), ("z", pa.binary())])
         waiting: list[pa.Table] = []
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -145,39 +185,33 @@ def _ask(shards: int, common: np.ndarray):
     return ask
 
 
-def _mapped(folder: str, name: str, array: np.ndarray) -> np.ndarray:
-    """``array`` moved to a file that is memory-mapped, so its pages need not stay in memory."""
-    if not len(array):
-        return array
-    with tempfile.TemporaryFile(dir=folder) as file:
-        array.tofile(file)
-        file.flush()
-        return np.memmap(file, array.dtype, "r", shape=array.shape)
-
-
 def _answer(common: np.ndarray):
     def answer(rows: pa.Table) -> pa.Table:
         """Add up one shard's counts of one role and answer each unit in its order."""
+        role = rows.column("role")[0].as_py()
         xs = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.column("x")]
         runs, counts = ([large(v.as_buffer()) for v in rows.column(name)] for name in ("runs", "counts"))
         x = np.concatenate([np.repeat(a, b) for a, b in zip(xs, runs)])
         y = np.concatenate([widen(v.as_buffer()) for v in rows.column("y")])
-        _, first, at = np.unique(mix(x + mix(y)), return_index=True, return_inverse=True)
+        pairs, first, at = np.unique(joined(x, y), return_index=True, return_inverse=True)
         pair_counts = np.bincount(at, weights=np.concatenate(counts)).astype(np.int64)
+        if role == FOLLOWED:  # a pair counts once for each different word before it; at the start of a text there is none
+            inner = np.concatenate([large(v.as_buffer()) for v in rows.column("inner")])
+            z = np.concatenate([widen(v.as_buffer()) for v in rows.column("z")])
+            owner = np.repeat(at, inner)
+            _, once = np.unique(joined(pairs[owner], z), return_index=True)
+            pair_counts = np.where(x[first] == FIRST, pair_counts, np.bincount(owner[once], minlength=len(pairs)))
         words, owner = np.unique(x[first], return_inverse=True)
         sums = np.stack([np.bincount(owner, weights=w, minlength=len(words)) for w in (
             pair_counts, pair_counts == 1, pair_counts == 2, pair_counts > 2)], axis=1).astype(np.int32)
-        with tempfile.TemporaryDirectory() as folder:
-            words, sums = _mapped(folder, "words", words), _mapped(folder, "sums", sums)
-        role = rows.column("role")[0].as_py()
         told_pairs = np.split(pair_counts[at].astype(np.int32), np.cumsum([len(c) for c in counts])[:-1])
         apart = np.isin(words, common)
         kinds = sums[:, 1:].sum(axis=1)[~apart]  # distinct neighbours of each word that no other shard has
-        sizes = np.bincount(np.minimum(pair_counts, 5), minlength=6)[1:5] if role == 0 else np.array(
+        sizes = np.bincount(np.minimum(pair_counts, 5), minlength=6)[1:5] if role != PRECEDING else np.array(
             [*np.bincount(np.minimum(kinds, 5), minlength=6)[1:5], kinds.sum(), (kinds > 0).sum(), (kinds > 2).sum(),
              sums[~apart, 0].sum()])
         table = {c: rows.column(c) for c in ("role", "file", "unit", "first", "shard")}
-        table["pairs"] = [small(p) if role == 0 else b"" for p in told_pairs]
+        table["pairs"] = [small(p) if role != PRECEDING else b"" for p in told_pairs]
         table["words"] = [small(sums[np.searchsorted(words, own)].T.reshape(-1)) for own in xs]
         rest = [None] * (len(xs) - 1)
         table["common"] = pa.array([words[apart].tobytes() + sums[apart].tobytes(), *rest], pa.binary())
@@ -195,16 +229,16 @@ def discounts(sizes: np.ndarray) -> np.ndarray:
 
 
 class Corpus(NamedTuple):
-    """Totals of the training texts and the sums of common words."""
+    """Totals of the training texts and the sums of common words and pairs."""
     tokens: int
     words: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     places: float  # distinct pairs
     rest: float  # share of the word distribution that is left for unknown words
     common: np.ndarray
-    following: np.ndarray  # per common word: count and number of words seen once, twice and more after it
-    preceding: np.ndarray
+    sums: np.ndarray  # per role and common key: total count, and how many of its entries count once, twice and more
 
 
 def _corpus(told: DataFrame, common: np.ndarray) -> Corpus:
@@ -223,40 +257,50 @@ def _corpus(told: DataFrame, common: np.ndarray) -> Corpus:
 
     partial = told.where("common is not null").select("role", "common").mapInArrow(
         add, "role int, word long, s0 long, s1 long, s2 long, s3 long")
-    sums = np.zeros((2, len(common), 4), np.int64)
+    sums = np.zeros((3, len(common), 4), np.int64)
     for row in partial.groupBy("role", "word").agg(*[F.sum(f"s{i}") for i in range(4)]).collect():
         sums[row[0], row[1]] = row[2:]
-    kinds = sums[1][:, 1:].sum(axis=1)
-    n = sizes.get(1, np.zeros(8)) + np.array([*np.bincount(np.minimum(kinds, 5), minlength=6)[1:5], kinds.sum(),
-                                              (kinds > 0).sum(), (kinds > 2).sum(), sums[1][:, 0].sum()])
+    kinds = sums[PRECEDING][:, 1:].sum(axis=1)
+    n = sizes.get(PRECEDING, np.zeros(8)) + np.array([*np.bincount(np.minimum(kinds, 5), minlength=6)[1:5], kinds.sum(),
+                                              (kinds > 0).sum(), (kinds > 2).sum(), sums[PRECEDING][:, 0].sum()])
     lower = discounts(n)
     left = lower[1] * n[0] + lower[2] * n[1] + lower[3] * n[6]
-    return Corpus(int(n[7]), int(n[5]), discounts(sizes.get(0, np.zeros(4))), lower, max(n[4], 1.0),
-                  left / n[4] if n[4] else 1.0, common, sums[0], sums[1])
-
-
-def pair_scores(unit: Unit, told: dict[tuple[int, int], dict], shards: int, corpus: Corpus
-                ) -> tuple[np.ndarray, np.ndarray]:
-    """(log10 probability of each distinct pair's second word after its first, count of that word)."""
-    pair_counts = np.zeros(len(unit.before), np.int64)
-    sums = np.zeros((2, len(unit.words), 4), np.int64)
-    for role in (0, 1):
-        for shard, pairs, keys, _ in deal(unit, role, shards, corpus.common):
+    upper = [discounts(sizes.get(role, np.zeros(4))) for role in (CONTEXT, FOLLOWED)]
+    return Corpus(int(n[7]), int(n[5]), *upper, lower, max(n[4], 1.0), left / n[4] if n[4] else 1.0, common, sums)
+
+
+def interpolate(counts: np.ndarray, sums: np.ndarray, key: np.ndarray, discount: np.ndarray, lower: np.ndarray
+                ) -> np.ndarray:
+    """Discounted shares of ``counts`` in their keys' totals, and the spare share spread as ``lower`` tells."""
+    total = np.maximum(sums[:, 0], 1)
+    spare = np.where(sums[:, 0] > 0, sums[:, 1:] @ discount[1:] / total, 1.0)
+    return np.maximum(counts - discount[np.minimum(counts, 3)], 0) / total[key] + spare[key] * lower
+
+
+def triple_scores(unit: Unit, told: dict[tuple[int, int], dict], shards: int, corpus: Corpus
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """(log10 probability of each distinct triple's last word after the others, count of each pair's second word)."""
+    counts, sums = [], []
+    for role in ROLES:
+        hashes, key, other, _ = entries(unit, role)
+        own_counts, own_sums = np.zeros(len(key), np.int64), np.zeros((len(hashes), 4), np.int64)
+        for shard, chosen, keys, _ in deal(hashes, key, other, shards, corpus.common):
             row = told[role, shard]
-            sums[role][keys] = large(row["words"]).reshape(4, -1).T
-            if role == 0:
-                pair_counts[pairs] = large(row["pairs"])
-        place = np.minimum(np.searchsorted(corpus.common, unit.words), max(len(corpus.common) - 1, 0))
-        known = corpus.common[place] == unit.words
-        sums[role][known] = (corpus.following, corpus.preceding)[role][place[known]]
-    kinds = sums[1][:, 1:].sum(axis=1)
+            own_sums[keys] = large(row["words"]).reshape(4, -1).T
+            if role != PRECEDING:
+                own_counts[chosen] = large(row["pairs"])
+        place = np.minimum(np.searchsorted(corpus.common, hashes), len(corpus.common) - 1)
+        known = corpus.common[place] == hashes
+        own_sums[known] = corpus.sums[role][place[known]]
+        counts.append(own_counts)
+        sums.append(own_sums)
+    kinds = sums[PRECEDING][:, 1:].sum(axis=1)
     word = (np.maximum(kinds - corpus.word_discounts[np.minimum(kinds, 3)], 0) / corpus.places
             + corpus.rest / (corpus.words + 1))
-    follow = sums[0]
-    total = np.maximum(follow[:, 0], 1)
-    spare = np.where(follow[:, 0] > 0, follow[:, 1:] @ corpus.pair_discounts[1:] / total, 1.0)
-    seen = np.maximum(pair_counts - corpus.pair_discounts[np.minimum(pair_counts, 3)], 0) / total[unit.before]
-    return np.log10(seen + spare[unit.before] * word[unit.after]), sums[1][unit.after, 0]
+    pair = interpolate(counts[FOLLOWED], sums[FOLLOWED], unit.before, corpus.pair_discounts, word[unit.after])
+    triple, inner = pair[unit.last], unit.context >= 0
+    triple[inner] = interpolate(counts[CONTEXT], sums[CONTEXT], unit.context[inner], corpus.triple_discounts, triple[inner])
+    return np.log10(triple), sums[PRECEDING][unit.after, 0]
 
 
 def _score(shards: int, sent):
@@ -271,23 +315,23 @@ def _score(shards: int, sent):
         for first, a, b in zip(sorted(answers), starts, [*starts[1:], len(docs)]):
             part = docs.slice(a, b - a)
             unit = read_unit(text_column(part.column("text")), part.column("training").to_numpy())
-            logs, counts = pair_scores(unit, answers[first], shards, corpus)
+            logs, counts = triple_scores(unit, answers[first], shards, corpus)
             base = np.log10((counts + 0.1) / (corpus.tokens + 0.1 * (corpus.words + 1)))
-            add = lambda values: np.add.reduceat(values[unit.at], unit.offsets[:-1])
+            add = lambda values, at=unit.at: np.add.reduceat(values[at], unit.offsets[:-1])
             out.append(pa.table({
                 "doc_id": part.column("doc_id"), "held_out": pa.array(~part.column("training").to_numpy()),
                 "n_tokens": np.diff(unit.offsets), "n_known": add((counts > 0).astype(np.int64)),
-                "train_tokens": np.full(len(part), corpus.tokens), "base_score": add(base), "score": add(logs)}))
+                "train_tokens": np.full(len(part), corpus.tokens), "base_score": add(base), "score": add(logs, unit.triple_at)}))
         return pa.concat_tables(out)
     return score
 
 
 def common_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the words that fill a thousandth or more of a bounded sample of texts, and the two marks."""
+    """Hashes of the words and pairs that fill a thousandth or more of a bounded sample of texts, and the two marks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, _ = hash_words(text_column(batch.column("text")), lower=True)
-            found, counts = np.unique(words, return_counts=True)
+            found, counts = np.unique(np.append(words, joined(words[:-1], words[1:])), return_counts=True)
             yield pa.record_batch({"word": found[counts >= max(2, COMMON_SHARE * len(words))].view(np.int64)})
 
     rows = texts.select("text").limit(SAMPLE_DOCS).mapInArrow(count, "word long").distinct().collect()
@@ -298,7 +342,7 @@ def score_documents(docs: DataFrame, training) -> DataFrame:
     """Score every whole text with a model of the rows where the column ``training`` holds.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (a
-    smoothed word-frequency model) and score (the bigram model), both as log10
+    smoothed word-frequency model) and score (the trigram model), both as log10
     probabilities.  Tokens are the words between ASCII white space with A-Z
     lower-cased, and one end per text; a null text counts as empty.
     """
