@@ -108,6 +108,13 @@ def test_packing_places_every_piece_once(docs, rows, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packing_of_documents_stored_by_length(spark):
+    texts = [" ".join(["the"] * (60 if i < 100 else 35)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(2, "doc_id")
+    got = packing.pack_documents(docs, capacity=100)
+    assert got.count() == 200 and got.select("sequence_id").distinct().count() == 100
+
+
 def test_two_pieces_replace_the_smallest():
     bins, _ = packing.best_two_fit(np.array([60, 25, 20, 19]), 100)  # greedy alone: 60 + 25, then 20 + 19
     assert bins[0] == bins[2] == bins[3] != bins[1]

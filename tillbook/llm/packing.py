@@ -2,9 +2,9 @@
 
 A sequence is filled greedily with the longest piece that still fits.  When a
 gap remains, the sequence's smallest piece is taken out again if two unpacked
-pieces together fill the widened gap more tightly.  Every task packs the
-documents it reads, so nothing is shuffled; a task leaves at most a few
-sequences that its last pieces could not fill.
+pieces together fill the widened gap more tightly.  Pieces are spread over the packing
+tasks by a hash, so each task gets the same mix of lengths however the
+documents are stored, and long pieces find short ones to go with.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.llm.tokens import encoder, tokenizer_path, with_end
 
-SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PLACES = "sequence_id long, offset long"
+TASK_BYTES = 32 << 20
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +104,7 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 1, token
     """
     path = tokenizer_path(tokenizer)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, columns, payloads = [], [], []
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, counts = with_end(*encoder(path).encode(batch.column("text")), end_id)
             owner, number, length = cut(counts, capacity)
@@ -110,23 +112,27 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 1, token
             data = memoryview(ids.astype("<u4", copy=False).tobytes())
             parts = [data[4 * (b - n):4 * b] for b, n in zip(stops.tolist(), length.tolist())]
             crc = np.fromiter(map(zlib.crc32, parts), np.int64, len(parts))
-            doc_ids.append(batch.column("doc_id").take(pa.array(owner)))
-            columns.append((number, number * capacity, length, crc))
+            out = {"doc_id": batch.column("doc_id").take(pa.array(owner)), "piece": number.astype(np.int32),
+                   "start": number * capacity, "length": length, "ids_crc32": crc}
             if keep_ids:
-                payloads.append(pa.array([bytes(p) for p in parts], pa.binary()))
-        if not columns:
+                out["ids"] = pa.array([bytes(p) for p in parts], pa.binary())
+            yield pa.record_batch(out)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = list(batches)
+        if not pieces:
             return
-        number, start, length, crc = (np.concatenate(c) for c in zip(*columns))
-        bins, offset = best_two_fit(length, capacity)
+        table = pa.Table.from_batches(pieces)
+        bins, offset = best_two_fit(table.column("length").to_numpy(), capacity)
         first = TaskContext.get().partitionId() << 33
-        out = pa.table({"doc_id": pa.chunked_array(doc_ids), "piece": number.astype(np.int32), "start": start,
-                        "length": length, "ids_crc32": crc, "sequence_id": bins + first, "offset": offset})
-        if keep_ids:
-            out = out.append_column("ids", pa.chunked_array(payloads))
-        yield from out.to_batches(max_chunksize=10_000)
-
-    schema = SCHEMA + (", ids binary" if keep_ids else "")
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, schema)
+        table = table.add_column(5, "sequence_id", pa.array(bins + first)).add_column(6, "offset", pa.array(offset))
+        yield from table.to_batches(max_chunksize=10_000)
+
+    ids = ", ids binary" if keep_ids else ""
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))).first()[0] or 0
+    pieces = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(tokenise, PIECES + ids)
+    spread = pieces.repartition(size // TASK_BYTES + 1, F.xxhash64("doc_id", "piece", "ids_crc32"))
+    return spread.mapInArrow(pack, f"{PIECES}, {PLACES}{ids}")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
