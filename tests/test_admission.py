@@ -36,10 +36,10 @@ def sequential(legs, levels):
     return out, after
 
 
-def run(spark, legs, levels, block_ids=50_000):
+def run(spark, legs, levels, block_legs=50_000):
     ldf = spark.createDataFrame(legs, LEG)
     vdf = spark.createDataFrame(levels, LEVEL)
-    decided = admit_in_order(ldf, vdf, block_ids=block_ids)
+    decided = admit_in_order(ldf, vdf, block_legs=block_legs)
     got = {r["request_id"]: r["accepted"] for r in decided.collect()}
     after = {(r["request_id"], r["res"]): r["level_after"]
              for r in levels_after(ldf, decided, vdf).collect()}
@@ -87,29 +87,58 @@ leg = st.tuples(st.integers(1, 12), st.sampled_from(["a", "b", "c"]), st.integer
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(leg, min_size=1, max_size=14), st.lists(st.integers(-2, 8), min_size=3, max_size=3),
        st.sampled_from([1, 3, 1000]))
-def test_matches_one_at_a_time(spark, raw, start, block_ids):
+def test_matches_one_at_a_time(spark, raw, start, block_legs):
     """Blocks of one, a few and all requests agree with the specification."""
     legs = [(rid, res, Decimal(n), Decimal(n) if checked else None) for rid, res, n, checked in raw]
     levels = list(zip(["a", "b", "c"], [Decimal(v) for v in start]))
     want, want_after = sequential(legs, levels)
-    got, after, _ = run(spark, legs, levels, block_ids)
+    got, after, _ = run(spark, legs, levels, block_legs)
     assert got == want
     assert after == want_after
 
 
-def test_rounds_do_not_outnumber_blocks(spark, monkeypatch):
-    """Made-up transfers among three contested accounts, with one, four and ten times the traffic."""
+def count_rounds(monkeypatch) -> list:
     rounds = []
     decide = admission._decide_round
-    monkeypatch.setattr(admission, "_decide_round", lambda live: rounds.append(1) or decide(live))
-    for traffic in (200, 800, 2000):
-        rng, legs = random.Random(7), []
-        for request in range(traffic):
-            a, b = rng.sample("xyz", 2) if request % 2 else (rng.choice("xyz"), f"q{request}")
-            amount = Decimal(rng.randint(1, 60))
-            legs += [(request, a, -amount, -amount), (request, b, amount, None)]
-        levels = [(r, Decimal(200)) for r in "xyz"]
+    monkeypatch.setattr(admission, "_decide_round", lambda *args: rounds.append(1) or decide(*args))
+    return rounds
+
+
+def contested(traffic: int, spacing: int = 1):
+    """Made-up transfers among three accounts that are nearly empty all the time."""
+    rng, legs = random.Random(7), []
+    for request in range(0, traffic * spacing, spacing):
+        a, b = rng.sample("xyz", 2) if rng.random() < 0.5 else (rng.choice("xyz"), f"q{request}")
+        amount = Decimal(rng.randint(1, 6000)) / 100
+        legs += [(request, a, -amount, -amount), (request, b, amount, None)]
+    return legs, [(r, Decimal(200)) for r in "xyz"]
+
+
+def test_rounds_grow_far_more_slowly_than_the_log(spark, monkeypatch):
+    rounds, needed = count_rounds(monkeypatch), []
+    for traffic in (500, 5000):
+        legs, levels = contested(traffic)
         rounds.clear()
         got, _, _ = run(spark, legs, levels, 400)
         assert got == sequential(legs, levels)[0]
-        assert len(rounds) <= -(-traffic // 400)
+        needed.append(len(rounds))
+    assert needed[1] <= needed[0] + 4  # 25 blocks instead of 3
+
+
+def test_rounds_do_not_depend_on_the_spacing_of_ids(spark, monkeypatch):
+    rounds, needed = count_rounds(monkeypatch), set()
+    for spacing in (1, 60_000):
+        legs, levels = contested(300, spacing)
+        rounds.clear()
+        got, _, _ = run(spark, legs, levels, 100)
+        assert got == sequential(legs, levels)[0]
+        needed.add(len(rounds))
+    assert len(needed) == 1
+
+
+def test_no_level_rises_above_the_most(spark):
+    d = Decimal
+    legs = spark.createDataFrame([(1, "p", d(6), d(6)), (2, "p", d(3), d(3)), (3, "p", d(-20), d(-20)), (4, "p", d(4), d(4))], LEG)
+    decided = admit_in_order(legs, spark.createDataFrame([("p", d(5))], LEVEL), most=d(10)).collect()
+    assert {r.request_id: (r.accepted, r.over) for r in decided} == {
+        1: (False, True), 2: (True, False), 3: (False, False), 4: (False, True)}

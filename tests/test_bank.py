@@ -76,7 +76,7 @@ def test_rounds_alone_match_on_real_requests(spark, sf001, tmp_path, monkeypatch
     from tillbook.plans.bank import apply_bank_requests_of
     from tillbook.sources.tables import Tables
 
-    monkeypatch.setattr(bank, "admit_in_order", functools.partial(admit_in_order, block_ids=200))
+    monkeypatch.setattr(bank, "admit_in_order", functools.partial(admit_in_order, block_legs=200))
     got = {r["request_id"]: (r["kind"], r["accepted"], r["reason"])
            for r in apply_bank_requests_of(Tables(spark, sf001), str(tmp_path / "r")).collect()}
     assert got == model.bank(sf001)

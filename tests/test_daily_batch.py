@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import glob
+
+import pytest
+
 from tests import request_model as model
+from tillbook.plans import daily_batch
 from tillbook.plans.daily_batch import daily_request_batch, snapshot_table
+from tillbook.sources.tables import Tables
 
 
 def test_daily_batch(spark, odd_dir, tmp_path):
-    root = str(tmp_path / "snap")
+    root, tables = str(tmp_path / "snap"), Tables(spark, odd_dir)
     out = {r["request_id"]: (r["kind"], r["accepted"], r["reason"])
            for r in daily_request_batch(spark, odd_dir, out_root=root).collect()}
     log = spark.read.parquet(f"{odd_dir}/requests.parquet").dropDuplicates(["request_id"])
@@ -20,41 +26,39 @@ def test_daily_batch(spark, odd_dir, tmp_path):
         assert {k: out[k] for k in want} == want
     assert {v for v in out.values() if v[0] == "REFUND"} == {("REFUND", False, "UNKNOWN_KIND")}
     accepted_orders = sum(1 for v in shop.values() if v[0] == "ORDER" and v[1])
-    orders = snapshot_table(spark, root, "shop_orders")
+    orders = snapshot_table(tables, root, "shop_orders")
     assert orders.count() == spark.read.parquet(f"{odd_dir}/shop_orders.parquet").count() + accepted_orders
-    assert snapshot_table(spark, root, "customers").count() == spark.read.parquet(f"{odd_dir}/customers.parquet").count()
+    assert snapshot_table(tables, root, "customers").count() == spark.read.parquet(f"{odd_dir}/customers.parquet").count()
 
 
 def test_snapshot_adds_rows_without_copying(spark, odd_dir, tmp_path):
-    root = str(tmp_path / "snap")
+    root, tables = str(tmp_path / "snap"), Tables(spark, odd_dir)
     out = daily_request_batch(spark, odd_dir, out_root=root)
     pays = out.where("kind = 'PAY' AND accepted").count()
     base = spark.read.parquet(f"{odd_dir}/payments.parquet").count()
-    assert snapshot_table(spark, root, "payments").count() == base + pays
-    from tillbook.sources.snapshots import latest
-    manifest = spark.read.parquet(f"{latest(spark, root)}/_manifest")
-    paths = [r["path"] for r in manifest.where("table = 'order_lines'").collect()]
-    assert paths[0].endswith("order_lines.parquet") and len(paths) == 2
+    assert snapshot_table(tables, root, "payments").count() == base + pays
+    stored, = glob.glob(f"{root}/batch=*")
+    assert spark.read.parquet(f"{stored}/shop/payments_added").count() == pays
 
 
 def test_snapshot_orders_carry_new_statuses(spark, odd_dir, tmp_path):
     from pyspark.sql import functions as F
 
-    root = str(tmp_path / "snap")
+    root, tables = str(tmp_path / "snap"), Tables(spark, odd_dir)
     out = daily_request_batch(spark, odd_dir, out_root=root)
     cancelled = [r["request_id"] for r in out.where("kind = 'CANCEL' AND accepted").collect()]
     assert cancelled
     log = spark.read.parquet(f"{odd_dir}/requests.parquet").where(F.col("request_id").isin(cancelled))
     ids = {int(r[0]) for r in log.select(F.get_json_object("payload", "$.order_id")).distinct().collect()}
-    orders = snapshot_table(spark, root, "shop_orders")
+    orders = snapshot_table(tables, root, "shop_orders")
     assert orders.select("order_id").distinct().count() == orders.count()
     assert {r["status"] for r in orders.where(F.col("order_id").isin(list(ids))).collect()} == {"CANCELLED"}
 
 
 def test_snapshot_accounts_keep_every_account_once(spark, sf001, tmp_path):
-    root = str(tmp_path / "snap")
+    root, tables = str(tmp_path / "snap"), Tables(spark, sf001)
     daily_request_batch(spark, sf001, out_root=root)
-    accounts = snapshot_table(spark, root, "accounts")
+    accounts = snapshot_table(tables, root, "accounts")
     base = spark.read.parquet(f"{sf001}/accounts.parquet")
     assert accounts.count() == base.count()
     assert accounts.select("account_id").distinct().count() == base.select("account_id").distinct().count()
@@ -62,7 +66,7 @@ def test_snapshot_accounts_keep_every_account_once(spark, sf001, tmp_path):
 
 def test_days_follow_one_another(spark, sf0001, tmp_path):
     """Each day starts from the day before: nothing is lost, no id repeats, and a repeated day changes nothing."""
-    root = str(tmp_path / "snap")
+    root, tables = str(tmp_path / "snap"), Tables(spark, sf0001)
     log = spark.read.parquet(f"{sf0001}/requests.parquet").selectExpr("request_id", "date(submitted_at) d").distinct()
     days = [str(r["d"]) for r in log.groupBy("d").count().orderBy("count", ascending=False).limit(2).collect()]
     first = daily_request_batch(spark, sf0001, day=days[0], out_root=root).collect()
@@ -72,11 +76,26 @@ def test_days_follow_one_another(spark, sf0001, tmp_path):
     accepted = {k: sum(r["accepted"] for r in first + second if r["kind"] == k) for k in ("ORDER", "PAY", "BOOK", "TREAT")}
     for table, key, kind in (("shop_orders", "order_id", "ORDER"), ("payments", "payment_id", "PAY"),
                              ("appointments", "appointment_id", "BOOK"), ("treatments", "treatment_id", "TREAT")):
-        rows = snapshot_table(spark, root, table)
+        rows = snapshot_table(tables, root, table)
         before = 0 if table == "treatments" else spark.read.parquet(f"{sf0001}/{table}.parquet").count()
         assert rows.count() == rows.select(key).distinct().count() == before + accepted[kind]
-    balances = snapshot_table(spark, root, "accounts")
+    balances = snapshot_table(tables, root, "accounts")
     stored = spark.read.parquet(f"{sf0001}/accounts.parquet")
     assert balances.count() == stored.count()
-    moved = snapshot_table(spark, root, "account_movements").where("kind = 'ADJUST'").agg({"amount": "sum"}).first()[0]
+    moved = snapshot_table(tables, root, "account_movements").where("kind = 'ADJUST'").agg({"amount": "sum"}).first()[0]
     assert balances.agg({"balance": "sum"}).first()[0] == stored.agg({"balance": "sum"}).first()[0] + (moved or 0)
+
+
+def test_a_stopped_batch_is_applied_again(spark, sf0001, tmp_path, monkeypatch):
+    """A batch that stops before its outcomes leaves no trace in the snapshot."""
+    root, tables = str(tmp_path / "snap"), Tables(spark, sf0001)
+    def stop(*_):
+        raise RuntimeError("made up: lost driver")
+    with monkeypatch.context() as patch:
+        patch.setattr(daily_batch, "register_treatments_of", stop)
+        with pytest.raises(RuntimeError):
+            daily_request_batch(spark, sf0001, out_root=root)
+    got = daily_request_batch(spark, sf0001, out_root=root)
+    assert got.count() == tables.requests.select("request_id").distinct().count()
+    orders = snapshot_table(tables, root, "shop_orders")
+    assert orders.count() == tables.shop_orders.count() + got.where("kind = 'ORDER' and accepted").count()

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import glob
-
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.plans import layout
-from tillbook.sources.snapshots import latest, read_published
+from tillbook.plans import clinic, layout, sales
 
 
-def test_range_read_prunes_years(spark, sf001, tmp_path):
-    df = layout.sales_in_range(spark, sf001, "2023-11-15", "2024-02-15", out_dir=str(tmp_path))
+def test_range_read_prunes_years(spark, sf001):
+    df = layout.sales_in_range(spark, sf001, "2023-11-15", "2024-02-15")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "sale_year" in plan and "PartitionFilters" in plan
     files = {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
@@ -35,8 +32,7 @@ def test_buckets_follow_customer(spark, sf001, tmp_path):
     df = layout.sales_customer_buckets(spark, sf001, 2024, 4, out_dir=str(tmp_path))
     assert df.groupBy("customer_id").agg(F.countDistinct("bucket").alias("n")).where("n > 1").count() == 0
     assert {r[0] for r in df.select("bucket").distinct().collect()} <= {0, 1, 2, 3}
-    path = latest(spark, f"{tmp_path}/store_sales_2024")
-    one = layout.customer_sales_from_buckets(spark, path, 1, 4)
+    one = layout.customer_sales(spark.read.parquet(f"{tmp_path}/store_sales_2024"), 1, 4)
     files = {r[0] for r in one.select(F.input_file_name()).distinct().collect()}
     assert len({f.split("bucket=")[1].split("/")[0] for f in files}) == 1
 
@@ -50,50 +46,73 @@ def test_month_loads_once(spark, sf001, tmp_path):
 
 
 def test_month_load_that_stopped_can_be_repeated(spark, sf001, tmp_path):
-    stopped = tmp_path / "monthly" / "sale_month=2024-02" / "v-0"
-    stopped.mkdir(parents=True)
-    (stopped / "part-0.parquet").write_text("made up: half a file")
-    got = layout.load_month_partition(spark, sf001, 2024, 2, table_dir=str(tmp_path / "monthly")).first()
-    assert got["row_count"] > 0
+    whole = layout.load_month_partition(spark, sf001, 2024, 2, table_dir=str(tmp_path / "whole")).first()["row_count"]
+    part = tmp_path / "monthly" / "sale_month=2024-02"
+    some = spark.read.parquet(f"{tmp_path}/whole/sale_month=2024-02").limit(whole // 2)
+    some.write.parquet(str(part))
+    (part / "_SUCCESS").unlink()  # as if the driver was lost while the files were moved in place
+    assert layout.load_month_partition(spark, sf001, 2024, 2, table_dir=str(tmp_path / "monthly")).first()["row_count"] == whole
+
+
+@pytest.fixture(scope="module")
+def history(spark, sf001, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("history"))
+    layout.ingest_sales_history(spark, sf001, path)
+    return path
+
+
+def test_history_is_loaded_once(spark, sf001, history):
+    raw = spark.read.parquet(f"{sf001}/store_sales.parquet").dropDuplicates(["sale_id"]).count()
+    assert layout.sales_history(spark, history).count() == raw
+    assert layout.ingest_sales_history(spark, sf001, history).count() == raw
+
+
+@pytest.mark.parametrize("report", [sales.top_sellers, sales.sales_period_summary, sales.customer_recent_sales,
+                                    sales.branch_sales_on_day, layout.sales_in_range])
+def test_reports_agree_on_history_and_stored_sales(spark, sf001, history, report):
+    want = sorted(map(tuple, report(spark, sf001).collect()), key=str)
+    assert want and sorted(map(tuple, report(spark, sf001, history_dir=history).collect()), key=str) == want
 
 
-def test_expired_years_leave_the_table(spark, sf001, tmp_path):
-    dropped = layout.expire_partitions(spark, sf001, "2025-10-03", 24, out_dir=str(tmp_path))
+def test_customer_report_reads_one_bucket_of_one_year(spark, sf001, history):
+    found = sales.customer_recent_sales(spark, sf001, history_dir=history, customer_id=1, since="2024-01-01")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line).split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "sale_year" in filters and "bucket" in filters
+    everything = spark.read.parquet(f"{history}/sales").where("sale_year >= 2024 and customer_id = 1")
+    folders = {r[0].rsplit("/", 1)[0] for r in everything.select(F.input_file_name()).distinct().collect()}
+    assert len({f.rsplit("bucket=", 1)[1] for f in folders}) == 1
+
+
+def test_expired_years_are_never_read(spark, sf001, tmp_path):
+    path = str(tmp_path)
+    years = {r[0] for r in layout.ingest_sales_history(spark, sf001, path).select("sale_year").distinct().collect()}
+    dropped = layout.expire_partitions(spark, sf001, "2025-10-03", 24, history_dir=path)
     assert sorted(r["partition_year"] for r in dropped.collect()) == [2020, 2021, 2022]
-    table = f"{tmp_path}/store_sales_by_year"
-    kept = read_published(spark, table, layout.YEARLY_SALES_SCHEMA)
-    years = {r[0] for r in kept.select("sale_year").distinct().collect()}
-    assert not years & {2020, 2021, 2022} and {2023, 2024} <= years
-    assert not glob.glob(f"{latest(spark, table)}/**/sale_year=*", recursive=True)  # nothing was copied
-    again = layout.expire_partitions_of(table, spark, "2026-10-03")
+    left = {r[0] for r in layout.sales_history(spark, path).select("sale_year").distinct().collect()}
+    assert left == {y for y in years if y >= 2023} and {2023, 2024} <= left
+    assert layout.sales_in_range(spark, sf001, "2021-01-01", "2022-12-31", history_dir=path).count() == 0
+    again = layout.expire_partitions(spark, sf001, "2026-10-03", history_dir=path)
     assert [r["partition_year"] for r in again.collect()] == [2023]
-    left = read_published(spark, table, layout.YEARLY_SALES_SCHEMA)
-    assert {r[0] for r in left.select("sale_year").distinct().collect()} == years - {2023}
+    assert {r[0] for r in layout.sales_history(spark, path).select("sale_year").distinct().collect()} == left - {2023}
+    assert layout.expire_partitions(spark, sf001, "2020-01-01", history_dir=path).count() == 0
+
+
+@pytest.mark.parametrize("lo, hi", [("2024-01-01", "2024-12-31"), ("2020-12-01", "2021-02-01")])
+def test_visits_are_read_by_year(spark, sf001, tmp_path, lo, hi):
+    layout.partition_visits_by_year(spark, sf001, str(tmp_path))
+    want = clinic.visits_in_range(spark, sf001, lo, hi).collect()
+    got = clinic.visits_in_range(spark, sf001, lo, hi, visits_dir=str(tmp_path))
+    assert want and got.collect() == want
 
 
 def test_partition_report_counts(spark, sf001, tmp_path):
-    rep = layout.partition_report(spark, sf001, out_dir=str(tmp_path)).collect()
-    assert [r["partition_year"] for r in rep] and len(rep) == 5
-    good = spark.read.parquet(latest(spark, f"{tmp_path}/store_sales"))
+    good = layout.ingest_store_sales(spark, sf001, str(tmp_path))
+    rep = layout.partition_report(spark, sf001, sales_dir=str(tmp_path)).collect()
     counts = {r["sale_year"]: r["count"] for r in good.groupBy("sale_year").count().collect()}
-    assert {r["partition_year"]: r["row_count"] for r in rep} == counts
+    assert {r["partition_year"]: r["row_count"] for r in rep} == counts and len(rep) == 5
     assert all(r["present"] and r["size_bytes"] > 0 for r in rep)
     assert [r["size_bytes"] for r in rep] == sorted((r["size_bytes"] for r in rep), reverse=True)
-
-
-def test_ingest_rerun_publishes_whole_copy(spark, sf001, tmp_path):
-    a = layout.ingest_store_sales(spark, sf001, str(tmp_path)).count()
-    b = layout.ingest_store_sales(spark, sf001, str(tmp_path)).count()
-    assert a == b
-    q = spark.read.parquet(latest(spark, f"{tmp_path}/store_sales_quarantine"))
+    quarantined = spark.read.parquet(f"{tmp_path}/store_sales_quarantine")
     raw = spark.read.parquet(f"{sf001}/store_sales.parquet").dropDuplicates(["sale_id"]).count()
-    assert q.count() + a == raw and q.where("rule IS NULL").count() == 0
-
-
-def test_yearly_copy_is_built_once_per_source(spark, sf0001):
-    first = layout.sales_by_year(spark, sf0001)
-    assert layout.sales_by_year(spark, sf0001) == first
-    got = layout.sales_in_range(spark, sf0001, "2022-01-01", "2022-12-31").count()
-    raw = spark.read.parquet(f"{sf0001}/store_sales.parquet")
-    want = raw.where("sale_date BETWEEN DATE'2022-01-01' AND DATE'2022-12-31'").dropDuplicates(["sale_id"]).count()
-    assert got == want
+    assert quarantined.count() + good.count() == raw and quarantined.where("rule IS NULL").count() == 0

@@ -15,10 +15,6 @@ def _accounts(spark):
     return spark.createDataFrame([("A", Decimal("8900.00")), ("B", Decimal("100.00")), ("C", None)], ACCOUNTS)
 
 
-def _negative(df):
-    return df.where(F.col("balance") < 0)
-
-
 def test_defaults_fill_only_omitted_columns(spark):
     df = spark.createDataFrame([(1, None)], "id int, status string")
     out = m.apply_defaults(df, {"status": F.lit("PENDING"), "total": F.lit(0).cast("decimal(12,2)")})
@@ -26,10 +22,10 @@ def test_defaults_fill_only_omitted_columns(spark):
 
 
 def test_update_sees_old_values(spark):
-    df = spark.createDataFrame([(1, 5, 10), (2, 7, 20)], "id int, a int, b int")
-    out = m.update_where(df, F.col("id") == 1, {"a": F.col("b"), "b": F.col("a")})
-    assert sorted(tuple(r) for r in out.collect()) == [(1, 10, 5), (2, 7, 20)]
-    assert m.count_matching(df, F.col("a") > 5) == 1
+    df = spark.createDataFrame([(1, 5, 10), (2, 7, 20), (3, 9, 9), (None, 1, 2)], "id int, a int, b int")
+    changed = m.update_where(df, F.col("id") != 2, {"a": F.col("b"), "b": F.col("a")})
+    assert [tuple(r) for r in changed.collect()] == [(1, 10, 5)]  # the third row's values stay the same
+    assert sorted(map(tuple, m.replace_rows(df, changed, "id").collect()), key=str) == [(1, 10, 5), (2, 7, 20), (3, 9, 9), (None, 1, 2)]
 
 
 def test_update_from_sums_repeated_keys(spark):
@@ -40,21 +36,14 @@ def test_update_from_sums_repeated_keys(spark):
     assert dict(tuple(r) for r in out.collect()) == {"P1": 10, "P2": 1}
 
 
-def test_change_set_lands_whole_or_not_at_all(spark):
-    acc = _accounts(spark)
-    ok, applied = m.atomic_apply(acc, lambda d: m.update_where(d, F.col("account_number") == "A",
-                                                               {"balance": F.col("balance") - 200}), [_negative])
-    assert applied and ok.where("account_number = 'A'").first()["balance"] == Decimal("8700.00")
-    same, applied = m.atomic_apply(acc, lambda d: m.update_where(d, F.lit(True), {"balance": F.col("balance") - 500}),
-                                   [_negative])
-    assert not applied and sorted(map(tuple, same.collect()), key=str) == sorted(map(tuple, acc.collect()), key=str)
-
-
-def test_failed_step_is_discarded_others_stay(spark):
-    steps = [lambda d: m.update_where(d, F.col("account_number") == "A", {"balance": F.col("balance") - 200}),
-             lambda d: m.update_where(d, F.col("account_number") == "B", {"balance": F.col("balance") - 500}),
-             lambda d: m.update_where(d, F.col("account_number") == "A", {"balance": F.col("balance") - 500})]
-    out, kept = m.staged_apply(_accounts(spark), steps, [_negative])
-    assert kept == [True, False, True]
-    assert out.where("account_number = 'A'").first()["balance"] == Decimal("8200.00")
-    assert out.where("account_number = 'B'").first()["balance"] == Decimal("100.00")
+def test_failed_stage_is_undone_and_others_stay(spark):
+    def take(name, account, amount):
+        return m.Stage(name, "accounts", "account_number", lambda tables: m.update_where(
+            tables["accounts"], F.col("account_number") == account, {"balance": F.col("balance") - amount}),
+            lambda changed, _: changed.where("balance < 0").withColumn("rule", F.lit("balance_nonnegative")))
+
+    tables, results = m.staged_apply({"accounts": _accounts(spark)}, [
+        take("first", "A", 200), take("second", "B", 500), take("third", "A", 500), take("none", "C", 1)])
+    assert [(r.changed_rows, r.breaking_rows) for r in results] == [(1, 0), (1, 1), (1, 0), (0, 0)]
+    assert results[1].breaking.first().asDict() == {"account_number": "B", "balance": Decimal("-400.00"), "rule": "balance_nonnegative"}
+    assert {r[0]: r[1] for r in tables["accounts"].collect()} == {"A": Decimal("8200.00"), "B": Decimal("100.00"), "C": None}

@@ -71,7 +71,7 @@ def test_rounds_alone_match_on_real_requests(spark, sf001, tmp_path, monkeypatch
 
     from tillbook.operators.admission import admit_in_order
 
-    monkeypatch.setattr(sr, "admit_in_order", functools.partial(admit_in_order, block_ids=200))
+    monkeypatch.setattr(sr, "admit_in_order", functools.partial(admit_in_order, block_legs=200))
     got = _outcomes(sr.process_shop_requests(spark, sf001, str(tmp_path / "r")))
     assert got == model.shop(sf001)
 

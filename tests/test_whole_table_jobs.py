@@ -68,7 +68,7 @@ def test_published_tables_are_valid(spark, sf0001, tmp_path):
     assert [r.table for r in counts] == publishing.PUBLISHED
     assert all(r.published + r.broken + r.orphaned + r.duplicates == r.input_rows for r in counts)
     assert sum(r.broken for r in counts) and sum(r.orphaned for r in counts) and sum(r.duplicates for r in counts)
-    valid = publishing.newest_valid_tables(spark, f"{tmp_path}/a")
+    valid = publishing.valid_tables(spark, f"{tmp_path}/a")
     assert integrity.all_violations_of(valid).count() == 0
     again = publishing.publish_valid_tables_of(valid, f"{tmp_path}/b").collect()
     assert [r.published for r in counts] == [r.input_rows for r in again] == [r.published for r in again]

@@ -1,15 +1,17 @@
 """Row changes on immutable tables, expressed as new DataFrames.
 
-Parquet tables are never updated in place: an update is a ``select`` that
-computes the new value where the predicate holds and keeps the old one
-elsewhere, and a change set is built completely, checked against the
-table's rules, and only then returned (or written) in place of the old
-table.  Every right-hand side sees the old row, as in SQL ``UPDATE``.
+Parquet tables are never updated in place.  A change is computed as the rows
+whose values become different, checked against the table's rules, and only then
+put in place of the old rows in a new table.  Every right-hand side sees the
+old row, as in SQL ``UPDATE``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +30,20 @@ def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
 
 
 def update_where(df: DataFrame, predicate: Column, sets: dict[str, Column]) -> DataFrame:
-    """``UPDATE df SET c = expr ... WHERE predicate`` as a new DataFrame.
+    """The rows that ``UPDATE df SET c = expr ... WHERE predicate`` gives other values, with these values.
 
-    A null predicate leaves the row unchanged.
+    A null predicate leaves the row unchanged.  New values keep the type of
+    their expression, so a rule can still test one that doesn't fit its
+    column; :func:`replace_rows` puts the rows in place.
     """
-    hit = F.coalesce(predicate, F.lit(False))
-    return df.select(*[F.when(hit, sets[c]).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c)
-                       if c in sets else F.col(c) for c in df.columns])
+    differs = reduce(or_, [~F.col(c).eqNullSafe(value) for c, value in sets.items()])
+    return df.where(predicate & differs).select(*[sets[c].alias(c) if c in sets else F.col(c) for c in df.columns])
 
 
-def count_matching(df: DataFrame, predicate: Column) -> int:
-    """How many rows an update with ``predicate`` touches."""
-    return df.agg(F.count_if(F.coalesce(predicate, F.lit(False)))).first()[0]
+def replace_rows(df: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``df`` with the rows of ``changed`` in place of those that have the same key."""
+    fitted = changed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.join(changed.select(key), key, "left_anti").select(*df.columns).unionByName(fitted)
 
 
 def update_from(df: DataFrame, source: DataFrame, keys: list[str], sets: dict[str, Callable[[Column], Column]],
@@ -67,35 +71,39 @@ def update_from(df: DataFrame, source: DataFrame, keys: list[str], sets: dict[st
     return joined.select(*out)
 
 
-def violations_of(df: DataFrame, rules: list[Callable[[DataFrame], DataFrame]]) -> bool:
-    """True when any rule returns a row for ``df``."""
-    return any(rule(df).limit(1).count() > 0 for rule in rules)
+class Stage(NamedTuple):
+    """One change of a table that may be undone.
 
+    ``change`` gives the changed rows from the tables as they are then, and
+    ``broken`` those of them that break a rule, named in the column ``rule``,
+    from the changed rows and the table before the change.
+    """
+    name: str
+    table: str
+    key: str
+    change: Callable[[Mapping[str, DataFrame]], DataFrame]
+    broken: Callable[[DataFrame, DataFrame], DataFrame]
 
-def atomic_apply(table: DataFrame, change: Callable[[DataFrame], DataFrame],
-                 rules: list[Callable[[DataFrame], DataFrame]]) -> tuple[DataFrame, bool]:
-    """Apply ``change`` as one change set: the new table if every rule holds, else the old one.
 
-    The candidate is materialised once, so the rules and the caller read the
-    same rows.  Returns (table, applied).
-    """
-    candidate = materialize(change(table))
-    if violations_of(candidate, rules):
-        return table, False
-    return candidate, True
+class StageResult(NamedTuple):
+    name: str
+    changed_rows: int
+    breaking_rows: int
+    breaking: DataFrame
 
 
-def staged_apply(table: DataFrame, steps: list[Callable[[DataFrame], DataFrame]],
-                 rules: list[Callable[[DataFrame], DataFrame]]) -> tuple[DataFrame, list[bool]]:
-    """Apply ``steps`` in order; a step that breaks a rule is discarded, the others stay.
+def staged_apply(tables: Mapping[str, DataFrame], stages: list[Stage]) -> tuple[dict[str, DataFrame], list[StageResult]]:
+    """Apply ``stages`` in order; one with a row that breaks a rule is undone whole, the others stay.
 
-    Each accepted state is written to the shared folder, which cuts the
-    lineage between steps.  Returns the final table and whether each step
-    was kept.
+    Only changed rows are written between stages, never whole tables.  Returns
+    the tables with the changes of all stages that were kept, and what each
+    stage did.
     """
-    kept = []
-    current = table
-    for step in steps:
-        current, ok = atomic_apply(current, step, rules)
-        kept.append(ok)
-    return current, kept
+    state, results = dict(tables), []
+    for stage in stages:
+        changed = materialize(stage.change(state))
+        breaking = materialize(stage.broken(changed, state[stage.table]))
+        results.append(StageResult(stage.name, changed.count(), breaking.count(), breaking))
+        if not results[-1].breaking_rows:
+            state[stage.table] = replace_rows(state[stage.table], changed, stage.key)
+    return state, results

@@ -7,12 +7,17 @@ dependence (a refusal frees the money it would have taken) is decided by
 :func:`tillbook.operators.admission.admit_in_order`, which never folds one
 account's requests in a single task, however hot the account.
 
+A balance must also fit its column.  A credit that would raise one above
+``MOST_MONEY`` is refused with BALANCE_LIMIT, like any other request that can't
+apply, so no single request stops a log.
+
 Every job writes its new tables below ``out_dir`` (never over its inputs)
 and returns the per-request outcomes read back from what it wrote.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +31,8 @@ from tillbook.sources.requests import typed_requests
 from tillbook.sources.tables import Tables
 
 AMOUNT = "decimal(38,2)"
+# The largest balance or movement that a stored decimal(12,2) can hold.
+MOST_MONEY = Decimal("9999999999.99")
 
 
 def known_accounts(accounts: DataFrame) -> DataFrame:
@@ -75,7 +82,8 @@ def _screen_transfers(tables, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     to = known_nums.withColumnRenamed("account_number", "to_account").withColumn("_tk", F.lit(True))
     reason = (F.when(~F.col("readable"), "BAD_PAYLOAD")
               .when(F.col("_amount").isNull() | (F.col("_amount") <= 0), "BAD_AMOUNT")
-              .when(F.col("_fk").isNull() | F.col("_tk").isNull(), "UNKNOWN_ACCOUNT"))
+              .when(F.col("_fk").isNull() | F.col("_tk").isNull(), "UNKNOWN_ACCOUNT")
+              .when(F.col("_amount") > MOST_MONEY, "INSUFFICIENT_BALANCE"))
     screened = materialize(t.withColumn("_amount", decimal_2("amount", AMOUNT))
                            .join(frm, "from_account", "left").join(to, "to_account", "left")
                            .withColumn("static_reason", reason))
@@ -92,7 +100,9 @@ def _screen_adjustments(tables, known: DataFrame) -> tuple[DataFrame, DataFrame]
     k = known.select(F.col("account_number").alias("account"), F.lit(True).alias("_known"))
     reason = (F.when(~F.col("readable"), "BAD_PAYLOAD")
               .when(F.col("_known").isNull(), "UNKNOWN_ACCOUNT")
-              .when(F.col("_delta").isNull(), "BAD_AMOUNT"))
+              .when(F.col("_delta").isNull(), "BAD_AMOUNT")
+              .when(F.col("_delta") > MOST_MONEY, "BALANCE_LIMIT")
+              .when(F.col("_delta") < -MOST_MONEY, "INSUFFICIENT_BALANCE"))
     screened = materialize(t.withColumn("_delta", decimal_2("delta", AMOUNT)).join(k, "account", "left")
                            .withColumn("static_reason", reason))
     legs = (screened.where(F.col("static_reason").isNull())
@@ -128,12 +138,12 @@ def apply_bank_requests_of(tables, out_dir: str, kinds=BANK_KINDS) -> DataFrame:
         parts["ADJUST"], la = _screen_adjustments(tables, known)
         legs.append(la)
     legs_df = materialize(reduce(DataFrame.unionByName, legs))
-    decided = materialize(admit_in_order(legs_df, levels))
+    decided = materialize(admit_in_order(legs_df, levels, MOST_MONEY))
     after_full = materialize(levels_after(legs_df, decided, levels)
                              .select("request_id", "res", "net", "level_before", "level_after"))
     after = after_full.select("request_id", "res", "level_after")
     ok_ids = decided.where("accepted").select("request_id")
-    reason = F.coalesce("static_reason", F.when(~F.col("accepted"), "INSUFFICIENT_BALANCE"))
+    reason = F.coalesce("static_reason", F.when(F.col("over"), "BALANCE_LIMIT").when(~F.col("accepted"), "INSUFFICIENT_BALANCE"))
     outcomes, moves = [], []
     if "TRANSFER" in kinds:
         s = parts["TRANSFER"]
@@ -207,7 +217,7 @@ def atomic_adjustments_of(tables, out_dir: str) -> DataFrame:
     """Apply every ADJUST request as one change set, whole or not at all.
 
     The set fails when any request is unusable or any account would end
-    below zero.  New balances are computed once, the verdict is a single
+    below zero or above what its column holds.  New balances are computed once, the verdict is a single
     aggregate, and exactly one accounts table is written: the new balances
     when the set holds, else the old ones.
     """
@@ -215,14 +225,14 @@ def atomic_adjustments_of(tables, out_dir: str) -> DataFrame:
     accounts = tables["accounts"]
     known = known_accounts(tables["accounts"])
     screened, _ = _screen_adjustments(tables, known)
-    bad_requests = screened.where(F.col("static_reason").isNotNull()).select(F.lit(1).alias("_bad"))
-    sums = (screened.where(F.col("static_reason").isNull())
-            .groupBy("account").agg(F.sum("_delta").alias("_sum")))
-    after = (known.join(sums, known["account_number"] == sums["account"], "left")
-             .select("account_number", (F.col("balance") + F.coalesce("_sum", F.lit(0))).alias("_new")))
+    unusable = F.col("static_reason").isin("BAD_PAYLOAD", "UNKNOWN_ACCOUNT", "BAD_AMOUNT")
+    bad_requests = screened.where(unusable).select(F.lit(1).alias("_bad"))
+    sums = screened.where(~F.coalesce(unusable, F.lit(False))).groupBy("account").agg(F.try_sum("_delta").alias("_sum"))
+    after = (known.join(sums, known["account_number"] == sums["account"])
+             .select("account_number", F.try_add("balance", "_sum").alias("_new"), F.lit(True).alias("_set")))
     changed = (accounts.join(after, "account_number", "left")
-               .withColumn("balance", F.coalesce(F.col("_new"), F.col("balance"))))
-    negative = changed.where("balance < 0").select(F.lit(1).alias("_bad"))
+               .withColumn("balance", F.when(F.col("_set"), F.col("_new")).otherwise(F.col("balance"))))
+    negative = changed.where("balance is null or balance < 0 or balance > " + str(MOST_MONEY)).select(F.lit(1).alias("_bad"))
     failed = bad_requests.unionByName(negative).limit(1).count() > 0
     changed = changed.withColumn("balance", F.col("balance").cast(MONEY))
     result = accounts.withColumn("applied", F.lit(False)) if failed else \

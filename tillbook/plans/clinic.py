@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import completed_years, half_up_percent
+from tillbook.plans.layout import yearly_visits
 from tillbook.sources.tables import Tables
 
 
@@ -48,8 +49,12 @@ def visits_in_range_of(tables, lo: str = "2024-01-01", hi: str = "2024-12-31", k
             .select("visit_id", "visit_date", "patient_name", "doctor_name", "diagnosis"))
 
 
-def visits_in_range(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return visits_in_range_of(Tables(spark, data_dir), **params)
+def visits_in_range(spark: SparkSession, data_dir: str, lo: str = "2024-01-01", hi: str = "2024-12-31", k: int = 100,
+                    visits_dir: str | None = None) -> DataFrame:
+    """With ``visits_dir``, the folder that ``layout.partition_visits_by_year`` wrote, only matching years are read."""
+    tables = Tables(spark, data_dir)
+    visits = yearly_visits(spark, visits_dir, lo, hi) if visits_dir else tables.visits
+    return visits_in_range_of({"visits": visits, "patients": tables.patients, "staff": tables.staff}, lo, hi, k)
 
 
 VISITS_IN_RANGE_SQL = """

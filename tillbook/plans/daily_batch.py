@@ -10,21 +10,21 @@ every kind in request_id order - orders, payments and cancellations
 together because they share stock and order states; transfers and
 adjustments together because they share balances; bookings and treatments
 on their own because nothing else touches them - and writes what changed into
-one fresh snapshot folder.  Its manifest lists, per table, the folders that
-hold its rows: those of the snapshot before, the rows this batch added, and the
-rows that replace earlier ones with the same key (orders whose status changed,
-accounts whose balance changed).  Only the product stock, a small reference
-table, is rewritten.  Readers merge the parts (:func:`snapshot_table`).
-
-Only when everything is written is the snapshot published, by one marker file,
-so readers see either the previous snapshot or the new one whole.  A batch
-stopped half way leaves an unpublished folder; running it again publishes a
-complete snapshot.
+a folder of its own, ``batch=<number>``.  The folders of all batches together are
+ordinary tables partitioned by batch: rows that batches added, and rows that
+replace earlier ones with the same key (orders whose status changed, accounts
+whose balance changed), of which the newest batch's counts.  Only the product
+stock, a small reference table, is rewritten.
+
+A batch counts once its number is in the table ``batches``, which is written
+last, so readers see either the snapshot before or the new one whole.  A batch
+stopped half way is never listed; running it again applies it under a new number.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +34,14 @@ from tillbook.plans.bank import apply_bank_requests_of
 from tillbook.plans.clinic_requests import book_appointments_of, register_treatments_of
 from tillbook.plans.shop_requests import apply_shop_requests_of
 from tillbook.session import checkpoint_dir
+from tillbook.sources.files import path_exists
 from tillbook.sources.requests import KINDS, publish_parsed_requests
-from tillbook.sources.snapshots import commit, has_published, latest, new_version, path_exists
-from tillbook.sources.tables import SCHEMAS, TABLES, Tables, table_path
+from tillbook.sources.tables import SCHEMAS, TABLES, Tables
 
 OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason"]
 # What identifies a row that a later batch replaces.
 REPLACED_BY = {"shop_orders": "order_id", "accounts": "account_number"}
-# Folders of a batch by table: rows it added, and rows that replace earlier ones.
+# Where a batch writes the rows that it adds to a table, and those that replace earlier ones.
 ADDED = {
     "shop_orders": "shop/shop_orders_added", "order_lines": "shop/order_lines_added",
     "payments": "shop/payments_added", "stock_movements": "shop/stock_movements",
@@ -52,7 +52,7 @@ ADDED = {
 REPLACED = {"shop_orders": "shop/shop_orders_changed", "accounts": "bank/accounts_changed"}
 
 
-def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None = None) -> DataFrame:
+def daily_request_batch_of(tables, out_root: str, day: str | None = None) -> DataFrame:
     """Apply one day's requests (all stored requests when ``day`` is None) to the newest snapshot.
 
     Returns request_id, kind, accepted, reason for every distinct request of
@@ -64,23 +64,22 @@ def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None
         log = log.where(F.to_date("submitted_at") == F.lit(day).cast("date"))
     asked = log.select("request_id").distinct()
     state, last_treatment = {n: tables[n] for n in TABLES}, 0
-    entries = [(n, 0, table_path(data_dir, n), "rows") for n in TABLES if n != "requests"]
-    if has_published(spark, out_root):
-        entries = [tuple(r) for r in _manifest(spark, latest(spark, out_root)).collect()]
-        state = {n: snapshot_table(spark, out_root, n) for n in TABLES if n != "requests"}
-        last_treatment = snapshot_table(spark, out_root, "treatments").agg(F.max("treatment_id")).first()[0] or 0
-        log = log.join(snapshot_table(spark, out_root, "outcomes").select("request_id"), "request_id", "left_anti")
+    if path_exists(spark, f"{out_root}/batches"):
+        state = {n: snapshot_table(tables, out_root, n) for n in TABLES if n != "requests"}
+        last_treatment = snapshot_table(tables, out_root, "treatments").agg(F.max("treatment_id")).first()[0] or 0
+        log = log.join(snapshot_table(tables, out_root, "outcomes").select("request_id"), "request_id", "left_anti")
         log = log.select(*SCHEMAS["requests"].names)
         if not log.take(1):
-            return snapshot_table(spark, out_root, "outcomes").join(asked, "request_id", "left_semi")
+            return snapshot_table(tables, out_root, "outcomes").join(asked, "request_id", "left_semi")
     state["requests"] = log
-    version, snap = new_version(out_root)
-
-    classified = publish_parsed_requests(log, f"{snap}/requests")
-    shop = apply_shop_requests_of(state, f"{snap}/shop")
-    bank = apply_bank_requests_of(state, f"{snap}/bank")
-    booked = book_appointments_of(state, f"{snap}/bookings")
-    treated = register_treatments_of(state, f"{snap}/treatments", last_treatment)
+    number = time.time_ns()
+    out = f"{out_root}/batch={number}"
+
+    classified = publish_parsed_requests(log, f"{out}/requests")
+    shop = apply_shop_requests_of(state, f"{out}/shop")
+    bank = apply_bank_requests_of(state, f"{out}/bank")
+    booked = book_appointments_of(state, f"{out}/bookings")
+    treated = register_treatments_of(state, f"{out}/treatments", last_treatment)
     unknown = (classified.where(~F.col("kind").isin(*KINDS) | F.col("kind").isNull())
                .select("request_id", "kind", F.lit(False).alias("accepted"), F.lit("UNKNOWN_KIND").alias("reason")))
     outcomes = reduce(DataFrame.unionByName, [
@@ -88,46 +87,33 @@ def daily_request_batch_of(tables, data_dir: str, out_root: str, day: str | None
         booked.select("request_id", F.lit("BOOK").alias("kind"), "accepted", "reason"),
         treated.select("request_id", F.lit("TREAT").alias("kind"), "accepted", "reason"),
         unknown])
-    outcomes.write.mode("errorifexists").parquet(f"{snap}/outcomes")
-
-    step = max(e[1] for e in entries) + 1
-    entries = [e for e in entries if e[0] != "products"] + [("products", step, f"{snap}/shop/products", "rows")]
-    for folders, role in ((ADDED, "rows"), (REPLACED, "replaces")):
-        entries += [(n, step, f"{snap}/{folder}", role) for n, folder in folders.items()
-                    if path_exists(spark, f"{snap}/{folder}")]
-    spark.createDataFrame(sorted(entries), "table string, step int, path string, role string") \
-        .coalesce(1).write.mode("errorifexists").parquet(f"{snap}/_manifest")
-    commit(spark, out_root, version)
-    return snapshot_table(spark, out_root, "outcomes").join(asked, "request_id", "left_semi")
-
-
-def _manifest(spark: SparkSession, snap: str) -> DataFrame:
-    return spark.read.parquet(f"{snap}/_manifest").select("table", "step", "path", "role")
-
-
-def snapshot_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """One table of the newest published snapshot below ``out_root``."""
-    snap = latest(spark, out_root)
-    entries = _manifest(spark, snap).where(F.col("table") == name).orderBy("step").collect()
-    if not entries:
-        raise KeyError(f"no table {name} in snapshot {snap}")
-    first = next(r["path"] for r in entries if r["role"] == "rows")
-    schema = SCHEMAS[name] if name in SCHEMAS else spark.read.parquet(first).schema
-
-    def read(role):
-        return [(r["step"], spark.read.schema(schema).parquet(r["path"])) for r in entries if r["role"] == role]
-
-    rows = reduce(DataFrame.unionByName, [part for _, part in read("rows")])
-    changes = read("replaces")
-    if not changes:
+    outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
+    spark.createDataFrame([(number,)], "batch long").coalesce(1).write.mode("append").parquet(f"{out_root}/batches")
+    return snapshot_table(tables, out_root, "outcomes").join(asked, "request_id", "left_semi")
+
+
+def _of_batches(spark: SparkSession, out_root: str, folder: str) -> DataFrame:
+    """What all complete batches wrote to ``folder``, with the column ``batch``."""
+    rows = spark.read.option("basePath", out_root).parquet(f"{out_root}/batch=*/{folder}")
+    return rows.join(spark.read.schema("batch long").parquet(f"{out_root}/batches"), "batch", "left_semi")
+
+
+def snapshot_table(tables, out_root: str, name: str) -> DataFrame:
+    """One table of the newest snapshot: the stored ``tables`` with what all batches below ``out_root`` did to them."""
+    spark = tables["requests"].sparkSession
+    if name == "products":
+        last = spark.read.schema("batch long").parquet(f"{out_root}/batches").agg(F.max("batch")).first()[0]
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{out_root}/batch={last}/shop/products")
+    parts = [tables[name]] if name in SCHEMAS else []
+    if name in ADDED:
+        parts.append(_of_batches(spark, out_root, ADDED[name]).drop("batch"))
+    rows = reduce(DataFrame.unionByName, parts)
+    if name not in REPLACED:
         return rows
-    # of several replacements the last batch's counts
     key = REPLACED_BY[name]
-    changed = reduce(DataFrame.unionByName, [part.withColumn("_step", F.lit(step)) for step, part in changes])
-    if len(changes) > 1:
-        newest = changed.groupBy(key).agg(F.max("_step").alias("_step"))
-        changed = changed.join(newest, [key, "_step"], "left_semi")
-    return rows.join(changed.select(key), key, "left_anti").select(*rows.columns).unionByName(changed.drop("_step"))
+    changed = _of_batches(spark, out_root, REPLACED[name])
+    newest = changed.groupBy(key).agg(F.max_by(F.struct(*rows.columns), "batch").alias("_row")).select("_row.*")
+    return rows.join(newest.select(key), key, "left_anti").select(*rows.columns).unionByName(newest)
 
 
 def daily_request_batch(spark: SparkSession, data_dir: str, day: str | None = None,
@@ -138,5 +124,5 @@ def daily_request_batch(spark: SparkSession, data_dir: str, day: str | None = No
     folder, so the batches of successive days follow one another.
     """
     folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return daily_request_batch_of(Tables(spark, data_dir), data_dir,
+    return daily_request_batch_of(Tables(spark, data_dir),
                                   out_root or f"{checkpoint_dir(spark)}/tillbook-snapshots/{folder}", day)

@@ -10,10 +10,9 @@ rebalance on the partition column rather than repartitioning by it:
 adaptive execution then splits a large year or bucket over several tasks
 (and files) and merges small ones, so no single task writes a whole year.
 
-Published tables are written to a fresh folder and then named in a small
-marker table (see :mod:`tillbook.sources.snapshots`); a run stopped half way
-leaves an unnamed folder behind and a rerun writes a new one, so readers
-never see a partial or doubled copy and nothing is deleted.
+The sales history is the one table that grows: :func:`ingest_sales_history`
+adds what it doesn't hold yet, and reports only read it.  All other layouts are
+written whole to a new folder.
 """
 
 from __future__ import annotations
@@ -26,14 +25,17 @@ from pyspark.sql import types as T
 
 from tillbook.functions.expressions import size_text
 from tillbook.session import run_dir
-from tillbook.sources.snapshots import has_published, latest, partition_folders, publish, publish_kept, read_published
-from tillbook.sources.tables import SCHEMAS, Tables, distinct_sales
+from tillbook.sources.files import path_exists, written
+from tillbook.sources.tables import SCHEMAS, Tables, append_new, distinct_sales
 
 SALES_COLUMNS = [f.name for f in SCHEMAS["store_sales"].fields]
-# The year-partitioned copy: every sales column plus the partition column.
-YEARLY_SALES_SCHEMA = T.StructType(SCHEMAS["store_sales"].fields + [T.StructField("sale_year", T.IntegerType())])
+# The sales history: every sales column plus its partition columns.
+HISTORY_SCHEMA = T.StructType(SCHEMAS["store_sales"].fields + [
+    T.StructField("sale_year", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+CUSTOMER_BUCKETS = 4
 SALES_YEARS = (2020, 2024)
 VISIT_YEARS = (2021, 2025)
+YEARLY_VISITS_SCHEMA = T.StructType(SCHEMAS["visits"].fields + [T.StructField("partition_year", T.IntegerType())])
 
 
 def _year_bounds(lo: int, hi: int) -> list[tuple[int, dt.date, dt.date]]:
@@ -74,9 +76,8 @@ def ingest_store_sales_of(sales: DataFrame, out_dir: str) -> DataFrame:
     """Deduplicate till sales, quarantine rule breakers, write good rows by year.
 
     A null rule result counts as broken here: every rule guards a column the
-    partitioned table relies on.  Returns the published good rows.
+    partitioned table relies on.  Returns the good rows as written.
     """
-    spark = sales.sparkSession
     broken = F.filter(F.array(*[F.when(~F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in sale_rules()]),
                       lambda x: x.isNotNull())
     checked = distinct_sales(sales).withColumn("_broken", broken)
@@ -84,64 +85,51 @@ def ingest_store_sales_of(sales: DataFrame, out_dir: str) -> DataFrame:
             .withColumn("sale_year", F.year("sale_date").cast("int")))
     bad = checked.where(F.size("_broken") > 0).withColumn("rule", F.element_at("_broken", 1)) \
         .withColumn("broken_rules", F.array_join("_broken", ",")).drop("_broken")
-    publish(good.hint("rebalance", "sale_year").write.partitionBy("sale_year"), f"{out_dir}/store_sales")
-    publish(bad.write, f"{out_dir}/store_sales_quarantine")
-    return spark.read.parquet(latest(spark, f"{out_dir}/store_sales")).select(*SALES_COLUMNS, "sale_year")
+    good.hint("rebalance", "sale_year").write.partitionBy("sale_year").parquet(f"{out_dir}/store_sales")
+    bad.write.parquet(f"{out_dir}/store_sales_quarantine")
+    return sales.sparkSession.read.parquet(f"{out_dir}/store_sales").select(*SALES_COLUMNS, "sale_year")
 
 
 def ingest_store_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return ingest_store_sales_of(Tables(spark, data_dir).store_sales, out_dir or run_dir(spark, "ingest_store_sales"))
 
 
-def yearly_sales_layout(sales: DataFrame, out_dir: str) -> str:
-    """Every distinct sale, partitioned by sale year (any year); returns the table path.
+# --- sales history -----------------------------------------------------------------
 
-    Within a year each file holds a range of customers, so a report on one
-    customer skips the other files by their statistics.
-    """
-    laid = distinct_sales(sales).withColumn("sale_year", F.year("sale_date").cast("int"))
-    order = ["sale_year", "customer_id", "sale_date", "sale_id"]
-    laid = laid.repartitionByRange(*order).sortWithinPartitions(*order)
-    return publish(laid.write.partitionBy("sale_year"), f"{out_dir}/store_sales_by_year")
+def ingest_sales_history(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
+    """Add the stored till sales to the history at ``history_dir``; returns the history.
 
+    The history holds every distinct sale, partitioned by sale year (any year)
+    and customer bucket.  Sales that it has already aren't added again, so the
+    load can run after every delivery and be repeated after a stop.
+    """
+    sales = Tables(spark, data_dir).store_sales.withColumns({
+        "sale_year": F.year("sale_date").cast("int"), "bucket": customer_bucket("customer_id", CUSTOMER_BUCKETS)})
+    append_new(sales, f"{history_dir}/sales", ["sale_id"], ("sale_year", "bucket"))
+    return sales_history(spark, history_dir)
 
-def sales_in_range_of(spark: SparkSession, table_path: str, lo: str, hi: str) -> DataFrame:
-    """Distinct sales with lo <= sale_date <= hi from a year-partitioned table."""
-    return (spark.read.schema(YEARLY_SALES_SCHEMA).parquet(table_path)
-            .where(year_predicate("sale_date", "sale_year", lo, hi))
-            .select(*SALES_COLUMNS))
 
+def sales_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The ingested sales with their partition columns, without the years that have expired."""
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{history_dir}/sales")
+    first = _first_year(spark, history_dir)
+    return history if first is None else history.where(F.col("sale_year") >= first)
 
-def sales_by_year(spark: SparkSession, data_dir: str) -> str:
-    """The year-partitioned copy of a data folder's sales, built once per version of the source.
 
-    The copy lives in the shared folder under a key derived from the source
-    files' sizes and modification times, so later reads reuse it and a
-    changed source gets a new copy.
-    """
-    from tillbook.session import checkpoint_dir
-    from tillbook.sources.snapshots import fingerprint
-    from tillbook.sources.tables import table_path
-
-    src = table_path(data_dir, "store_sales")
-    base = f"{checkpoint_dir(spark)}/tillbook-layouts/{fingerprint(spark, src)}"
-    if not has_published(spark, f"{base}/store_sales_by_year"):
-        yearly_sales_layout(Tables(spark, data_dir).store_sales, base)
-    return latest(spark, f"{base}/store_sales_by_year")
+def sales_in_range_of(history: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Sales of the history with lo <= sale_date <= hi; reads only the years that can hold them."""
+    return history.where(year_predicate("sale_date", "sale_year", lo, hi)).select(*SALES_COLUMNS)
 
 
 def sales_in_range(spark: SparkSession, data_dir: str, lo: str = "2023-11-15", hi: str = "2024-02-15",
-                   out_dir: str | None = None) -> DataFrame:
-    """Distinct sales in [lo, hi], reading only the year directories that can match.
+                   history_dir: str | None = None) -> DataFrame:
+    """Distinct sales in [lo, hi] from the sales history at ``history_dir``.
 
-    With ``out_dir`` a fresh layout is written there first; otherwise the
-    shared year-partitioned copy of the source is used (built on first use).
+    Without one, the stored sales are ingested into a new history first.
     """
-    if out_dir is not None:
-        path = yearly_sales_layout(Tables(spark, data_dir).store_sales, out_dir)
-    else:
-        path = sales_by_year(spark, data_dir)
-    return sales_in_range_of(spark, path, lo, hi)
+    history = sales_history(spark, history_dir) if history_dir else \
+        ingest_sales_history(spark, data_dir, run_dir(spark, "sales_in_range"))
+    return sales_in_range_of(history, lo, hi)
 
 
 SALES_IN_RANGE_SQL = """
@@ -158,14 +146,30 @@ def partition_visits_by_year_of(visits: DataFrame, out_dir: str, years=VISIT_YEA
     Returns one row per visit with its partition year (null when no range
     covers it), read back from what was written, so a dropped row would show.
     """
-    spark = visits.sparkSession
     tagged = visits.withColumn("partition_year", covering_year("visit_date", years))
-    covered = publish(tagged.where(F.col("partition_year").isNotNull()).hint("rebalance", "partition_year")
-                      .write.partitionBy("partition_year"), f"{out_dir}/visits")
-    rejects = publish(tagged.where(F.col("partition_year").isNull()).write, f"{out_dir}/visits_rejects")
-    stored = spark.read.parquet(covered).select("visit_id", "visit_date", "partition_year")
-    rejected = spark.read.parquet(rejects).select("visit_id", "visit_date", "partition_year")
-    return stored.unionByName(rejected)
+    (tagged.where(F.col("partition_year").isNotNull()).hint("rebalance", "partition_year")
+     .write.partitionBy("partition_year").parquet(f"{out_dir}/visits"))
+    tagged.where(F.col("partition_year").isNull()).write.parquet(f"{out_dir}/visits_rejects")
+    parts = [visits.sparkSession.read.schema(YEARLY_VISITS_SCHEMA).parquet(f"{out_dir}/{name}")
+             .select("visit_id", "visit_date", "partition_year") for name in ("visits", "visits_rejects")]
+    return parts[0].unionByName(parts[1])
+
+
+def yearly_visits(spark: SparkSession, visits_dir: str, lo: str, hi: str) -> DataFrame:
+    """Visits in [lo, hi] as :func:`partition_visits_by_year` wrote them; reads only the years that can hold them.
+
+    Visits that no year covers are in the rejects, which are read only when the
+    range reaches beyond the covered years.
+    """
+    tables = ["visits"]
+    if int(lo[:4]) < VISIT_YEARS[0] or int(hi[:4]) > VISIT_YEARS[1]:
+        tables.append("visits_rejects")
+    parts = [spark.read.schema(YEARLY_VISITS_SCHEMA).parquet(f"{visits_dir}/{name}") for name in tables]
+    in_years = year_predicate("visit_date", "partition_year", lo, hi)
+    found = parts[0].where(in_years)
+    for part in parts[1:]:
+        found = found.unionByName(part.where(F.col("visit_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))))
+    return found.drop("partition_year")
 
 
 def partition_visits_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -182,9 +186,10 @@ FROM visits
 
 # --- one year of sales in customer buckets -------------------------------------------
 
-def customer_bucket(col: str, n: int) -> F.Column:
-    """Bucket 0..n-1 from the 64-bit hash of the key alone."""
-    return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(n)).cast("int")
+def customer_bucket(customer: str | F.Column, n: int) -> F.Column:
+    """Bucket 0..n-1 from the 64-bit hash of the customer's id alone."""
+    customer = F.col(customer) if isinstance(customer, str) else customer
+    return F.pmod(F.xxhash64(customer.cast("bigint")), F.lit(n)).cast("int")
 
 
 def sales_customer_buckets_of(sales: DataFrame, out_dir: str, year: int = 2024, n: int = 4) -> DataFrame:
@@ -193,12 +198,11 @@ def sales_customer_buckets_of(sales: DataFrame, out_dir: str, year: int = 2024,
     A lookup of one customer adds ``bucket = customer_bucket(id)`` and reads
     one of the n directories.
     """
-    spark = sales.sparkSession
     lo, hi = f"{year}-01-01", f"{year}-12-31"
     year_rows = sales.where(F.col("sale_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     laid = distinct_sales(year_rows).withColumn("bucket", customer_bucket("customer_id", n))
-    path = publish(laid.hint("rebalance", "bucket").write.partitionBy("bucket"), f"{out_dir}/store_sales_{year}")
-    return spark.read.parquet(path).select("sale_id", "customer_id", "bucket")
+    laid.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{out_dir}/store_sales_{year}")
+    return sales.sparkSession.read.parquet(f"{out_dir}/store_sales_{year}").select("sale_id", "customer_id", "bucket")
 
 
 def sales_customer_buckets(spark: SparkSession, data_dir: str, year: int = 2024, n: int = 4,
@@ -207,11 +211,9 @@ def sales_customer_buckets(spark: SparkSession, data_dir: str, year: int = 2024,
                                      out_dir or run_dir(spark, "sales_customer_buckets"), year, n)
 
 
-def customer_sales_from_buckets(spark: SparkSession, table_path: str, customer_id: int, n: int = 4) -> DataFrame:
-    """One customer's sales, reading only that customer's bucket."""
-    return (spark.read.parquet(table_path)
-            .where((F.col("customer_id") == customer_id)
-                   & (F.col("bucket") == F.pmod(F.xxhash64(F.lit(customer_id).cast("bigint")), F.lit(n)))))
+def customer_sales(sales: DataFrame, customer_id: int, n: int = CUSTOMER_BUCKETS) -> DataFrame:
+    """One customer's sales from a table with ``n`` customer buckets; reads only the customer's bucket."""
+    return sales.where((F.col("customer_id") == customer_id) & (F.col("bucket") == customer_bucket(F.lit(customer_id), n)))
 
 
 # --- month partitions ------------------------------------------------------------------
@@ -220,18 +222,18 @@ def load_month_partition_of(sales: DataFrame, table_dir: str, year: int, month:
     """Load one month of distinct sales as its own partition of ``table_dir``.
 
     Bounds are [first day, first day of the next month).  A month already
-    published is refused, so a second load can never double it; a load that
-    stopped half way published nothing and can be repeated.
+    loaded is refused, so a second load can never double it; a load that
+    stopped half way can be repeated and adds what is missing.
     """
     spark = sales.sparkSession
     name = f"store_sales_{year:04d}_{month:02d}"
     lower = dt.date(year, month, 1)
     upper = dt.date(year + (month == 12), month % 12 + 1, 1)
     part = f"{table_dir}/sale_month={year:04d}-{month:02d}"
-    if has_published(spark, part):
+    if written(spark, part):
         raise FileExistsError(f"partition {name} is already loaded at {part}")
     month_rows = sales.where((F.col("sale_date") >= F.lit(lower)) & (F.col("sale_date") < F.lit(upper)))
-    n = spark.read.parquet(publish(distinct_sales(month_rows).write, part)).count()
+    n = append_new(month_rows, part, ["sale_id"]).count()
     return spark.createDataFrame([(name, lower, upper, n)],
                                  "partition_name string, lower date, upper date, row_count bigint")
 
@@ -252,32 +254,41 @@ FROM store_sales WHERE sale_date >= DATE '2024-12-01' AND sale_date < DATE '2025
 
 # --- retention -------------------------------------------------------------------------
 
-def expire_partitions_of(table_dir: str, spark: SparkSession, as_of: str, months: int = 24,
+def _first_year(spark: SparkSession, history_dir: str) -> int | None:
+    """The first year that retention keeps, or None when nothing has expired."""
+    path = f"{history_dir}/retention"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema("first_year int").parquet(path).agg(F.max("first_year")).first()[0]
+
+
+def expire_partitions_of(spark: SparkSession, history_dir: str, as_of: str, months: int = 24,
                          years=SALES_YEARS) -> DataFrame:
     """Drop yearly partitions whose upper bound is on or before Jan 1 of the cutoff year.
 
-    Cutoff year = year of (as_of - months).  The table's new version names the
-    kept partition folders, so no kept file is read or written again (the
-    dropped files are left to the storage's lifecycle rules).  Returns the
-    dropped years that held rows.
+    Cutoff year = year of (as_of - months).  The first year kept is stored
+    beside the history, and :func:`sales_history` filters its partitions by it,
+    so expired years are never read again.  Their files are left to the
+    storage's lifecycle rules.  Returns the dropped years that held rows.
     """
     cutoff = spark.range(1).select(F.year(F.add_months(F.lit(as_of).cast("date"), -months))).first()[0]
     dropped = [y for y, _, upper in _year_bounds(*years) if upper <= dt.date(cutoff, 1, 1)]
-    current, folders = read_published(spark, table_dir, YEARLY_SALES_SCHEMA), partition_folders(spark, table_dir)
-    publish_kept(spark, table_dir, [f for f in folders if f.rsplit("=", 1)[1] not in map(str, dropped)])
+    current = sales_history(spark, history_dir)
+    if dropped:
+        spark.createDataFrame([(max(dropped) + 1,)], "first_year int").coalesce(1).write.mode("append") \
+            .parquet(f"{history_dir}/retention")
     return (current.where(F.col("sale_year").isin(dropped))
             .groupBy(F.col("sale_year").alias("partition_year")).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.col("partition_year").cast("int"), F.col("row_count").cast("bigint")))
 
 
 def expire_partitions(spark: SparkSession, data_dir: str, as_of: str = "2025-10-03", months: int = 24,
-                      out_dir: str | None = None) -> DataFrame:
-    """Lay out the sales by year and expire the years past retention."""
-    out = out_dir or run_dir(spark, "expire_partitions")
-    yearly_sales_layout(Tables(spark, data_dir).store_sales, out)
-    table = f"{out}/store_sales_by_year"
-    dropped = expire_partitions_of(table, spark, as_of, months)
-    return dropped
+                      history_dir: str | None = None) -> DataFrame:
+    """Expire the years past retention in the sales history; without one, in a new history of the stored sales."""
+    if history_dir is None:
+        history_dir = run_dir(spark, "expire_partitions")
+        ingest_sales_history(spark, data_dir, history_dir)
+    return expire_partitions_of(spark, history_dir, as_of, months)
 
 
 EXPIRE_PARTITIONS_SQL = """
@@ -308,18 +319,22 @@ def partition_report_of(spark: SparkSession, table_path: str, years=SALES_YEARS)
             .orderBy(F.col("size_bytes").desc(), "partition_year"))
 
 
-def partition_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the sales into yearly partitions, then report on those partitions."""
-    out = out_dir or run_dir(spark, "partition_report")
-    ingest_store_sales(spark, data_dir, out)
-    return partition_report_of(spark, latest(spark, f"{out}/store_sales"))
+def partition_report(spark: SparkSession, data_dir: str, sales_dir: str | None = None) -> DataFrame:
+    """Report on the yearly partitions that :func:`ingest_store_sales` wrote below ``sales_dir``.
+
+    Without ``sales_dir`` the stored sales are ingested first.
+    """
+    if sales_dir is None:
+        sales_dir = run_dir(spark, "partition_report")
+        ingest_store_sales(spark, data_dir, sales_dir)
+    return partition_report_of(spark, f"{sales_dir}/store_sales")
 
 
 # --- clustered copies ------------------------------------------------------------------
 
 def cluster_write(df: DataFrame, keys: list[str], path: str, rows_per_file: int = 1_000_000,
                   writer_options: dict | None = None) -> str:
-    """Rewrite ``df`` range-partitioned and sorted on ``keys``; returns the table path.
+    """Rewrite ``df`` range-partitioned and sorted on ``keys``; returns the path.
 
     Each output file holds one contiguous key range, so files never overlap
     and min/max statistics skip all but the matching files.  Ranging on the
@@ -329,9 +344,8 @@ def cluster_write(df: DataFrame, keys: list[str], path: str, rows_per_file: int
     n = max(1, -(-df.count() // rows_per_file))
     w = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
          .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys]).write)
-    for k, v in (writer_options or {}).items():
-        w = w.option(k, v)
-    return publish(w, path)
+    w.options(**(writer_options or {})).parquet(path)
+    return path
 
 
 def cluster_sales_of(sales: DataFrame, out_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:

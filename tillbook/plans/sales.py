@@ -1,16 +1,21 @@
 """Staff and store-sales reports.
 
-Store sales may hold re-sent till batches as identical copies; every report
-counts a sale once by deduplicating on sale_id after its filters, so only
-matching rows take part in that shuffle.
+Store sales may hold re-sent till batches as identical copies, and every report
+counts a sale once.  The reports on past sales read the sales history that
+``layout.ingest_sales_history`` keeps: name its folder as ``history_dir``, and
+only the years and customer buckets that can match are read.  Without it they
+read the stored sales and drop copies after their filters.  They never write.
 """
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import SUM_MONEY
+from tillbook.plans.layout import customer_sales, sales_history
 from tillbook.sources.tables import Tables, distinct_sales
 
 
@@ -53,9 +58,8 @@ def top_sellers_of(tables, since: str = "2024-01-01", k: int = 10) -> DataFrame:
     return top.withColumn("seller_rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_sellers(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    tables = {"staff": Tables(spark, data_dir).staff, **_history(spark, data_dir)}
-    return top_sellers_of(tables, **params)
+def top_sellers(spark: SparkSession, data_dir: str, history_dir: str | None = None, **params) -> DataFrame:
+    return top_sellers_of(_history(spark, data_dir, history_dir), **params)
 
 
 TOP_SELLERS_SQL = """
@@ -70,30 +74,22 @@ WHERE seller_rank <= 10
 def _sales_between(sales: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
     """Distinct sales with lo <= sale_date <= hi (either end open when None).
 
-    On the year-partitioned copy (it has ``sale_year`` and is already
-    distinct) the matching range on the year column is added, so only the
-    year directories that can hold such sales are read; on the raw table
-    copies are dropped after the filter.
+    In the sales history, which has ``sale_year`` and no copies, the range is
+    also put on the year, so only the directories that can match are read.
     """
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("sale_date") >= F.lit(lo).cast("date"))
-    if hi is not None:
-        cond = cond & (F.col("sale_date") <= F.lit(hi).cast("date"))
-    if "sale_year" in sales.columns:
-        if lo is not None:
-            cond = cond & (F.col("sale_year") >= F.year(F.lit(lo).cast("date")))
-        if hi is not None:
-            cond = cond & (F.col("sale_year") <= F.year(F.lit(hi).cast("date")))
-        return sales.where(cond).drop("sale_year")
-    return distinct_sales(sales.where(cond))
-
+    for day, within in ((lo, operator.ge), (hi, operator.le)):
+        if day is not None:
+            sales = sales.where(within(F.col("sale_date"), F.lit(day).cast("date")))
+            if "sale_year" in sales.columns:
+                sales = sales.where(within(F.col("sale_year"), F.year(F.lit(day).cast("date"))))
+    return sales.drop("sale_year", "bucket") if "sale_year" in sales.columns else distinct_sales(sales)
 
-def _history(spark: SparkSession, data_dir: str) -> dict:
-    """Tables for the sales-history reports: store_sales is the year-partitioned copy."""
-    from tillbook.plans.layout import YEARLY_SALES_SCHEMA, sales_by_year
 
-    return {"store_sales": spark.read.schema(YEARLY_SALES_SCHEMA).parquet(sales_by_year(spark, data_dir))}
+def _history(spark: SparkSession, data_dir: str, history_dir: str | None) -> dict[str, DataFrame]:
+    """The tables of the sales reports, with the sales history as store_sales where there is one."""
+    tables = Tables(spark, data_dir)
+    return {"staff": tables.staff,
+            "store_sales": sales_history(spark, history_dir) if history_dir else tables.store_sales}
 
 
 def sales_period_summary_of(tables, lo: str = "2024-06-01", hi: str = "2024-08-31") -> DataFrame:
@@ -104,8 +100,8 @@ def sales_period_summary_of(tables, lo: str = "2024-06-01", hi: str = "2024-08-3
                      F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"))
 
 
-def sales_period_summary(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return sales_period_summary_of(_history(spark, data_dir), **params)
+def sales_period_summary(spark: SparkSession, data_dir: str, history_dir: str | None = None, **params) -> DataFrame:
+    return sales_period_summary_of(_history(spark, data_dir, history_dir), **params)
 
 
 SALES_PERIOD_SUMMARY_SQL = """
@@ -117,12 +113,14 @@ SELECT COUNT(*) AS sales, CAST(SUM(total) AS DOUBLE) / COUNT(total) AS avg_total
 
 def customer_recent_sales_of(tables, customer_id: int = 1, since: str = "2024-01-01", k: int = 100) -> DataFrame:
     """A customer's ``k`` latest distinct sales since a date, all columns."""
-    sales = _sales_between(tables["store_sales"].where(F.col("customer_id") == customer_id), since, None)
+    sales = tables["store_sales"]
+    own = customer_sales(sales, customer_id) if "bucket" in sales.columns else sales.where(F.col("customer_id") == customer_id)
+    sales = _sales_between(own, since, None)
     return sales.orderBy(F.col("sale_date").desc(), F.col("sale_id").desc()).limit(k)
 
 
-def customer_recent_sales(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return customer_recent_sales_of(_history(spark, data_dir), **params)
+def customer_recent_sales(spark: SparkSession, data_dir: str, history_dir: str | None = None, **params) -> DataFrame:
+    return customer_recent_sales_of(_history(spark, data_dir, history_dir), **params)
 
 
 CUSTOMER_RECENT_SALES_SQL = """
@@ -139,8 +137,8 @@ def branch_sales_on_day_of(tables, day: str = "2024-12-24") -> DataFrame:
             .orderBy(F.col("total_sales").desc(), F.col("branch_id").asc_nulls_last()))
 
 
-def branch_sales_on_day(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return branch_sales_on_day_of(_history(spark, data_dir), **params)
+def branch_sales_on_day(spark: SparkSession, data_dir: str, history_dir: str | None = None, **params) -> DataFrame:
+    return branch_sales_on_day_of(_history(spark, data_dir, history_dir), **params)
 
 
 BRANCH_SALES_ON_DAY_SQL = """

@@ -13,6 +13,8 @@ all of them together:
   needs it, a cancellation or a declined payment ends it.
 * ``r|<reference>`` 1 while a payment reference is unused.
 
+An order whose total doesn't fit its column is refused with TOTAL_LIMIT.
+
 So a cancellation frees stock that a later basket may take, and the second
 payment of an order is refused because the first one ended ``p|``.  Reasons
 that depend on the state at the time of a request are worked out after the
@@ -27,6 +29,7 @@ run writes new tables below its own folder and never overwrites an input.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,6 +48,7 @@ OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason", "order_id", "tota
 
 
 MOST_UNITS = (1 << 31) - 1  # the largest stock a product can have
+MOST_MONEY = Decimal("9999999999.99")  # the largest total an order can have
 
 
 def _res(prefix: str, c) -> F.Column:
@@ -163,8 +167,12 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
     if "ORDER" in kinds:
         heads, items = _screen_orders(tables, products)
         items = materialize(items)
-        first_bad = (items.where(F.col("item_reason").isNotNull()).groupBy("request_id")
-                     .agg(F.min(F.struct("pos", "item_reason")).alias("_b"))
+        reasons = items.groupBy("request_id").agg(
+            F.min(F.when(F.col("item_reason").isNotNull(), F.struct("pos", "item_reason"))).alias("_b"),
+            F.struct((F.max("pos") + 1).alias("pos"), F.lit("TOTAL_LIMIT").alias("item_reason")).alias("_limit"),
+            F.sum(F.col("qty") * F.col("unit_price")).alias("_total"))
+        first_bad = (reasons.withColumn("_b", F.coalesce("_b", F.when(F.col("_total") > MOST_MONEY, F.col("_limit"))))
+                     .where(F.col("_b").isNotNull())
                      .select("request_id", F.col("_b.pos").alias("bad_pos"), F.col("_b.item_reason").alias("bad_reason")))
         cand = heads.where(F.col("head_reason").isNull()).join(first_bad, "request_id", "left")
         clean = cand.where(F.col("bad_pos").isNull())
@@ -229,7 +237,7 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
     if legs_df is not None:
         decided = admit_in_order(legs_df, levels_df)
     else:
-        decided = spark.createDataFrame([], "request_id long, accepted boolean")
+        decided = spark.createDataFrame([], "request_id long, accepted boolean, over boolean")
     after = materialize(levels_after(legs_df, decided, levels_df)) if legs_df is not None else None
 
     outcomes, new_orders, new_lines, new_payments, moves, status_changes = [], [], [], [], [], []
@@ -309,7 +317,7 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
     probes = early.select("request_id", _res("s|", "code").alias("res"))
     before = levels_before_requests(probes, decided, legs_df, levels_df) \
         .select("request_id", F.regexp_replace("res", r"^s\|", "").alias("code"), "level_before")
-    short = (early.withColumn("_cum", F.sum("qty").over(basket)).join(before, ["request_id", "code"])
+    short = (early.withColumn("_cum", F.sum(F.col("qty").cast(AMOUNT)).over(basket)).join(before, ["request_id", "code"])
              .where(F.col("level_before") - F.col("_cum") < 0).select("request_id").distinct()
              .withColumn("_short", F.lit(True)))
     reason = (F.when(F.col("head_reason").isNotNull(), F.col("head_reason"))

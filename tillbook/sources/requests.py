@@ -45,11 +45,22 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+# A complete JSON text literal: no control characters, and backslashes only before another character.
+_LITERAL = r'"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"'
+
+
 def readable(payload) -> "F.Column":
-    """True when the payload is one complete, well-formed JSON object and nothing else."""
-    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(payload).isNotNull() & F.try_parse_json(payload).isNotNull() & alone,
-                      F.lit(False))
+    """True when the payload is one complete, well-formed JSON object and nothing else.
+
+    A repeated key is well-formed.  Spark's JSON functions stop at the end of a
+    value and take single quotes, so the payload must also stand alone as an
+    array's only item and as a member's value, and have no quote outside its
+    text literals.
+    """
+    item = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit("}")))) == 1
+    quoted = F.regexp_replace(payload, _LITERAL, "").rlike("[\"']")
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & item & member & ~quoted, F.lit(False))
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ Money is decimal, never double; times are zone-less timestamps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.sources.files import path_exists
+
 LONG, INT, STR, BOOL = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType()
 DATE, TS = T.DateType(), T.TimestampNTZType()
 D10, D12 = T.DecimalType(10, 2), T.DecimalType(12, 2)
@@ -123,6 +126,20 @@ def create_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return df.sparkSession.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def insert_select(df: DataFrame, name: str, path: str) -> None:
-    """Append ``df``'s rows to the table at ``path`` after conforming them to ``name``'s schema."""
-    conform(df, SCHEMAS[name]).write.mode("append").parquet(path)
+def append_new(df: DataFrame, path: str, key: list[str], partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Append the rows of ``df`` whose key the table at ``path`` doesn't hold yet; returns the table.
+
+    Rows are told apart by their key, not by load, so a load that is repeated,
+    or stopped half way and started again, adds no row twice.  Only stored rows
+    within the new rows' range of the key's first column are compared.
+    """
+    spark = df.sparkSession
+    rows = df.dropDuplicates(key)
+    if path_exists(spark, path):
+        low, high = df.agg(F.min(key[0]), F.max(key[0])).first()
+        stored = spark.read.schema(df.schema).parquet(path).where(F.col(key[0]).between(low, high)).select(*key)
+        rows = rows.join(stored, key, "left_anti").select(*df.columns)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

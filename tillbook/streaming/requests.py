@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import run_dir
+from tillbook.sources.files import path_exists
 from tillbook.sources.requests import KINDS, PAYLOAD_SCHEMAS, REQUEST_SCHEMA, readable
-from tillbook.sources.snapshots import path_exists
 
 QUARANTINE = "QUARANTINE"
 
