@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import SUM_MONEY
@@ -10,17 +10,12 @@ from tillbook.operators.mutations import Stage, staged_apply, update_where
 from tillbook.session import run_dir
 from tillbook.sources.tables import Tables
 
-STATUSES = ("PENDING", "CONFIRMED", "SHIPPED", "CANCELLED")
 REPAIRED = ("order_lines", "shop_orders", "customers")
 
 
-def _breaks(rule: str, holds: Column):
-    """The changed rows for which ``holds`` isn't true."""
-    return lambda changed, _: changed.where(~F.coalesce(holds, F.lit(False))).withColumn("rule", F.lit(rule))
-
-
-def _money(column: str) -> Column:
-    return F.col(column).between(0, F.lit("9999999999.99").cast("decimal(12,2)"))
+def _breaks(rule: str, holds: str):
+    """The changed rows for which the SQL condition ``holds`` isn't true."""
+    return lambda changed, _: changed.where(f"not coalesce({holds}, false)").withColumn("rule", F.lit(rule))
 
 
 def _subtotals(tables) -> DataFrame:
@@ -44,11 +39,11 @@ def _shared_emails(changed: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 STAGES = [
-    Stage("SUBTOTALS", "order_lines", "line_id", _subtotals, _breaks("subtotal_fits", _money("subtotal"))),
-    Stage("TOTALS", "shop_orders", "order_id", _totals, _breaks("total_fits", _money("total_amount"))),
+    Stage("SUBTOTALS", "order_lines", "line_id", _subtotals, _breaks("subtotal_fits", "subtotal between 0 and 9999999999.99")),
+    Stage("TOTALS", "shop_orders", "order_id", _totals, _breaks("total_fits", "total_amount between 0 and 9999999999.99")),
     Stage("STATUSES", "shop_orders", "order_id",
           lambda tables: update_where(tables["shop_orders"], F.lit(True), {"status": F.upper(F.trim("status"))}),
-          _breaks("status_valid", F.col("status").isin(*STATUSES))),
+          _breaks("status_valid", "status in ('PENDING', 'CONFIRMED', 'SHIPPED', 'CANCELLED')")),
     Stage("EMAILS", "customers", "customer_id",
           lambda tables: update_where(tables["customers"], F.lit(True), {"email": F.lower(F.trim("email"))}), _shared_emails),
 ]

@@ -142,4 +142,4 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: tuple[str
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
