@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
-    exact_dedup, fingerprints, language, mixing, near_dedup, ngram_model, packing, quality, range_coder, text,
+    exact_dedup, fingerprints, language, located, mixing, near_dedup, ngram_model, packing, quality, range_coder, text,
     token_files, tokens, url_trust,
 )
 
@@ -141,6 +141,21 @@ def test_stages_keep_the_columns(docs, empty, rows):
         assert stage(empty).count() == 0
 
 
+def test_repeated_rows_and_clashing_names(spark):
+    """Thirty made-up texts, each doubled by a list, with columns named like those the stages add."""
+    texts = spark.createDataFrame([(i, prose(i, 60)) for i in range(30)], "doc_id long, text string")
+    stored = located.materialize(texts.withColumns({
+        "source": F.lit("a"), "_locator": F.lit(1), "docs": F.lit(2), "_copies": F.lit(3), "copies": F.lit(4), "size": F.lit(5),
+        "target": F.lit(6), "key": F.lit(7), "locator": F.lit(8), "n": F.lit(9)}))
+    doubled = stored.withColumn("twice", F.explode(F.array(F.lit(1), F.lit(2))))
+    for stage in (exact_dedup.drop_copies, near_dedup.drop_near_copies):
+        got = stage(doubled)
+        assert got.columns == doubled.columns
+        assert sorted(r.doc_id for r in got.select("doc_id").collect()) == list(range(30))
+    mixed = mixing.mix_documents(doubled)
+    assert mixed.columns == doubled.columns and mixed.count() == 60
+
+
 def test_near_copies_share_a_class(docs, rows):
     got = near_dedup.near_classes(docs).collect()
     classes = {r.doc_id: r.class_id for r in got}
@@ -214,6 +229,15 @@ def test_languages_and_mixed_text(spark, docs, rows, empty):
     assert language.identify(docs, language.learn(empty)).where("lang_pred = 'und'").count() == len(rows)
 
 
+@pytest.mark.parametrize("doc_id", [1, 2, 3])
+def test_language_sample_counts_repeated_rows_once(spark, doc_id):
+    rows = [(doc_id, "the and of", "en")] * 5000 + [(100 + i, "der und nicht", "de") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(docs, 10)
+    once = language.learn(docs.distinct(), 10)
+    assert model.languages == ["de", "en"] and (model.scores == once.scores).all()
+
+
 def test_quality_learns_from_labels(spark, docs, rows, empty):
     texts = [(i, prose(i, 50) if i % 2 else " ".join(w + "%%%" for w in prose(i, 50).split()), i % 2) for i in range(200)]
     known = spark.createDataFrame(texts, "doc_id long, text string, quality int")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.located import LOCATOR, TYPE, stored, with_locator, without_locator
+from tillbook.llm.located import LOCATOR, TYPE, stored, with_locator, without_rows
 from tillbook.operators.ranking import materialize
 from tillbook.session import scratch_path
 
@@ -65,7 +65,7 @@ def group_copies(docs: DataFrame, key_digits: int = 64) -> DataFrame:
     texts must be told apart.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    located = with_locator(stored(docs))
+    located = with_locator(stored(docs).select("doc_id", "text"))
     text = normalized(F.col("text"))
     keyed = located.select(F.sha2(text, 256).alias("text_sha256"), F.col("doc_id").cast("long").alias("doc_id"),
                            F.col(LOCATOR).alias("locator"))
@@ -105,8 +105,7 @@ def group_copies(docs: DataFrame, key_digits: int = 64) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that :func:`group_copies` doesn't keep, with the same columns."""
     docs = stored(docs)
-    dropped = group_copies(docs).where("not kept").select(F.col("locator").alias(LOCATOR))
-    return without_locator(with_locator(docs).join(dropped, LOCATOR, "left_anti"), docs)
+    return without_rows(docs, group_copies(docs).where("not kept"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,17 +77,18 @@ def learn(docs: DataFrame, most_docs: int = TRAINING_DOCS) -> Model:
     """Learn from ``docs`` (doc_id, text, lang); rows without text or lang are ignored.
 
     Per language at most ``most_docs`` documents, the first by a hash of their
-    doc_id, are used, which bounds training at any size of the table.
+    doc_id, are used, which bounds training at any size of the table.  Of rows
+    that share a doc_id and language one is used.
     """
     usable = docs.where("text is not null and lang is not null and doc_id is not null")
     # only rows whose hash is low enough for their language can be among the first, so a common language isn't
     # sorted whole; twice as many rows as wanted are let through.  The sizes are one row per language of the model.
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n"))
     place = (F.xxhash64("doc_id") / float(1 << 64) + 0.5) * F.col("n")
     usable = usable.join(F.broadcast(sizes), "lang").where(place <= 2 * most_docs + 1000).drop("n")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= most_docs)
-    sample = usable.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
+    chosen = usable.select("doc_id", "lang").distinct().withColumn("turn", turn).where(F.col("turn") <= most_docs).drop("turn")
+    sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
     rows = sample.select("text", "lang").repartition(1).mapInArrow(
         _count, "lang string, grams binary, scripts binary").orderBy("lang").collect()
     if not rows:

@@ -15,25 +15,40 @@ from tillbook.operators.ranking import materialize
 
 LOCATOR = "_locator"
 TYPE = "struct<file: string, row: long>"
+_ROW_BY_ROW = {"Relation", "LogicalRelation", "Project", "Filter", "SubqueryAlias"}
 
 
 def stored(docs: DataFrame) -> DataFrame:
-    """``docs`` if files hold its rows, else a copy of it written to the shared folder."""
-    try:
-        docs.select("_metadata.row_index")
-        return docs
-    except AnalysisException:
-        return materialize(docs)
-
-
-def with_locator(docs: DataFrame) -> DataFrame:
-    """The rows of a :func:`stored` table with their locator in the column ``_locator``."""
-    if LOCATOR in docs.columns:
-        raise ValueError(f"documents may not have a column named {LOCATOR}")
+    """``docs`` if it holds each row of some files at most once, else a copy of it written to the shared folder.
+
+    Rows that a plan repeats, for example by exploding a list, would share a locator.
+    """
+    plan = docs._jdf.queryExecution().analyzed().toString()
+    if {line.lstrip(" :+-").split(" ")[0] for line in plan.splitlines()} <= _ROW_BY_ROW and "explode" not in plan:
+        try:
+            docs.select("_metadata.row_index")
+            return docs
+        except AnalysisException:
+            pass
+    return materialize(docs)
+
+
+def with_locator(docs: DataFrame, name: str = LOCATOR) -> DataFrame:
+    """The rows of a :func:`stored` table with their locator in the column ``name``."""
     return docs.select("*", F.struct(F.col("_metadata.file_path").alias("file"),
-                                     F.col("_metadata.row_index").alias("row")).alias(LOCATOR))
+                                     F.col("_metadata.row_index").alias("row")).alias(name))
 
 
-def without_locator(located: DataFrame, docs: DataFrame) -> DataFrame:
-    """Only the columns of ``docs``, in their order."""
-    return located.select(*[f"`{c}`" for c in docs.columns])
+def unused_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` begins with."""
+    name = LOCATOR
+    while any(c.lower().startswith(name) for c in docs.columns):
+        name = f"_{name}"
+    return name
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of a :func:`stored` table whose locator isn't in the column ``locator`` of ``dropped``."""
+    name = unused_name(docs)
+    gone = dropped.select(F.col("locator").alias(name))
+    return with_locator(docs, name).join(gone, name, "left_anti").select(*[f"`{c}`" for c in docs.columns])

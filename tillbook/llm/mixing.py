@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.located import LOCATOR, stored, with_locator, without_locator
+from tillbook.llm.located import LOCATOR, stored, unused_name, with_locator
 from tillbook.operators.ranking import dense_sequence, materialize
 
 WEIGHTS = (5, 2, 1)
@@ -113,15 +113,15 @@ def _pass(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source", "block").applyInPandas(pass_block, rows.schema)
 
 
-def plan_mixture(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """How often the mix takes each document: the columns of ``docs`` but text, and size, source_size, target, copies, taken.
+def plan_mixture(docs: DataFrame, block_rows: int = BLOCK_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """How often the mix takes each document: doc_id, source, size, source_size, target, copies, taken.
 
-    ``docs`` needs doc_id, text and source; size counts the text's words
+    ``docs`` needs doc_id, text and source; of its other columns only those named in ``keep`` are returned.  size counts the text's words
     between ASCII white space (null: 0).  No document is taken more than three
     times.  Reruns on the same rows agree; an empty table gives no rows.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sized = materialize(docs.withColumn("size", size).drop("text"))
+    sized = materialize(docs.select("doc_id", "source", *keep, size.alias("size")))
     targets = source_targets(sized)
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
@@ -153,13 +153,14 @@ def plan_mixture(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`plan_mixture` takes it, with the same columns."""
     docs = stored(docs)
-    located = with_locator(docs)
-    plan = plan_mixture(located.select("doc_id", "text", "source", LOCATOR)).where("copies > 0")
-    taken = located.join(plan.select(LOCATOR, F.col("copies").alias("_copies")), LOCATOR)
-    return without_locator(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))), docs)
+    name = unused_name(docs)
+    located = with_locator(docs, name)
+    plan = plan_mixture(located.select("doc_id", "text", "source", F.col(name).alias(LOCATOR)), keep=(LOCATOR,))
+    copies = plan.where("copies > 0").select(F.col(LOCATOR).alias(name), F.sequence(F.lit(1), "copies").alias(f"{name}_copies"))
+    taken = located.join(copies, name).withColumn(f"{name}_copy", F.explode(f"{name}_copies"))
+    return taken.select(*[f"`{c}`" for c in docs.columns])
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all stored documents: doc_id, size, source_size, target and the words taken of each."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
-    return plan_mixture(docs).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    return plan_mixture(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")

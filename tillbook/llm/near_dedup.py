@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
-from tillbook.llm.located import LOCATOR, TYPE, stored, with_locator, without_locator
+from tillbook.llm.located import LOCATOR, TYPE, stored, with_locator, without_rows
 from tillbook.llm.text import hash_words, mix, shingles, slices, text_column
 from tillbook.operators.ranking import materialize
 
@@ -201,8 +201,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     null text counts as empty, and all texts without words form one class.
     Repeated rows are copies of each other; a null doc_id is never preferred.
     """
-    docs = stored(docs)
-    source = with_locator(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+    source = with_locator(stored(docs).select("doc_id", "text")).select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                                        F.col(LOCATOR).alias("locator"))
     signed = source.mapInArrow(_sign, f"doc_id long, locator {TYPE}, size long, bands array<long>")
     signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
@@ -240,8 +239,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate class of ``docs``, with the same columns."""
     docs = stored(docs)
-    dropped = near_classes(docs).where("not kept").select(F.col("locator").alias(LOCATOR))
-    return without_locator(with_locator(docs).join(dropped, LOCATOR, "left_anti"), docs)
+    return without_rows(docs, near_classes(docs).where("not kept"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

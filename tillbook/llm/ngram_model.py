@@ -79,7 +79,7 @@ def read_unit(texts: pa.Array, training: np.ndarray) -> Unit:
     previous[offsets[:-1]] = -1
     triples, triple_at = np.unique((previous + 1) * len(pairs) + at, return_inverse=True)
     known = np.repeat(training, sizes)
-    counts, times = (np.bincount(a, weights=known, minlength=len(d)).astype(np.int32)
+    counts, times = (np.bincount(a, weights=known, minlength=len(d)).astype(np.int64)
                      for a, d in ((at, pairs), (triple_at, triples)))
     return Unit(words, pairs // len(words), pairs % len(words), counts, triples // len(pairs) - 1,
                 triples % len(pairs), times, at, triple_at, offsets)
@@ -139,13 +139,13 @@ _ZSTD = pa.Codec("zstd", compression_level=1)
 
 
 def small(counts: np.ndarray) -> bytes:
-    """Counts, most of them small, as compressed 32-bit integers."""
-    return len(counts).to_bytes(4, "little") + _ZSTD.compress(counts.astype("<i4").tobytes(), asbytes=True)
+    """Counts, most of them small, as compressed 64-bit integers."""
+    return len(counts).to_bytes(4, "little") + _ZSTD.compress(counts.astype("<i8").tobytes(), asbytes=True)
 
 
 def large(data: bytes) -> np.ndarray:
     data = memoryview(data)
-    return np.frombuffer(_ZSTD.decompress(data[4:], 4 * int.from_bytes(data[:4], "little")), "<i4")
+    return np.frombuffer(_ZSTD.decompress(data[4:], 8 * int.from_bytes(data[:4], "little")), "<i8")
 
 
 def _ask(shards: int, common: np.ndarray):
@@ -203,8 +203,8 @@ def _answer(common: np.ndarray):
             pair_counts = np.where(x[first] == FIRST, pair_counts, np.bincount(owner[once], minlength=len(pairs)))
         words, owner = np.unique(x[first], return_inverse=True)
         sums = np.stack([np.bincount(owner, weights=w, minlength=len(words)) for w in (
-            pair_counts, pair_counts == 1, pair_counts == 2, pair_counts > 2)], axis=1).astype(np.int32)
-        told_pairs = np.split(pair_counts[at].astype(np.int32), np.cumsum([len(c) for c in counts])[:-1])
+            pair_counts, pair_counts == 1, pair_counts == 2, pair_counts > 2)], axis=1).astype(np.int64)
+        told_pairs = np.split(pair_counts[at].astype(np.int64), np.cumsum([len(c) for c in counts])[:-1])
         apart = np.isin(words, common)
         kinds = sums[:, 1:].sum(axis=1)[~apart]  # distinct neighbours of each word that no other shard has
         sizes = np.bincount(np.minimum(pair_counts, 5), minlength=6)[1:5] if role != PRECEDING else np.array(
@@ -249,11 +249,11 @@ def _corpus(told: DataFrame, common: np.ndarray) -> Corpus:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for role, data in zip(batch.column("role").to_pylist(), batch.column("common").to_pylist()):
-                count = len(data) // 24
-                sums = np.frombuffer(data, np.int32, offset=8 * count).reshape(-1, 4)
+                count = len(data) // 40
+                sums = np.frombuffer(data, np.int64, offset=8 * count).reshape(-1, 4)
                 place = np.searchsorted(common, np.frombuffer(data, np.uint64, count))
                 yield pa.record_batch({"role": pa.array([role] * count, pa.int32()), "word": place, **{
-                    f"s{i}": sums[:, i].astype(np.int64) for i in range(4)}})
+                    f"s{i}": sums[:, i] for i in range(4)}})
 
     partial = told.where("common is not null").select("role", "common").mapInArrow(
         add, "role int, word long, s0 long, s1 long, s2 long, s3 long")
