@@ -11,11 +11,10 @@ given type; resources are compared null-safely.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.ranking import materialize
-
 RESOURCE_KEYS = ["locktype", "database", "relation", "page", "tuple", "virtualxid", "transactionid", "classid",
                  "objid", "objsubid"]
 EXPORTER = "activity_export"
@@ -60,33 +59,43 @@ def blocking_pairs_of(locks: DataFrame, sessions: DataFrame) -> DataFrame:
         F.col("w.us").alias("blocked_us"))
 
 
+def _chains(waits: pd.DataFrame) -> pd.DataFrame:
+    """The sessions of one snapshot's waits, with the sets of those behind them as bits of whole numbers."""
+    pids = sorted({*waits["waiter"], *waits["blocker"]})
+    number = {pid: i for i, pid in enumerate(pids)}
+    edges = [(number[w], number[b]) for w, b in zip(waits["waiter"], waits["blocker"])]
+    ahead, direct = [0] * len(pids), [0] * len(pids)
+    for waiter, blocker in edges:
+        ahead[waiter] |= 1 << blocker
+        direct[blocker] |= 1 << waiter
+    behind, grows = list(direct), True
+    while grows:
+        grows = False
+        for waiter, blocker in edges:
+            more = behind[blocker] | behind[waiter]
+            grows |= more != behind[blocker]
+            behind[blocker] = more
+    return pd.DataFrame({
+        "snapshot_id": waits["snapshot_id"].iloc[0], "pid": pids, "waits_for": [a.bit_count() for a in ahead],
+        "blocks": [d.bit_count() for d in direct], "blocks_in_all": [(b & ~(1 << i)).bit_count() for i, b in enumerate(behind)],
+        "deadlocked": [bool(b >> i & 1) for i, b in enumerate(behind)]})
+
+
 def blocking_chains_of(locks: DataFrame) -> DataFrame:
     """Per snapshot and session in a wait: whom it waits for, whom it blocks directly or through others, and deadlocks.
 
     A session waits for every other one with a granted lock on a resource that
-    it has asked for.  Waits are followed by joining paths with themselves, so
-    each round doubles the length that is covered.
+    it has asked for.  The chains of a snapshot are followed in one task, which
+    the server's greatest number of sessions bounds.
     """
     keys = ["snapshot_id", *RESOURCE_KEYS]
     locks = locks.where("pid is not null").select(*keys, "pid", "granted").distinct()
     asked, held = locks.where("not granted").alias("a"), locks.where("granted").alias("h")
     same = [F.col(f"a.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys]
-    waits = materialize(asked.join(held, [*same, F.col("a.pid") != F.col("h.pid")]).select(
-        "a.snapshot_id", F.col("a.pid").alias("waiter"), F.col("h.pid").alias("blocker")).distinct())
-    paths, known, before = waits, waits.count(), 0
-    while known > before:
-        on = paths.select("snapshot_id", F.col("waiter").alias("blocker"), F.col("blocker").alias("next"))
-        longer = paths.join(on, ["snapshot_id", "blocker"]).select("snapshot_id", "waiter", F.col("next").alias("blocker"))
-        paths = materialize(paths.unionByName(longer).distinct())
-        known, before = paths.count(), known
-    ends = (waits.select("snapshot_id", F.col("waiter").alias("pid"), F.lit("waits").alias("end"))
-            .unionByName(waits.select("snapshot_id", F.col("blocker").alias("pid"), F.lit("blocks").alias("end")))
-            .unionByName(paths.select("snapshot_id", F.col("blocker").alias("pid"),
-                                      F.when(F.col("waiter") == F.col("blocker"), "ring").otherwise("all").alias("end"))))
-    count = lambda end: F.count_if(F.col("end") == end)
-    return ends.groupBy("snapshot_id", "pid").agg(
-        count("waits").alias("waits_for"), count("blocks").alias("blocks"), count("all").alias("blocks_in_all"),
-        (count("ring") > 0).alias("deadlocked"))
+    waits = asked.join(held, [*same, F.col("a.pid") != F.col("h.pid")]).select(
+        "a.snapshot_id", F.col("a.pid").cast("long").alias("waiter"), F.col("h.pid").cast("long").alias("blocker")).distinct()
+    return waits.groupBy("snapshot_id").applyInPandas(
+        _chains, "snapshot_id long, pid long, waits_for long, blocks long, blocks_in_all long, deadlocked boolean")
 
 
 def _export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
