@@ -42,6 +42,12 @@ def test_percentages_round_half_up_once(spark):
     assert got == [Decimal("0.00"), Decimal("12.50"), Decimal("66.67"), None]
 
 
+def test_ages_are_truncated_toward_zero(spark):
+    births = ["2000-07-01", "2000-07-02", "2004-02-29", "2025-12-31", "2026-07-01", "2027-08-01"]
+    ages = _values(spark, births, lambda birth: ex.completed_years(birth.cast("date"), F.lit("2025-07-01").cast("date")))
+    assert ages == [25, 24, 21, 0, -1, -2]  # a birth less than a year ahead gives 0
+
+
 def test_every_staff_criterion_alone(spark):
     staff = spark.createDataFrame([(1, "A", "IT", 10), (2, "B", "SALES", 20), (3, "C", "ADMIN", None)],
                                   "staff_id long, full_name string, department string, salary int")

@@ -43,6 +43,14 @@ def test_large_confirmed_orders(tables):
     assert [tuple(r) for r in shop.large_confirmed_orders_of(tables).collect()] == [(10, "Ana", 3, D(305))]  # 100 isn't above 100
 
 
+def test_products_by_name(spark):
+    named = [{"product_id": i, "product_code": str(i), "name": n, "unit_price": D(200), "stock": i, "status": "ACTIVE"}
+             for i, n in enumerate(["desk lamp", "lamp", "lamb", "DESK"], 1)]
+    products = {"products": table(spark, "products", *named)}
+    found = lambda pattern: [r.name for r in shop.product_search_of(products, name=pattern).collect()]
+    assert found("%lamp") == ["desk lamp", "lamp"] and found("lam_") == ["lamp", "lamb"] and len(found("%")) == 4
+
+
 def test_latest_orders_for_product(tables):
     got = shop.latest_orders_for_product_of(tables, "P1", 2).collect()
     assert [(r.line_id, r.order_id, r.full_name, r.quantity, r.status) for r in got] == [

@@ -34,8 +34,8 @@ def half_up_percent(part: str | Column, whole: str | Column) -> Column:
 def completed_years(birth: str | Column, as_of: str | Column) -> Column:
     """Whole years from ``birth`` to ``as_of``, truncated toward zero.
 
-    A 29 February birthday is reached on 1 March in common years; a birth
-    after ``as_of`` gives a negative age.
+    A 29 February birthday is reached on 1 March in common years; a birth a
+    year or more after ``as_of`` gives a negative age, a nearer one 0.
     """
     return F.timestamp_diff("YEAR", col(birth).cast("timestamp_ntz"),
                             col(as_of).cast("timestamp_ntz")).cast("int")

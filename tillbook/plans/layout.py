@@ -226,16 +226,15 @@ def load_month_partition_of(sales: DataFrame, table_dir: str, year: int, month:
     stopped half way can be repeated and adds what is missing.
     """
     spark = sales.sparkSession
-    name = f"store_sales_{year:04d}_{month:02d}"
     lower = dt.date(year, month, 1)
     upper = dt.date(year + (month == 12), month % 12 + 1, 1)
     part = f"{table_dir}/sale_month={year:04d}-{month:02d}"
     if written(spark, part):
-        raise FileExistsError(f"partition {name} is already loaded at {part}")
+        raise FileExistsError(f"the month is already loaded at {part}")
     month_rows = sales.where((F.col("sale_date") >= F.lit(lower)) & (F.col("sale_date") < F.lit(upper)))
     n = append_new(month_rows, part, ["sale_id"]).count()
-    return spark.createDataFrame([(name, lower, upper, n)],
-                                 "partition_name string, lower date, upper date, row_count bigint")
+    return spark.createDataFrame([(lower, upper, n)], "lower date, upper date, row_count bigint").select(
+        F.format_string("store_sales_%04d_%02d", F.year("lower"), F.month("lower")).alias("partition_name"), "*")
 
 
 def load_month_partition(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12,

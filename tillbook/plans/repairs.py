@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import SUM_MONEY
 from tillbook.operators.mutations import Stage, staged_apply, update_where
 from tillbook.session import run_dir
-from tillbook.sources.tables import Tables
+from tillbook.sources.tables import Tables, create_table
 
 REPAIRED = ("order_lines", "shop_orders", "customers")
 
@@ -60,7 +60,7 @@ def staged_repairs_of(tables, out_dir: str) -> DataFrame:
     spark = tables["customers"].sparkSession
     repaired, results = staged_apply({name: tables[name] for name in REPAIRED}, STAGES)
     for name, rows in repaired.items():
-        rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        create_table(rows, name, f"{out_dir}/{name}")
     for result in results:
         if result.breaking_rows:
             result.breaking.write.mode("errorifexists").parquet(f"{out_dir}/undone_{result.name.lower()}")

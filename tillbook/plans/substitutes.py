@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.mutations import replace_rows
 from tillbook.operators.ranking import materialize
 from tillbook.session import run_dir
-from tillbook.sources.tables import Tables
+from tillbook.sources.tables import Tables, create_table
 
 HELD = ("SCHEDULED", "CONFIRMED")
 
@@ -48,7 +48,7 @@ def reassign_appointments_of(tables, out_dir: str) -> DataFrame:
     appointments = tables["appointments"]
     moved = found.where("new_doctor_id is not null")
     changed = appointments.join(moved, "appointment_id").withColumn("doctor_id", F.col("new_doctor_id")).select(*appointments.columns)
-    replace_rows(appointments, changed, "appointment_id").write.mode("errorifexists").parquet(f"{out_dir}/appointments")
+    create_table(replace_rows(appointments, changed, "appointment_id"), "appointments", f"{out_dir}/appointments")
     moved.withColumn("action", F.lit("REASSIGNED")).write.mode("errorifexists").parquet(f"{out_dir}/audit")
     return found
 
