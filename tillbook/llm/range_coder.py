@@ -19,7 +19,7 @@ import numpy as np
 TOTAL_BITS = 24
 TOTAL = 1 << TOTAL_BITS
 FLOOR_BITS = 6  # the least order-0 range of an id that occurs
-_SLOTS1, _SLOTS2 = 1 << 10, 1 << 12
+_SLOTS1, _SLOTS2 = 1 << 9, 1 << 11
 _LEAST, _MOST = 256, 56_000  # of 65,536: an offer's range when it never or always comes true
 _DIGITS = (1 << 32) - 1
 
@@ -133,15 +133,16 @@ def decode_blocks(blocks: list[bytes], length: int, start: np.ndarray) -> np.nda
     for t in range(length):
         two, one, end2, end1 = mixer.offer()
         unit = span >> TOTAL_BITS
-        aim = np.minimum(code // unit, TOTAL - 1)
-        hit2 = aim < end2
-        hit1 = ~hit2 & (aim < end1)
+        hit2 = code < end2 * unit
+        hit1 = ~hit2 & (code < end1 * unit)
         symbol = np.where(hit2, two, one).astype(np.int64)
         first, last = np.where(hit2, 0, end2), np.where(hit2, end2, end1)
-        other = np.flatnonzero(aim >= end1)
+        other = np.flatnonzero(~(hit2 | hit1))
         end = end1[other]
         rest = TOTAL - end
-        wanted = ((aim[other] - end + 1 << TOTAL_BITS) - 1) // rest
+        aim = np.minimum(code[other] // unit[other], TOTAL - 1)
+        # Both sides are exact as doubles and far enough from the next whole number, so this is a whole division.
+        wanted = (((aim - end + 1 << TOTAL_BITS) - 1) / rest).astype(np.int64)
         found = symbols_at.take(wanted >> FLOOR_BITS)
         found += nexts.take(found) <= wanted  # a step holds at most one boundary
         symbol[other] = found

@@ -22,8 +22,10 @@ from tillbook.llm.range_coder import decode_blocks, encode_blocks, starting_coun
 from tillbook.llm.tokens import encoder, tokenizer_path, with_end
 from tillbook.session import run_dir
 
-BLOCK_IDS = 8192
+BLOCK_IDS = 2048
 SEGMENT_IDS = 1 << 23
+#: Words that a worker remembers: about 200 MB, which spares most of the work on new tasks.
+KNOWN_WORDS = 1_000_000
 _SEGMENTS = pa.schema([
     ("part", pa.int32()), ("number", pa.int32()), ("start", pa.int64()), ("ids", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("alphabet", pa.binary()),
@@ -80,7 +82,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
             return pa.RecordBatch.from_pylist([row], schema=_SEGMENTS)
 
         for batch in batches:
-            own, counts = with_end(*encoder(file).encode(batch.column("text")), end_id)
+            own, counts = with_end(*encoder(file, KNOWN_WORDS).encode(batch.column("text")), end_id)
             doc_ids.append(batch.column("doc_id").to_pylist())
             sizes.append(counts)
             ids.append(own)

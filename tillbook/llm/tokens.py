@@ -13,7 +13,6 @@ from __future__ import annotations
 import functools
 import os
 import re
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +45,8 @@ def tokenizer_path(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes text columns; one instance serves a task."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_words: int = KNOWN_WORDS):
+        self.most_words = most_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
@@ -55,18 +55,21 @@ class WordEncoder:
         spelled |= {c.upper(): s for c, s in spelled.items() if not c.isascii() and c not in "ßÿ"}
         self.spelling = str.maketrans({c: s for c, s in spelled.items() if c != s})
         self.known: dict[str, bytes] = {}
+        self.coded = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.plain = re.compile(f"[{''.join(spelled)}]+").fullmatch
 
     def _ids(self, word: str) -> bytes:
         """The word's ids as little-endian 32-bit integers."""
-        if self.plain(word):
+        if word.isascii() and word.isalpha():
+            ids = [t.id for t in self.model.tokenize(word)]
+        elif self.plain(word):
             ids = [t.id for t in self.model.tokenize(word.translate(self.spelling))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+        return self.coded[ids[0]] if len(ids) == 1 else b"".join([self.coded[i] for i in ids])
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.most_words:
             self.known.clear()
         known, out = self.known, []
         for word in words:
@@ -114,9 +117,9 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """The task's encoder for the tokenizer file ``path``, loaded once per worker."""
-    return WordEncoder(path)
+def encoder(path: str, most_words: int = KNOWN_WORDS) -> WordEncoder:
+    """The task's encoder for the tokenizer file ``path``, loaded once per worker; it remembers ``most_words`` words."""
+    return WordEncoder(path, most_words)
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
