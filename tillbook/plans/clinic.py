@@ -169,21 +169,33 @@ def patient_followups_of(tables, since: str = "2025-06-01", until: str = "2025-0
     """Visits in [since, until] not followed by an appointment with the same doctor within ``days``.
 
     A follow-up is a non-cancelled appointment of the same patient with the
-    same doctor on a day after the visit and at most ``days`` later.  The
-    range condition becomes an equi-join: each appointment is expanded to
-    the ``days`` visit dates it would follow up, and visits are anti-joined
-    on (patient, doctor, date).  A patient and doctor with many visits and
-    appointments therefore never form visit-by-appointment pairs.
+    same doctor on a day after the visit and at most ``days`` later.  Time is
+    cut into periods of ``days`` days, so a follow-up lies in the visit's
+    period, after the visit, or in the next one.  The last appointment of the
+    one and the first of the other therefore decide, and each patient, doctor
+    and period needs a single row, however many appointments they hold.  Both
+    sides are shuffled: compressed files say too little about the size of
+    these rows to copy them to every executor.
     """
-    v = (tables["visits"].where(F.col("visit_date").between(F.lit(since).cast("date"), F.lit(until).cast("date")))
-         .select("visit_id", "patient_id", "doctor_id", "visit_date", "diagnosis"))
-    day = F.to_date("starts_at")
-    covered = (tables["appointments"].where(F.coalesce(F.col("status") != "CANCELLED", F.lit(True)))
-               .select("patient_id", "doctor_id",
-                       F.explode(F.sequence(F.date_sub(day, days), F.date_sub(day, 1))).alias("visit_date"))
-               .distinct())
-    return v.join(covered, ["patient_id", "doctor_id", "visit_date"], "left_anti") \
-        .select("visit_id", "patient_id", "doctor_id", "visit_date", "diagnosis")
+    first, last = F.lit(since).cast("date"), F.lit(until).cast("date")
+    period = lambda day: F.floor(F.unix_date(day) / days)
+    v = (tables["visits"].where(F.col("visit_date").between(first, last))
+         .select("visit_id", "patient_id", "doctor_id", "visit_date", "diagnosis", period(F.col("visit_date")).alias("period")))
+    booked = (tables["appointments"].where(F.coalesce(F.col("status") != "CANCELLED", F.lit(True)))
+              .select("patient_id", "doctor_id", F.to_date("starts_at").alias("day"))
+              .where(F.col("day").between(F.date_add(first, 1), F.date_add(last, days)))
+              .groupBy("patient_id", "doctor_id", period(F.col("day")).alias("period"))
+              .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+    near = (booked.select("patient_id", "doctor_id", F.explode(F.array(
+                F.struct("period", "last_day", F.lit(None).cast("date").alias("next_day")),
+                F.struct((F.col("period") - 1).alias("period"), F.lit(None).cast("date").alias("last_day"),
+                         F.col("first_day").alias("next_day")))).alias("near"))
+            .select("patient_id", "doctor_id", "near.*"))
+    followed = ((F.col("v.patient_id") == F.col("a.patient_id")) & (F.col("v.doctor_id") == F.col("a.doctor_id"))
+                & (F.col("v.period") == F.col("a.period"))
+                & ((F.col("last_day") > F.col("visit_date")) | (F.col("next_day") <= F.date_add("visit_date", days))))
+    return (v.alias("v").join(near.hint("merge").alias("a"), followed, "left_anti")
+            .select("visit_id", "patient_id", "doctor_id", "visit_date", "diagnosis"))
 
 
 def patient_followups(spark: SparkSession, data_dir: str, **params) -> DataFrame:
