@@ -117,6 +117,16 @@ def test_strassen_is_exact(shape, top):
     assert (hard_negatives.strassen(a, b, leaf=8) == a @ b).all()
 
 
+@pytest.mark.parametrize("top", [9, 2.0 ** 31, 2.0 ** 40, 2.0 ** 70, 2.0 ** 136])
+def test_inner_products_of_any_size(top):
+    rng = np.random.default_rng(3)
+    a, b = (np.floor(rng.integers(-9, 10, shape) * rng.choice([1, top / 9], shape)) for shape in ((300, 6), (6, 40)))
+    a[7], b[:, 3] = [top, 5, top, 1, 0, 2], [top, 2, -top, 3, top, 1]  # the large products cancel out
+    limit = 2 ** 63 - 1
+    want = [[max(-limit, min(limit, sum(int(x) * int(y) for x, y in zip(row, column)))) for column in b.T] for row in a]
+    assert want[7][3] == 15 and hard_negatives.inner_products(a, b).tolist() == want
+
+
 def plain_negatives(rows):
     vectors = {i: (label, np.floor(256 * np.array(v, float)).astype(int)) for i, v, label in rows
                if None not in (i, v, label) and all(x is not None and np.isfinite(x) for x in v)}
@@ -145,3 +155,11 @@ def test_hard_negatives(spark, monkeypatch):
         monkeypatch.setattr(hard_negatives, "ANCHOR_BLOCK", size // 3)
         assert sorted(map(tuple, hard_negatives.mine(made, F.col("vec_id") % 5 == 0).collect())) == want
     assert hard_negatives.mine(made.limit(0), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_vectors_with_large_components_take_part(spark):
+    rows = [(0, [1.0, 0.0, 0.0], 1), (1, [4.0, 1e30, 0.0], 1), (2, [3.0, 0.0, -3e38], 2), (3, [2.0, 0.0, 0.0], 2), (4, [9.0, 0.0, 0.0], 2),
+            (5, [1e30, 0.0, 0.0], 1)]
+    made = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = hard_negatives.mine(made, F.col("vec_id") == 0).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 2, 4 * 65536, 3 * 65536), (0, 1, 2, 3, 4 * 65536, 2 * 65536)]
