@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
+import re
 import struct
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -300,6 +304,40 @@ def test_scores_use_two_words_of_context(spark, monkeypatch, share):
     assert got[len(known)] > got[len(known) + 1]
 
 
+SCORE_MADE_UP_TEXTS = """
+import sys
+from pyspark.sql import functions as F
+from tillbook.llm import ngram_model
+from tillbook.session import local_session
+
+spark = local_session(cores=4, shuffle_partitions=4, app="shuffled", extra={
+    "spark.eventLog.enabled": "true", "spark.eventLog.dir": "file://" + sys.argv[1], "spark.eventLog.compress": "false",
+    "spark.checkpoint.dir": sys.argv[2], "spark.sql.warehouse.dir": sys.argv[2]})
+word = "concat('w', cast(pow(30000, pmod(xxhash64(id, i), 100000) / 100000) AS int))"
+docs = spark.range(4000).selectExpr("id AS doc_id", f"array_join(transform(sequence(1, 99), i -> {word}), ' ') AS text")
+assert ngram_model.score_documents(docs, F.lit(True)).agg(F.sum("n_tokens")).first()[0] == 400_000
+spark.stop()
+"""
+
+
+def test_scoring_shuffles_few_bytes_a_token(tmp_path):
+    log, scratch = tmp_path / "log", tmp_path / "scratch"
+    log.mkdir()
+    subprocess.run([sys.executable, "-c", SCORE_MADE_UP_TEXTS, log, scratch], check=True,
+                   env=os.environ | {"PYTHONPATH": os.pathsep.join(filter(None, sys.path))})
+    written = re.findall(r'"Shuffle Bytes Written":(\d+)', "".join(f.read_text() for f in log.rglob("*") if f.is_file()))
+    assert 0 < sum(map(int, written)) < 15 * 400_000
+
+
+def test_scoring_no_texts(empty):
+    assert ngram_model.score_documents(empty, F.lit(True)).count() == 0
+
+
+def test_distinct_hashes_with_equal_upper_bits():
+    one, number = ngram_model.distinct(np.array([7, 2, 7, 3, 2], np.uint64))
+    assert one.tolist() == [1, 3, 0] and number.tolist() == [2, 0, 2, 1, 0]
+
+
 def test_url_rules_and_trust(spark):
     pages = spark.createDataFrame([
         (1, "https://A.Example.org/es/x?q=/", None), (2, "http://b.org/", None), (3, "http://b.org", None),

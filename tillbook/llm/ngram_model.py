@@ -1,88 +1,49 @@
 """An interpolated modified Kneser-Ney trigram model of the whole corpus.
 
-Neither the counts nor the texts ever meet in one place.  Documents are read
-in units of consecutive stored rows.  A unit asks for the counts of its
-distinct word pairs and triples: it sends their hashes, with its own counts,
-to the shards that own them.  A shard adds up the counts of the corpus and
-answers every unit in the order in which it asked.  There are three roles:
-pairs by their first word with the words before them, for how many different
-words precede a pair; pairs by their second word, for what precedes it; and
-triples by their first two words, for what follows those.  The answers then
-meet the unit's texts, which they score.
-
-Words and word pairs that fill a large part of a text sample have what follows
-them spread over all shards, and their few totals are added up apart.  The
-sample decides only where counts go, never a count.
+Neither the counts nor the texts ever meet in one place.  Every token is sent
+once, with the two words before it, to the shard of the word before it.  That
+shard counts triples, how many different words precede each pair, and what
+follows each word.  Words and marks that would fill a good part of a shard have
+their pairs spread over all shards.
+
+What no shard can count alone is added up by key over all shards and told to
+each shard that asked: how many different words precede a word, what follows a
+spread word, and what follows a pair that ends in one.  The shards then read
+the same tokens again, score them, and send one sum per text and shard.
+
+Frequent words of a text sample travel as short numbers, other words as 48-bit
+hashes.  The sample decides how and where tokens are sent, never a count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.located import LOCATOR, stored, with_locator
+from tillbook.llm.located import stored
 from tillbook.llm.quality import held_out
 from tillbook.llm.text import hash_words, mix, slices, text_column
-from tillbook.operators.ranking import materialize
 
-UNIT_ROWS = 2048
-COMMON_SHARE = 0.001
-SAMPLE_DOCS = 2000
-FIRST, END = np.uint64(0x0123456789ABCDEF), np.uint64(0xFEDCBA9876543211)
+HASHED_BYTES = 1 << 19  # at once, so that workers stay small
+UNIT_BYTES = 4 << 20
+TASK_BYTES = 32 << 20
+SHARDS = 8  # of each task, which counts them one after the other
+SAMPLE_BYTES = 32 << 20
+COMMON_SHARE = 0.5  # of a shard
+NUMBERS = 1 << 18
 _U = np.uint64
-ROLES = FOLLOWED, PRECEDING, CONTEXT = range(3)
-_ASK = ("shard int, role int, file string, unit long, first long, x binary, runs binary, y binary, counts binary, "
-        "inner binary, z binary")
-_TOLD = ("role int, file string, unit long, first long, shard int, pairs binary, words binary, common binary, "
-         "sizes array<long>")
-
-
-class Unit(NamedTuple):
-    """The word pairs and triples of some texts, each distinct one once, and where they stand.
-
-    A triple is a pair and the pair before it; that is -1 at the start of a text.
-    """
-    words: np.ndarray
-    before: np.ndarray  # per distinct pair: number of the first word
-    after: np.ndarray
-    counts: np.ndarray  # per distinct pair: occurrences in training texts
-    context: np.ndarray  # per distinct triple: number of the pair of its first two words
-    last: np.ndarray  # per distinct triple: number of the pair of its last two words
-    times: np.ndarray  # per distinct triple: occurrences in training texts
-    at: np.ndarray  # per token: number of its pair
-    triple_at: np.ndarray  # per token: number of its triple
-    offsets: np.ndarray  # per text: first token
-
-
-def read_unit(texts: pa.Array, training: np.ndarray) -> Unit:
-    """Tokens are the lower-cased words of each text and one end; the first has FIRST before it."""
-    parts, sizes = [], []
-    for first, last in slices(texts):
-        words, offsets = hash_words(texts.slice(first, last - first), lower=True)
-        parts.append(np.insert(words, offsets[1:], END))
-        sizes.append(np.diff(offsets) + 1)
-    tokens, sizes = np.concatenate(parts), np.concatenate(sizes)
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
-    words, number = np.unique(np.append(tokens, FIRST), return_inverse=True)
-    after, start = number[:-1], number[-1]
-    before = np.empty_like(after)
-    before[1:] = after[:-1]
-    before[offsets[:-1]] = start
-    pairs, at = np.unique(before * len(words) + after, return_inverse=True)
-    previous = np.empty_like(at)
-    previous[1:] = at[:-1]
-    previous[offsets[:-1]] = -1
-    triples, triple_at = np.unique((previous + 1) * len(pairs) + at, return_inverse=True)
-    known = np.repeat(training, sizes)
-    counts, times = (np.bincount(a, weights=known, minlength=len(d)).astype(np.int64)
-                     for a, d in ((at, pairs), (triple_at, triples)))
-    return Unit(words, pairs // len(words), pairs % len(words), counts, triples // len(pairs) - 1,
-                triples % len(pairs), times, at, triple_at, offsets)
+_WORD = _U(0xFFFFFFFFFFFF0000)
+_SLOT = _U(42)
+NONE, FIRST, END = (_U(m) for m in (0x5A5A5A5A5A5A0000, 0x0123456789AB0000, 0xFEDCBA9876540000))
+SUM_TYPES = (np.int64, np.int64, float, float)  # tokens, known tokens, base score, score
+KINDS = WORDS, FOLLOWERS, CONTEXTS = range(3)
+_ZSTD = pa.Codec("zstd", compression_level=1)
 
 
 def joined(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -90,134 +51,247 @@ def joined(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return mix(x + mix(y))
 
 
-def entries(unit: Unit, role: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes of keys, key number of each entry, hash of its other word, its count) of what a unit asks in a role."""
-    if role == CONTEXT:
-        inner = unit.context >= 0
-        return (joined(unit.words[unit.before], unit.words[unit.after]), unit.context[inner],
-                unit.words[unit.after[unit.last[inner]]], unit.times[inner])
-    key, other = (unit.before, unit.after) if role == FOLLOWED else (unit.after, unit.before)
-    return unit.words, key, unit.words[other], unit.counts
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, the lowest byte of each first, then the next."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + _ZSTD.compress(planes.tobytes(), asbytes=True)
 
 
-def deal(hashes: np.ndarray, key: np.ndarray, other: np.ndarray, shards: int, common: np.ndarray
-         ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(shard, entry numbers, key number of each run, run lengths); entries of a common key are dealt by both hashes."""
-    spread = np.isin(hashes, common)[key]
-    place = (mix(hashes) % _U(shards)).astype(np.int64)[key]
-    place[spread] = mix(joined(hashes[key[spread]], other[spread])) % _U(shards)
-    order = np.lexsort((key, place))
-    bounds = np.searchsorted(place[order], np.arange(shards + 1))
-    for shard in range(shards):
-        chosen = order[bounds[shard]:bounds[shard + 1]]
-        if len(chosen):
-            keys = key[chosen]
-            heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            yield shard, chosen, keys[heads], np.diff(np.append(heads, len(chosen)))
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    count, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(_ZSTD.decompress(memoryview(data)[8:], count * width), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).reshape(-1)
 
 
-def words_before(unit: Unit) -> tuple[np.ndarray, np.ndarray]:
-    """(first triple of each pair and the end, hash of each triple's first word) of triples in training texts."""
-    chosen = np.flatnonzero((unit.context >= 0) & (unit.times > 0))
-    chosen = chosen[np.argsort(unit.last[chosen], kind="stable")]
-    return (np.searchsorted(unit.last[chosen], np.arange(len(unit.before) + 1)),
-            unit.words[unit.before[unit.context[chosen]]])
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place of one of each distinct hash, in ascending order, and the number of each hash among them).
 
-
-def narrow(hashes: np.ndarray) -> bytes:
-    """The upper five bytes of each hash: enough to tell the neighbours of one word apart."""
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
+    Sorting the upper bits together with the places is several times as fast as
+    sorting places by hash; if these bits don't tell all hashes apart, that is done.
+    """
+    if not len(hashes):
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    bits = _U(len(hashes).bit_length())
+    order = hashes >> bits << bits
+    order |= np.arange(len(hashes), dtype=_U)
+    order.sort()
+    alike = (order[1:] ^ order[:-1]) >> bits == 0
+    order &= (_U(1) << bits) - _U(1)
+    order = order.view(np.int64)
+    found = hashes[order]
+    new = np.append(True, found[1:] != found[:-1])
+    if (new[1:] & alike).any():
+        return np.unique(hashes, return_index=True, return_inverse=True)[1:]
+    number = np.empty(len(hashes), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], number
+
+
+class Tokens(NamedTuple):
+    """Tokens of one shard with the two words before each."""
+    before: np.ndarray
+    previous: np.ndarray
+    word: np.ndarray
+    spread: np.ndarray  # whether the previous word's pairs are spread
+    training: np.ndarray
+    text: np.ndarray  # number of the text among all texts of the shard's messages
+
+
+class Vocabulary(NamedTuple):
+    """Hashes of the words that have a number, by number; 0 stands for all others."""
+    hashes: np.ndarray
+    spread: int  # the last number of a word whose pairs are spread over all shards
+
+    def slots(self) -> np.ndarray:
+        slots = np.zeros(1 << (64 - int(_SLOT)), np.uint32)
+        slots[self.hashes[1:] >> _SLOT] = np.arange(1, len(self.hashes))
+        return slots
+
+
+def vocabulary(texts: DataFrame, size: int, shards: int) -> Vocabulary:
+    """Number the marks and the most frequent words of a bounded sample of texts that fill ``size`` bytes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = text_column(batch.column("text"))
+            words = [hash_words(column.slice(a, b - a), lower=True)[0] & _WORD for a, b in slices(column, HASHED_BYTES)]
+            found, counts = np.unique(np.concatenate([*words, np.zeros(0, _U)]), return_counts=True)
+            yield pa.record_batch({"word": found.view(np.int64), "n": counts})
+
+    sample = texts.select("text").sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1)
+    counted = sample.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "word").limit(NUMBERS).toArrow()
+    words, counts = top.column("word").to_numpy().view(_U), top.column("n").to_numpy()
+    spread = 3 + np.count_nonzero(counts * shards >= COMMON_SHARE * counts.sum())
+    hashes = np.concatenate(([FIRST, END, NONE], words))
+    kept = np.sort(np.unique(hashes >> _SLOT, return_index=True)[1])
+    return Vocabulary(np.append(_U(1), hashes[kept]), int(np.searchsorted(kept, spread)))
+
+
+def _send(shards: int, sent):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Deal the tokens of each unit of texts to the shards, in their order."""
+        known, part, unit = sent.value, TaskContext.get().partitionId(), 0
+        slots = known.slots()
+        for batch in batches:
+            texts = text_column(batch.column("text"))
+            for a, b in slices(texts, UNIT_BYTES):
+                words, sizes = read_tokens(texts.slice(a, b - a))
+                text = np.repeat(np.arange(b - a), sizes)
+                at = np.arange(len(text)) + 2 * (text + 1)
+                numbers = slots[words >> _SLOT]
+                numbers[known.hashes[numbers] != words] = 0
+                previous, word = words[at - 1], words[at]
+                place = mix(previous) % _U(shards)
+                spread = np.flatnonzero((numbers[at - 1] > 0) & (numbers[at - 1] <= known.spread))
+                place[spread] = joined(previous[spread], word[spread]) % _U(shards)
+                order = np.argsort(place.astype(np.uint16 if shards <= 1 << 16 else np.int64), kind="stable")
+                ends = np.cumsum(np.bincount(place.astype(np.int64), minlength=shards))
+                training = batch.column("training").slice(a, b - a).to_numpy(zero_copy_only=False).astype(np.uint32)
+                rows = []
+                for shard, (start, end) in enumerate(zip([0, *ends], ends)):
+                    if start < end:
+                        own = order[start:end]
+                        three = np.concatenate([at[own] - 2, at[own] - 1, at[own]])
+                        short = numbers[three]
+                        rows.append({
+                            "shard": shard, "part": part, "unit": unit, "numbers": packed(short),
+                            "others": packed(words[three[short == 0]]),
+                            "sizes": packed(np.bincount(text[own], minlength=b - a).astype(np.uint32) * 2 + training),
+                            "ids": None if rows else batch.column("doc_id").slice(a, b - a).to_pylist()})
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                unit += 1
+
+    schema = pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("unit", pa.int32()), ("numbers", pa.binary()),
+                        ("others", pa.binary()), ("sizes", pa.binary()), ("ids", pa.list_(pa.int64()))])
+    return send
+
+
+def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(NONE, FIRST, the lower-cased words and END of each text, number of words and END per text)."""
+    parts, sizes = [], []
+    for a, b in slices(texts, HASHED_BYTES):
+        words, offsets = hash_words(texts.slice(a, b - a), lower=True)
+        marks = np.tile(np.array([NONE, FIRST, END]), b - a)
+        parts.append(np.insert(words & _WORD, np.stack([offsets[:-1], offsets[:-1], offsets[1:]], axis=1).reshape(-1), marks))
+        sizes.append(np.diff(offsets) + 1)
+    return np.concatenate(parts), np.concatenate(sizes)
+
+
+def read_shard(messages: list[tuple], known: Vocabulary) -> Tokens:
+    sizes = [unpacked(m[4], np.uint32) for m in messages]
+    ends = np.cumsum([(s >> 1).sum() for s in sizes])
+    words, spread = np.empty((3, ends[-1]), _U), np.empty(ends[-1], bool)
+    for message, start, end in zip(messages, [0, *ends], ends):
+        numbers = unpacked(message[2], np.uint32)
+        own = known.hashes[numbers]
+        own[numbers == 0] = unpacked(message[3], _U)
+        words[:, start:end] = own.reshape(3, -1)
+        previous = numbers.reshape(3, -1)[1]
+        spread[start:end] = (previous > 0) & (previous <= known.spread)
+    sizes = np.concatenate(sizes)
+    return Tokens(*words, spread, np.repeat((sizes & 1).astype(bool), sizes >> 1),
+                  np.repeat(np.arange(len(sizes), dtype=np.int32), sizes >> 1))
+
+
+def totals(owner: np.ndarray, counts: np.ndarray, owners: int) -> np.ndarray:
+    """Per owner: its total count, and how many of its entries count once, twice and more."""
+    return np.stack([np.bincount(owner, weights=w, minlength=owners) for w in (
+        counts, counts == 1, counts == 2, counts > 2)], axis=1).astype(np.int64)
+
+
+def frequencies(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+
+
+class Counts(NamedTuple):
+    """Counts of one shard's distinct triples and pairs in training texts, and totals by kind of key."""
+    triple_at: np.ndarray  # per token
+    times: np.ndarray  # per triple
+    start: np.ndarray  # per triple: whether its last word is the first of a text
+    pair_at: np.ndarray  # per triple
+    pairs: np.ndarray  # per pair: different words before it, or occurrences at the start of a text
+    keys: list[np.ndarray]  # per kind: hashes in ascending order
+    key_at: list[np.ndarray]  # number of the key of each pair (words and followers) or triple (contexts)
+    sums: list[np.ndarray]  # per kind and key: what this shard counts
+    shared: list[np.ndarray]  # per kind: numbers of the keys that other shards count too
+
+
+def count_shard(tokens: Tokens) -> Counts:
+    contexts = joined(tokens.before, tokens.previous)
+    one, triple_at = distinct(joined(contexts, tokens.word))
+    times = np.bincount(triple_at, weights=tokens.training, minlength=len(one)).astype(np.int64)
+    contexts, previous, word, spread = contexts[one], tokens.previous[one], tokens.word[one], tokens.spread[one]
+    start = previous == FIRST
+    pair, pair_at = distinct(joined(previous, word))
+    pairs = np.bincount(pair_at, weights=np.where(start, times, times > 0), minlength=len(pair)).astype(np.int64)
+    first, context_at = distinct(contexts)
+    leader, leader_at = distinct(previous[pair])
+    last, word_at = distinct(word[pair])
+    words = np.zeros((len(last), 4), np.int64)
+    words[:, 0] = np.bincount(word_at[pair_at], weights=times, minlength=len(last))
+    words[:, 1] = np.bincount(word_at, weights=pairs > 0, minlength=len(last))
+    return Counts(
+        triple_at, times, start, pair_at, pairs, [word[pair][last], previous[pair][leader], contexts[first]],
+        [word_at, leader_at, context_at],
+        [words, totals(leader_at, pairs, len(leader)), totals(context_at, times, len(first))],
+        [np.arange(len(last)), np.flatnonzero(spread[pair][leader]), np.flatnonzero(spread[first] & ~start[first])])
+
+
+def _ask(shards: int, sent):
+    def ask(messages: Iterator[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
+        """Send what a shard counts of shared keys to their owners, each of which has a range of hashes."""
+        limits = np.arange(1, shards, dtype=_U) * _U((1 << 64) // shards)
+        for shard, own in _by_key(messages).items():
+            counts = count_shard(read_shard(own, sent.value))
+            sizes = np.append(frequencies(counts.times[~counts.start]), frequencies(counts.pairs))
+            keys = [k[s] for k, s in zip(counts.keys, counts.shared)]
+            sums = [v[s] for v, s in zip(counts.sums, counts.shared)]
+            cuts = [[0, *np.searchsorted(k, limits), len(k)] for k in keys]
+            for owner in range(shards):
+                a, b = zip(*((c[owner], c[owner + 1]) for c in cuts))
+                if any(x < y for x, y in zip(a, b)) or owner == shard:
+                    yield owner, (shard, sizes if owner == shard else None, [
+                        (packed(np.diff(k[x:y], prepend=_U(0))), packed(v[x:y].T.reshape(-1)))
+                        for k, v, x, y in zip(keys, sums, a, b)])
+    return ask
 
 
-def widen(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view("<u8").reshape(-1)
+def add_up(messages: Iterable[tuple]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """For each kind: (numbers of keys asked by each message, number of each key asked, totals of the distinct keys)."""
+    for kind in KINDS:
+        keys = [np.cumsum(unpacked(m[2][kind][0], _U), dtype=_U) for m in messages]
+        sums = np.concatenate([unpacked(m[2][kind][1], np.int64).reshape(4, -1) for m in messages], axis=1)
+        one, at = distinct(np.concatenate(keys))
+        yield [len(k) for k in keys], at, np.stack(
+            [np.bincount(at, weights=s, minlength=len(one)) for s in sums], axis=1).astype(np.int64)
 
 
-_ZSTD = pa.Codec("zstd", compression_level=1)
+def _by_key(messages: Iterable[tuple]) -> dict:
+    keys: dict = {}
+    for key, message in messages:
+        keys.setdefault(key, []).append(message)
+    return keys
 
 
-def small(counts: np.ndarray) -> bytes:
-    """Counts, most of them small, as compressed 64-bit integers."""
-    return len(counts).to_bytes(4, "little") + _ZSTD.compress(counts.astype("<i8").tobytes(), asbytes=True)
-
-
-def large(data: bytes) -> np.ndarray:
-    data = memoryview(data)
-    return np.frombuffer(_ZSTD.decompress(data[4:], 8 * int.from_bytes(data[:4], "little")), "<i8")
-
-
-def _ask(shards: int, common: np.ndarray):
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            unit = read_unit(text_column(rows.column("text")), rows.column("training").to_numpy())
-            where = {c: rows.column(c)[0].as_py() for c in ("file", "unit")} | {"first": rows.column("row")[0].as_py()}
-            starts, firsts = words_before(unit)
-            for role in ROLES:
-                hashes, key, other, counts = entries(unit, role)
-                for shard, chosen, keys, runs in deal(hashes, key, other, shards, common):
-                    row = where | {"shard": shard, "role": role, "x": hashes[keys].tobytes(), "runs": small(runs),
-                                   "y": narrow(other[chosen]), "counts": small(counts[chosen])}
-                    if role == FOLLOWED:
-                        inner = starts[chosen + 1] - starts[chosen]
-                        at = np.arange(inner.sum()) + np.repeat(starts[chosen] - np.cumsum(inner) + inner, inner)
-                        row |= {"inner": small(inner), "z": narrow(firsts[at])}
-                    yield pa.RecordBatch.from_pylist([row], schema=asked)
-
-        asked = pa.schema([("shard", pa.int32()), ("role", pa.int32()), ("file", pa.string()), ("unit", pa.int64()),
-                           ("first", pa.int64()), ("x", pa.binary()), ("runs", pa.binary()), ("y", pa.binary()),
-                           ("counts", pa.binary()), ("inner", pa.binary()), ("z", pa.binary())])
-        waiting: list[pa.Table] = []
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            units = table.column("unit").to_numpy()
-            files = table.column("file").to_numpy()
-            cuts = np.flatnonzero((units[1:] != units[:-1]) | (files[1:] != files[:-1])) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(table)]):
-                part = table.slice(a, b - a)
-                if waiting and any(waiting[0].column(c)[0] != part.column(c)[0] for c in ("file", "unit")):
-                    yield from send(pa.concat_tables(waiting))
-                    waiting = []
-                waiting.append(part)
-        if waiting:
-            yield from send(pa.concat_tables(waiting))
-    return ask
+def corpus_sizes(messages: Iterator[tuple[int, tuple]]) -> Iterator[np.ndarray]:
+    """Numbers of triples, pairs and words that count 1 to 4; tokens, words, pairs and words after three words or more."""
+    for own in _by_key(messages).values():
+        words = next(add_up(own))[2]
+        kinds = words[:, 1]
+        yield np.concatenate([sum((m[1] for m in own if m[1] is not None), np.zeros(8, np.int64)), frequencies(kinds), [
+            words[:, 0].sum(), (kinds > 0).sum(), kinds.sum(), (kinds > 2).sum()]])
 
 
-def _answer(common: np.ndarray):
-    def answer(rows: pa.Table) -> pa.Table:
-        """Add up one shard's counts of one role and answer each unit in its order."""
-        role = rows.column("role")[0].as_py()
-        xs = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.column("x")]
-        runs, counts = ([large(v.as_buffer()) for v in rows.column(name)] for name in ("runs", "counts"))
-        x = np.concatenate([np.repeat(a, b) for a, b in zip(xs, runs)])
-        y = np.concatenate([widen(v.as_buffer()) for v in rows.column("y")])
-        pairs, first, at = np.unique(joined(x, y), return_index=True, return_inverse=True)
-        pair_counts = np.bincount(at, weights=np.concatenate(counts)).astype(np.int64)
-        if role == FOLLOWED:  # a pair counts once for each different word before it; at the start of a text there is none
-            inner = np.concatenate([large(v.as_buffer()) for v in rows.column("inner")])
-            z = np.concatenate([widen(v.as_buffer()) for v in rows.column("z")])
-            owner = np.repeat(at, inner)
-            _, once = np.unique(joined(pairs[owner], z), return_index=True)
-            pair_counts = np.where(x[first] == FIRST, pair_counts, np.bincount(owner[once], minlength=len(pairs)))
-        words, owner = np.unique(x[first], return_inverse=True)
-        sums = np.stack([np.bincount(owner, weights=w, minlength=len(words)) for w in (
-            pair_counts, pair_counts == 1, pair_counts == 2, pair_counts > 2)], axis=1).astype(np.int64)
-        told_pairs = np.split(pair_counts[at].astype(np.int64), np.cumsum([len(c) for c in counts])[:-1])
-        apart = np.isin(words, common)
-        kinds = sums[:, 1:].sum(axis=1)[~apart]  # distinct neighbours of each word that no other shard has
-        sizes = np.bincount(np.minimum(pair_counts, 5), minlength=6)[1:5] if role != PRECEDING else np.array(
-            [*np.bincount(np.minimum(kinds, 5), minlength=6)[1:5], kinds.sum(), (kinds > 0).sum(), (kinds > 2).sum(),
-             sums[~apart, 0].sum()])
-        table = {c: rows.column(c) for c in ("role", "file", "unit", "first", "shard")}
-        table["pairs"] = [small(p) if role != PRECEDING else b"" for p in told_pairs]
-        table["words"] = [small(sums[np.searchsorted(words, own)].T.reshape(-1)) for own in xs]
-        rest = [None] * (len(xs) - 1)
-        table["common"] = pa.array([words[apart].tobytes() + sums[apart].tobytes(), *rest], pa.binary())
-        table["sizes"] = pa.array([sizes.tolist(), *rest], pa.list_(pa.int64()))
-        return pa.table(table)
-    return answer
+def answer(messages: Iterator[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
+    """Tell each shard the totals of the keys it asked for, in its order."""
+    for owner, own in _by_key(messages).items():
+        told: list[list[bytes]] = [[] for _ in own]
+        for lengths, at, sums in add_up(own):
+            for data, part in zip(told, np.split(at, np.cumsum(lengths)[:-1])):
+                data.append(packed(sums[part].T.reshape(-1)))
+        for message, data in zip(own, told):
+            yield message[0], ("told", owner, data)
 
 
 def discounts(sizes: np.ndarray) -> np.ndarray:
@@ -228,47 +302,6 @@ def discounts(sizes: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(float(np.clip(d, 0.1, k - 0.1)) for k, d in enumerate(ratios, 1))])
 
 
-class Corpus(NamedTuple):
-    """Totals of the training texts and the sums of common words and pairs."""
-    tokens: int
-    words: int
-    triple_discounts: np.ndarray
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    places: float  # distinct pairs
-    rest: float  # share of the word distribution that is left for unknown words
-    common: np.ndarray
-    sums: np.ndarray  # per role and common key: total count, and how many of its entries count once, twice and more
-
-
-def _corpus(told: DataFrame, common: np.ndarray) -> Corpus:
-    sizes = {r["role"]: np.array(r["sizes"], float) for r in told.where("sizes is not null").select(
-        "role", F.posexplode("sizes")).groupBy("role", "pos").agg(F.sum("col").alias("n")).groupBy("role").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "n"))), lambda s: s["n"]).alias("sizes")).collect()}
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for role, data in zip(batch.column("role").to_pylist(), batch.column("common").to_pylist()):
-                count = len(data) // 40
-                sums = np.frombuffer(data, np.int64, offset=8 * count).reshape(-1, 4)
-                place = np.searchsorted(common, np.frombuffer(data, np.uint64, count))
-                yield pa.record_batch({"role": pa.array([role] * count, pa.int32()), "word": place, **{
-                    f"s{i}": sums[:, i] for i in range(4)}})
-
-    partial = told.where("common is not null").select("role", "common").mapInArrow(
-        add, "role int, word long, s0 long, s1 long, s2 long, s3 long")
-    sums = np.zeros((3, len(common), 4), np.int64)
-    for row in partial.groupBy("role", "word").agg(*[F.sum(f"s{i}") for i in range(4)]).collect():
-        sums[row[0], row[1]] = row[2:]
-    kinds = sums[PRECEDING][:, 1:].sum(axis=1)
-    n = sizes.get(PRECEDING, np.zeros(8)) + np.array([*np.bincount(np.minimum(kinds, 5), minlength=6)[1:5], kinds.sum(),
-                                              (kinds > 0).sum(), (kinds > 2).sum(), sums[PRECEDING][:, 0].sum()])
-    lower = discounts(n)
-    left = lower[1] * n[0] + lower[2] * n[1] + lower[3] * n[6]
-    upper = [discounts(sizes.get(role, np.zeros(4))) for role in (CONTEXT, FOLLOWED)]
-    return Corpus(int(n[7]), int(n[5]), *upper, lower, max(n[4], 1.0), left / n[4] if n[4] else 1.0, common, sums)
-
-
 def interpolate(counts: np.ndarray, sums: np.ndarray, key: np.ndarray, discount: np.ndarray, lower: np.ndarray
                 ) -> np.ndarray:
     """Discounted shares of ``counts`` in their keys' totals, and the spare share spread as ``lower`` tells."""
@@ -277,65 +310,60 @@ def interpolate(counts: np.ndarray, sums: np.ndarray, key: np.ndarray, discount:
     return np.maximum(counts - discount[np.minimum(counts, 3)], 0) / total[key] + spare[key] * lower
 
 
-def triple_scores(unit: Unit, told: dict[tuple[int, int], dict], shards: int, corpus: Corpus
-                  ) -> tuple[np.ndarray, np.ndarray]:
-    """(log10 probability of each distinct triple's last word after the others, count of each pair's second word)."""
-    counts, sums = [], []
-    for role in ROLES:
-        hashes, key, other, _ = entries(unit, role)
-        own_counts, own_sums = np.zeros(len(key), np.int64), np.zeros((len(hashes), 4), np.int64)
-        for shard, chosen, keys, _ in deal(hashes, key, other, shards, corpus.common):
-            row = told[role, shard]
-            own_sums[keys] = large(row["words"]).reshape(4, -1).T
-            if role != PRECEDING:
-                own_counts[chosen] = large(row["pairs"])
-        place = np.minimum(np.searchsorted(corpus.common, hashes), len(corpus.common) - 1)
-        known = corpus.common[place] == hashes
-        own_sums[known] = corpus.sums[role][place[known]]
-        counts.append(own_counts)
-        sums.append(own_sums)
-    kinds = sums[PRECEDING][:, 1:].sum(axis=1)
-    word = (np.maximum(kinds - corpus.word_discounts[np.minimum(kinds, 3)], 0) / corpus.places
-            + corpus.rest / (corpus.words + 1))
-    pair = interpolate(counts[FOLLOWED], sums[FOLLOWED], unit.before, corpus.pair_discounts, word[unit.after])
-    triple, inner = pair[unit.last], unit.context >= 0
-    triple[inner] = interpolate(counts[CONTEXT], sums[CONTEXT], unit.context[inner], corpus.triple_discounts, triple[inner])
-    return np.log10(triple), sums[PRECEDING][unit.after, 0]
-
-
-def _score(shards: int, sent):
-    def score(docs: pa.Table, told: pa.Table) -> pa.Table:
-        corpus = Corpus(*sent.value)
-        docs = docs.sort_by("row")
-        answers: dict[int, dict] = {}
-        for row in told.to_pylist():
-            answers.setdefault(row["first"], {})[row["role"], row["shard"]] = row
-        starts = np.searchsorted(docs.column("row").to_numpy(), sorted(answers))
-        out = []
-        for first, a, b in zip(sorted(answers), starts, [*starts[1:], len(docs)]):
-            part = docs.slice(a, b - a)
-            unit = read_unit(text_column(part.column("text")), part.column("training").to_numpy())
-            logs, counts = triple_scores(unit, answers[first], shards, corpus)
-            base = np.log10((counts + 0.1) / (corpus.tokens + 0.1 * (corpus.words + 1)))
-            add = lambda values, at=unit.at: np.add.reduceat(values[at], unit.offsets[:-1])
-            out.append(pa.table({
-                "doc_id": part.column("doc_id"), "held_out": pa.array(~part.column("training").to_numpy()),
-                "n_tokens": np.diff(unit.offsets), "n_known": add((counts > 0).astype(np.int64)),
-                "train_tokens": np.full(len(part), corpus.tokens), "base_score": add(base), "score": add(logs, unit.triple_at)}))
-        return pa.concat_tables(out)
+def triple_scores(counts: Counts, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(log10 probability of each distinct triple's last word after the others, count of that word)."""
+    triple_discounts, pair_discounts, word_discounts = (discounts(sizes[i:i + 4]) for i in (0, 4, 8))
+    _, words, places, many = sizes[12:]
+    kinds = counts.sums[WORDS][:, 1]
+    rest = word_discounts[1:] @ [sizes[8], sizes[9], many] / places if places else 1.0
+    word = np.maximum(kinds - word_discounts[np.minimum(kinds, 3)], 0) / max(places, 1) + rest / (words + 1)
+    pair = interpolate(counts.pairs, counts.sums[FOLLOWERS], counts.key_at[FOLLOWERS], pair_discounts,
+                       word[counts.key_at[WORDS]])
+    triple, inner = pair[counts.pair_at], ~counts.start
+    triple[inner] = interpolate(counts.times[inner], counts.sums[CONTEXTS], counts.key_at[CONTEXTS][inner],
+                                triple_discounts, triple[inner])
+    return np.log10(triple), counts.sums[WORDS][counts.key_at[WORDS][counts.pair_at], 0]
+
+
+def _score(sent, sizes: np.ndarray):
+    def score(messages: Iterator[tuple[int, tuple]]) -> Iterator[tuple[tuple[int, int], tuple]]:
+        """Sum the scores of a task's tokens by text."""
+        by_shard: dict[int, tuple[list[tuple], list[tuple]]] = {}
+        for shard, message in messages:
+            by_shard.setdefault(shard, ([], []))[message[0] == "told"].append(message)
+        texts, sums = {}, {}
+        for _, (own, told) in sorted(by_shard.items()):
+            tokens = read_shard(own, sent.value)
+            counts = count_shard(tokens)
+            told.sort(key=lambda m: m[1])
+            for kind in KINDS:
+                counts.sums[kind][counts.shared[kind]] = np.concatenate(
+                    [unpacked(m[2][kind], np.int64).reshape(4, -1) for m in told], axis=1).T
+            logs, times = triple_scores(counts, sizes)
+            base = np.log10((times + 0.1) / (sizes[12] + 0.1 * (sizes[13] + 1)))
+            ends = np.cumsum([int.from_bytes(m[4][:8], "little") for m in own])
+            columns = [np.split(np.bincount(tokens.text, weights=v, minlength=ends[-1]), ends[:-1]) for v in (
+                None, (times > 0)[counts.triple_at], base[counts.triple_at], logs[counts.triple_at])]
+            for message, *values in zip(own, *columns):
+                if message[5] is not None:
+                    texts[message[:2]] = message[5], unpacked(message[4], np.uint32) & 1
+                sums[message[:2]] = [a + b for a, b in zip(sums.get(message[:2], [0] * 4), values)]
+        for unit, values in sums.items():
+            yield unit, (min(by_shard), texts.get(unit), [
+                packed(v.astype(kind)) for v, kind in zip(values, SUM_TYPES)])
     return score
 
 
-def common_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the words and pairs that fill a thousandth or more of a bounded sample of texts, and the two marks."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, _ = hash_words(text_column(batch.column("text")), lower=True)
-            found, counts = np.unique(np.append(words, joined(words[:-1], words[1:])), return_counts=True)
-            yield pa.record_batch({"word": found[counts >= max(2, COMMON_SHARE * len(words))].view(np.int64)})
-
-    rows = texts.select("text").limit(SAMPLE_DOCS).mapInArrow(count, "word long").distinct().collect()
-    return np.unique(np.array([*(np.int64(r[0]).view(np.uint64) for r in rows), FIRST, END], np.uint64))
+def _collect(tokens: int):
+    def collect(messages: Iterator[tuple[tuple[int, int], tuple]]) -> Iterator[tuple]:
+        """Add up the sums of each text."""
+        for own in _by_key(messages).values():
+            own.sort(key=lambda m: m[0])
+            ids, training = next(m[1] for m in own if m[1] is not None)
+            columns = [sum(unpacked(m[2][i], kind) for m in own).tolist() for i, kind in enumerate(SUM_TYPES)]
+            for doc_id, known, n, n_known, base, score in zip(ids, training.tolist(), *columns):
+                yield doc_id, not known, n, n_known, tokens, base, score
+    return collect
 
 
 def score_documents(docs: DataFrame, training) -> DataFrame:
@@ -346,20 +374,22 @@ def score_documents(docs: DataFrame, training) -> DataFrame:
     probabilities.  Tokens are the words between ASCII white space with A-Z
     lower-cased, and one end per text; a null text counts as empty.
     """
-    located = with_locator(stored(docs.select("doc_id", "text")))
-    rows = located.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", training.alias("training"),
-        F.col(f"{LOCATOR}.file").alias("file"), F.col(f"{LOCATOR}.row").alias("row"),
-        F.floor(F.col(f"{LOCATOR}.row") / UNIT_ROWS).alias("unit"))
-    shards = max(4, located.count() // UNIT_ROWS)
-    common = common_words(located)
-    asked = rows.drop("doc_id").mapInArrow(_ask(shards, common), _ASK)
-    told = materialize(asked.groupBy("role", "shard").applyInArrow(_answer(common), _TOLD))
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(_corpus(told, common)))
-    answers = told.select("file", "unit", "first", "role", "shard", "pairs", "words")
-    return rows.groupBy("file", "unit").cogroup(answers.groupBy("file", "unit")).applyInArrow(
-        _score(shards, sent), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-        "base_score double, score double")
+    spark = docs.sparkSession
+    rows = stored(docs.select("doc_id", "text"))
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    tasks = max(4, -(-size // TASK_BYTES))
+    shards = SHARDS * tasks
+    sent = spark.sparkContext.broadcast(vocabulary(rows, size, shards))
+    dealt = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", training.alias("training")).mapInArrow(
+        _send(shards, sent), "shard int, part int, unit int, numbers binary, others binary, sizes binary, ids array<long>")
+    tokens = dealt.rdd.map(lambda r: (r[0], tuple(r[1:]))).partitionBy(tasks)
+    asked = tokens.mapPartitions(_ask(shards, sent)).partitionBy(tasks)
+    sizes = asked.mapPartitions(corpus_sizes).fold(np.zeros(16, np.int64), np.add)
+    told = asked.mapPartitions(answer).partitionBy(tasks)
+    sums = tokens.union(told).partitionBy(tasks).mapPartitions(_score(sent, sizes)).partitionBy(tasks)
+    return spark.createDataFrame(
+        sums.mapPartitions(_collect(int(sizes[12]))), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+        "train_tokens long, base_score double, score double", verifySchema=False)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
