@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.plans import clinic, layout, sales
+from tillbook.sources.tables import distinct_sales
 
 
 def test_range_read_prunes_years(spark, sf001):
@@ -116,3 +117,19 @@ def test_partition_report_counts(spark, sf001, tmp_path):
     quarantined = spark.read.parquet(f"{tmp_path}/store_sales_quarantine")
     raw = spark.read.parquet(f"{sf001}/store_sales.parquet").dropDuplicates(["sale_id"]).count()
     assert quarantined.count() + good.count() == raw and quarantined.where("rule IS NULL").count() == 0
+
+
+def test_copies_are_sought_only_among_a_tables_own_sales(spark, sf001, tmp_path, monkeypatch):
+    """Quarantining a few broken sales doesn't shuffle the good ones, and a repeated sale lands once in its table."""
+    stored = spark.read.parquet(f"{sf001}/store_sales.parquet").limit(20).dropDuplicates(["sale_id"])
+    good = stored.withColumns({"sale_date": F.lit("2023-05-01").cast("date"), "quantity": F.lit(1), "unit_price": F.lit(2).cast("decimal(10,2)"),
+                               "total": F.lit(2).cast("decimal(12,2)"), "branch_id": F.lit(1), "seller_id": F.lit(1).cast("long")})
+    broken = good.limit(3).withColumns({"sale_id": -F.col("sale_id"), "branch_id": F.lit(None).cast("int"), "quantity": F.lit(0)})
+    sought = []
+    monkeypatch.setattr(layout, "distinct_sales", lambda rows: sought.append(rows.count()) or distinct_sales(rows))
+    n = good.count()
+    out = layout.ingest_store_sales_of(good.union(good).union(broken).union(broken), str(tmp_path))
+    assert sought == [2 * n, 6]
+    assert out.count() == out.select("sale_id").distinct().count() == n
+    bad = spark.read.parquet(f"{tmp_path}/store_sales_quarantine")
+    assert [(r.rule, r.broken_rules) for r in bad.collect()] == [("quantity_positive", "quantity_positive,branch_present")] * 3

partition_report: shuffle each till sale once to find its copies

Symptom: loading the yearly sales table for partition_report wrote 329 MB of shuffle data on 0.05 GB of input.
Evidence: copies were removed before the rules were checked, so writing the good sales and writing the quarantine each shuffled every sale (118 MB each).
Fix: the rules are checked first, and each table looks for copies only among its own rows. Copies of a sale are equal, so they break the same rules.
Effect: at 1 GB of input CPU 410 -> 351 s, shuffle 3.30 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1472 -> 1147 s, shuffle 19.75 -> 12.75 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 6.48 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 423 -> 368 s, shuffle 3.25 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -80,10 +80,11 @@ def ingest_store_sales_of(sales: DataFrame, out_dir: str) -> DataFrame:
     """
     broken = F.filter(F.array(*[F.when(~F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in sale_rules()]),
                       lambda x: x.isNotNull())
-    checked = distinct_sales(sales).withColumn("_broken", broken)
-    good = (checked.where(F.size("_broken") == 0).drop("_broken")
-            .withColumn("sale_year", F.year("sale_date").cast("int")))
-    bad = checked.where(F.size("_broken") > 0).withColumn("rule", F.element_at("_broken", 1)) \
+    # copies of a sale break the same rules, so each table looks for copies only among its own rows
+    fine = F.size(broken) == 0
+    good = distinct_sales(sales.where(fine)).withColumn("sale_year", F.year("sale_date").cast("int"))
+    bad = distinct_sales(sales.where(~fine)).withColumn("_broken", broken) \
+        .withColumn("rule", F.element_at("_broken", 1)) \
         .withColumn("broken_rules", F.array_join("_broken", ",")).drop("_broken")
     good.hint("rebalance", "sale_year").write.partitionBy("sale_year").parquet(f"{out_dir}/store_sales")
     bad.write.parquet(f"{out_dir}/store_sales_quarantine")
