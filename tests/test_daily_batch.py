@@ -9,6 +9,7 @@ import pytest
 from tests import request_model as model
 from tillbook.plans import daily_batch
 from tillbook.plans.daily_batch import daily_request_batch, snapshot_table
+from tillbook.sources.requests import KINDS, typed_requests
 from tillbook.sources.tables import Tables
 
 
@@ -99,3 +100,16 @@ def test_a_stopped_batch_is_applied_again(spark, sf0001, tmp_path, monkeypatch):
     assert got.count() == tables.requests.select("request_id").distinct().count()
     orders = snapshot_table(tables, root, "shop_orders")
     assert orders.count() == tables.shop_orders.count() + got.where("kind = 'ORDER' and accepted").count()
+
+
+def test_the_log_is_parsed_once(spark, sf0001, tmp_path, monkeypatch):
+    """The jobs of a batch read the typed tables that it has published, never the log itself."""
+    read = {}
+    def stop(state, _):
+        read.update({kind: typed_requests(state["requests"], kind).inputFiles() for kind in KINDS})
+        raise RuntimeError("made up: lost driver")
+    monkeypatch.setattr(daily_batch, "apply_shop_requests_of", stop)
+    with pytest.raises(RuntimeError):
+        daily_request_batch(spark, sf0001, out_root=str(tmp_path / "snap"))
+    for kind in KINDS:
+        assert read[kind] and all(f"{tmp_path}/snap/batch=" in path for path in read[kind])

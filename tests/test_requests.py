@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tillbook.plans import bank, shop_requests
-from tillbook.sources.requests import readable
+from tillbook.sources.requests import KINDS, PublishedRequests, publish_parsed_requests, readable, typed_requests
 from tillbook.sources.tables import SCHEMAS, Tables
 
 WELL_FORMED = ['{"a":1,"a":1}', "{}", ' {"a":1} ', '{"a":{"b":[1,{"c":null}]}}', '{"a":1,"b":{"c":1,"c":2}}', '{"a":"é\\u00e9"}',
@@ -72,3 +72,17 @@ def test_balances_must_fit_their_column(spark, tables, tmp_path):
     offset = tables("ADJUST", [ask("99999999999.00"), ask("-99999999998.00")])
     assert bank.atomic_adjustments_of(offset, str(tmp_path / "offset")).where(f"account_id = {known.account_id}") \
         .first().balance == known.balance + 1
+
+
+def test_a_published_log_has_the_same_typed_requests(spark, tmp_path):
+    """Repeated, unreadable and empty payloads come back as when the log is parsed."""
+    at = dt.datetime(2024, 5, 1)
+    payloads = ['{"order_id": 7, "method": "CARD", "approved": true}', '{"order_id": "8"}', "{}", "", None, "[1]", "{oops"]  # made up
+    rows = [(i, kind, at, p) for i, (kind, p) in enumerate(((k, p) for k in (*KINDS, "REFUND", None) for p in payloads), 1)]
+    log = spark.createDataFrame(rows + rows[:9], SCHEMAS["requests"])
+    publish_parsed_requests(log, str(tmp_path / "log"))
+    for kind in KINDS:
+        parsed, stored = typed_requests(log, kind), typed_requests(PublishedRequests(spark, str(tmp_path / "log")), kind)
+        assert stored.columns == parsed.columns and stored.dtypes == parsed.dtypes
+        assert sorted(stored.collect(), key=lambda r: r[0]) == sorted(parsed.collect(), key=lambda r: r[0])
+        assert parsed.count() == len(payloads)

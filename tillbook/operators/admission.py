@@ -187,7 +187,7 @@ def levels_after(legs: DataFrame, decided: DataFrame, levels: DataFrame) -> Data
     Returns (request_id, res, net, level_before, level_after) for the
     accepted requests' combined legs.
     """
-    nets = _accepted_nets(legs, decided)
+    nets = materialize(_accepted_nets(legs, decided))
     named = levels.join(nets.select("res").distinct(), "res", "left_semi")
     rows = nets.unionByName(_opening(named).select("request_id", "res", "net"))
     id_lo, block = id_blocks(nets, "request_id")

@@ -35,7 +35,7 @@ from tillbook.plans.clinic_requests import book_appointments_of, register_treatm
 from tillbook.plans.shop_requests import apply_shop_requests_of
 from tillbook.session import checkpoint_dir
 from tillbook.sources.files import path_exists
-from tillbook.sources.requests import KINDS, publish_parsed_requests
+from tillbook.sources.requests import KINDS, PublishedRequests, publish_parsed_requests
 from tillbook.sources.tables import SCHEMAS, TABLES, Tables
 
 OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason"]
@@ -71,11 +71,11 @@ def daily_request_batch_of(tables, out_root: str, day: str | None = None) -> Dat
         log = log.select(*SCHEMAS["requests"].names)
         if not log.take(1):
             return snapshot_table(tables, out_root, "outcomes").join(asked, "request_id", "left_semi")
-    state["requests"] = log
     number = time.time_ns()
     out = f"{out_root}/batch={number}"
 
     classified = publish_parsed_requests(log, f"{out}/requests")
+    state["requests"] = PublishedRequests(spark, f"{out}/requests")
     shop = apply_shop_requests_of(state, f"{out}/shop")
     bank = apply_bank_requests_of(state, f"{out}/bank")
     booked = book_appointments_of(state, f"{out}/bookings")

@@ -120,13 +120,9 @@ def _screen_orders(tables, products: DataFrame) -> tuple[DataFrame, DataFrame]:
 NEW_ORDERS = "order_id bigint, born bigint, total_amount decimal(38,2)"
 
 
-def _new_orders(clean: DataFrame, clean_items: DataFrame) -> DataFrame:
+def _new_orders(clean: DataFrame) -> DataFrame:
     """Orders that this log may create: order_id, born (the request that places it) and total_amount."""
-    totals = clean_items.groupBy("request_id").agg(
-        F.sum(F.col("qty").cast(AMOUNT) * F.col("unit_price")).cast(SUM_MONEY).alias("_sum"))
-    return clean.join(totals, "request_id", "left").select(
-        "order_id", F.col("request_id").alias("born"),
-        F.coalesce("_sum", F.lit(0)).cast(SUM_MONEY).alias("total_amount"))
+    return clean.select("order_id", F.col("request_id").alias("born"), F.col("total").alias("total_amount"))
 
 
 def _screen_order_state(requests: DataFrame, kind: str, orders: DataFrame) -> DataFrame:
@@ -167,19 +163,22 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
     if "ORDER" in kinds:
         heads, items = _screen_orders(tables, products)
         items = materialize(items)
-        reasons = items.groupBy("request_id").agg(
+        baskets = items.groupBy("request_id").agg(
             F.min(F.when(F.col("item_reason").isNotNull(), F.struct("pos", "item_reason"))).alias("_b"),
             F.struct((F.max("pos") + 1).alias("pos"), F.lit("TOTAL_LIMIT").alias("item_reason")).alias("_limit"),
-            F.sum(F.col("qty") * F.col("unit_price")).alias("_total"))
-        first_bad = (reasons.withColumn("_b", F.coalesce("_b", F.when(F.col("_total") > MOST_MONEY, F.col("_limit"))))
-                     .where(F.col("_b").isNotNull())
-                     .select("request_id", F.col("_b.pos").alias("bad_pos"), F.col("_b.item_reason").alias("bad_reason")))
-        cand = heads.where(F.col("head_reason").isNull()).join(first_bad, "request_id", "left")
+            F.sum(F.col("qty") * F.col("unit_price")).alias("_total"), F.count(F.lit(1)).alias("_n"))
+        first_bad = F.coalesce("_b", F.when(F.col("_total") > MOST_MONEY, F.col("_limit")))
+        # every later step reads a basket's first bad item, size and total from this copy
+        cand = materialize(
+            heads.where(F.col("head_reason").isNull()).join(baskets.withColumn("_b", first_bad), "request_id", "left")
+            .select(*heads.columns, F.col("_b.pos").alias("bad_pos"), F.col("_b.item_reason").alias("bad_reason"),
+                    F.coalesce("_n", F.lit(0)).alias("n_items"),
+                    F.when(F.col("_b").isNull(), F.coalesce("_total", F.lit(0))).cast(SUM_MONEY).alias("total")))
         clean = cand.where(F.col("bad_pos").isNull())
         clean_items = items.join(clean.select("request_id"), "request_id", "left_semi")
         legs.append(_leg(clean_items, _res("s|", "code"), -F.col("qty"), -F.col("qty")))
         parts["ORDER"] = (heads, items, cand)
-        placed = _new_orders(clean, clean_items)
+        placed = _new_orders(clean)
         # a quantity that no stock can hold is never accepted, so it returns nothing
         placed_units = (clean_items.where(F.col("qty") <= MOST_UNITS)
                         .groupBy("order_id", F.col("code").alias("product_code"))
@@ -235,7 +234,7 @@ def apply_shop_requests_of(tables, out_dir: str, kinds=SHOP_KINDS) -> DataFrame:
     legs_df = materialize(_union(legs)) if legs else None
     levels_df = materialize(_union(levels))
     if legs_df is not None:
-        decided = admit_in_order(legs_df, levels_df)
+        decided = materialize(admit_in_order(legs_df, levels_df))
     else:
         decided = spark.createDataFrame([], "request_id long, accepted boolean, over boolean")
     after = materialize(levels_after(legs_df, decided, levels_df)) if legs_df is not None else None
@@ -277,26 +276,20 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
     d = cand.join(decided, "request_id", "left")
     # baskets with nothing to check (empty or null) are accepted as they are
     clean = d.where(F.col("bad_pos").isNull()).withColumn("accepted", F.coalesce("accepted", F.lit(True)))
-    accepted = clean.where("accepted").select("request_id", "submitted_at", "order_id", "customer_id")
+    accepted = clean.where("accepted").select("request_id", "submitted_at", "order_id", "customer_id", "n_items", "total")
     last_line = tables["order_lines"].agg(F.max("line_id")).first()[0] or 0
     # one ordered pass reserves each basket's block of line ids; an accepted basket
     # keeps every item, so its lines follow by basket position
-    sizes = items.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
-    sized = accepted.join(sizes, "request_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)).cast("bigint"))
-    numbered = running_sums(sized, [F.col("request_id")], {"_lines": F.col("_n")})
-    numbered = (numbered.withColumn("_first_line", (F.lit(last_line) + F.col("_lines") - F.col("_n")).cast("bigint"))
-                .drop("_lines", "_n"))
-    acc_items = (items.join(numbered.select("request_id", "_first_line"), "request_id")
-                 .withColumn("line_id", (F.col("_first_line") + F.col("pos") + 1).cast("bigint"))
-                 .drop("_first_line"))
-    totals = (acc_items.groupBy("request_id")
-              .agg(F.sum(F.col("qty") * F.col("unit_price")).cast(SUM_MONEY).alias("total")))
-    numbered_t = numbered.join(totals, "request_id", "left").withColumn(
-        "total", F.coalesce("total", F.lit(0)).cast(SUM_MONEY))
-    new_orders.append(numbered_t.select("order_id", "customer_id", F.col("submitted_at").alias("ordered_at"),
-                                        F.lit("PENDING").alias("status"),
-                                        F.col("total").cast(MONEY).alias("total_amount"),
-                                        F.col("submitted_at").alias("updated_at")))
+    numbered = running_sums(accepted, [F.col("request_id")], {"_lines": F.col("n_items")})
+    first_line = (F.lit(last_line) + F.col("_lines") - F.col("n_items")).cast("bigint")
+    numbered = materialize(numbered.withColumn("_first_line", first_line).drop("_lines", "n_items"))
+    acc_items = materialize(items.join(numbered.select("request_id", "_first_line"), "request_id")
+                            .withColumn("line_id", (F.col("_first_line") + F.col("pos") + 1).cast("bigint"))
+                            .drop("_first_line"))
+    new_orders.append(numbered.select("order_id", "customer_id", F.col("submitted_at").alias("ordered_at"),
+                                      F.lit("PENDING").alias("status"),
+                                      F.col("total").cast(MONEY).alias("total_amount"),
+                                      F.col("submitted_at").alias("updated_at")))
     new_lines.append(acc_items.select("line_id", "order_id", F.col("code").alias("product_code"),
                                       F.col("qty").cast("int").alias("quantity"), "unit_price",
                                       (F.col("qty") * F.col("unit_price")).cast(MONEY).alias("subtotal")))
@@ -328,7 +321,7 @@ def _orders_results(spark, tables, heads, items, cand, decided, after, legs_df,
            .join(short, "request_id", "left")
            .withColumn("accepted", F.when(F.col("head_reason").isNotNull() | F.col("bad_reason").isNotNull(),
                                           F.lit(False)).otherwise(F.coalesce("accepted", F.lit(True))))
-           .join(numbered_t.select("request_id", "order_id", "total"), "request_id", "left")
+           .join(numbered.select("request_id", "order_id", "total"), "request_id", "left")
            .select("request_id", F.lit("ORDER").alias("kind"), "accepted", reason.alias("reason"), "order_id",
                    "total", F.lit(None).cast("string").alias("payment_status"),
                    F.lit(None).cast("bigint").alias("returned_units")))

@@ -9,12 +9,15 @@ that apply them, so ``"2"`` and ``2`` read alike and nothing is rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.sources.tables import SCHEMAS
 
+REQUEST_SCHEMA = SCHEMAS["requests"]
 _S, _B = T.StringType(), T.BooleanType()
 
 
@@ -74,12 +77,31 @@ def classify_requests(requests: DataFrame) -> DataFrame:
                     (ok_kind & ok_payload).alias("valid"), problem.alias("problem")))
 
 
-def typed_requests(requests: DataFrame, kind: str) -> DataFrame:
+class PublishedRequests(NamedTuple):
+    """A log that :func:`publish_parsed_requests` has written to ``folder``."""
+    spark: SparkSession
+    folder: str
+
+    def typed(self, kind: str) -> DataFrame:
+        payload = PAYLOAD_SCHEMAS[kind]
+        head = T.StructType([REQUEST_SCHEMA["request_id"], REQUEST_SCHEMA["submitted_at"]])
+        good = (self.spark.read.schema(T.StructType(head.fields + payload.fields))
+                .parquet(f"{self.folder}/requests_{kind.lower()}").withColumn("readable", F.lit(True)))
+        bad = (self.spark.read.schema(REQUEST_SCHEMA).parquet(f"{self.folder}/quarantine")
+               .where(F.col("kind") == kind).select(*head.names, F.lit(False).alias("readable")))
+        return (good.unionByName(bad, allowMissingColumns=True)
+                .select(*head.names, "readable", *payload.names))
+
+
+def typed_requests(requests: DataFrame | PublishedRequests, kind: str) -> DataFrame:
     """Distinct requests of one kind with payload fields as columns.
 
     ``readable`` is false when the payload is not a well-formed JSON object;
-    all payload columns are then null.
+    all payload columns are then null.  A published log isn't parsed again:
+    its tables hold these rows.
     """
+    if isinstance(requests, PublishedRequests):
+        return requests.typed(kind)
     r = distinct_requests(requests.where(F.col("kind") == kind))
     ok = readable(F.col("payload"))
     parsed = F.when(ok, F.from_json("payload", PAYLOAD_SCHEMAS[kind]))
@@ -113,9 +135,6 @@ def publish_parsed_requests(requests: DataFrame, out_dir: str) -> DataFrame:
     return classified.drop("payload")
 
 
-REQUEST_SCHEMA = SCHEMAS["requests"]
-
-
 def parse_requests(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify the stored request log and publish typed tables per kind.
 
