@@ -350,3 +350,17 @@ def test_url_rules_and_trust(spark):
     assert got[4] == ("x.net", "/", None, "block")  # links a blocked host
     assert got[6] == ("bad.com", "/other", None, "block") and got[9][2:] == ("example.org/en/1", "block")
     assert got[7] == got[8] == ("", "", None, "allow") and got[10][3] == "allow"
+
+
+def test_a_shard_asks_for_shared_contexts_without_counting_its_own():
+    """What a shard sends to others is the same whether or not it also counts the contexts that only it has."""
+    rng = np.random.default_rng(3)
+    words = np.append([ngram_model.FIRST, ngram_model.NONE], np.arange(1, 30, dtype=np.uint64) << np.uint64(16))
+    before, previous, word = words[rng.integers(0, len(words), (3, 4000))]
+    tokens = ngram_model.Tokens(before, previous, word, previous < words[9], rng.random(4000) < 0.9, np.zeros(4000, np.int32))
+    whole, asked = ngram_model.count_shard(tokens), ngram_model.count_shard(tokens, own_contexts=False)
+    assert len(asked.keys[ngram_model.CONTEXTS]) < len(whole.keys[ngram_model.CONTEXTS])
+    for kind in ngram_model.KINDS:
+        for name in ("keys", "sums"):
+            full, part = (getattr(c, name)[kind][c.shared[kind]] for c in (whole, asked))
+            assert len(full) and np.array_equal(full, part)

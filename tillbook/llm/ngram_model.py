@@ -54,7 +54,7 @@ def joined(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def packed(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes, the lowest byte of each first, then the next."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
-    return len(values).to_bytes(8, "little") + _ZSTD.compress(planes.tobytes(), asbytes=True)
+    return len(values).to_bytes(8, "little") + _ZSTD.compress(np.ascontiguousarray(planes), asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -217,7 +217,8 @@ class Counts(NamedTuple):
     shared: list[np.ndarray]  # per kind: numbers of the keys that other shards count too
 
 
-def count_shard(tokens: Tokens) -> Counts:
+def count_shard(tokens: Tokens, own_contexts: bool = True) -> Counts:
+    """Count a shard; without ``own_contexts`` only those contexts that other shards count too."""
     contexts = joined(tokens.before, tokens.previous)
     one, triple_at = distinct(joined(contexts, tokens.word))
     times = np.bincount(triple_at, weights=tokens.training, minlength=len(one)).astype(np.int64)
@@ -225,17 +226,18 @@ def count_shard(tokens: Tokens) -> Counts:
     start = previous == FIRST
     pair, pair_at = distinct(joined(previous, word))
     pairs = np.bincount(pair_at, weights=np.where(start, times, times > 0), minlength=len(pair)).astype(np.int64)
-    first, context_at = distinct(contexts)
+    inner = slice(None) if own_contexts else np.flatnonzero(spread & ~start)
+    first, context_at = distinct(contexts[inner])
     leader, leader_at = distinct(previous[pair])
     last, word_at = distinct(word[pair])
     words = np.zeros((len(last), 4), np.int64)
     words[:, 0] = np.bincount(word_at[pair_at], weights=times, minlength=len(last))
     words[:, 1] = np.bincount(word_at, weights=pairs > 0, minlength=len(last))
     return Counts(
-        triple_at, times, start, pair_at, pairs, [word[pair][last], previous[pair][leader], contexts[first]],
+        triple_at, times, start, pair_at, pairs, [word[pair][last], previous[pair][leader], contexts[inner][first]],
         [word_at, leader_at, context_at],
-        [words, totals(leader_at, pairs, len(leader)), totals(context_at, times, len(first))],
-        [np.arange(len(last)), np.flatnonzero(spread[pair][leader]), np.flatnonzero(spread[first] & ~start[first])])
+        [words, totals(leader_at, pairs, len(leader)), totals(context_at, times[inner], len(first))],
+        [np.arange(len(last)), np.flatnonzero(spread[pair][leader]), np.flatnonzero((spread & ~start)[inner][first])])
 
 
 def _ask(shards: int, sent):
@@ -243,7 +245,7 @@ def _ask(shards: int, sent):
         """Send what a shard counts of shared keys to their owners, each of which has a range of hashes."""
         limits = np.arange(1, shards, dtype=_U) * _U((1 << 64) // shards)
         for shard, own in _by_key(messages).items():
-            counts = count_shard(read_shard(own, sent.value))
+            counts = count_shard(read_shard(own, sent.value), own_contexts=False)
             sizes = np.append(frequencies(counts.times[~counts.start]), frequencies(counts.pairs))
             keys = [k[s] for k, s in zip(counts.keys, counts.shared)]
             sums = [v[s] for v, s in zip(counts.sums, counts.shared)]
